@@ -1,0 +1,114 @@
+"""Euclidean distance matrices, computed tile by tile.
+
+Points are hashed into blocks of bounded size, and each task takes two blocks at a time. No task ever
+holds all points, and nothing is broadcast.
+"""
+
+import math
+from collections.abc import Callable, Sequence
+from itertools import combinations_with_replacement, product
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillwise.functions.columns import present
+from tillwise.operators.blocks import to_matrix
+from tillwise.operators.kmeans import distinct_points
+from tillwise.runtime import checkpoint, shuffle_partitions, task_slots
+
+MATRIX_BLOCK = 512
+HISTOGRAM_BLOCK = 32_768
+CHUNK = 256
+DENSE_BINS = 4096
+
+
+def pairwise_distances(frame: DataFrame, key: str, columns: Sequence[str], block: int = MATRIX_BLOCK) -> DataFrame:
+    """The distance matrix of a table of summaries, such as towns, with a unique `key`.
+
+    One row per `<key>_a` < `<key>_b`. `used` counts the coordinates that both have; the sum of squares
+    over those is scaled up to all `columns`. The output grows with the square of the input: for
+    individuals, use `distance_histogram` or the principal axes instead.
+    """
+    width = len(columns)
+    vector = F.array(*(F.coalesce(present(frame, name), F.lit(math.nan)) for name in columns))
+    points = frame.select(F.col(key).alias("key"), vector.alias("point"))
+
+    def measure(left: pa.Table, right: pa.Table) -> pa.Table:
+        a, b = np.triu_indices(len(left), 1) if left is right else map(np.ravel, np.indices((len(left), len(right))))
+        used, squares = np.zeros(len(a), np.int32), np.zeros(len(a))
+        for ours, theirs in zip(to_matrix(left["point"], width).T, to_matrix(right["point"], width).T):
+            gaps = ours[a] - theirs[b]
+            used += ~np.isnan(gaps)
+            squares += np.nan_to_num(gaps) ** 2
+        return pa.table({"a": left["key"].take(a), "b": right["key"].take(b), "used": used, "squares": squares})
+
+    kind = frame.schema[key].dataType.simpleString()
+    return _map_tiles(points, "key", block, measure, f"a {kind}, b {kind}, used int, squares double").select(
+        F.least("a", "b").alias(f"{key}_a"),
+        F.greatest("a", "b").alias(f"{key}_b"),
+        "used",
+        F.sqrt(F.try_divide(width * F.col("squares"), "used")).alias("distance"),
+    )
+
+
+def distance_histogram(frame: DataFrame, vector: str, width: int, block: int = HISTOGRAM_BLOCK) -> DataFrame:
+    """How many `pairs` of rows lie at each `squared` distance, exactly, for vectors of whole numbers.
+
+    Equal vectors are counted once with a weight, and a tile sends on only its histogram, so no pair
+    ever becomes a row. The arithmetic grows with the square of the number of distinct vectors.
+    """
+
+    def chunks(side: pa.Table) -> list[tuple[np.ndarray, ...]]:
+        """Cache-sized pieces by rising norm, so that outliers share the last one."""
+        points, weights = to_matrix(side["point"], width), np.asarray(side["weight"])
+        norms = np.einsum("ij,ij->i", points, points)
+        order = np.argsort(norms)
+        pieces = (order[start : start + CHUNK] for start in range(0, len(order), CHUNK))
+        return [(points[rows], norms[rows], weights[rows]) for rows in pieces]
+
+    def count(left: pa.Table, right: pa.Table) -> pa.Table:
+        ours = chunks(left)
+        meetings = combinations_with_replacement(ours, 2) if left is right else product(ours, chunks(right))
+        squares, pairs = [np.arange(DENSE_BINS)], [np.zeros(DENSE_BINS, np.int64)]
+        for (a, a_norms, a_weights), (b, b_norms, b_weights) in meetings:
+            squared = (a_norms[:, None] + b_norms - 2 * a @ b.T).astype(np.int64).ravel()
+            weights = np.outer(a_weights, b_weights)
+            if a is b:
+                weights = np.triu(weights, 1) + np.diag(a_weights * (a_weights - 1) // 2)
+            if squared.max() < DENSE_BINS:
+                np.add.at(pairs[0], squared, weights.ravel())
+            else:
+                distinct, places = np.unique(squared, return_inverse=True)
+                squares.append(distinct)
+                pairs.append(np.zeros(len(distinct), np.int64))
+                np.add.at(pairs[-1], places, weights.ravel())
+        histogram = pa.table({"squared": np.concatenate(squares), "pairs": np.concatenate(pairs)})
+        return histogram.filter(pc.greater(histogram["pairs"], 0))
+
+    tiles = _map_tiles(distinct_points(frame, vector), "point", block, count, "squared long, pairs long")
+    totals = tiles.groupBy("squared").agg(F.sum("pairs").alias("pairs"))
+    return totals.select("squared", F.sqrt("squared").alias("distance"), "pairs")
+
+
+def _map_tiles(
+    points: DataFrame, key: str, block: int, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Call `work` once per tile of the upper triangle; on the diagonal, both arguments are one object."""
+    spark, points = points.sparkSession, checkpoint(points)
+    blocks = max(math.ceil(points.count() / block), math.isqrt(4 * task_slots(spark)))
+
+    def run_tile(tile: tuple, rows: pa.Table) -> pa.Table:
+        sides = [rows.filter(pc.equal(rows["block"], number)) for number in dict.fromkeys(tile)]
+        return work(sides[0], sides[-1])
+
+    return (
+        points.withColumn("block", F.pmod(F.xxhash64(key), F.lit(blocks)))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        .repartition(max(task_slots(spark), shuffle_partitions(spark)), "low", "high")
+        .groupBy("low", "high")
+        .applyInArrow(run_tile, schema)
+    )

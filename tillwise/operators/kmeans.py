@@ -1,0 +1,200 @@
+"""k-means with many starts and many values of k, all sharing the same passes over the data.
+
+An elbow curve needs 700 fits. Run one after another, each would scan the data dozens of times. Here:
+
+1. Equal vectors collapse to one weighted point.
+2. The starts are spread over the cluster, and each finds its initial centres on a sample of bounded size.
+3. Lloyd's iterations run over all points. One pass serves every start that is still moving.
+"""
+
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillwise.functions.arrays import squared_distance
+from tillwise.functions.columns import array_literal
+from tillwise.operators.blocks import sum_batches, to_matrix
+from tillwise.runtime import checkpoint, shuffle_partitions, task_slots
+
+SEED_POINTS = 8192
+SEED_CELLS = 2_000_000
+SEED_ITERATIONS = 60
+
+# Squared distances this close count as a tie, which the lowest cluster wins.
+TIE = 1e-9
+
+
+@dataclass(frozen=True)
+class Clustering:
+    """A split of all points: each belongs to its nearest anchor, and `centres` are the resulting means.
+
+    Anchors and centres are equal once the iterations have converged. `wss` is the sum of squared
+    distances from the points to their own cluster's mean.
+    """
+
+    anchors: np.ndarray
+    centres: np.ndarray
+    sizes: np.ndarray
+    wss: float
+
+    def label(self, frame: DataFrame, vector: str) -> DataFrame:
+        """Add the `cluster`, from 1, of the rows that were fitted, and their `squared_distance` to its mean."""
+        return _with_cluster(frame, F.col(vector), self.anchors, self.centres)
+
+
+def assign_nearest(frame: DataFrame, vector: str, centres: np.ndarray) -> DataFrame:
+    """Add the nearest centre as `cluster`, from 1 and the lowest on ties, and the `squared_distance`."""
+    return _with_cluster(frame, F.col(vector), centres, centres)
+
+
+def distinct_points(frame: DataFrame, vector: str) -> DataFrame:
+    """Each distinct vector once, as `point`, with the number of its rows as `weight`."""
+    return frame.groupBy(F.col(vector).alias("point")).agg(F.count("*").alias("weight"))
+
+
+def fit_kmeans(
+    frame: DataFrame,
+    vector: str,
+    width: int,
+    ks: Sequence[int],
+    starts: int = 50,
+    max_iterations: int = 100,
+    seed: int = 0,
+    tolerance: float = 0.0,
+) -> dict[int, Clustering]:
+    """For each k, the best of `starts` splits of the vectors, which have `width` entries.
+
+    A start stops when its centres stand still or a pass gains less than the share `tolerance`. A split
+    has fewer than k clusters only if there are fewer distinct vectors.
+    """
+    if min(*ks, starts, max_iterations) < 1:
+        raise ValueError("cluster counts, starts and iterations must be at least 1")
+    spark = frame.sparkSession
+    partitions = max(task_slots(spark), shuffle_partitions(spark))
+    points = checkpoint(distinct_points(frame, vector).repartition(partitions, "point"))
+    moving, splits = _initial_centres(points, width, ks, starts, seed), {}
+    for _ in range(max_iterations):
+        if not moving:
+            break
+        latest = dict(zip(moving, _lloyd_pass(points, width, list(moving.values()))))
+        moving = {
+            run: split.centres
+            for run, split in latest.items()
+            if not np.array_equal(split.centres, split.anchors)
+            and (run not in splits or split.wss < (1 - tolerance) * splits[run].wss)
+        }
+        splits.update(latest)
+
+    nothing = Clustering(np.zeros((0, width)), np.zeros((0, width)), np.zeros(0, int), 0.0)
+    candidates = {k: [split for (run_k, _), split in splits.items() if run_k == k] for k in ks}
+    return {k: min(candidates[k], key=lambda s: (-len(s.sizes), s.wss), default=nothing) for k in ks}
+
+
+def _initial_centres(
+    points: DataFrame, width: int, ks: Sequence[int], starts: int, seed: int
+) -> dict[tuple[int, int], np.ndarray]:
+    """Initial centres by k and start, found in parallel on a weighted sample."""
+    spark, size = points.sparkSession, max(*ks, min(SEED_POINTS, SEED_CELLS // (width + 1)))
+    sample, weights = _priority_sample(points, width, size, seed)
+    if not len(sample):
+        return {}
+    runs = [(k, start) for k in ks for start in range(starts if k > 1 else 1)]
+    tasks, shared = min(len(runs), task_slots(spark)), spark.sparkContext.broadcast((sample, weights))
+
+    def seed_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k, start in (run for task in batch["id"].to_pylist() for run in runs[task::tasks]):
+                centres = _seed(*shared.value, k, np.random.default_rng([seed, k, start]))
+                yield pa.record_batch({"k": [k], "start": [start], "n": [len(centres)], "data": [centres.tobytes()]})
+
+    found = spark.range(tasks, numPartitions=tasks).mapInArrow(seed_runs, "k long, start long, n long, data binary")
+    centres = {(k, start): np.frombuffer(data).reshape(n, width) for k, start, n, data in sorted(found.collect())}
+    shared.destroy()
+    return centres
+
+
+def _priority_sample(points: DataFrame, width: int, size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """At most `size` points, reweighted so that they stand for all (Duffield, Lund and Thorup 2007)."""
+    draw = (F.pmod(F.xxhash64(F.lit(seed), "point"), F.lit(2**52)) + 1) / 2**52
+    ranked = points.withColumn("priority", F.col("weight") / draw).orderBy(F.desc("priority"))
+    top = ranked.limit(size + 1).toArrow()
+    floor = top["priority"][size].as_py() if len(top) > size else 0.0
+    return to_matrix(top["point"][:size], width), np.maximum(np.asarray(top["weight"][:size]), floor)
+
+
+def _seed(sample: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    """Greedy k-means++ (Arthur and Vassilvitskii 2007), settled on the sample, largest cluster first."""
+    norms = np.einsum("ij,ij->i", sample, sample)
+    chosen, gaps, odds = [], np.full(len(sample), np.inf), weights
+    while len(chosen) < k and odds.any():
+        trials = random.choice(len(sample), 2 + int(math.log(k)) if chosen else 1, p=odds / odds.sum())
+        narrowed = np.minimum(gaps, norms[trials, None] + norms - 2 * sample[trials] @ sample.T)
+        best = np.argmin(narrowed @ weights)
+        chosen, gaps = [*chosen, trials[best]], narrowed[best]
+        odds = np.where(gaps > TIE, gaps * weights, 0)
+
+    centres, weighted = sample[chosen], _weighted(sample, weights)
+    for _ in range(SEED_ITERATIONS):
+        split = _split(centres, _cluster_sums(sample, weighted, centres), 0.0)
+        if np.array_equal(split.centres, centres):
+            break
+        centres = split.centres
+    return split.centres[np.argsort(-split.sizes, kind="stable")]
+
+
+def _lloyd_pass(points: DataFrame, width: int, anchor_sets: list[np.ndarray]) -> list[Clustering]:
+    """Split all points by each set of anchors, in one scan."""
+    shared = points.sparkSession.sparkContext.broadcast(anchor_sets)
+
+    def sums(batch: pa.RecordBatch) -> np.ndarray:
+        block = to_matrix(batch["point"], width)
+        weighted = _weighted(block, np.asarray(batch["weight"]))
+        squares = np.full((1, width + 1), np.vdot(weighted[:, 1:], block))
+        return np.concatenate([*(_cluster_sums(block, weighted, anchors) for anchors in shared.value), squares])
+
+    total = sum_batches(points, sums).reshape(-1, width + 1)
+    shared.destroy()
+    *parts, squares = np.split(total, np.cumsum([len(anchors) for anchors in anchor_sets]))
+    return [_split(anchors, part, squares[0, 0]) for anchors, part in zip(anchor_sets, parts)]
+
+
+def _weighted(block: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Each point's weight, followed by the point times its weight."""
+    return np.column_stack([weights, block * weights[:, None]])
+
+
+def _cluster_sums(block: np.ndarray, weighted: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+    """Per anchor, the sum of `weighted` over the points nearest to it."""
+    distances = np.einsum("ij,ij->i", anchors, anchors)[:, None] - 2 * anchors @ block.T
+    members, taken = distances <= distances.min(axis=0) + TIE, np.zeros(len(block), bool)
+    for cluster in members:
+        cluster &= ~taken
+        taken |= cluster
+    return members.astype(np.float64) @ weighted
+
+
+def _split(anchors: np.ndarray, sums: np.ndarray, squares: float) -> Clustering:
+    """The clustering behind `_cluster_sums`, given the weighted sum of all squared entries."""
+    filled = sums[:, 0] > 0
+    sizes, totals = sums[filled, 0], sums[filled, 1:]
+    centres = totals / sizes[:, None]
+    wss = max(float(squares - np.vdot(totals, centres)), 0.0)
+    return Clustering(anchors[filled], centres, sizes.astype(int), wss)
+
+
+def _with_cluster(frame: DataFrame, vector: Column, anchors: np.ndarray, centres: np.ndarray) -> DataFrame:
+    distances, least = F.col("_distances"), F.col("_least")
+    nearest = F.array_position(F.transform(distances, lambda distance: distance <= least + TIE), True)
+    centre = F.get(array_literal(centres), F.col("cluster") - 1)
+    return (
+        frame.withColumn("_distances", F.transform(array_literal(anchors), lambda a: squared_distance(vector, a)))
+        .withColumn("_least", F.array_min(distances))
+        .withColumn("cluster", nearest.cast("int"))
+        .withColumn("squared_distance", squared_distance(vector, centre))
+        .drop("_distances", "_least")
+    )

@@ -1,0 +1,74 @@
+"""Classical multidimensional scaling without the distance matrix.
+
+For Euclidean distances it equals the projection on the principal axes (Gower 1966). Those follow from
+the scatter matrix of the vectors, whose size depends on their width and not on their number.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import combinations
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillwise.functions.arrays import dot
+from tillwise.functions.columns import array_literal
+from tillwise.operators.blocks import sum_batches, to_matrix
+
+AXES = ("x", "y", "z")
+
+# A task's scatter matrix takes 32 MB at this width.
+MAX_WIDTH = 2048
+
+# Eigenvalues below this share of the vectors' squared lengths are floating-point residue.
+NOISE = 1e-14
+
+
+@dataclass(frozen=True)
+class PrincipalAxes:
+    """The `mean` vector, the `eigenvalues` from the greatest down, and their unit `directions` as rows."""
+
+    mean: np.ndarray
+    eigenvalues: np.ndarray
+    directions: np.ndarray
+
+    def project(self, frame: DataFrame, vector: str, axes: Sequence[str] = AXES) -> DataFrame:
+        """Add one coordinate column per name in `axes`; an axis without variance gives 0."""
+        coordinates = dict.fromkeys(axes, F.lit(0.0))
+        for name, direction in zip(axes, self.directions):
+            coordinates[name] = dot(F.col(vector), array_literal(direction)) - float(direction @ self.mean)
+        return frame.withColumns(coordinates)
+
+
+def fit_axes(frame: DataFrame, vector: str, width: int) -> PrincipalAxes:
+    """The axes that have variance, from one scan; each is signed so that its largest entry is positive."""
+    if width > MAX_WIDTH:
+        raise ValueError(f"vectors of {width} entries are too wide to map; the limit is {MAX_WIDTH}")
+
+    def moments(batch: pa.RecordBatch) -> np.ndarray:
+        block = np.column_stack([np.ones(len(batch)), to_matrix(batch[vector], width)])
+        return block.T @ block
+
+    total = sum_batches(frame.select(vector), moments)
+    if total is None or not width:
+        return PrincipalAxes(np.zeros(width), np.zeros(0), np.zeros((0, width)))
+    total = total.reshape(width + 1, width + 1)
+    sums, mean = total[0, 1:], total[0, 1:] / total[0, 0]
+    values, vectors = np.linalg.eigh(total[1:, 1:] - np.outer(sums, mean))
+    real = np.flatnonzero(values > NOISE * np.trace(total[1:, 1:]))[::-1]
+    directions, magnitudes = vectors.T[real], np.abs(vectors.T[real])
+    leading = np.argmax(magnitudes >= magnitudes.max(axis=1, keepdims=True) - 1e-10, axis=1)
+    signs = np.sign(directions[np.arange(len(real)), leading])
+    return PrincipalAxes(mean, values[real], directions * signs[:, None])
+
+
+def group_ellipsoids(points: DataFrame, by: Sequence[str], axes: Sequence[str] = AXES) -> DataFrame:
+    """Per group, its `members`, mean coordinates, and sample variances and covariances."""
+    return points.groupBy(*by).agg(
+        F.count("*").alias("members"),
+        *(F.avg(axis).alias(f"mean_{axis}") for axis in axes),
+        *(F.var_samp(axis).alias(f"var_{axis}") for axis in axes),
+        *(F.covar_samp(a, b).alias(f"cov_{a}{b}") for a, b in combinations(axes, 2)),
+    )

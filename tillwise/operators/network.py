@@ -1,0 +1,196 @@
+"""The arithmetic that a task does on one mini-batch: a small classifier's outputs and gradient."""
+
+import math
+from dataclasses import dataclass
+from itertools import pairwise
+from typing import NamedTuple
+
+import numpy as np
+
+KERNEL = 3
+
+
+@dataclass(frozen=True)
+class Architecture:
+    """A classifier: optional 3 x 3 ReLU convolutions with a 2 x 2 max pool, then dense ReLU layers.
+
+    `input_shape` is (features,) or (height, width, channels), and inputs are divided by `divisor`.
+    `dropout` has one rate for the input of each dense layer, the output layer included. One output is a
+    sigmoid, several are a softmax.
+    """
+
+    input_shape: tuple[int, ...]
+    hidden: tuple[int, ...]
+    dropout: tuple[float, ...]
+    outputs: int = 1
+    filters: tuple[int, ...] = ()
+    divisor: float = 1.0
+
+    def __post_init__(self):
+        if len(self.dropout) != len(self.hidden) + 1:
+            raise ValueError("dropout needs one rate per hidden layer and one for the output layer")
+        if self.filters and any(side < 2 or side % 2 for side in self._convolved_sides()):
+            raise ValueError("the convolutions must leave an even height and width to pool")
+
+    @property
+    def width(self) -> int:
+        """Length of an input vector."""
+        return math.prod(self.input_shape)
+
+    @property
+    def layer_shapes(self) -> list[tuple[int, int]]:
+        """Inputs per neuron and number of neurons, for each layer."""
+        channels = pairwise([self.input_shape[-1], *self.filters])
+        flat = math.prod(self._convolved_sides()) // 4 * self.filters[-1] if self.filters else self.width
+        return [(KERNEL**2 * a, b) for a, b in channels] + list(pairwise([flat, *self.hidden, self.outputs]))
+
+    @property
+    def size(self) -> int:
+        """Number of parameters."""
+        return sum((inputs + 1) * neurons for inputs, neurons in self.layer_shapes)
+
+    @property
+    def block_rows(self) -> int:
+        """How many rows to work on at once, so that their activations stay in the processor's cache."""
+        return 12 if self.filters else 288
+
+    def layers(self, parameters: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Each layer's weight matrix and biases, as views of the flat `parameters`."""
+        views, start = [], 0
+        for inputs, neurons in self.layer_shapes:
+            block = parameters[start : start + (inputs + 1) * neurons].reshape(inputs + 1, neurons)
+            views.append((block[:-1], block[-1]))
+            start += block.size
+        return views
+
+    def _convolved_sides(self) -> list[int]:
+        return [side - (KERNEL - 1) * len(self.filters) for side in self.input_shape[:2]]
+
+
+class Network(NamedTuple):
+    """An architecture with its parameters in one flat array, whose type sets the precision."""
+
+    architecture: Architecture
+    parameters: np.ndarray
+
+
+def fresh_network(architecture: Architecture, seed: int) -> Network:
+    """Zero biases and the uniform weights of Glorot and Bengio (2010)."""
+    random = np.random.default_rng(seed)
+    parameters = np.zeros(architecture.size, np.float32)
+    for depth, (weights, _) in enumerate(architecture.layers(parameters)):
+        inputs, neurons = weights.shape
+        limit = math.sqrt(6 / (inputs + neurons * (KERNEL**2 if depth < len(architecture.filters) else 1)))
+        weights[:] = random.uniform(-limit, limit, weights.shape)
+    return Network(architecture, parameters)
+
+
+def predict(network: Network, inputs: np.ndarray) -> np.ndarray:
+    """Output probabilities without dropout.
+
+    Every block is padded to the same size, since matrix products of different shapes can differ in their
+    last bit and equal rows must score equally wherever they fall.
+    """
+    architecture, precision = network.architecture, network.parameters.dtype
+    outputs = np.empty((len(inputs), architecture.outputs), precision)
+    block = np.zeros((architecture.block_rows, architecture.width), precision)
+    for start in range(0, len(inputs), len(block)):
+        rows = inputs[start : start + len(block)]
+        block[: len(rows)] = rows
+        outputs[start : start + len(rows)] = _forward(network, block, None)[0][: len(rows)]
+    return outputs
+
+
+def gradient(
+    network: Network, inputs: np.ndarray, labels: np.ndarray, random: np.random.Generator | None
+) -> np.ndarray:
+    """Gradient of the batch's mean cross-entropy; `random` draws the dropout."""
+    step = network.architecture.block_rows
+    total = _backward(network, inputs[:step], labels[:step], random, len(inputs))
+    for start in range(step, len(inputs), step):
+        rows = slice(start, start + step)
+        total += _backward(network, inputs[rows], labels[rows], random, len(inputs))
+    return total
+
+
+def _forward(network: Network, inputs: np.ndarray, random: np.random.Generator | None) -> tuple:
+    """The probabilities; each layer's input matrix, output and dropout factor; and the pool's winners."""
+    shape, convolutions = network.architecture, len(network.architecture.filters)
+    layers = shape.layers(network.parameters)
+    values, trace, winners = (inputs / shape.divisor).reshape(len(inputs), *shape.input_shape), [], None
+    for depth, (weights, biases) in enumerate(layers):
+        boost = 1.0
+        if depth < convolutions:
+            values = _patches(values)
+        else:
+            values = values.reshape(len(inputs), len(weights))
+            if random and (rate := shape.dropout[depth - convolutions]):
+                boost = 1 / (1 - rate)
+                values *= random.random(values.shape, np.float32) >= rate
+                values *= boost
+        matrix = values.reshape(math.prod(values.shape[:-1]), len(weights))
+        values = (matrix @ weights).reshape(*values.shape[:-1], -1)
+        if depth == convolutions - 1:
+            values, winners = _pool(values)
+        values += biases
+        if depth < len(layers) - 1:
+            np.maximum(values, 0, out=values)
+        trace.append((matrix, values, boost))
+    if shape.outputs == 1:
+        return np.exp(-np.logaddexp(0, -values)), trace, winners
+    odds = np.exp(values - values.max(axis=1, keepdims=True))
+    return odds / odds.sum(axis=1, keepdims=True), trace, winners
+
+
+def _backward(
+    network: Network, inputs: np.ndarray, labels: np.ndarray, random: np.random.Generator | None, batch: int
+) -> np.ndarray:
+    shape, convolutions = network.architecture, len(network.architecture.filters)
+    outputs, trace, winners = _forward(network, inputs, random)
+    delta = (outputs - (labels[:, None] == (np.arange(shape.outputs) if shape.outputs > 1 else 1))) / batch
+    # Vanishing errors teach nothing, and subnormal numbers would slow every product below to a crawl.
+    delta[np.abs(delta) < 1e-12] = 0
+    result = np.empty_like(network.parameters)
+    layers, slopes = shape.layers(network.parameters), shape.layers(result)
+    for depth in reversed(range(len(layers))):
+        (matrix, _, boost), weights = trace[depth], layers[depth][0]
+        delta.reshape(-1, weights.shape[1]).sum(axis=0, out=slopes[depth][1])
+        if depth == convolutions - 1:
+            delta = _unpool(delta, winners)
+        delta = delta.reshape(-1, weights.shape[1])
+        np.matmul(matrix.T, delta, out=slopes[depth][0])
+        if depth:
+            # Dropout zeroed these outputs in place, so one test covers both it and the ReLU.
+            below, delta = trace[depth - 1][1], delta @ weights.T
+            delta = _unpatch(delta, below.shape) if depth < convolutions else delta.reshape(below.shape) * boost
+            delta *= below > 0
+    return result
+
+
+def _patches(images: np.ndarray) -> np.ndarray:
+    """Every 3 x 3 neighbourhood as a vector, which turns a convolution into a matrix product."""
+    windows = np.lib.stride_tricks.sliding_window_view(images, (KERNEL, KERNEL), axis=(1, 2))
+    return windows.transpose(0, 1, 2, 4, 5, 3).reshape(*windows.shape[:3], -1)
+
+
+def _unpatch(patches: np.ndarray, shape: tuple[int, ...]) -> np.ndarray:
+    images = np.zeros(shape, patches.dtype)
+    height, width = shape[1] - KERNEL + 1, shape[2] - KERNEL + 1
+    patches = patches.reshape(shape[0], height, width, KERNEL, KERNEL, shape[3])
+    for row, column in np.ndindex(KERNEL, KERNEL):
+        images[:, row : row + height, column : column + width] += patches[:, :, :, row, column]
+    return images
+
+
+def _pool(images: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray]]:
+    """The maximum of each 2 x 2 block, and whether its upper row and left column won."""
+    upper, lower = images[:, 0::2], images[:, 1::2]
+    rows = np.maximum(upper, lower)
+    left, right = rows[:, :, 0::2], rows[:, :, 1::2]
+    return np.maximum(left, right), (upper >= lower, left >= right)
+
+
+def _unpool(delta: np.ndarray, winners: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    upper_won, left_won = winners
+    rows = np.stack([delta * left_won, delta * ~left_won], axis=3).reshape(upper_won.shape)
+    return np.stack([rows * upper_won, rows * ~upper_won], axis=2)

@@ -1,0 +1,58 @@
+"""Saved networks, one row per neuron or filter, and scoring with them."""
+
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillwise.operators.blocks import from_matrix, to_matrix
+from tillwise.operators.network import Architecture, Network, predict
+from tillwise.sources.tables import SCHEMAS, local_table
+
+
+def weight_table(spark: SparkSession, network: Network, name: str) -> DataFrame:
+    """A network as rows, with layers counted from 1 and neurons from 0."""
+    rows = (
+        (f"{name}/{layer}/{neuron}", name, layer, neuron, float(bias), weights[:, neuron].copy())
+        for layer, (weights, biases) in enumerate(network.architecture.layers(network.parameters), 1)
+        for neuron, bias in enumerate(biases)
+    )
+    return local_table(spark, rows, SCHEMAS["net_weights"])
+
+
+def load_network(table: DataFrame, name: str, architecture: Architecture) -> Network:
+    """The saved network `name`, which must fit `architecture`; that also bounds what is fetched."""
+    shapes = architecture.layer_shapes
+    places = [(layer, neuron) for layer, (_, count) in enumerate(shapes, 1) for neuron in range(count)]
+    fits = F.size("weights") == F.get(F.lit([inputs for inputs, _ in shapes]), F.col("layer") - 1)
+    rows = table.where(F.col("net") == name).select("layer", "neuron", "bias", F.when(fits, F.col("weights")))
+    found = rows.limit(len(places) + 1).toArrow().sort_by([("layer", "ascending"), ("neuron", "ascending")])
+    layer_numbers, neuron_numbers, all_biases, all_weights = found.columns
+    if list(zip(layer_numbers.to_pylist(), neuron_numbers.to_pylist())) != places or all_weights.null_count:
+        raise ValueError(f"the saved network {name!r} does not have the layers {shapes}")
+
+    parameters, start = np.empty(architecture.size, np.float32), 0
+    for weights, biases in architecture.layers(parameters):
+        weights[:] = to_matrix(all_weights.slice(start, len(biases)), len(weights)).T
+        biases[:] = all_biases.slice(start, len(biases))
+        start += len(biases)
+    return Network(architecture, parameters)
+
+
+def scorer(spark: SparkSession, network: Network) -> Callable[[Column], Column]:
+    """A column function from input vectors to arrays of probabilities; null inputs give null.
+
+    The weights are broadcast once. Scoring is in double precision and works on streams too.
+    """
+    shape, shared = network.architecture, spark.sparkContext.broadcast(network.parameters)
+
+    @F.arrow_udf("array<double>")
+    def probabilities(inputs: pa.Array) -> pa.Array:
+        exact = Network(shape, shared.value.astype(np.float64))
+        outputs = np.zeros((len(inputs), shape.outputs))
+        outputs[np.asarray(inputs.is_valid())] = predict(exact, to_matrix(inputs.drop_null(), shape.width))
+        return from_matrix(outputs, inputs.is_null())
+
+    return probabilities

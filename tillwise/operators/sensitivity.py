@@ -1,0 +1,82 @@
+"""Which inputs move a one-output network: set them one deviation low and high, and compare.
+
+`inputs` is the network's table of `feature` and `slot`. The network takes standardized vectors, so the
+all-zero vector is the average case.
+"""
+
+from collections.abc import Iterator
+from itertools import product
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillwise.operators.blocks import to_matrix
+from tillwise.operators.network import Network, predict
+from tillwise.operators.scoring import scorer
+
+PROBES = {"low": -1.0, "high": 1.0}
+
+
+def feature_sensitivity(inputs: DataFrame, network: Network, ties_by: str = "slot") -> DataFrame:
+    """Each input alone at -1 (`prob_inf`) and +1 (`prob_sup`), ranked by the gap `amp_prob`."""
+    score = scorer(inputs.sparkSession, network)
+    low, high = (score(_probe(network, slot=value))[0] for value in PROBES.values())
+    return (
+        inputs.withColumns({"prob_inf": low, "prob_sup": high})
+        .withColumn("amp_prob", F.abs(F.col("prob_sup") - F.col("prob_inf")))
+        .withColumn("ranking", F.row_number().over(Window.orderBy(F.desc("amp_prob"), ties_by)))
+        .select(F.col("feature").alias("variavel"), "prob_inf", "prob_sup", "amp_prob", "ranking")
+    )
+
+
+def pair_sensitivity(inputs: DataFrame, network: Network) -> DataFrame:
+    """Every two inputs at their four corners, and the range `amp_prob` of the four probabilities."""
+    score = scorer(inputs.sparkSession, network)
+    corners = {
+        f"p_{a}_{b}": score(_probe(network, slot_a=PROBES[a], slot_b=PROBES[b]))[0]
+        for a, b in product(PROBES, repeat=2)
+    }
+    first, second = (inputs.select("feature", "slot").toDF(f"feature_{x}", f"slot_{x}") for x in "ab")
+    earlier_slots = F.explode(F.sequence(F.lit(0), F.col("slot_b") - 1))
+    pairs = second.where(F.col("slot_b") > 0).withColumn("slot_a", earlier_slots).join(first, "slot_a")
+    spread = F.greatest(*corners) - F.least(*corners)
+    return pairs.withColumns(corners).select("feature_a", "feature_b", *corners, spread.alias("amp_prob"))
+
+
+def portfolio_sensitivity(cases: DataFrame, vector: str, inputs: DataFrame, network: Network) -> DataFrame:
+    """Each input at -1 and +1 in every real case: the mean probabilities and the mean absolute gap.
+
+    Tasks vary their own block of cases and send on sums, so the varied vectors never become rows.
+    """
+    shape, shared = network.architecture, cases.sparkSession.sparkContext.broadcast(network.parameters)
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        exact = Network(shape, shared.value.astype(np.float64))
+        for batch in batches:
+            own, sums = to_matrix(batch[vector], shape.width), []
+            for slot in range(shape.width):
+                varied = np.arange(shape.width) == slot
+                low, high = (predict(exact, np.where(varied, value, own)) for value in PROBES.values())
+                gap = np.abs(high - low).sum()
+                sums.append({"slot": slot, "n": len(own), "low": low.sum(), "high": high.sum(), "gap": gap})
+            yield pa.RecordBatch.from_pylist(sums)
+
+    partial = cases.select(vector).mapInArrow(probe, "slot long, n long, low double, high double, gap double")
+    totals = partial.groupBy("slot").agg(*(F.sum(name).alias(name) for name in partial.columns[1:]))
+    return inputs.join(totals, "slot", "left").select(
+        F.col("feature").alias("variavel"),
+        F.coalesce("n", F.lit(0)).alias("applicants"),
+        F.try_divide("low", "n").alias("prob_inf"),
+        F.try_divide("high", "n").alias("prob_sup"),
+        F.try_divide("gap", "n").alias("mean_amp"),
+    )
+
+
+def _probe(network: Network, **values: float) -> Column:
+    """A zero vector, except at the slot in each named column, which takes the given value."""
+    slots = F.sequence(F.lit(0), F.lit(network.architecture.width - 1))
+    return F.transform(
+        slots, lambda slot: F.coalesce(*(F.when(slot == F.col(c), v) for c, v in values.items()), F.lit(0.0))
+    )

@@ -1,0 +1,252 @@
+"""Data-parallel training by periodic parameter averaging (Zinkevich et al. 2010; McMahan et al. 2017).
+
+The rows are dealt once, by a hash of their key, into slices of bounded size, which are written to the
+shared folder. As many slices as there are workers form a leg. In one Spark job every slice of a leg
+runs its mini-batches from the same state, and the resulting states are averaged.
+
+A large table has many legs per epoch, so workers never drift far apart. A small table has one, and runs
+several epochs per job, so that scheduling does not outweigh the arithmetic. Tasks are deterministic, so
+a lost executor costs only its tasks.
+"""
+
+import logging
+import math
+import time
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillwise.functions.arrays import array_sum
+from tillwise.operators.blocks import from_matrix, sum_batches, to_matrix
+from tillwise.operators.network import Architecture, Network, fresh_network, gradient, predict
+from tillwise.operators.optimizers import Adadelta, Adam
+from tillwise.runtime import checkpoint, scratch_folder, shuffle_partitions, spread, task_slots
+from tillwise.sources.store import StoredTable
+from tillwise.sources.tables import local_table
+
+log = logging.getLogger(__name__)
+
+# An aggregate of the label and the array of predicted probabilities.
+Metric = Callable[[Column, Column], Column]
+
+MIN_SLICE_BATCHES = 4
+MAX_SLICE_BATCHES = 256
+MAX_SLICE_BYTES = 32 * 2**20
+SLICE_SCHEMA = "slice bigint, inputs binary, labels binary"
+
+
+@dataclass(frozen=True)
+class Recipe:
+    """What to train and how. `epochs_per_job` only applies to tables small enough for a single leg."""
+
+    architecture: Architecture
+    optimizer: Adam | Adadelta
+    epochs: int
+    batch_size: int
+    seed: int = 0
+    epochs_per_job: int = 1
+
+    def __post_init__(self):
+        if min(self.epochs, self.batch_size, self.epochs_per_job) < 1:
+            raise ValueError("epochs, batch size and epochs per job must be at least 1")
+
+
+class Trained(NamedTuple):
+    """The final network, and per `epoch` the `rows` and each metric, also with `val_` for validation."""
+
+    network: Network
+    history: DataFrame
+
+
+@dataclass
+class _Progress:
+    """Everything a restart needs. `state` has three rows: the parameters and the optimizer's averages."""
+
+    state: np.ndarray
+    epoch: int
+    steps: int
+    history: list[dict]
+
+
+def examples(frame: DataFrame, key: str, label: str, inputs: str) -> DataFrame:
+    """Rows in the form that `train_network` takes. `key` must be unique, and labels count from 0."""
+    return frame.select(
+        F.xxhash64(key).alias("key"),
+        F.col(label).cast("int").alias("label"),
+        F.col(inputs).cast("array<float>").alias("inputs"),
+    )
+
+
+def train_network(
+    training: DataFrame,
+    recipe: Recipe,
+    progress_path: str,
+    validation: DataFrame | None = None,
+    metrics: Mapping[str, Metric] | None = None,
+    workers: int | None = None,
+    save_seconds: float = 2.0,
+) -> Trained:
+    """Train on `examples`, measuring each epoch's final weights without dropout.
+
+    Finished epochs are saved under `progress_path`, at most once per `save_seconds`. Called again with
+    the same recipe and rows, training resumes from there; otherwise it starts afresh. Validation rows
+    never affect the weights. `workers` defaults to the cluster's cores; fix it to get the same weights
+    on clusters of different sizes.
+    """
+    spark, metrics = training.sparkSession, metrics or {}
+    rows = training.withColumn("held_out", F.lit(False))
+    if validation is not None:
+        rows = rows.unionByName(validation.withColumn("held_out", F.lit(True)))
+    rows = checkpoint(spread(rows))
+    count, checksum = _fingerprint(rows)
+    if not count:
+        raise ValueError("there are no rows to train on")
+
+    store, identity = StoredTable(spark, progress_path), repr((recipe, list(metrics), count))
+    progress = _resume(store, identity, checksum) or _start(recipe)
+    legs, leg_steps = _deal(rows.where(~F.col("held_out")), count, recipe, workers or task_slots(spark))
+    stride = max(1, min(recipe.epochs_per_job, MAX_SLICE_BATCHES // leg_steps)) if len(legs) == 1 else 1
+
+    unmeasured, saved_at = [], time.monotonic()
+    while progress.epoch < recipe.epochs:
+        epochs = min(stride, recipe.epochs - progress.epoch)
+        for leg in legs:
+            earlier, progress.state = _run_leg(leg, recipe, progress, epochs, keep_each_epoch=bool(metrics))
+            progress.steps += epochs * leg_steps
+        progress.epoch += epochs
+        unmeasured += [*earlier, progress.state[0]]
+        if progress.epoch == recipe.epochs or time.monotonic() - saved_at >= save_seconds:
+            if metrics:
+                progress.history += _measure(rows, recipe.architecture, unmeasured, progress.epoch, metrics)
+            _save(store, progress, identity, checksum)
+            unmeasured, saved_at = [], time.monotonic()
+    return Trained(Network(recipe.architecture, progress.state[0]), _history(spark, progress.history, metrics))
+
+
+def _fingerprint(rows: DataFrame) -> tuple[int, float]:
+    """The number of training rows, and a sum that changes with the data but not with its last bits."""
+    weight = F.pmod("key", F.lit(1009)) + 1
+    content = F.abs(array_sum(F.col("inputs"))) + F.col("label")
+    return tuple(rows.agg(F.count_if(~F.col("held_out")), F.sum(weight * content)).first())
+
+
+def _start(recipe: Recipe) -> _Progress:
+    state = np.zeros((3, recipe.architecture.size), np.float32)
+    state[0] = fresh_network(recipe.architecture, recipe.seed).parameters
+    return _Progress(state, epoch=0, steps=0, history=[])
+
+
+def _resume(store: StoredTable, identity: str, checksum: float) -> _Progress | None:
+    version = store.latest()
+    saved = version.labels if version else {}
+    if saved.get("identity") != identity or not math.isclose(saved["checksum"], checksum):
+        return None
+    log.info("resuming after epoch %d", saved["epoch"])
+    state = np.frombuffer(store.read(version).first().state, np.float32).reshape(3, -1)
+    return _Progress(state, saved["epoch"], saved["steps"], saved["history"])
+
+
+def _save(store: StoredTable, progress: _Progress, identity: str, checksum: float) -> None:
+    state = local_table(store.spark, [(progress.state.tobytes(),)], "state binary")
+    labels = {"epoch": progress.epoch, "steps": progress.steps, "history": progress.history}
+    store.publish(state, identity=identity, checksum=checksum, **labels)
+    log.info("saved epoch %d %s", progress.epoch, progress.history[-1:])
+
+
+def _deal(rows: DataFrame, count: int, recipe: Recipe, workers: int) -> tuple[list[DataFrame], int]:
+    """Write the slices, one to a file. Returns the legs and the number of mini-batches in a slice."""
+    spark, width = rows.sparkSession, recipe.architecture.width
+    slice_rows = min(MAX_SLICE_BATCHES * recipe.batch_size, MAX_SLICE_BYTES // (4 * width + 4) + 1)
+    workers = max(1, min(workers, count // (MIN_SLICE_BATCHES * recipe.batch_size)))
+    legs = math.ceil(count / (workers * slice_rows))
+
+    def pack(part: pa.Table) -> pa.Table:
+        part = part.sort_by("key")
+        inputs, labels = to_matrix(part["inputs"], width, np.float32), np.asarray(part["label"], np.int32)
+        return pa.table({"slice": part["slice"][:1], "inputs": [inputs.tobytes()], "labels": [labels.tobytes()]})
+
+    folder = scratch_folder(spark, "slices")
+    (
+        rows.withColumn("slice", F.pmod(F.xxhash64("key", F.lit(recipe.seed)), F.lit(workers * legs)))
+        .repartition(max(workers, shuffle_partitions(spark)), "slice")
+        .groupBy("slice")
+        .applyInArrow(pack, SLICE_SCHEMA)
+        .withColumn("leg", F.col("slice") % legs)
+        .write.option("maxRecordsPerFile", 1)
+        .parquet(folder, partitionBy="leg")
+    )
+    slices = spark.read.schema(f"{SLICE_SCHEMA}, leg bigint").parquet(folder)
+    frames = [slices.where(F.col("leg") == leg) for leg in range(legs)]
+    return frames, math.ceil(count / (workers * legs * recipe.batch_size))
+
+
+def _run_leg(
+    leg: DataFrame, recipe: Recipe, progress: _Progress, epochs: int, keep_each_epoch: bool
+) -> tuple[list[np.ndarray], np.ndarray]:
+    """Pass `epochs` times over each slice. Returns the mean parameters of earlier passes, and the mean state."""
+    shape, first_step = recipe.architecture, progress.steps
+    shared = leg.sparkSession.sparkContext.broadcast(progress.state)
+
+    def train_slice(packed: dict) -> np.ndarray:
+        labels = np.frombuffer(packed["labels"], np.int32)
+        inputs = np.frombuffer(packed["inputs"], np.float32).reshape(len(labels), shape.width)
+        random = np.random.default_rng([recipe.seed, first_step, packed["slice"]])
+        state, step, kept = shared.value.copy(), first_step, []
+        for epoch in range(epochs):
+            if epoch and keep_each_epoch:
+                kept.append(state[0].copy())
+            order = random.permutation(len(labels))
+            for start in range(0, len(order), recipe.batch_size):
+                batch = order[start : start + recipe.batch_size]
+                slope = gradient(Network(shape, state[0]), inputs[batch], labels[batch], random)
+                # Every slice ends in a short batch, whose few rows must not pull as hard as a full one.
+                slope *= len(batch) / min(recipe.batch_size, len(order))
+                recipe.optimizer.update(state, slope, step)
+                step += 1
+        return np.concatenate([*kept, state.ravel(), np.ones(1, np.float32)]) * len(labels)
+
+    total = sum_batches(leg, lambda batch: sum(map(train_slice, batch.to_pylist())), np.float32)
+    shared.destroy()
+    if total is None:
+        return [], progress.state
+    if not np.isfinite(total).all():
+        raise ArithmeticError(f"training diverged after epoch {progress.epoch}")
+    mean = (total[:-1] / total[-1]).reshape(-1, shape.size)
+    # The averages of idle units decay towards subnormal numbers, which are very slow to compute with.
+    return list(mean[:-3]), np.where(np.abs(mean[-3:]) < 1e-20, 0, mean[-3:])
+
+
+def _measure(
+    rows: DataFrame, shape: Architecture, snapshots: list[np.ndarray], last: int, metrics: Mapping[str, Metric]
+) -> list[dict]:
+    """History entries for the parameters of consecutive epochs up to `last`, from one scan."""
+    shared = rows.sparkSession.sparkContext.broadcast(dict(enumerate(snapshots, last - len(snapshots) + 1)))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            inputs = to_matrix(batch["inputs"], shape.width, np.float32)
+            for epoch, parameters in shared.value.items():
+                outputs = from_matrix(predict(Network(shape, parameters), inputs).astype(np.float64))
+                columns = [np.full(len(batch), epoch), batch["held_out"], batch["label"], outputs]
+                yield pa.record_batch(columns, ["epoch", "held_out", "label", "outputs"])
+
+    values = (metric(F.col("label"), F.col("outputs")).alias(name) for name, metric in metrics.items())
+    scored = rows.mapInArrow(score, "epoch long, held_out boolean, label int, outputs array<double>")
+    entries = {}
+    for row in scored.groupBy("epoch", "held_out").agg(F.count("*").alias("rows"), *values).collect():
+        prefix = "val_" if row.held_out else ""
+        entries.setdefault(row.epoch, {}).update({prefix + name: row[name] for name in ["rows", *metrics]})
+    shared.destroy()
+    return [{"epoch": epoch, "val_rows": 0, **entries[epoch]} for epoch in sorted(entries)]
+
+
+def _history(spark: SparkSession, entries: list[dict], metrics: Mapping[str, Metric]) -> DataFrame:
+    measured = {"rows": "bigint", **dict.fromkeys(metrics, "double")}
+    types = {"epoch": "int", **measured, **{f"val_{name}": kind for name, kind in measured.items()}}
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in types.items())
+    return local_table(spark, ([entry.get(name) for name in types] for entry in entries), schema)
