@@ -14,11 +14,6 @@ def dot(left: Column, right: Column) -> Column:
     return array_sum(F.zip_with(left, right, lambda a, b: a * b))
 
 
-def squared_distance(left: Column, right: Column) -> Column:
-    """Squared Euclidean distance between two vectors of equal length."""
-    return array_sum(F.zip_with(left, right, lambda a, b: (a - b) * (a - b)))
-
-
 def argmax(values: Column) -> Column:
     """Position of the greatest entry, the first on ties."""
     return (F.array_position(values, F.array_max(values)) - 1).cast("int")

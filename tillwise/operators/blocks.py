@@ -9,8 +9,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# No task, and not the session either, ever holds more partial sums than this.
-FAN_IN = 16
+# Partial sums travel in pieces of this many numbers. A task adds up to FAN_IN copies of one piece, and the
+# session fetches at most FETCHED_PARTS copies of the whole.
+PIECE = 16_384
+FAN_IN = 256
+FETCHED_PARTS = 16
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int, dtype=np.float64) -> np.ndarray:
@@ -32,28 +35,32 @@ def sum_batches(
 ) -> np.ndarray | None:
     """The flattened sum of `partial(batch)` over all of `frame`, or None if it has no rows.
 
-    Each task adds up its own batches. With many tasks, their sums are combined in a tree of shuffles.
-    Sums are taken in partition order, so the same partitions always give the same bits.
+    Each task adds up its own batches. With many tasks, their sums are combined piece by piece in a tree
+    of shuffles. Sums are taken in partition order, so the same partitions always give the same bits.
     """
 
-    def add(totals) -> np.ndarray:
-        return sum(np.frombuffer(total, dtype) for total in totals)
-
     def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
         for batch in batches:
             total = partial(batch) if total is None else total + partial(batch)
-        if total is not None:
-            yield pa.record_batch({"total": [np.asarray(total, dtype).tobytes()]})
+        flat = np.asarray([] if total is None else total, dtype).ravel()
+        for start in range(0, len(flat), PIECE):
+            yield pa.record_batch({"start": [start], "piece": [flat[start : start + PIECE].tobytes()]})
+
+    def add(pieces: pa.Table) -> np.ndarray:
+        totals = {}
+        for row in pc.sort_indices(pieces, [("start", "ascending"), ("part", "ascending")]).to_pylist():
+            start = pieces["start"][row].as_py()
+            totals[start] = totals.get(start, 0) + np.frombuffer(pieces["piece"][row].as_buffer(), dtype)
+        return np.concatenate(list(totals.values()))
 
     def sum_group(group: pa.Table) -> pa.Table:
-        total = add(group.sort_by("part")["total"].to_pylist())
-        return pa.table({"total": [total.tobytes()], "part": group["parent"][:1]})
+        return pa.table({"start": group["start"][:1], "piece": [add(group).tobytes()], "part": group["parent"][:1]})
 
-    totals = frame.mapInArrow(sum_task, "total binary").withColumn("part", F.spark_partition_id())
+    sums = frame.mapInArrow(sum_task, "start long, piece binary").withColumn("part", F.spark_partition_id())
     parts = frame.rdd.getNumPartitions()
-    while parts > FAN_IN:
-        grouped = totals.withColumn("parent", F.floor(F.col("part") / FAN_IN).cast("int")).groupBy("parent")
-        totals, parts = grouped.applyInArrow(sum_group, "total binary, part int"), math.ceil(parts / FAN_IN)
-    rows = sorted(totals.collect(), key=lambda row: row.part)
-    return add(row.total for row in rows) if rows else None
+    while parts > FETCHED_PARTS:
+        groups = sums.withColumn("parent", F.floor(F.col("part") / FAN_IN).cast("int")).groupBy("parent", "start")
+        sums, parts = groups.applyInArrow(sum_group, "start long, piece binary, part int"), math.ceil(parts / FAN_IN)
+    fetched = sums.toArrow()
+    return add(fetched) if len(fetched) else None

@@ -34,8 +34,8 @@ def roc_curve(frame: DataFrame, label: str, score: str, by: Sequence[str] = ())
 
     `tp` and `fp` count the bad and good rows at or above `threshold`; `tpr` and `fpr` are their shares.
     """
-    steps = _score_steps(labelled_scores(frame, label, score, by), by)
-    points = steps.select(
+    rows = labelled_scores(frame, label, score, by)
+    points = _score_steps(rows, by).select(
         *by,
         F.col("step_running").alias("point"),
         F.col("score").alias("threshold"),
@@ -45,13 +45,15 @@ def roc_curve(frame: DataFrame, label: str, score: str, by: Sequence[str] = ())
         _share("good").alias("fpr"),
     )
     zero = F.lit(0).cast("long")
-    origin = steps.groupBy(*by).agg(
+    totals = rows.groupBy(*by).agg(*class_counts())
+    origin = totals.select(
+        *by,
         zero.alias("point"),
         F.lit(None).cast("double").alias("threshold"),
         zero.alias("tp"),
         zero.alias("fp"),
-        F.try_divide(zero, F.sum("bad")).alias("tpr"),
-        F.try_divide(zero, F.sum("good")).alias("fpr"),
+        F.try_divide(zero, "bad").alias("tpr"),
+        F.try_divide(zero, "good").alias("fpr"),
     )
     return origin.unionByName(points)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.columns import named, numeric_columns, present
 from tillwise.functions.labels import MISSING_LABEL
 from tillwise.operators.reshape import MAX_LEVELS, Level
-from tillwise.operators.scaling import Scale, learn_entry_scales
+from tillwise.operators.scaling import UNSCALED, Scale, learn_entry_scales
 from tillwise.sources.tables import local_table
 
 MAX_FEATURES = 2 * MAX_LEVELS
@@ -31,7 +31,7 @@ class Feature:
     column: str
     category: str | None = None
     marks_missing: bool = False
-    scale: Scale = Scale(0.0, 1.0)
+    scale: Scale = UNSCALED
 
     @classmethod
     def of_level(cls, level: Level) -> "Feature":

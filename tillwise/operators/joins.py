@@ -22,6 +22,11 @@ def broadcast_if_small(summary: DataFrame, max_cells: int = BROADCAST_CELLS) ->
     return F.broadcast(summary.sparkSession.createDataFrame(head, summary.schema))
 
 
+def never_broadcast(frame: DataFrame) -> DataFrame:
+    """Keep a table that grows with the data from being broadcast because its compressed files look small."""
+    return frame.hint("merge")
+
+
 def attach_by_key(frame: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Add the columns of `lookup`, which has one row per key, to rows whose keys may be hot.
 

@@ -13,11 +13,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.arrays import squared_distance
-from tillwise.functions.columns import array_literal
 from tillwise.operators.blocks import sum_batches, to_matrix
 from tillwise.runtime import checkpoint, shuffle_partitions, task_slots
 
@@ -44,12 +42,12 @@ class Clustering:
 
     def label(self, frame: DataFrame, vector: str) -> DataFrame:
         """Add the `cluster`, from 1, of the rows that were fitted, and their `squared_distance` to its mean."""
-        return _with_cluster(frame, F.col(vector), self.anchors, self.centres)
+        return _with_cluster(frame, vector, self.anchors, self.centres)
 
 
 def assign_nearest(frame: DataFrame, vector: str, centres: np.ndarray) -> DataFrame:
     """Add the nearest centre as `cluster`, from 1 and the lowest on ties, and the `squared_distance`."""
-    return _with_cluster(frame, F.col(vector), centres, centres)
+    return _with_cluster(frame, vector, centres, centres)
 
 
 def distinct_points(frame: DataFrame, vector: str) -> DataFrame:
@@ -187,14 +185,15 @@ def _split(anchors: np.ndarray, sums: np.ndarray, squares: float) -> Clustering:
     return Clustering(anchors[filled], centres, sizes.astype(int), wss)
 
 
-def _with_cluster(frame: DataFrame, vector: Column, anchors: np.ndarray, centres: np.ndarray) -> DataFrame:
-    distances, least = F.col("_distances"), F.col("_least")
-    nearest = F.array_position(F.transform(distances, lambda distance: distance <= least + TIE), True)
-    centre = F.get(array_literal(centres), F.col("cluster") - 1)
-    return (
-        frame.withColumn("_distances", F.transform(array_literal(anchors), lambda a: squared_distance(vector, a)))
-        .withColumn("_least", F.array_min(distances))
-        .withColumn("cluster", nearest.cast("int"))
-        .withColumn("squared_distance", squared_distance(vector, centre))
-        .drop("_distances", "_least")
-    )
+def _with_cluster(frame: DataFrame, vector: str, anchors: np.ndarray, centres: np.ndarray) -> DataFrame:
+    """Distances are summed row by row, not by a matrix product, so equal vectors get equal bits."""
+
+    @F.arrow_udf("cluster int, squared_distance double")
+    def nearest(vectors: pa.Array) -> pa.Array:
+        block = to_matrix(vectors, anchors.shape[1])
+        distances = np.array([np.square(block - anchor).sum(axis=1) for anchor in anchors])
+        cluster = np.argmax(distances <= distances.min(axis=0) + TIE, axis=0).astype(np.int32)
+        columns = [cluster + 1, np.square(block - centres[cluster]).sum(axis=1)]
+        return pa.StructArray.from_arrays(columns, ["cluster", "squared_distance"])
+
+    return frame.withColumn("_nearest", nearest(vector)).select("*", "_nearest.*").drop("_nearest")

@@ -3,10 +3,11 @@
 from collections.abc import Iterable, Sequence
 from typing import Literal, NamedTuple, get_args
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import numeric_columns, present, present_vector
+from tillwise.functions.columns import array_literal, numeric_columns, present, present_vector
 from tillwise.operators.aggregates import entry_statistics
 
 Method = Literal["none", "zscore", "minmax"]
@@ -23,15 +24,24 @@ class Scale(NamedTuple):
         return (value - self.centre) / self.spread if self.spread else F.when(value.isNotNull(), 0.0)
 
 
+UNSCALED = Scale(0.0, 1.0)
+
+
 def learn_entry_scales(frame: DataFrame, vector: Column, width: int) -> dict[Method, list[Scale]]:
     """By method, the scale of each entry of an array: identity, mean and sample deviation, or 0 to 1."""
-    scales = {"none": [Scale(0.0, 1.0)] * width, "zscore": [Scale()] * width, "minmax": [Scale()] * width}
+    scales = {"none": [UNSCALED] * width, "zscore": [Scale()] * width, "minmax": [Scale()] * width}
     for entry in entry_statistics(frame, vector).where(F.col("least") < F.col("greatest")).collect():
         scales["zscore"][entry.place] = Scale(entry.mean, entry.deviation)
         scales["minmax"][entry.place] = Scale(entry.least, entry.greatest - entry.least)
     return scales
 
 
+def scale_entry(value: Column, place: Column, scales: Sequence[Scale]) -> Column:
+    """An array's entry at `place`, under that place's scale."""
+    centre, spread = (F.get(array_literal(part), place) for part in np.array(scales, float).reshape(-1, 2).T)
+    return F.when(spread != 0, (value - centre) / spread).when(value.isNotNull(), 0.0)
+
+
 def learn_scales(frame: DataFrame, columns: Sequence[str], method: Method = "zscore") -> dict[str, Scale]:
     """Each column's scale by one method."""
     if method not in get_args(Method):

@@ -18,7 +18,7 @@ from tillwise.functions.arrays import count_below
 from tillwise.functions.columns import present
 from tillwise.functions.labels import Bands, band, pad_code
 from tillwise.operators.aggregates import collapse_entity
-from tillwise.operators.joins import attach_by_key
+from tillwise.operators.joins import attach_by_key, never_broadcast
 
 ACCOUNT = ["account_id", "branch"]
 UNIT = ["unit", "branch"]
@@ -91,23 +91,24 @@ def cohort_accounts(ledger: Ledger, study: Study, carry: Sequence[str] = ()) ->
     return (
         with_cohort_and_unit(candidates(ledger.accounts, study))
         .join(towns.where(present(towns, "population").isNotNull()), UNIT)
-        .join(closures, ACCOUNT, "left")
+        .join(never_broadcast(closures), ACCOUNT, "left")
         .where(dates.in_period_or_missing(closed_on, F.col("opened_on"), study.end_day) & (age > ADULT_AGE))
         .select("cohort", *ACCOUNT, "person_id", "closed_on", age.alias("age"), "population", *carry)
     )
 
 
-def screen_accounts(ledger: Ledger, study: Study) -> DataFrame:
+def screen_accounts(ledger: Ledger, study: Study, match: Sequence[str] = ACCOUNT) -> DataFrame:
     """Each account row once, with the `reason` why the study leaves it out, or 'kept'.
 
-    Closures and populations are first reduced to one row per key, so no join multiplies rows. A kept
-    row also tells its `first_closed_on` and `last_closed_on` among the closures that the study accepts,
-    both null if it counts as open, its `age` at the first, and its lowest `population`.
+    Closures, which `match` accounts by these columns, and populations are first reduced to one row per
+    key, so no join multiplies rows. A kept row also tells its `first_closed_on` and `last_closed_on` among
+    the closures that the study accepts, both null if it counts as open, its `age` at the first, and its
+    lowest `population`.
     """
     lowest = F.min(present(ledger.populations, "population")).alias("population")
     towns = ledger.populations.groupBy(*UNIT).agg(lowest)
     rows = attach_by_key(with_cohort_and_unit(ledger.accounts), towns, UNIT)
-    rows = attach_by_key(rows, _closure_days(ledger.closures, study), ACCOUNT)
+    rows = attach_by_key(rows, never_broadcast(_closure_days(ledger.closures, study, match)), match)
 
     born_on, days, cohort_start = F.col("born_on"), F.col("closure_days"), F.trunc("opened_on", "month")
     is_closed = F.coalesce(F.col("all_dated"), F.lit(False))
@@ -132,10 +133,12 @@ def cohort_members(ledger: Ledger, study: Study, within: Sequence[str] = ()) ->
     """One row per cohort and person, with `closed_month`, `age_band` and `pop_band`.
 
     One open account keeps a person active; otherwise the last closure counts. Both bands come from
-    the person's lowest account. With `within`, such as the branch, a person is a member in each.
+    the person's lowest account. A person is a member apart for each value of the `within` columns, such
+    as the branch; closures that have such a column only count under their own value.
     """
     member = ["cohort", *within, "person_id"]
-    screened = screen_accounts(ledger._replace(accounts=candidates(ledger.accounts, study)), study)
+    match = [name for name in ledger.closures.columns if name in (*ACCOUNT, *within)]
+    screened = screen_accounts(ledger._replace(accounts=candidates(ledger.accounts, study)), study, match)
     persons = collapse_entity(
         screened.where(F.col("reason") == KEPT),
         member,
@@ -157,10 +160,10 @@ def with_cohort_and_unit(accounts: DataFrame) -> DataFrame:
     return accounts.withColumns({"cohort": cohort, "unit": unit})
 
 
-def _closure_days(closures: DataFrame, study: Study) -> DataFrame:
+def _closure_days(closures: DataFrame, study: Study, account: Sequence[str]) -> DataFrame:
     """Per account, its distinct closure days within the study, which the calendar bounds."""
     closed_on = F.col("closed_on")
-    return closures.groupBy(*ACCOUNT).agg(
+    return closures.groupBy(*account).agg(
         F.bool_and(closed_on.isNotNull()).alias("all_dated"),
         F.sort_array(F.collect_set(F.when(study.observes(closed_on), closed_on))).alias("closure_days"),
     )

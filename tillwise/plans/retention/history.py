@@ -41,10 +41,11 @@ class RetentionTable:
         members = cohort_members(ledger, span).where(F.col("cohort").isin(*cohorts))
         self.table.publish(monthly_retention(members, span), cohorts=list(cohorts), end_month=study.end_month)
 
-    def backfill(self, ledger: Ledger, study: Study, cohorts_per_step: int = 24) -> DataFrame:
+    def backfill(self, ledger: Ledger, study: Study, cohorts_per_step: int = 48) -> DataFrame:
         """Store every cohort that does not reach the end month yet, and return the table.
 
-        A restart repeats at most one step. Each step reads the closures once, so fewer steps are faster.
+        A restart repeats at most one step. Each step reads the closures once, so larger steps are faster
+        and smaller ones lose less.
         """
         stored = self.end_months()
         pending = [cohort for cohort in study.cohorts if stored.get(cohort) != study.end_month]

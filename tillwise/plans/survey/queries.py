@@ -30,8 +30,7 @@ def second_wave(spark: SparkSession, data_dir: str) -> DataFrame:
 def survey_parse_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line and field of the raw export that does not fit the declared schema."""
     checked = line_problems(load_table(spark, data_dir, "survey_lines"), EXPORT, RESPONDENT, "raw_text")
-    # A plain `inline` makes Spark add a filter for non-empty arrays, which would repeat every check.
-    return checked.select("line_no", F.inline_outer("problems")).where(F.col("problem").isNotNull())
+    return checked.select("line_no", F.inline("problems"))
 
 
 def survey_answer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +106,7 @@ def survey_kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def survey_segment_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment's typical answers beside those of all respondents."""
     respondents = Respondents.of(first_wave(spark, data_dir))
-    return segments.centre_table(respondents, respondents.segment())
+    return segments.centre_table(respondents, respondents.segment()).drop("scale_centre", "scale_spread")
 
 
 def survey_segment_ellipsoids(spark: SparkSession, data_dir: str) -> DataFrame:

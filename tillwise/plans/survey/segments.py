@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.arrays import array_sum
-from tillwise.functions.columns import array_literal, text_literal
+from tillwise.functions.columns import text_literal
 from tillwise.functions.labels import band, label_or_missing
 from tillwise.operators.kmeans import Clustering, assign_nearest, fit_kmeans
 from tillwise.operators.mds import AXES, PrincipalAxes, fit_axes, group_ellipsoids
 from tillwise.operators.reshape import MAX_LEVELS, Level, learn_levels, level_counts
-from tillwise.operators.scaling import learn_entry_scales
+from tillwise.operators.scaling import UNSCALED, Method, Scale, learn_entry_scales, scale_entry
 from tillwise.plans.survey.questionnaire import AGE_BANDS, QUESTIONS, RESPONDENT, identified
 from tillwise.runtime import checkpoint
 from tillwise.sources.tables import local_table
@@ -29,26 +29,46 @@ ELBOW_CLUSTERS = 15
 ELBOW_TOLERANCE = 1e-3
 SMALLEST_AXIS_SHARE = 1e-6
 MAX_SAVED_CELLS = 100 * MAX_LEVELS
-CENTRE_SCHEMA = "cluster int, question string, answer string, members bigint, centre double, overall double"
+CENTRE_SCHEMA = """
+    cluster int, question string, answer string, members bigint, centre double, overall double,
+    scale_centre double, scale_spread double
+"""
 
 
 @dataclass(frozen=True)
 class Respondents:
-    """One row per respondent, whose `counts` tell how often they gave each of the `levels`."""
+    """One row per respondent, whose `counts` tell how often they gave each of the `levels`, under `scales`."""
 
     rows: DataFrame
     levels: list[Level]
+    scales: list[Scale]
 
     @classmethod
     def of(cls, forms: DataFrame, questions: Sequence[str] = QUESTIONS, extras: Sequence[Column] = ()) -> "Respondents":
         """Count the answers of identified forms; `extras` are further aggregates per respondent."""
-        levels = learn_levels(identified(forms), questions)
-        return cls(identified(forms).groupBy(RESPONDENT).agg(level_counts(levels), *extras), levels)
+        return cls.at_levels(forms, learn_levels(identified(forms), questions), extras)
+
+    @classmethod
+    def at_levels(cls, forms: DataFrame, levels: list[Level], extras: Sequence[Column] = ()) -> "Respondents":
+        """Like `of`, but counting only the given levels."""
+        rows = identified(forms).groupBy(RESPONDENT).agg(level_counts(levels), *extras)
+        return cls(rows, levels, [UNSCALED] * len(levels))
 
     def pinned(self) -> "Respondents":
         """The same respondents, computed once, for work that reads them several times."""
         return replace(self, rows=checkpoint(self.rows))
 
+    def learn_scales(self) -> dict[Method, list[Scale]]:
+        """Each level's scale over all respondents, by method."""
+        return learn_entry_scales(self.rows, F.col(COUNTS), len(self.levels))
+
+    def scaled(self, scales: list[Scale]) -> "Respondents":
+        """The respondents with their plain counts scaled, which changes how much each level weighs."""
+        if scales == self.scales:
+            return self
+        counts = F.transform(COUNTS, lambda count, place: scale_entry(count, place, scales))
+        return replace(self, rows=self.rows.withColumn(COUNTS, counts), scales=scales)
+
     def segment(self, clusters: int = SEGMENTS, seed: int = 0) -> Clustering:
         """The best k-means split into `clusters` segments."""
         return fit_kmeans(self.rows, COUNTS, len(self.levels), [clusters], STARTS, seed=seed)[clusters]
@@ -60,20 +80,14 @@ class Respondents:
 
 def normalized_counts(respondents: Respondents) -> DataFrame:
     """One row per respondent and level: the count `n0`, as z-score `n1`, and scaled from 0 to 1 as `n4`."""
-    levels, place = respondents.levels, F.col("place")
-    scales = learn_entry_scales(respondents.rows, F.col(COUNTS), len(levels))
-
-    def scaled(method: str) -> Column:
-        centre, spread = (F.get(array_literal(part), place) for part in np.reshape(scales[method], (-1, 2)).T)
-        return F.coalesce(F.try_divide(F.col("n0") - centre, spread), F.lit(0.0))
-
+    levels, scales, count, place = respondents.levels, respondents.learn_scales(), F.col("n0"), F.col("place")
     return respondents.rows.select(RESPONDENT, F.posexplode(COUNTS).alias("place", "n0")).select(
         RESPONDENT,
         F.get(text_literal(level.column for level in levels), place).alias("question"),
         F.get(text_literal(level.value for level in levels), place).alias("answer"),
         "n0",
-        scaled("zscore").alias("n1"),
-        scaled("minmax").alias("n4"),
+        scale_entry(count, place, scales["zscore"]).alias("n1"),
+        scale_entry(count, place, scales["minmax"]).alias("n4"),
     )
 
 
@@ -100,9 +114,9 @@ def centre_table(respondents: Respondents, split: Clustering) -> DataFrame:
     """Each segment's mean count of each answer beside everyone's. This is also the segments' saved form."""
     overall = split.sizes @ split.centres / max(split.sizes.sum(), 1)
     rows = (
-        (cluster, *level, size, centre, mean)
+        (cluster, *level, size, centre, mean, *scale)
         for cluster, (size, centres) in enumerate(zip(split.sizes.tolist(), split.centres.tolist()), 1)
-        for level, centre, mean in zip(respondents.levels, centres, overall.tolist())
+        for level, scale, centre, mean in zip(respondents.levels, respondents.scales, centres, overall.tolist())
     )
     return local_table(respondents.rows.sparkSession, rows, CENTRE_SCHEMA)
 
@@ -112,14 +126,13 @@ def assign_to_saved(forms: DataFrame, saved: DataFrame, questions: Sequence[str]
     cells = sorted(saved.take(MAX_SAVED_CELLS + 1))
     if len(cells) > MAX_SAVED_CELLS:
         raise ValueError(f"the saved segments have more than {MAX_SAVED_CELLS} entries")
-    levels = [Level(cell.question, cell.answer) for cell in cells if cell.cluster == 1]
-    centres = np.reshape([cell.centre for cell in cells], (-1, len(levels))) if levels else np.zeros((1, 0))
-
-    given = sum(F.count(question) for question in questions).alias("given")
-    counted = identified(forms).groupBy(RESPONDENT).agg(level_counts(levels), given)
-    unseen = F.col("given") - array_sum(F.col(COUNTS)).cast("long")
-    assigned = assign_nearest(counted, COUNTS, centres)
-    return assigned.select(RESPONDENT, unseen.alias("unseen"), "cluster", "squared_distance")
+    scales = {Level(cell.question, cell.answer): Scale(cell.scale_centre, cell.scale_spread) for cell in cells}
+    centres = np.reshape([cell.centre for cell in cells], (-1, len(scales))) if scales else np.zeros((1, 0))
+
+    counted = Respondents.at_levels(forms, list(scales), [sum(map(F.count, questions)).alias("given")])
+    rows = counted.rows.withColumn("unseen", F.col("given") - array_sum(F.col(COUNTS)).cast("long"))
+    assigned = assign_nearest(replace(counted, rows=rows).scaled(list(scales.values())).rows, COUNTS, centres)
+    return assigned.select(RESPONDENT, "unseen", "cluster", "squared_distance")
 
 
 def demographic_ellipsoids(forms: DataFrame) -> DataFrame:

@@ -7,9 +7,11 @@ numbered subfolder and counts once its marker file exists. Nothing is ever delet
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -75,6 +77,17 @@ def publish(frame: DataFrame, path: str, file_format: str = "parquet", **labels)
     return StoredTable(frame.sparkSession, path).publish(frame, file_format, **labels)
 
 
+def publish_all(spark: SparkSession, reports: Mapping[str, DataFrame], folder: str) -> None:
+    """Publish each report as `<folder>/<name>`, side by side, since none of them fills the cluster alone."""
+
+    @inheritable_thread_target(spark)
+    def write(name: str) -> None:
+        publish(reports[name], f"{folder}/{name}")
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(write, reports))
+
+
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """Current rows of the stored table at `path`."""
     return StoredTable(spark, path).read()

@@ -19,48 +19,66 @@ GROUP = ["cohort", *SEGMENT]
 CLOSURE = [*ACCOUNT, "closed_on"]
 BEFORE_FIRST_BATCH = -1
 
+# The closures seen so far are kept as one part per batch, and merged into one when there are this many.
+MAX_LOG_PARTS = 64
+
 
 def track_cohort_status(ledger: Ledger, study: Study, folder: str, trigger: str | None = None) -> LiveTable:
     """`members`, `active` and `active_share` per cohort and segment.
 
-    The ledger's closures are a stream, while its accounts and populations must stand still.
+    The ledger's closures are a stream, while its accounts and populations must stand still. Each version
+    of the counts names its batch and the closures it rests on, so a repeated batch is recognized.
     """
     spark, closures = ledger.accounts.sparkSession, ledger.closures.select(*CLOSURE)
     status, log = StoredTable(spark, f"{folder}/table"), StoredTable(spark, f"{folder}/closures")
-    # As a struct, the key also matches for the member who has no person id.
-    member = F.struct(month_key(F.col("opened_on")).alias("cohort"), "person_id")
-    accounts = candidates(ledger.accounts, study).withColumn("member", member)
 
-    def read_closures(paths: list[str]) -> DataFrame:
-        return spark.read.schema(closures.schema).parquet(*paths)
+    def read_log(parts: list[str]) -> DataFrame:
+        return spark.read.schema(closures.schema).parquet(*parts)
 
-    def tally(chosen: DataFrame, known: DataFrame, sign: int) -> DataFrame:
-        members = cohort_members(Ledger(chosen, known, ledger.populations), study)
-        active = F.when(F.col("closed_month").isNull(), sign).otherwise(0)
-        return members.select(*GROUP, F.lit(sign).alias("members"), active.alias("active"))
+    def write_log(rows: DataFrame) -> list[str]:
+        log.publish(rows)
+        return [log.latest().path]
 
     def apply_batch(arrived: DataFrame, batch: int) -> None:
         stored = status.latest()
         if stored.labels["batch"] >= batch:
             return
-        new = log.publish(arrived.distinct(), batch=batch)
-        earlier = {v.labels["batch"]: v.path for v in log.versions() if v.labels["batch"] < batch}
-
-        touched = _matching(accounts, new, ACCOUNT)
-        affected = checkpoint(_matching(accounts, touched, ["member"]))
-        known = _matching(read_closures(list(earlier.values())), affected, ACCOUNT)
-        changes = tally(affected, known, -1), tally(affected, known.unionByName(new), 1)
-        status.publish(_totals(union_rows(status.read(stored), *changes)), batch=batch)
+        known, new = stored.labels["closures"], write_log(arrived)
+        if len(known) >= MAX_LOG_PARTS:
+            known = write_log(read_log(known).distinct())
+        changes = _changes(ledger._replace(closures=read_log(known)), read_log(new), study)
+        status.publish(_totals(union_rows(status.read(stored), changes)), batch=batch, closures=known + new)
 
     if status.latest() is None:
-        status.publish(_totals(tally(accounts, read_closures([]), 1)), batch=BEFORE_FIRST_BATCH)
+        untouched = Ledger(_signed(ledger.accounts, 1), _signed(read_log([]), 1), ledger.populations)
+        status.publish(_totals(_signed_members(untouched, study)), batch=BEFORE_FIRST_BATCH, closures=[])
     return LiveTable(start(closures.writeStream.foreachBatch(apply_batch), folder, trigger), status.read)
 
 
+def _changes(ledger: Ledger, new: DataFrame, study: Study) -> DataFrame:
+    """Each member that the `new` closures touch, counted -1 as they were and +1 as they are now."""
+    # As a struct, the key also matches for the member who has no person id.
+    member = F.struct(month_key(F.col("opened_on")).alias("cohort"), "person_id")
+    accounts = candidates(ledger.accounts, study).withColumn("member", member)
+    affected = checkpoint(_matching(accounts, _matching(accounts, new, ACCOUNT), ["member"]).drop("member"))
+    closures = _signed(_matching(ledger.closures, affected, ACCOUNT), -1, 1).unionByName(_signed(new, 1))
+    return _signed_members(Ledger(_signed(affected, -1, 1), closures, ledger.populations), study)
+
+
 def _matching(frame: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
     return attach_by_key(frame, wanted.select(*keys).distinct(), keys, "left_semi")
 
 
+def _signed(frame: DataFrame, *signs: int) -> DataFrame:
+    return frame.withColumn("sign", F.explode(F.lit(list(signs))))
+
+
+def _signed_members(ledger: Ledger, study: Study) -> DataFrame:
+    active = F.when(F.col("closed_month").isNull(), F.col("sign")).otherwise(0)
+    members = cohort_members(ledger, study, within=["sign"])
+    return members.select(*GROUP, F.col("sign").alias("members"), active.alias("active"))
+
+
 def _totals(counts: DataFrame) -> DataFrame:
     totals = counts.groupBy(*GROUP).agg(F.sum("members").alias("members"), F.sum("active").alias("active"))
     return totals.where(F.col("members") > 0).withColumn("active_share", F.col("active") / F.col("members"))
