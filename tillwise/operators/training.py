@@ -114,7 +114,8 @@ def train_network(
 
     unmeasured, saved_at = [], time.monotonic()
     while progress.epoch < recipe.epochs:
-        epochs = min(stride, recipe.epochs - progress.epoch)
+        # Jobs shorten towards the end, so that the final weights average workers that are close together.
+        epochs = max(1, min(stride, (recipe.epochs - progress.epoch) // 2))
         for leg in legs:
             earlier, progress.state = _run_leg(leg, recipe, progress, epochs, keep_each_epoch=bool(metrics))
             progress.steps += epochs * leg_steps
