@@ -41,6 +41,12 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
         assert_rows(frame, result.fetchall())
 
 
+def ask(sql: str, data_dir: str) -> list[tuple]:
+    """DuckDB's rows for `sql` over a folder of tables."""
+    with duck_over(data_dir) as connection:
+        return connection.execute(sql).fetchall()
+
+
 def executed_plan(frame: DataFrame) -> str:
     """The physical plan as it ran, after adaptive re-planning."""
     frame.collect()

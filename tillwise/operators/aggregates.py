@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.arrays import sorted_median
 from tillwise.functions.columns import named, present, present_vector, text_literal
-from tillwise.operators.joins import attach_by_key
+from tillwise.operators.joins import attach_by_key, broadcast_if_small
 from tillwise.operators.ordering import range_edges, running_totals
 from tillwise.runtime import checkpoint
 
@@ -29,49 +29,43 @@ def strict_aggregates(frame: DataFrame, aggregates: Mapping[str, Aggregate]) ->
 
 
 def group_aggregate(
-    frame: DataFrame,
-    keys: Sequence[str],
-    aggregates: Mapping[str, Aggregate],
-    large_group_rows: int = LARGE_GROUP_ROWS,
+    frame: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Aggregate], large_group_rows: int = LARGE_GROUP_ROWS
 ) -> DataFrame:
     """One row per group, with the caller's own aggregate for each column; see `strict_aggregates`.
 
-    An aggregate is any function from a column to an aggregate expression. `F.median` is exact here
-    without ever holding a large group in one task, which Spark's own implementation does.
+    An aggregate is any function from a column to an aggregate expression. Two kinds need a whole group
+    at once. `F.median` is replaced by an exact method that shares out groups above `large_group_rows`.
+    A pandas function has no such way, so with a group that large it is an error.
     """
     medians = [name for name, function in aggregates.items() if function is F.median]
-    if not medians:
+    in_pandas = [name for name, function in aggregates.items() if hasattr(function, "evalType")]
+    if not medians and not in_pandas:
         return frame.groupBy(*keys).agg(*strict_aggregates(frame, aggregates))
 
+    # As a struct, a key with nulls in it still joins to itself.
     rows = frame.select(F.struct(*keys).alias("_group"), *map(named, aggregates))
-    large = rows.groupBy("_group").agg(F.count("*").alias("_rows")).where(F.col("_rows") > large_group_rows)
-    if large.isEmpty():
-        grouped = _aggregate_with_lists(rows, aggregates, medians, listed=F.lit(True))
-        found = {name: sorted_median(named(name)) for name in medians}
-    else:
-        marked = attach_by_key(rows, checkpoint(large), ["_group"])
-        grouped = _aggregate_with_lists(marked, aggregates, medians, listed=F.col("_rows").isNull())
-        by_rank = _medians_by_rank(marked.where(F.col("_rows").isNotNull()), medians)
-        grouped = grouped.join(by_rank, "_group", "left")
-        found = {
-            name: F.when(F.size(named(name)) == 0, F.try_element_at("_medians", F.lit(name))).otherwise(
-                sorted_median(named(name))
-            )
-            for name in medians
-        }
-    return grouped.withColumns(found).select("_group.*", *map(named, aggregates))
-
-
-def _aggregate_with_lists(
-    rows: DataFrame, aggregates: Mapping[str, Aggregate], medians: Sequence[str], listed: Column
-) -> DataFrame:
-    """Aggregate by `_group`; a median column holds the sorted values of the rows that are `listed`."""
-
-    def sorted_values(value: Column) -> Column:
-        return F.sort_array(F.collect_list(F.when(listed, value)))
-
-    functions = {**aggregates, **dict.fromkeys(medians, sorted_values)}
-    return rows.groupBy("_group").agg(*strict_aggregates(rows, functions))
+    large = rows.groupBy("_group").agg((F.count("*") > large_group_rows).alias("_large")).where("_large")
+    any_large = not large.isEmpty()
+    if any_large and in_pandas:
+        raise ValueError(f"a pandas aggregate cannot take a group of more than {large_group_rows} rows")
+    rows = attach_by_key(rows, broadcast_if_small(large) if any_large else large.limit(0), ["_group"])
+
+    def small_groups_values(value: Column) -> Column:
+        return F.sort_array(F.collect_list(F.when(F.col("_large").isNull(), value)))
+
+    # Until its result is joined in, such a column is only a marker: null if an input is missing.
+    functions = {**aggregates, **dict.fromkeys(medians, small_groups_values), **dict.fromkeys(in_pandas, F.count)}
+    grouped = rows.groupBy("_group").agg(*strict_aggregates(rows, functions))
+    results = {name: sorted_median(named(name)) for name in medians}
+    if any_large:
+        grouped = grouped.join(_medians_by_rank(rows.where("_large"), medians), "_group", "left")
+        results = {name: F.coalesce(small, F.try_element_at("_medians", F.lit(name))) for name, small in results.items()}
+    if in_pandas:
+        columns = (aggregates[name](named(name)).alias(f"_pandas_{name}") for name in in_pandas)
+        grouped = grouped.join(rows.groupBy("_group").agg(*columns), "_group")
+        results |= {name: named(f"_pandas_{name}") for name in in_pandas}
+    complete = {name: F.when(named(name).isNotNull(), result) for name, result in results.items()}
+    return grouped.withColumns(complete).select("_group.*", *map(named, aggregates))
 
 
 def _medians_by_rank(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

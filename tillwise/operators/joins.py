@@ -34,7 +34,8 @@ def attach_by_key(frame: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
     lookup that was just aggregated by the same keys does not. Joining on a hash of the keys as well
     gives it that shuffle. A lookup that turns out small is still broadcast.
     """
-    key_hash = F.xxhash64(*(F.col(key).cast(frame.schema[key].dataType) for key in keys))
+    common_types = frame.select(*keys).union(lookup.select(*keys)).schema
+    key_hash = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in common_types))
     hashed, hashed_lookup = (side.withColumn("_key_hash", key_hash) for side in (frame, lookup))
     return hashed.join(hashed_lookup, [*keys, "_key_hash"], how).drop("_key_hash")
 

@@ -117,12 +117,6 @@ def answer_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return reshape.count_pivot(forms, RESPONDENT, reshape.learn_levels(forms, ["p1"]))
 
 
-ANSWER_COLUMNS = """
-PIVOT (SELECT respondent_id, 'p1_' || p1 AS level FROM survey_responses WHERE respondent_id IS NOT NULL)
-ON level USING count(*)
-"""
-
-
 def applicant_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per person: applications, `counts` by product, total debt and mean income, in one aggregation."""
     train = load_table(spark, data_dir, "credit_train")

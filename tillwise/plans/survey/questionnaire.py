@@ -67,10 +67,14 @@ def answers_by_age(forms: DataFrame) -> DataFrame:
 def merge_wave(forms: DataFrame, wave: int, path: str) -> DataFrame:
     """Merge a wave's answer counts into the stored profiles and return them.
 
-    Whoever answered in this wave loses all earlier counts, also of questions left open this time.
+    Whoever answered in this wave loses all earlier counts, also of questions left open this time. Counts
+    of a later wave stay, so merging any wave again changes nothing.
     """
     table = StoredTable(forms.sparkSession, path)
     profiles = tally_answers(forms, [RESPONDENT]).withColumn("wave", F.lit(wave))
-    if stored := table.latest():
-        profiles = replace_by_key(table.read(stored), profiles, [RESPONDENT])
-    return table.publish(profiles)
+    if version := table.latest():
+        stored, is_later = table.read(version), F.col("wave") > wave
+        profiles = replace_by_key(stored.where(~is_later), profiles, [RESPONDENT])
+        if version.labels["last_wave"] > wave:
+            profiles, wave = replace_by_key(profiles, stored.where(is_later), [RESPONDENT]), version.labels["last_wave"]
+    return table.publish(profiles, last_wave=wave)
