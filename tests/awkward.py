@@ -93,9 +93,8 @@ _CLOSURE_DAYS = _days(
 
 def _accounts(draw: random.Random) -> list[tuple]:
     openings = _days(None, "2011-12-31", "2012-01-01", "2012-01-31", "2014-06-20", "2015-12-31", "2016-01-01")
-    on_edges = [
-        day - dt.timedelta(days=365 * years + slip) for day in _CLOSURE_DAYS for years in (18, 25, 50) for slip in (0, 1)
-    ]
+    ages = [dt.timedelta(days=365 * years + slip) for years in (18, 25, 50) for slip in (0, 1)]
+    on_edges = [day - age for day in _CLOSURE_DAYS for age in ages]
     rows = [
         (
             1 if draw.random() < 1 / 3 else draw.randrange(2, 90),

@@ -31,13 +31,14 @@ def test_predictions_and_their_summaries(spark, data_dir, read_by_hand):
     assert_rows(queries.digit_confusion_table(spark, data_dir), table)
 
     loss = np.mean([-np.log(np.clip(odds[digit], 1e-7, 1 - 1e-7)) for digit, odds in labelled])
-    assert_rows(queries.digit_loss_accuracy(spark, data_dir), [(len(labelled), loss, confusion.trace() / len(labelled))])
+    accuracy = confusion.trace() / len(labelled)
+    assert_rows(queries.digit_loss_accuracy(spark, data_dir), [(len(labelled), loss, accuracy)])
 
 
 def test_spot_checks_count_usable_test_images_by_id(spark, data_dir, read_by_hand, monkeypatch):
     monkeypatch.setattr(queries, "SPOT_CHECK_PLACES", (0, 5, 10_000))
-    expected = [(at, key, digit, int(odds.argmax()), pixels) for at, (key, digit, odds, pixels) in enumerate(read_by_hand)]
-    assert_rows(queries.digit_spot_check(spark, data_dir), [expected[0], expected[5]])
+    rows = [(key, digit, int(odds.argmax()), pixels) for key, digit, odds, pixels in read_by_hand]
+    assert_rows(queries.digit_spot_check(spark, data_dir), [(0, *rows[0]), (5, *rows[5])])
 
 
 def test_a_scan_is_read_like_the_same_pixels_in_the_table(spark, table, small_dir):

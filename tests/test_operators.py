@@ -35,7 +35,8 @@ def test_a_full_join_loses_no_key(table):
 
 
 def test_keys_of_different_widths_still_attach(table):
-    narrow, wide = table("key int", (1,), (None,)), table("key bigint, note string", (1, "a"), (2**40, "b"), (None, "c"))
+    narrow = table("key int", (1,), (None,))
+    wide = table("key bigint, note string", (1, "a"), (2**40, "b"), (None, "c"))
     assert_rows(joins.attach_by_key(narrow, wide, ["key"]), [(1, "a"), (None, None)])
 
 
@@ -104,7 +105,8 @@ def test_running_totals_do_not_depend_on_the_edges(table, edges, descending):
     steps = sorted(range(10), reverse=descending)
     rows = table("key int, step double, n bigint", *((key, float(n), n) for key in (None, 1) for n in steps))
     found = ordering.running_totals(rows, ["key"], "step", ["n"], edges, descending)
-    assert_rows(found, [(key, float(n), n, up_to, 45) for key in (None, 1) for n, up_to in zip(steps, accumulate(steps))])
+    series = [(float(n), n, up_to, 45) for n, up_to in zip(steps, accumulate(steps))]
+    assert_rows(found, [(key, *row) for key in (None, 1) for row in series])
 
 
 def test_level_counts_skip_missing_answers(table):
@@ -116,9 +118,8 @@ def test_level_counts_skip_missing_answers(table):
 
 def test_indicators_keep_case_apart_and_ignore_unseen_levels(spark, table, tmp_path):
     train = table("c string", ("card",), ("Card",), ("card_2",), ("a.b`",), (None,))
-    encoded = reshape.one_hot(
-        table("id int, c string", (1, "card"), (2, "new"), (3, None)), reshape.learn_levels(train, ["c"], keep_missing=True)
-    )
+    levels = reshape.learn_levels(train, ["c"], keep_missing=True)
+    encoded = reshape.one_hot(table("id int, c string", (1, "card"), (2, "new"), (3, None)), levels)
     encoded.write.parquet(f"{tmp_path}/encoded")
     stored = spark.read.parquet(f"{tmp_path}/encoded")
     assert stored.columns == ["id", "c_Card", "c_NA", "c_a.b`", "c_card_3", "c_card_2"]
@@ -159,7 +160,8 @@ def test_scaling_maps_constants_to_zero(table):
 
 
 def test_features_survive_saving_and_tell_null_from_the_text_na(spark, table):
-    features = [Feature.of_level(Level("c", "NA")), Feature("null", "c", marks_missing=True), Feature("text", "c", "NA")]
+    learned = Feature.of_level(Level("c", "NA"))
+    features = [learned, Feature("null", "c", marks_missing=True), Feature("text", "c", "NA")]
     assert load_features(feature_table(spark, features)) == features
     rows = table("c string", (None,), ("NA",), ("x",))
     assert [row.features for row in rows.select(feature_vector(rows, features)).collect()] == [

@@ -34,7 +34,8 @@ def test_one_open_account_keeps_a_person_and_a_closure_after_the_end_removes_the
     )
     study = Study("201201", "201201", "201204")
     members = cohort_members(ledger, study)
-    assert_rows(members.select("person_id", "closed_month"), [("A", None), ("B", "201202"), ("C", None), ("D", "201203")])
+    leaving_months = {"A": None, "B": "201202", "C": None, "D": "201203"}
+    assert_rows(members.select("person_id", "closed_month"), leaving_months.items())
     retention = monthly_retention(members, study)
     assert_rows(retention.select("num_mes", "active_share"), [(1, 1.0), (2, 0.75), (3, 0.5), (4, 0.5)])
     group = "25-50 anos :: 400k-12M hab"
@@ -93,7 +94,9 @@ def test_excluded_rows_are_set_aside_whole(spark, awkward_dir, tmp_path):
 
 
 def test_person_estimates_are_close_to_the_exact_counts(spark, data_dir):
-    exact = "SELECT branch, count(*), count(DISTINCT person_id) FROM bank_accounts WHERE person_type = 1 GROUP BY ROLLUP (1)"
+    exact = """
+    SELECT branch, count(*), count(DISTINCT person_id) FROM bank_accounts WHERE person_type = 1 GROUP BY ROLLUP (1)
+    """
     estimates = {row.branch: row for row in branch_persons_approx(spark, data_dir).collect()}
     for branch, rows, persons in ask(exact, data_dir):
         assert estimates.pop(branch)[1:] == (rows, pytest.approx(persons, rel=0.02, abs=1))

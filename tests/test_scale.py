@@ -1,11 +1,12 @@
 """Properties of the plans that matter on a cluster: pushdown, skew, single passes and shared storage."""
 
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import executed_plan
+from tests.support import executed_plan, rows_of
 from tillwise.operators.joins import attach_by_key, never_broadcast
 from tillwise.operators.ordering import range_edges, with_range
 from tillwise.plans.digits import queries as digits
@@ -38,7 +39,18 @@ def test_a_hot_key_is_split_even_against_a_freshly_aggregated_lookup(spark, sett
     rows = spark.range(30_000, numPartitions=6).selectExpr("if(id % 3 = 0, 0, id) AS key", "sha1(string(id)) AS note")
     lookup = never_broadcast(rows.groupBy("key").count())
     assert "skew=true" not in executed_plan(rows.join(lookup, "key", "left"))
-    assert "skew=true" in executed_plan(attach_by_key(rows, lookup, ["key"]))
+    assert "skew=true" in executed_plan(attach_by_key(rows, lookup, ["key"], salt=False))
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
+def test_salting_spreads_copies_of_one_row_and_changes_no_result(spark, settings, how):
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"})
+    rows = spark.range(30_000, numPartitions=12).selectExpr("if(id % 3 = 0, 0, nullif(id, 1)) AS key")
+    lookup = never_broadcast(spark.range(20_000).selectExpr("id DIV 2 AS key", "id AS note"))
+    joined = attach_by_key(rows, lookup, ["key"], how)
+    assert rows_of(joined) == rows_of(rows.join(lookup, "key", how))
+    tasks = Counter(task for key, task in joined.select("key", F.spark_partition_id()).collect() if key == 0)
+    assert max(tasks.values()) < tasks.total() / 3
 
 
 def test_an_account_that_is_hot_in_both_tables_multiplies_nothing(spark, awkward_dir):

@@ -11,6 +11,7 @@ from tillwise.operators import kmeans
 from tillwise.operators.distances import distance_histogram, pairwise_distances
 from tillwise.operators.kmeans import assign_nearest, fit_kmeans
 from tillwise.operators.mds import fit_axes
+from tillwise.operators.points import Points
 from tillwise.plans.survey import queries, segments, sql
 from tillwise.plans.survey.questionnaire import merge_wave
 
@@ -36,17 +37,18 @@ def ellipsoid(coordinates: np.ndarray) -> tuple:
 
 def test_four_points_by_hand(points):
     rows = points([(0, 0), (0, 2), (10, 0), (10, 2)])
-    splits = fit_kmeans(rows, "v", 2, [1, 2, 4, 6], starts=5)
+    splits = fit_kmeans(Points.of(rows, "v", 2), [1, 2, 4, 6], starts=5)
     assert [(split.wss, len(split.sizes)) for split in splits.values()] == [(104, 1), (4, 2), (0, 4), (0, 4)]
-    axes = fit_axes(rows, "v", 2)
+    axes = fit_axes(Points.of(rows, "v", 2))
     assert axes.eigenvalues == pytest.approx([100, 4])
-    np.testing.assert_allclose(by_id(axes.project(rows, "v").drop("v")), [(-5, -1, 0), (-5, 1, 0), (5, -1, 0), (5, 1, 0)])
+    coordinates = by_id(axes.project(rows, "v").drop("v"))
+    np.testing.assert_allclose(coordinates, [(-5, -1, 0), (-5, 1, 0), (5, -1, 0), (5, 1, 0)])
 
 
 def test_equal_points_have_no_axes_and_one_cluster(points):
     rows = points([(0.1, 0.7)] * 9)
-    assert len(fit_axes(rows, "v", 2).eigenvalues) == 0
-    assert fit_kmeans(rows, "v", 2, [3])[3].sizes.tolist() == [9]
+    assert len(fit_axes(Points.of(rows, "v", 2)).eigenvalues) == 0
+    assert fit_kmeans(Points.of(rows, "v", 2), [3])[3].sizes.tolist() == [9]
 
 
 def test_ties_go_to_the_lowest_cluster(points):
@@ -58,17 +60,23 @@ def test_the_result_rests_on_all_points_when_seeding_saw_only_a_few(points, monk
     monkeypatch.setattr(kmeans, "SEED_POINTS", 40)
     random = np.random.default_rng(0)
     values = 6 * np.eye(4)[random.integers(0, 4, 1200)] + random.normal(size=(1200, 4))
-    split = fit_kmeans(points(values), "v", 4, [4], starts=4)[4]
+    split = fit_kmeans(Points.of(points(values), "v", 4), [4], starts=4)[4]
     clusters, distances = by_id(split.label(points(values), "v").drop("v")).T
     np.testing.assert_allclose(split.centres, [values[clusters == cluster].mean(axis=0) for cluster in (1, 2, 3, 4)])
     assert split.sizes.sum() == 1200
     assert distances.sum() == pytest.approx(split.wss) == brute_force.best_kmeans_cost(values, 4)
 
 
+def test_a_lone_outlier_is_seen_by_the_seeding(points, monkeypatch):
+    monkeypatch.setattr(kmeans, "SEED_POINTS", 30)
+    values = np.vstack([np.random.default_rng(0).normal(size=(3000, 2)), [(60, 0)]])
+    assert fit_kmeans(Points.of(points(values), "v", 2), [2], starts=8)[2].sizes.tolist() == [3000, 1]
+
+
 def test_an_unfinished_fit_still_reports_an_actual_split(points, monkeypatch):
     monkeypatch.setattr(kmeans, "SEED_POINTS", 10)
     rows = points(np.random.default_rng(0).normal(size=(300, 2)))
-    split = fit_kmeans(rows, "v", 2, [5], starts=2, max_iterations=1)[5]
+    split = fit_kmeans(Points.of(rows, "v", 2), [5], starts=2, max_iterations=1)[5]
     assert not np.allclose(split.anchors, split.centres)
     assert by_id(split.label(rows, "v").drop("v"))[:, 1].sum() == pytest.approx(split.wss)
 
@@ -77,7 +85,8 @@ def test_an_unfinished_fit_still_reports_an_actual_split(points, monkeypatch):
 def test_the_distance_histogram_counts_every_pair_once(points, block):
     values = np.vstack([np.random.default_rng(0).integers(0, 4, (2500, 6)), [[70_000] * 6] * 2])
     expected = Counter(brute_force.squared_distances(values, values)[np.triu_indices(len(values), 1)].tolist())
-    assert dict(distance_histogram(points(values), "v", 6, block).select("squared", "pairs").collect()) == expected
+    histogram = distance_histogram(Points.of(points(values), "v", 6), block)
+    assert dict(histogram.select("squared", "pairs").collect()) == expected
 
 
 def test_distances_scale_up_for_missing_coordinates(table):

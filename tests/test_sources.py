@@ -41,10 +41,9 @@ def test_delimited_marks_can_be_changed(spark, tmp_path):
 
 def test_one_line_can_have_several_problems(table):
     checked = line_problems(table("value string", ("NA;4O;x;soon;",), ("1;2;x;20170101",)), LAYOUT, "id")
-    assert_rows(
-        checked.select(F.inline("problems")),
-        [("*", "field_count", "5"), ("id", "no_id", None), ("amount", "not_a_number", "4O"), ("day", "unreadable", "soon")],
-    )
+    of_line = [("*", "field_count", "5"), ("id", "no_id", None)]
+    of_fields = [("amount", "not_a_number", "4O"), ("day", "unreadable", "soon")]
+    assert_rows(checked.select(F.inline("problems")), of_line + of_fields)
 
 
 def test_typed_csv_returns_codes_exactly(spark, table, tmp_path):
@@ -60,7 +59,7 @@ def test_typed_csv_returns_codes_exactly(spark, table, tmp_path):
 def test_inference_defers_to_known_columns(spark, tmp_path):
     (tmp_path / "a.csv").write_text('N,CODE,unused,rate,note\n1,007,NA,0.5," a, ""b""\t"\n2,08,,NA, NA \n')
     read = read_csv_inferred(spark, str(tmp_path), known="code string, unused double")
-    assert read.dtypes == [("N", "int"), ("code", "string"), ("unused", "double"), ("rate", "double"), ("note", "string")]
+    assert read.schema.simpleString() == "struct<N:int,code:string,unused:double,rate:double,note:string>"
     assert_rows(read, [(1, "007", None, 0.5, 'a, "b"'), (2, "08", None, None, None)])
 
 
@@ -80,7 +79,7 @@ def test_a_stored_table_survives_a_failed_write(spark, table, tmp_path):
         stored.read()
     first = stored.publish(table("n int", (1,)), note="first")
     with pytest.raises(Exception, match="stopped"):
-        stored.publish(spark.range(4).select(F.when(F.col("id") == 3, F.raise_error("stopped")).otherwise(0).alias("n")))
+        stored.publish(spark.range(4).selectExpr("if(id = 3, raise_error('stopped'), 0) AS n"))
     assert stored.latest().labels == {"note": "first"}
     assert_rows(stored.publish(first.union(table("n int", (2,)))), [(1,), (2,)])
     assert_rows(first, [(1,)])

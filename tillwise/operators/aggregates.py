@@ -48,7 +48,7 @@ def group_aggregate(
     any_large = not large.isEmpty()
     if any_large and in_pandas:
         raise ValueError(f"a pandas aggregate cannot take a group of more than {large_group_rows} rows")
-    rows = attach_by_key(rows, broadcast_if_small(large) if any_large else large.limit(0), ["_group"])
+    rows = attach_by_key(rows, broadcast_if_small(large) if any_large else large.limit(0), ["_group"], salt=False)
 
     def small_groups_values(value: Column) -> Column:
         return F.sort_array(F.collect_list(F.when(F.col("_large").isNull(), value)))
@@ -59,7 +59,7 @@ def group_aggregate(
     results = {name: sorted_median(named(name)) for name in medians}
     if any_large:
         grouped = grouped.join(_medians_by_rank(rows.where("_large"), medians), "_group", "left")
-        results = {name: F.coalesce(small, F.try_element_at("_medians", F.lit(name))) for name, small in results.items()}
+        results = {name: F.coalesce(results[name], F.try_element_at("_medians", F.lit(name))) for name in medians}
     if in_pandas:
         columns = (aggregates[name](named(name)).alias(f"_pandas_{name}") for name in in_pandas)
         grouped = grouped.join(rows.groupBy("_group").agg(*columns), "_group")

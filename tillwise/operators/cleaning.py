@@ -26,5 +26,5 @@ def impute_group_mean(
     keyed = frame.withColumn("_group", F.struct(*by))
     means = keyed.groupBy("_group").agg(*(exact_mean(value).alias(f"_mean_{n}") for n, value in values.items()))
     filled = {n: F.coalesce(value, named(f"_mean_{n}"), F.lit(fallback)) for n, value in values.items()}
-    joined = attach_by_key(keyed, broadcast_if_small(means), ["_group"])
+    joined = attach_by_key(keyed, broadcast_if_small(means), ["_group"], salt=False)
     return joined.withColumns(filled).drop(*means.columns)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.columns import present
 from tillwise.operators.blocks import to_matrix
-from tillwise.operators.kmeans import distinct_points
+from tillwise.operators.points import Points, unpack_points
 from tillwise.runtime import checkpoint, shuffle_partitions, task_slots
 
 MATRIX_BLOCK = 512
@@ -34,7 +34,7 @@ def pairwise_distances(frame: DataFrame, key: str, columns: Sequence[str], block
     """
     width = len(columns)
     vector = F.array(*(F.coalesce(present(frame, name), F.lit(math.nan)) for name in columns))
-    points = frame.select(F.col(key).alias("key"), vector.alias("point"))
+    points = checkpoint(frame.select(F.col(key).alias("key"), vector.alias("point")))
 
     def measure(left: pa.Table, right: pa.Table) -> pa.Table:
         a, b = np.triu_indices(len(left), 1) if left is right else map(np.ravel, np.indices((len(left), len(right))))
@@ -54,20 +54,21 @@ def pairwise_distances(frame: DataFrame, key: str, columns: Sequence[str], block
     )
 
 
-def distance_histogram(frame: DataFrame, vector: str, width: int, block: int = HISTOGRAM_BLOCK) -> DataFrame:
+def distance_histogram(points: Points, block: int = HISTOGRAM_BLOCK) -> DataFrame:
     """How many `pairs` of rows lie at each `squared` distance, exactly, for vectors of whole numbers.
 
     Equal vectors are counted once with a weight, and a tile sends on only its histogram, so no pair
     ever becomes a row. The arithmetic grows with the square of the number of distinct vectors.
     """
+    width = points.width
 
     def chunks(side: pa.Table) -> list[tuple[np.ndarray, ...]]:
         """Cache-sized pieces by rising norm, so that outliers share the last one."""
-        points, weights = to_matrix(side["point"], width), np.asarray(side["weight"])
-        norms = np.einsum("ij,ij->i", points, points)
+        vectors, weights = unpack_points(side, width)
+        norms = np.einsum("ij,ij->i", vectors, vectors)
         order = np.argsort(norms)
         pieces = (order[start : start + CHUNK] for start in range(0, len(order), CHUNK))
-        return [(points[rows], norms[rows], weights[rows]) for rows in pieces]
+        return [(vectors[rows], norms[rows], weights[rows]) for rows in pieces]
 
     def count(left: pa.Table, right: pa.Table) -> pa.Table:
         ours = chunks(left)
@@ -88,7 +89,7 @@ def distance_histogram(frame: DataFrame, vector: str, width: int, block: int = H
         histogram = pa.table({"squared": np.concatenate(squares), "pairs": np.concatenate(pairs)})
         return histogram.filter(pc.greater(histogram["pairs"], 0))
 
-    tiles = _map_tiles(distinct_points(frame, vector), "point", block, count, "squared long, pairs long")
+    tiles = _map_tiles(points.rows, "point", block, count, "squared long, pairs long")
     totals = tiles.groupBy("squared").agg(F.sum("pairs").alias("pairs"))
     return totals.select("squared", F.sqrt("squared").alias("distance"), "pairs")
 
@@ -97,7 +98,7 @@ def _map_tiles(
     points: DataFrame, key: str, block: int, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """Call `work` once per tile of the upper triangle; on the diagonal, both arguments are one object."""
-    spark, points = points.sparkSession, checkpoint(points)
+    spark = points.sparkSession
     blocks = max(math.ceil(points.count() / block), math.isqrt(4 * task_slots(spark)))
 
     def run_tile(tile: tuple, rows: pa.Table) -> pa.Table:

@@ -6,8 +6,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.runtime import shuffle_partitions
+
 BROADCAST_CELLS = 1_000_000
 
+# A key counts as hot if it holds this share of a sample of this share of the rows.
+HOT_SHARE = 0.02
+SAMPLED_SHARE = 0.005
+
 
 def broadcast_if_small(summary: DataFrame, max_cells: int = BROADCAST_CELLS) -> DataFrame:
     """Mark a table of numbers and short keys for broadcast if it proves small; otherwise leave it as it is.
@@ -27,17 +33,37 @@ def never_broadcast(frame: DataFrame) -> DataFrame:
     return frame.hint("merge")
 
 
-def attach_by_key(frame: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Add the columns of `lookup`, which has one row per key, to rows whose keys may be hot.
+def attach_by_key(
+    frame: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", salt: bool = True
+) -> DataFrame:
+    """Left, inner or left semi join of rows whose keys may be hot with a `lookup` of few rows per key.
+
+    With `salt`, a sample first finds the hot keys. Their rows stay spread as they were read, and their
+    lookup rows are copied to meet them. The sample decides where rows meet, never whether they do.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which a
-    lookup that was just aggregated by the same keys does not. Joining on a hash of the keys as well
-    gives it that shuffle. A lookup that turns out small is still broadcast.
+    Either way both sides get a shuffle of their own, even a lookup that was just aggregated by the same
+    keys. Only then can adaptive execution split whatever partition still turns out large.
     """
+    if how not in ("left", "inner", "left_semi"):
+        raise ValueError(f"cannot attach with a {how!r} join")
     common_types = frame.select(*keys).union(lookup.select(*keys)).schema
     key_hash = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in common_types))
-    hashed, hashed_lookup = (side.withColumn("_key_hash", key_hash) for side in (frame, lookup))
-    return hashed.join(hashed_lookup, [*keys, "_key_hash"], how).drop("_key_hash")
+    ways = min(frame.rdd.getNumPartitions(), 4 * shuffle_partitions(frame.sparkSession)) if salt else 1
+    place, places = key_hash, key_hash
+    if ways > 1 and (hot := _hot_values(frame, key_hash)):
+        is_hot = key_hash.isin(hot)
+        # The partition number is the same when a task is repeated, unlike a random salt.
+        place = F.when(is_hot, F.spark_partition_id() % ways).otherwise(key_hash)
+        places = F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(ways - 1))).otherwise(F.array(key_hash)))
+    placed, placed_lookup = frame.withColumn("_place", place), lookup.withColumn("_place", places)
+    return placed.join(placed_lookup, [*keys, "_place"], how).drop("_place")
+
+
+def _hot_values(frame: DataFrame, value: Column) -> list:
+    sample = frame.select(value.alias("value")).sample(SAMPLED_SHARE, seed=0)
+    # The rollup's row for the whole sample sorts first.
+    counts = sample.rollup("value").count().orderBy(F.desc("count"), "value").take(1 + int(1 / HOT_SHARE))
+    return [value for value, count in counts[1:] if count > max(1, HOT_SHARE * counts[0]["count"])]
 
 
 def natural_join(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:

@@ -1,10 +1,8 @@
 """k-means with many starts and many values of k, all sharing the same passes over the data.
 
-An elbow curve needs 700 fits. Run one after another, each would scan the data dozens of times. Here:
-
-1. Equal vectors collapse to one weighted point.
-2. The starts are spread over the cluster, and each finds its initial centres on a sample of bounded size.
-3. Lloyd's iterations run over all points. One pass serves every start that is still moving.
+An elbow curve needs 700 fits. Run one after another, as MLlib would, each would scan the data dozens of
+times. Here the starts are spread over the cluster to find their initial centres on a sample of bounded
+size. Lloyd's iterations then run over all points, and one pass serves every start that is still moving.
 """
 
 import math
@@ -16,9 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.arrays import dot
 from tillwise.operators.blocks import sum_batches, to_matrix
-from tillwise.runtime import checkpoint, shuffle_partitions, task_slots
+from tillwise.operators.points import Points, unpack_points
+from tillwise.runtime import task_slots
 
+# Bounds on the sample that initial centres are drawn from, and on the iterations that settle them there.
 SEED_POINTS = 8192
 SEED_CELLS = 2_000_000
 SEED_ITERATIONS = 60
@@ -50,36 +51,21 @@ def assign_nearest(frame: DataFrame, vector: str, centres: np.ndarray) -> DataFr
     return _with_cluster(frame, vector, centres, centres)
 
 
-def distinct_points(frame: DataFrame, vector: str) -> DataFrame:
-    """Each distinct vector once, as `point`, with the number of its rows as `weight`."""
-    return frame.groupBy(F.col(vector).alias("point")).agg(F.count("*").alias("weight"))
-
-
 def fit_kmeans(
-    frame: DataFrame,
-    vector: str,
-    width: int,
-    ks: Sequence[int],
-    starts: int = 50,
-    max_iterations: int = 100,
-    seed: int = 0,
-    tolerance: float = 0.0,
+    points: Points, ks: Sequence[int], starts: int = 50, max_iterations: int = 100, seed: int = 0, tolerance: float = 0
 ) -> dict[int, Clustering]:
-    """For each k, the best of `starts` splits of the vectors, which have `width` entries.
+    """For each k, the best of `starts` splits of the points.
 
     A start stops when its centres stand still or a pass gains less than the share `tolerance`. A split
-    has fewer than k clusters only if there are fewer distinct vectors.
+    has fewer than k clusters only if there are fewer points.
     """
     if min(*ks, starts, max_iterations) < 1:
         raise ValueError("cluster counts, starts and iterations must be at least 1")
-    spark = frame.sparkSession
-    partitions = max(task_slots(spark), shuffle_partitions(spark))
-    points = checkpoint(distinct_points(frame, vector).repartition(partitions, "point"))
-    moving, splits = _initial_centres(points, width, ks, starts, seed), {}
+    moving, splits = _initial_centres(points, ks, starts, seed), {}
     for _ in range(max_iterations):
         if not moving:
             break
-        latest = dict(zip(moving, _lloyd_pass(points, width, list(moving.values()))))
+        latest = dict(zip(moving, _lloyd_pass(points, list(moving.values()))))
         moving = {
             run: split.centres
             for run, split in latest.items()
@@ -88,17 +74,15 @@ def fit_kmeans(
         }
         splits.update(latest)
 
-    nothing = Clustering(np.zeros((0, width)), np.zeros((0, width)), np.zeros(0, int), 0.0)
+    nothing = Clustering(np.zeros((0, points.width)), np.zeros((0, points.width)), np.zeros(0, int), 0.0)
     candidates = {k: [split for (run_k, _), split in splits.items() if run_k == k] for k in ks}
     return {k: min(candidates[k], key=lambda s: (-len(s.sizes), s.wss), default=nothing) for k in ks}
 
 
-def _initial_centres(
-    points: DataFrame, width: int, ks: Sequence[int], starts: int, seed: int
-) -> dict[tuple[int, int], np.ndarray]:
+def _initial_centres(points: Points, ks: Sequence[int], starts: int, seed: int) -> dict[tuple[int, int], np.ndarray]:
     """Initial centres by k and start, found in parallel on a weighted sample."""
-    spark, size = points.sparkSession, max(*ks, min(SEED_POINTS, SEED_CELLS // (width + 1)))
-    sample, weights = _priority_sample(points, width, size, seed)
+    spark, width = points.rows.sparkSession, points.width
+    sample, weights = _priority_sample(points, max(*ks, min(SEED_POINTS, SEED_CELLS // (width + 1))), seed)
     if not len(sample):
         return {}
     runs = [(k, start) for k in ks for start in range(starts if k > 1 else 1)]
@@ -116,13 +100,18 @@ def _initial_centres(
     return centres
 
 
-def _priority_sample(points: DataFrame, width: int, size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """At most `size` points, reweighted so that they stand for all (Duffield, Lund and Thorup 2007)."""
+def _priority_sample(points: Points, size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """At most `size` points, reweighted so that they stand for all (Duffield, Lund and Thorup 2007).
+
+    Heavy and far-out points are favoured, since a single outlier can deserve a cluster of its own.
+    """
     draw = (F.pmod(F.xxhash64(F.lit(seed), "point"), F.lit(2**52)) + 1) / 2**52
-    ranked = points.withColumn("priority", F.col("weight") / draw).orderBy(F.desc("priority"))
-    top = ranked.limit(size + 1).toArrow()
+    importance = F.col("weight") * (1 + dot(F.col("point"), F.col("point")))
+    ranked = points.rows.withColumn("importance", importance).withColumn("priority", F.col("importance") / draw)
+    top = ranked.orderBy(F.desc("priority")).limit(size + 1).toArrow()
     floor = top["priority"][size].as_py() if len(top) > size else 0.0
-    return to_matrix(top["point"][:size], width), np.maximum(np.asarray(top["weight"][:size]), floor)
+    sample, weights = unpack_points(top[:size], points.width)
+    return sample, weights * np.maximum(1, floor / np.asarray(top["importance"][:size]))
 
 
 def _seed(sample: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
@@ -145,17 +134,17 @@ def _seed(sample: np.ndarray, weights: np.ndarray, k: int, random: np.random.Gen
     return split.centres[np.argsort(-split.sizes, kind="stable")]
 
 
-def _lloyd_pass(points: DataFrame, width: int, anchor_sets: list[np.ndarray]) -> list[Clustering]:
+def _lloyd_pass(points: Points, anchor_sets: list[np.ndarray]) -> list[Clustering]:
     """Split all points by each set of anchors, in one scan."""
-    shared = points.sparkSession.sparkContext.broadcast(anchor_sets)
+    width, shared = points.width, points.rows.sparkSession.sparkContext.broadcast(anchor_sets)
 
     def sums(batch: pa.RecordBatch) -> np.ndarray:
-        block = to_matrix(batch["point"], width)
-        weighted = _weighted(block, np.asarray(batch["weight"]))
+        block, weights = unpack_points(batch, width)
+        weighted = _weighted(block, weights)
         squares = np.full((1, width + 1), np.vdot(weighted[:, 1:], block))
         return np.concatenate([*(_cluster_sums(block, weighted, anchors) for anchors in shared.value), squares])
 
-    total = sum_batches(points, sums).reshape(-1, width + 1)
+    total = sum_batches(points.rows, sums).reshape(-1, width + 1)
     shared.destroy()
     *parts, squares = np.split(total, np.cumsum([len(anchors) for anchors in anchor_sets]))
     return [_split(anchors, part, squares[0, 0]) for anchors, part in zip(anchor_sets, parts)]

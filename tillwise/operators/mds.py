@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.arrays import dot
 from tillwise.functions.columns import array_literal
-from tillwise.operators.blocks import sum_batches, to_matrix
+from tillwise.operators.blocks import sum_batches
+from tillwise.operators.points import Points, unpack_points
 
 AXES = ("x", "y", "z")
 
@@ -42,16 +43,18 @@ class PrincipalAxes:
         return frame.withColumns(coordinates)
 
 
-def fit_axes(frame: DataFrame, vector: str, width: int) -> PrincipalAxes:
+def fit_axes(points: Points) -> PrincipalAxes:
     """The axes that have variance, from one scan; each is signed so that its largest entry is positive."""
+    width = points.width
     if width > MAX_WIDTH:
         raise ValueError(f"vectors of {width} entries are too wide to map; the limit is {MAX_WIDTH}")
 
     def moments(batch: pa.RecordBatch) -> np.ndarray:
-        block = np.column_stack([np.ones(len(batch)), to_matrix(batch[vector], width)])
-        return block.T @ block
+        block, weights = unpack_points(batch, width)
+        extended = np.column_stack([np.ones(len(block)), block])
+        return (extended.T * weights) @ extended
 
-    total = sum_batches(frame.select(vector), moments)
+    total = sum_batches(points.rows, moments)
     if total is None or not width:
         return PrincipalAxes(np.zeros(width), np.zeros(0), np.zeros((0, width)))
     total = total.reshape(width + 1, width + 1)

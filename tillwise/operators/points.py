@@ -1,0 +1,34 @@
+"""Vectors as weighted points, the input that clustering, mapping and distance counting share."""
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillwise.operators.blocks import to_matrix
+from tillwise.runtime import checkpoint, shuffle_partitions, task_slots
+
+
+@dataclass(frozen=True)
+class Points:
+    """Each distinct vector of `width` entries once, as `point`, with the number of its rows as `weight`.
+
+    However many rows share a vector, they cost as much as one.
+    """
+
+    rows: DataFrame
+    width: int
+
+    @classmethod
+    def of(cls, frame: DataFrame, vector: str, width: int) -> "Points":
+        """Collapse an array column, and store the points evenly for the passes that will read them."""
+        spark = frame.sparkSession
+        distinct = frame.groupBy(F.col(vector).alias("point")).agg(F.count("*").alias("weight"))
+        return cls(checkpoint(distinct.repartition(max(task_slots(spark), shuffle_partitions(spark)), "point")), width)
+
+
+def unpack_points(batch: pa.RecordBatch | pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """A batch of points as a matrix and its rows' weights."""
+    return to_matrix(batch["point"], width), np.asarray(batch["weight"])

@@ -25,7 +25,7 @@ from tillwise.functions.arrays import array_sum
 from tillwise.operators.blocks import from_matrix, sum_batches, to_matrix
 from tillwise.operators.network import Architecture, Network, fresh_network, gradient, predict
 from tillwise.operators.optimizers import Adadelta, Adam
-from tillwise.runtime import checkpoint, scratch_folder, shuffle_partitions, spread, task_slots
+from tillwise.runtime import checkpoint, shuffle_partitions, spread, task_slots, temporary_folder
 from tillwise.sources.store import StoredTable
 from tillwise.sources.tables import local_table
 
@@ -109,23 +109,16 @@ def train_network(
 
     store, identity = StoredTable(spark, progress_path), repr((recipe, list(metrics), count))
     progress = _resume(store, identity, checksum) or _start(recipe)
-    legs, leg_steps = _deal(rows.where(~F.col("held_out")), count, recipe, workers or task_slots(spark))
-    stride = max(1, min(recipe.epochs_per_job, MAX_SLICE_BATCHES // leg_steps)) if len(legs) == 1 else 1
-
-    unmeasured, saved_at = [], time.monotonic()
-    while progress.epoch < recipe.epochs:
-        # Jobs shorten towards the end, so that the final weights average workers that are close together.
-        epochs = max(1, min(stride, (recipe.epochs - progress.epoch) // 2))
-        for leg in legs:
-            earlier, progress.state = _run_leg(leg, recipe, progress, epochs, keep_each_epoch=bool(metrics))
-            progress.steps += epochs * leg_steps
-        progress.epoch += epochs
-        unmeasured += [*earlier, progress.state[0]]
-        if progress.epoch == recipe.epochs or time.monotonic() - saved_at >= save_seconds:
-            if metrics:
-                progress.history += _measure(rows, recipe.architecture, unmeasured, progress.epoch, metrics)
-            _save(store, progress, identity, checksum)
-            unmeasured, saved_at = [], time.monotonic()
+    with temporary_folder(spark) as folder:
+        legs, leg_steps = _deal(rows, count, recipe, workers or task_slots(spark), f"{folder}/slices")
+        unmeasured, saved_at = [], time.monotonic()
+        while progress.epoch < recipe.epochs:
+            unmeasured += _advance(progress, legs, leg_steps, recipe, keep_each_epoch=bool(metrics))
+            if progress.epoch == recipe.epochs or time.monotonic() - saved_at >= save_seconds:
+                if metrics:
+                    progress.history += _measure(rows, recipe.architecture, unmeasured, progress.epoch, metrics)
+                _save(store, progress, identity, checksum)
+                unmeasured, saved_at = [], time.monotonic()
     return Trained(Network(recipe.architecture, progress.state[0]), _history(spark, progress.history, metrics))
 
 
@@ -159,8 +152,8 @@ def _save(store: StoredTable, progress: _Progress, identity: str, checksum: floa
     log.info("saved epoch %d %s", progress.epoch, progress.history[-1:])
 
 
-def _deal(rows: DataFrame, count: int, recipe: Recipe, workers: int) -> tuple[list[DataFrame], int]:
-    """Write the slices, one to a file. Returns the legs and the number of mini-batches in a slice."""
+def _deal(rows: DataFrame, count: int, recipe: Recipe, workers: int, folder: str) -> tuple[list[DataFrame], int]:
+    """Write the training rows' slices, one to a file. Returns the legs and the number of mini-batches in a slice."""
     spark, width = rows.sparkSession, recipe.architecture.width
     slice_rows = min(MAX_SLICE_BATCHES * recipe.batch_size, MAX_SLICE_BYTES // (4 * width + 4) + 1)
     workers = max(1, min(workers, count // (MIN_SLICE_BATCHES * recipe.batch_size)))
@@ -171,9 +164,9 @@ def _deal(rows: DataFrame, count: int, recipe: Recipe, workers: int) -> tuple[li
         inputs, labels = to_matrix(part["inputs"], width, np.float32), np.asarray(part["label"], np.int32)
         return pa.table({"slice": part["slice"][:1], "inputs": [inputs.tobytes()], "labels": [labels.tobytes()]})
 
-    folder = scratch_folder(spark, "slices")
     (
-        rows.withColumn("slice", F.pmod(F.xxhash64("key", F.lit(recipe.seed)), F.lit(workers * legs)))
+        rows.where(~F.col("held_out"))
+        .withColumn("slice", F.pmod(F.xxhash64("key", F.lit(recipe.seed)), F.lit(workers * legs)))
         .repartition(max(workers, shuffle_partitions(spark)), "slice")
         .groupBy("slice")
         .applyInArrow(pack, SLICE_SCHEMA)
@@ -186,6 +179,22 @@ def _deal(rows: DataFrame, count: int, recipe: Recipe, workers: int) -> tuple[li
     return frames, math.ceil(count / (workers * legs * recipe.batch_size))
 
 
+def _advance(
+    progress: _Progress, legs: list[DataFrame], leg_steps: int, recipe: Recipe, keep_each_epoch: bool
+) -> list[np.ndarray]:
+    """Run every leg once, and return the parameters of the epochs that this finished."""
+    epochs = 1
+    if len(legs) == 1:
+        # Jobs shorten towards the end, so that the final weights average workers that are close together.
+        half_of_rest = (recipe.epochs - progress.epoch) // 2
+        epochs = max(1, min(recipe.epochs_per_job, MAX_SLICE_BATCHES // leg_steps, half_of_rest))
+    for leg in legs:
+        earlier, progress.state = _run_leg(leg, recipe, progress, epochs, keep_each_epoch)
+        progress.steps += epochs * leg_steps
+    progress.epoch += epochs
+    return [*earlier, progress.state[0]]
+
+
 def _run_leg(
     leg: DataFrame, recipe: Recipe, progress: _Progress, epochs: int, keep_each_epoch: bool
 ) -> tuple[list[np.ndarray], np.ndarray]:

@@ -8,6 +8,7 @@ from tillwise.operators.distances import pairwise_distances
 from tillwise.operators.features import Feature, feature_vector, fit_features
 from tillwise.operators.kmeans import fit_kmeans
 from tillwise.operators.mds import AXES, fit_axes, group_ellipsoids
+from tillwise.operators.points import Points
 from tillwise.plans.survey import segments
 from tillwise.plans.survey.queries import first_wave, second_wave
 from tillwise.plans.survey.questionnaire import FEES, RESPONDENT, USAGE
@@ -36,13 +37,14 @@ STATE_DISTANCES = distances_between("estado", "estado")
 def usage_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every respondent on the three-dimensional map of standardized usage."""
     vectors = _usage_vectors(spark, data_dir)
-    return fit_axes(vectors, "features", len(USAGE)).project(vectors, "features").select(RESPONDENT, *AXES)
+    axes = fit_axes(Points.of(vectors, "features", len(USAGE)))
+    return axes.project(vectors, "features").select(RESPONDENT, *AXES)
 
 
 def usage_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five segments by standardized usage, the best of 50 starts."""
     vectors, k = _usage_vectors(spark, data_dir), segments.SEGMENTS
-    split = fit_kmeans(vectors, "features", len(USAGE), [k], segments.STARTS, tolerance=1e-4)[k]
+    split = fit_kmeans(Points.of(vectors, "features", len(USAGE)), [k], segments.STARTS, tolerance=1e-4)[k]
     return split.label(vectors, "features").drop("features")
 
 

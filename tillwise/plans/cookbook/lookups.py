@@ -50,15 +50,14 @@ EXPORTED_MEMBERS = COHORT_MEMBERS
 
 
 def accounts_with_closures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every account once for each of its closure rows, or once with a null date if it has none."""
+    """Every account once for each day on which it was closed, or once with a null date if it never was."""
     accounts = load_table(spark, data_dir, "bank_accounts").select(*ACCOUNT).distinct()
-    closures = load_table(spark, data_dir, "account_closures").select(*ACCOUNT, "closed_on")
-    return attach_by_key(closures, never_broadcast(accounts), ACCOUNT, "right")
+    closures = load_table(spark, data_dir, "account_closures").select(*ACCOUNT, "closed_on").distinct()
+    return never_broadcast(closures).join(accounts, ACCOUNT, "right")
 
 
 ACCOUNTS_WITH_CLOSURES = """
-SELECT account_id, branch, closed_on
-FROM account_closures RIGHT JOIN (SELECT DISTINCT account_id, branch FROM bank_accounts) USING (account_id, branch)
+SELECT DISTINCT account_id, branch, closed_on FROM account_closures RIGHT JOIN bank_accounts USING (account_id, branch)
 """
 
 

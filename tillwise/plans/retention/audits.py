@@ -1,12 +1,11 @@
 """Checks on what goes into the retention study and what stays out."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import present
-from tillwise.operators.joins import union_rows
+from tillwise.operators.joins import attach_by_key, never_broadcast, union_rows
 from tillwise.operators.reshape import zero_fill
-from tillwise.plans.retention.cohorts import ACCOUNT, KEPT, UNIT, Ledger, Study, cohort_accounts, screen_accounts
+from tillwise.plans.retention.cohorts import ACCOUNT, KEPT, Ledger, Study, kept_accounts, screen_accounts
 from tillwise.runtime import checkpoint
 from tillwise.sources.store import publish
 
@@ -14,22 +13,22 @@ from tillwise.sources.store import publish
 def cohort_sizes(ledger: Ledger, study: Study) -> DataFrame:
     """Per cohort, empty ones included: the rows, distinct accounts and persons of `cohort_accounts`.
 
-    Repeated closures and populations enter as weights, so their rows are counted without being formed.
+    The rows are counted without being formed: an account row stands for each of its town's rows, times each
+    closure row that is undated or dated from its first accepted closure on.
     """
-    population = present(ledger.populations, "population")
-    weighted = ledger._replace(
-        closures=ledger.closures.groupBy(*ACCOUNT, "closed_on").agg(F.count("*").alias("closure_rows")),
-        populations=ledger.populations.groupBy(*UNIT).agg(
-            F.min(population).alias("population"), F.count(population).alias("town_rows")
-        ),
+    closed_on, downwards = F.col("closed_on"), Window.partitionBy(*ACCOUNT).orderBy(F.desc_nulls_first("closed_on"))
+    closure_rows = (
+        ledger.closures.where(closed_on.isNull() | study.observes(closed_on))
+        .groupBy(*ACCOUNT, "closed_on")
+        .count()
+        .select(*ACCOUNT, F.struct(closed_on).alias("since"), F.sum("count").over(downwards).alias("closure_rows"))
     )
+    kept = kept_accounts(ledger, study).withColumn("since", F.struct(F.col("first_dated_on").alias("closed_on")))
     sizes = (
-        cohort_accounts(weighted, study, carry=["closure_rows", "town_rows"])
-        .groupBy("cohort", *ACCOUNT, "person_id")
-        .agg(F.sum(F.coalesce("closure_rows", F.lit(1)) * F.col("town_rows")).alias("n_rows"))
+        attach_by_key(kept, never_broadcast(closure_rows), [*ACCOUNT, "since"], salt=False)
         .groupBy("cohort")
         .agg(
-            F.sum("n_rows").alias("n_rows"),
+            F.sum(F.coalesce("closure_rows", F.lit(1)) * F.col("town_rows")).alias("n_rows"),
             F.count_distinct(*ACCOUNT).alias("accounts"),
             F.count_distinct("person_id").alias("persons"),
         )

@@ -19,6 +19,7 @@ from tillwise.functions.columns import present
 from tillwise.functions.labels import Bands, band, pad_code
 from tillwise.operators.aggregates import collapse_entity
 from tillwise.operators.joins import attach_by_key, never_broadcast
+from tillwise.operators.selection import derive_columns
 
 ACCOUNT = ["account_id", "branch"]
 UNIT = ["unit", "branch"]
@@ -78,22 +79,20 @@ def candidates(accounts: DataFrame, study: Study) -> DataFrame:
     return accounts.where((F.col("person_type") == INDIVIDUAL) & study.covers_opening(F.col("opened_on")))
 
 
-def cohort_accounts(ledger: Ledger, study: Study, carry: Sequence[str] = ()) -> DataFrame:
+def cohort_accounts(ledger: Ledger, study: Study) -> DataFrame:
     """Every combination of account row, closure and population that the study accepts.
 
-    Repeated rows and keys multiply rows here; `cohort_members` reaches its result without that.
-    `carry` names further input columns to keep.
+    Repeated rows and keys multiply rows here; everything built on `screen_accounts` avoids that.
     """
     closed_on = F.col("closed_on")
     age = dates.age_years(F.col("born_on"), F.coalesce(closed_on, study.end_day))
-    closures = _narrow(ledger.closures, [*ACCOUNT, "closed_on", *carry])
-    towns = _narrow(ledger.populations, [*UNIT, "population", *carry])
+    closures = never_broadcast(ledger.closures.select(*ACCOUNT, "closed_on"))
+    towns = ledger.populations.select(*UNIT, "population").dropna()
     return (
-        with_cohort_and_unit(candidates(ledger.accounts, study))
-        .join(towns.where(present(towns, "population").isNotNull()), UNIT)
-        .join(never_broadcast(closures), ACCOUNT, "left")
+        with_cohort_and_unit(attach_by_key(candidates(ledger.accounts, study), closures, ACCOUNT))
+        .join(towns, UNIT)
         .where(dates.in_period_or_missing(closed_on, F.col("opened_on"), study.end_day) & (age > ADULT_AGE))
-        .select("cohort", *ACCOUNT, "person_id", "closed_on", age.alias("age"), "population", *carry)
+        .select("cohort", *ACCOUNT, "person_id", "closed_on", age.alias("age"), "population")
     )
 
 
@@ -101,20 +100,21 @@ def screen_accounts(ledger: Ledger, study: Study, match: Sequence[str] = ACCOUNT
     """Each account row once, with the `reason` why the study leaves it out, or 'kept'.
 
     Closures, which `match` accounts by these columns, and populations are first reduced to one row per
-    key, so no join multiplies rows. A kept row also tells its `first_closed_on` and `last_closed_on` among
-    the closures that the study accepts, both null if it counts as open, its `age` at the first, and its
-    lowest `population`.
+    key, so no join multiplies rows. Of the closures that the study accepts, a kept row also tells the
+    earliest date as `first_dated_on`, and `first_closed_on` and `last_closed_on`, which are null if the
+    row counts as open. `age` is at the first of these, and `population` the lowest of `town_rows`.
     """
-    lowest = F.min(present(ledger.populations, "population")).alias("population")
-    towns = ledger.populations.groupBy(*UNIT).agg(lowest)
-    rows = attach_by_key(with_cohort_and_unit(ledger.accounts), towns, UNIT)
-    rows = attach_by_key(rows, never_broadcast(_closure_days(ledger.closures, study, match)), match)
+    population = present(ledger.populations, "population")
+    towns = ledger.populations.groupBy(*UNIT).agg(
+        F.min(population).alias("population"), F.count(population).alias("town_rows")
+    )
+    rows = attach_by_key(ledger.accounts, never_broadcast(_closure_days(ledger.closures, study, match)), match)
+    rows = attach_by_key(with_cohort_and_unit(rows), towns, UNIT, salt=False)
 
     born_on, days, cohort_start = F.col("born_on"), F.col("closure_days"), F.trunc("opened_on", "month")
     is_closed = F.coalesce(F.col("all_dated"), F.lit(False))
     last_closed_on = F.when(is_closed, F.try_element_at(days, F.lit(-1)))
     adult_on = F.date_add(born_on, ADULT_AGE * dates.DAYS_PER_YEAR + 1)
-    first_closed_on = F.when(is_closed, F.get(days, count_below(days, F.greatest(cohort_start, adult_on))))
     reason = (
         F.when(_not_true(F.col("person_type") == INDIVIDUAL), "not_individual")
         .when(_not_true(study.covers_opening(F.col("opened_on"))), "outside_cohorts")
@@ -124,9 +124,20 @@ def screen_accounts(ledger: Ledger, study: Study, match: Sequence[str] = ACCOUNT
         .when(F.coalesce(last_closed_on, study.end_day) < adult_on, "too_young")
         .otherwise(KEPT)
     )
-    outcome = {"reason": reason, "first_closed_on": first_closed_on, "last_closed_on": last_closed_on}
-    age = dates.age_years(born_on, F.coalesce(F.col("first_closed_on"), study.end_day))
-    return rows.withColumns(outcome).withColumn("age", age).drop("closure_days", "all_dated")
+    outcome = {
+        "reason": reason,
+        "first_dated_on": F.get(days, count_below(days, F.greatest(cohort_start, adult_on))),
+        "first_closed_on": F.when(is_closed, F.col("first_dated_on")),
+        "last_closed_on": last_closed_on,
+        "age": dates.age_years(born_on, F.coalesce("first_closed_on", study.end_day)),
+    }
+    return derive_columns(rows, outcome).drop("closure_days", "all_dated")
+
+
+def kept_accounts(ledger: Ledger, study: Study, match: Sequence[str] = ACCOUNT) -> DataFrame:
+    """The kept rows of `screen_accounts`, found without reading the accounts that cannot qualify."""
+    screened = screen_accounts(ledger._replace(accounts=candidates(ledger.accounts, study)), study, match)
+    return screened.where(F.col("reason") == KEPT)
 
 
 def cohort_members(ledger: Ledger, study: Study, within: Sequence[str] = ()) -> DataFrame:
@@ -138,9 +149,8 @@ def cohort_members(ledger: Ledger, study: Study, within: Sequence[str] = ()) ->
     """
     member = ["cohort", *within, "person_id"]
     match = [name for name in ledger.closures.columns if name in (*ACCOUNT, *within)]
-    screened = screen_accounts(ledger._replace(accounts=candidates(ledger.accounts, study)), study, match)
     persons = collapse_entity(
-        screened.where(F.col("reason") == KEPT),
+        kept_accounts(ledger, study, match),
         member,
         ended="last_closed_on",
         attributes=["age", "population"],
@@ -169,9 +179,5 @@ def _closure_days(closures: DataFrame, study: Study, account: Sequence[str]) ->
     )
 
 
-def _narrow(frame: DataFrame, wanted: Sequence[str]) -> DataFrame:
-    return frame.select(*(name for name in wanted if name in frame.columns))
-
-
 def _not_true(condition: Column) -> Column:
     return ~condition.eqNullSafe(True)

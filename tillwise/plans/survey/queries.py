@@ -77,8 +77,7 @@ def survey_city_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def survey_distance_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pairs of respondents lie at each distance."""
-    respondents = Respondents.of(first_wave(spark, data_dir))
-    return distance_histogram(respondents.rows, COUNTS, len(respondents.levels))
+    return distance_histogram(Respondents.of(first_wave(spark, data_dir)).points)
 
 
 def survey_mds_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ from tillwise.functions.columns import text_literal
 from tillwise.functions.labels import band, label_or_missing
 from tillwise.operators.kmeans import Clustering, assign_nearest, fit_kmeans
 from tillwise.operators.mds import AXES, PrincipalAxes, fit_axes, group_ellipsoids
+from tillwise.operators.points import Points
 from tillwise.operators.reshape import MAX_LEVELS, Level, learn_levels, level_counts
 from tillwise.operators.scaling import UNSCALED, Method, Scale, learn_entry_scales, scale_entry
 from tillwise.plans.survey.questionnaire import AGE_BANDS, QUESTIONS, RESPONDENT, identified
@@ -69,13 +71,18 @@ class Respondents:
         counts = F.transform(COUNTS, lambda count, place: scale_entry(count, place, scales))
         return replace(self, rows=self.rows.withColumn(COUNTS, counts), scales=scales)
 
+    @cached_property
+    def points(self) -> Points:
+        """The distinct vectors, computed on first use and shared by every fit."""
+        return Points.of(self.rows, COUNTS, len(self.levels))
+
     def segment(self, clusters: int = SEGMENTS, seed: int = 0) -> Clustering:
         """The best k-means split into `clusters` segments."""
-        return fit_kmeans(self.rows, COUNTS, len(self.levels), [clusters], STARTS, seed=seed)[clusters]
+        return fit_kmeans(self.points, [clusters], STARTS, seed=seed)[clusters]
 
     def axes(self) -> PrincipalAxes:
         """The axes of the map that best keeps the distances between respondents."""
-        return fit_axes(self.rows, COUNTS, len(self.levels))
+        return fit_axes(self.points)
 
 
 def normalized_counts(respondents: Respondents) -> DataFrame:
@@ -93,8 +100,7 @@ def normalized_counts(respondents: Respondents) -> DataFrame:
 
 def elbow_curve(respondents: Respondents, max_clusters: int = ELBOW_CLUSTERS, seed: int = 0) -> DataFrame:
     """The least within-cluster sum of squares `wss` for each number of clusters `k` from 1."""
-    ks, width = range(1, max_clusters + 1), len(respondents.levels)
-    splits = fit_kmeans(respondents.rows, COUNTS, width, ks, STARTS, seed=seed, tolerance=ELBOW_TOLERANCE)
+    splits = fit_kmeans(respondents.points, range(1, max_clusters + 1), STARTS, seed=seed, tolerance=ELBOW_TOLERANCE)
     rows = [(k, int(splits[1].sizes.sum()), splits[1].wss, split.wss) for k, split in splits.items()]
     schema = "k int, respondents bigint, total_ss double, wss double"
     return local_table(respondents.rows.sparkSession, rows, schema)

@@ -5,6 +5,8 @@ import re
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,6 +56,20 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new folder in the shared folder, and remove that folder again afterwards."""
+    folder = scratch_folder(spark, "temporary")
+    made = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    system = made.getFileSystem(spark._jsc.hadoopConfiguration())
+    if system.exists(made) or not system.mkdirs(made):
+        raise OSError(f"could not make {folder}")
+    try:
+        yield folder
+    finally:
+        system.delete(made, True)
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into the shared folder, where losing an executor cannot take it away."""
     shared_folder(frame.sparkSession)

@@ -66,7 +66,7 @@ def _changes(ledger: Ledger, new: DataFrame, study: Study) -> DataFrame:
 
 
 def _matching(frame: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
-    return attach_by_key(frame, wanted.select(*keys).distinct(), keys, "left_semi")
+    return attach_by_key(frame, wanted.select(*keys).distinct(), keys, "left_semi", salt=False)
 
 
 def _signed(frame: DataFrame, *signs: int) -> DataFrame:
