@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.columns import present
 from tillwise.functions.metrics import APPROVAL_CUTOFF, kolmogorov_tail, surprise
-from tillwise.operators.ordering import range_edges, running_totals, with_range
+from tillwise.operators.ordering import approximate_quantiles, range_edges, running_totals, with_range
 
 SMALLEST_P_VALUE = 1e-9
 
@@ -92,7 +92,7 @@ def approximate_auc_ks(frame: DataFrame, label: str, score: str, error: float =
     """
     rows = labelled_scores(frame, label, score)
     bins = math.ceil(2 / error)
-    cuts = rows.where("is_bad").approxQuantile("score", [step / bins for step in range(bins + 1)], error / 4)
+    cuts = approximate_quantiles(rows.where("is_bad"), "score", (step / bins for step in range(bins + 1)), error / 4)
     binned = with_range(rows, "score", [*cuts, *(math.nextafter(cut, math.inf) for cut in cuts)], "bin")
     steps = _score_steps(binned.select(F.col("bin").alias("score"), "is_bad"), by=[], edges=[])
     return _summarize(steps, [], APPROVAL_CUTOFF).select("bad", "good", "auc", "ks")

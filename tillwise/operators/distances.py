@@ -46,7 +46,8 @@ def pairwise_distances(frame: DataFrame, key: str, columns: Sequence[str], block
         return pa.table({"a": left["key"].take(a), "b": right["key"].take(b), "used": used, "squares": squares})
 
     kind = frame.schema[key].dataType.simpleString()
-    return _map_tiles(points, "key", block, measure, f"a {kind}, b {kind}, used int, squares double").select(
+    schema = f"a {kind}, b {kind}, used int, squares double"
+    return _map_tiles(points, "key", math.ceil(points.count() / block), measure, schema).select(
         F.least("a", "b").alias(f"{key}_a"),
         F.greatest("a", "b").alias(f"{key}_b"),
         "used",
@@ -89,17 +90,17 @@ def distance_histogram(points: Points, block: int = HISTOGRAM_BLOCK) -> DataFram
         histogram = pa.table({"squared": np.concatenate(squares), "pairs": np.concatenate(pairs)})
         return histogram.filter(pc.greater(histogram["pairs"], 0))
 
-    tiles = _map_tiles(points.rows, "point", block, count, "squared long, pairs long")
+    tiles = _map_tiles(points.rows, "point", math.ceil(points.count / block), count, "squared long, pairs long")
     totals = tiles.groupBy("squared").agg(F.sum("pairs").alias("pairs"))
     return totals.select("squared", F.sqrt("squared").alias("distance"), "pairs")
 
 
 def _map_tiles(
-    points: DataFrame, key: str, block: int, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+    points: DataFrame, key: str, blocks: int, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """Call `work` once per tile of the upper triangle; on the diagonal, both arguments are one object."""
     spark = points.sparkSession
-    blocks = max(math.ceil(points.count() / block), math.isqrt(4 * task_slots(spark)))
+    blocks = max(blocks, math.isqrt(4 * task_slots(spark)))
 
     def run_tile(tile: tuple, rows: pa.Table) -> pa.Table:
         sides = [rows.filter(pc.equal(rows["block"], number)) for number in dict.fromkeys(tile)]
@@ -109,7 +110,7 @@ def _map_tiles(
         points.withColumn("block", F.pmod(F.xxhash64(key), F.lit(blocks)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .repartition(max(task_slots(spark), shuffle_partitions(spark)), "low", "high")
+        .repartition(max(task_slots(spark), min(blocks**2 // 2, shuffle_partitions(spark))), "low", "high")
         .groupBy("low", "high")
         .applyInArrow(run_tile, schema)
     )

@@ -108,8 +108,10 @@ def _priority_sample(points: Points, size: int, seed: int) -> tuple[np.ndarray,
     draw = (F.pmod(F.xxhash64(F.lit(seed), "point"), F.lit(2**52)) + 1) / 2**52
     importance = F.col("weight") * (1 + dot(F.col("point"), F.col("point")))
     ranked = points.rows.withColumn("importance", importance).withColumn("priority", F.col("importance") / draw)
-    top = ranked.orderBy(F.desc("priority")).limit(size + 1).toArrow()
-    floor = top["priority"][size].as_py() if len(top) > size else 0.0
+    # Twice the sample is expected above this bar, which spares each task from sending a top list of its own.
+    bar = points.count / (2 * size)
+    top = ranked.where(F.col("priority") > bar).orderBy(F.desc("priority")).limit(size + 1).toArrow()
+    floor = top["priority"][size].as_py() if len(top) > size else bar
     sample, weights = unpack_points(top[:size], points.width)
     return sample, weights * np.maximum(1, floor / np.asarray(top["importance"][:size]))
 

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import all_of, array_literal, present
-from tillwise.runtime import checkpoint, shuffle_partitions
+from tillwise.runtime import checkpoint, shuffle_partitions, task_slots
 
 RANGES_PER_PARTITION = 4
+SAMPLES_PER_RANGE = 32
 
 # `monotonically_increasing_id` keeps the position within the partition in its lowest 33 bits.
 POSITION_BITS = 33
@@ -57,9 +58,28 @@ def period_index(keys: Sequence[str], order_by: str) -> Column:
 
 
 def range_edges(frame: DataFrame, column: str) -> list[float]:
-    """Values that cut a numeric column into even ranges, a few for each shuffle partition."""
+    """Values that cut a numeric column of a scan into even ranges, a few for each shuffle partition.
+
+    Each task deals its rows into a few random lots and names one value of each. That sample is bounded by
+    the number of ranges and tasks, whereas a quantile sketch this fine would be sent whole by every task.
+    """
     ranges = RANGES_PER_PARTITION * shuffle_partitions(frame.sparkSession)
-    return frame.approxQuantile(column, [step / ranges for step in range(1, ranges)], 0.5 / ranges)
+    lots = math.ceil(SAMPLES_PER_RANGE * ranges / max(1, frame.rdd.getNumPartitions()))
+    dealt = frame.select(F.col(column).alias("value"), ((F.spark_partition_id() + F.rand(0)) * lots).alias("draw"))
+    named_values = F.min_by("value", "draw").alias("value"), F.count("*").alias("rows")
+    sample = dealt.groupBy(F.floor("draw")).agg(*named_values).toArrow().sort_by("value")
+    if not len(sample):
+        return []
+    shares = np.arange(1, ranges) / ranges
+    return np.quantile(sample["value"].to_numpy(), shares, method="inverted_cdf", weights=sample["rows"]).tolist()
+
+
+def approximate_quantiles(frame: DataFrame, column: str, shares: Iterable[float], error: float) -> list[float]:
+    """Values of a column whose ranks are within `error` of `shares`; none if it has no values.
+
+    One task merges the sketches of all others, so there is one sketch per core instead of one per split.
+    """
+    return frame.select(column).coalesce(task_slots(frame.sparkSession)).approxQuantile(column, list(shares), error)
 
 
 def with_range(frame: DataFrame, column: str, edges: Iterable[float], name: str) -> DataFrame:

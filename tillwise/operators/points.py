@@ -8,25 +8,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.blocks import to_matrix
-from tillwise.runtime import checkpoint, shuffle_partitions, task_slots
+from tillwise.runtime import checkpoint, spread
 
 
 @dataclass(frozen=True)
 class Points:
-    """Each distinct vector of `width` entries once, as `point`, with the number of its rows as `weight`.
+    """The `count` distinct vectors of `width` entries, as `point`, with the number of their rows as `weight`.
 
     However many rows share a vector, they cost as much as one.
     """
 
     rows: DataFrame
     width: int
+    count: int
 
     @classmethod
     def of(cls, frame: DataFrame, vector: str, width: int) -> "Points":
         """Collapse an array column, and store the points evenly for the passes that will read them."""
-        spark = frame.sparkSession
-        distinct = frame.groupBy(F.col(vector).alias("point")).agg(F.count("*").alias("weight"))
-        return cls(checkpoint(distinct.repartition(max(task_slots(spark), shuffle_partitions(spark)), "point")), width)
+        rows = checkpoint(frame.groupBy(F.col(vector).alias("point")).agg(F.count("*").alias("weight")))
+        if (shared_out := spread(rows)) is not rows:
+            rows = checkpoint(shared_out)
+        return cls(rows, width, rows.count())
 
 
 def unpack_points(batch: pa.RecordBatch | pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:

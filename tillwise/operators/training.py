@@ -156,7 +156,9 @@ def _deal(rows: DataFrame, count: int, recipe: Recipe, workers: int, folder: str
     """Write the training rows' slices, one to a file. Returns the legs and the number of mini-batches in a slice."""
     spark, width = rows.sparkSession, recipe.architecture.width
     slice_rows = min(MAX_SLICE_BATCHES * recipe.batch_size, MAX_SLICE_BYTES // (4 * width + 4) + 1)
-    workers = max(1, min(workers, count // (MIN_SLICE_BATCHES * recipe.batch_size)))
+    # Every further worker shortens each one's run of consecutive steps, so the two grow together.
+    batches = count // recipe.batch_size
+    workers = max(1, min(workers, batches // MIN_SLICE_BATCHES, math.isqrt(2 * batches)))
     legs = math.ceil(count / (workers * slice_rows))
 
     def pack(part: pa.Table) -> pa.Table:
@@ -167,7 +169,7 @@ def _deal(rows: DataFrame, count: int, recipe: Recipe, workers: int, folder: str
     (
         rows.where(~F.col("held_out"))
         .withColumn("slice", F.pmod(F.xxhash64("key", F.lit(recipe.seed)), F.lit(workers * legs)))
-        .repartition(max(workers, shuffle_partitions(spark)), "slice")
+        .repartition(max(workers, min(workers * legs, shuffle_partitions(spark))), "slice")
         .groupBy("slice")
         .applyInArrow(pack, SLICE_SCHEMA)
         .withColumn("leg", F.col("slice") % legs)

@@ -1,13 +1,16 @@
-"""Pixels and labels in the shapes that other tools expect."""
+"""Pixels and labels in the shapes that other tools expect, and first looks at a folder of scans."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.arrays import label_vector
+from tillwise.functions.arrays import array_sum, label_vector
 from tillwise.functions.images import crop_image, scale_pixels, shape_image
+from tillwise.operators.network import Network
 from tillwise.plans.digits.images import DIGITS, SIDE, usable
 from tillwise.plans.digits.queries import load_images
+from tillwise.plans.digits.reader import classify_scans
 from tillwise.plans.digits.sql import USABLE_IMAGES
+from tillwise.sources.scans import read_files, read_images
 
 
 def scaled_images(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,3 +52,15 @@ DIGIT_TARGETS = """
 SELECT image_id, CASE WHEN digit BETWEEN 0 AND 9 THEN [(d = digit)::FLOAT FOR d IN range(10)] END AS target
 FROM digit_images
 """
+
+
+def scan_brightness(spark: SparkSession, scan_folder: str) -> DataFrame:
+    """Each scan's size and mean grey value. The reader expects light ink on black, so a high mean is a warning."""
+    scans = read_images(spark, scan_folder)
+    return scans.withColumn("mean_grey", array_sum(F.col("pixels")) / F.size("pixels")).drop("pixels")
+
+
+def scan_tally(spark: SparkSession, scan_folder: str, reader: Network) -> DataFrame:
+    """A folder's files by status and predicted digit, with the reader's mean confidence."""
+    outcomes = classify_scans(read_files(spark, scan_folder), reader).groupBy("status", "predicted")
+    return outcomes.agg(F.count("*").alias("files"), F.avg("confidence").alias("confidence"))

@@ -38,8 +38,10 @@ def cohort_sizes(ledger: Ledger, study: Study) -> DataFrame:
 
 def audit_exclusions(ledger: Ledger, study: Study, excluded_path: str) -> DataFrame:
     """Store the account rows that the study leaves out, and count all rows by branch and reason."""
-    screened = checkpoint(screen_accounts(ledger, study).select(*ledger.accounts.columns, "reason"))
-    publish(screened.where(F.col("reason") != KEPT), excluded_path)
+    excluded = F.col("reason") != KEPT
+    whole_row = F.when(excluded, F.struct(*ledger.accounts.columns)).alias("row")
+    screened = checkpoint(screen_accounts(ledger, study).select("branch", "reason", whole_row))
+    publish(screened.where(excluded).select("row.*", "reason"), excluded_path)
     return screened.groupBy("branch", "reason").agg(F.count("*").alias("n"))
 
 
