@@ -31,8 +31,9 @@ def test_retention_job(spark, awkward_dir, tmp_path):
 
 def test_credit_job_and_scoring_with_its_model(spark, medium_dir, tmp_path):
     train, test, output = (f"{tmp_path}/{name}" for name in ("train.csv", "test.csv", "out"))
-    ask(f"COPY credit_train TO '{train}' (NULLSTR 'NA'); COPY credit_test TO '{test}'", medium_dir)
-    main(["credit", train, test, output, "--epochs", "20", "--cutoff", "0.2", "--seed", "3"])
+    own_layout = "SELECT * EXCLUDE (row_id) RENAME (defaulted AS BAD, vlr_debt AS VLR_DEBT) FROM credit_train"
+    ask(f"COPY ({own_layout}) TO '{train}' (NULLSTR 'NA'); COPY credit_test TO '{test}'", medium_dir)
+    main(["credit", train, test, output, "--epochs", "20", "--cutoff", "0.2", "--seed", "3", "--renames=BAD=defaulted"])
 
     def stored(name: str) -> list:
         return read_stored(spark, f"{output}/{name}").collect()

@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Sequence
+from dataclasses import fields
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,15 +71,17 @@ def build_parser() -> argparse.ArgumentParser:
         image_table="Parquet table of labelled images",
         scan_folder="folder of PNG scans",
     )
-    digits.add_argument("--batch-size", type=int)
+    digits.add_argument("--batch-size", type=int, help="images per training step")
 
+    for job in (retention, credit, score):
+        job.add_argument("--renames", type=_name_pairs, metavar="OLD=NEW,...", help="the inputs' own column names")
     for job in (credit, score):
         job.add_argument("--cutoff", type=float, help="highest default probability that is approved")
         job.add_argument("--multiline", action="store_true", help="allow line breaks inside quoted fields")
     for job in (credit, digits):
-        job.add_argument("--epochs", type=int)
+        job.add_argument("--epochs", type=int, help="passes over the training rows")
     for job in (credit, segments, digits):
-        job.add_argument("--seed", type=int)
+        job.add_argument("--seed", type=int, help="seed of all random draws")
     return parser
 
 
@@ -90,10 +93,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.pop("run")(build_session(), **options).show(truncate=False)
 
 
-def _run_retention(
-    spark: SparkSession, accounts_table: str, closures_table: str, population_file: str, output: str, **months: str
-) -> DataFrame:
-    return run_retention_job(spark, accounts_table, closures_table, population_file, output, Study(**months))
+def _name_pairs(text: str) -> dict[str, str]:
+    return dict(pair.split("=") for pair in text.split(","))
+
+
+def _run_retention(spark: SparkSession, **options) -> DataFrame:
+    months = {field.name: options.pop(field.name) for field in fields(Study) if field.name in options}
+    return run_retention_job(spark, study=Study(**months), **options)
 
 
 def _run_digits(spark: SparkSession, image_table: str, **options) -> DataFrame:

@@ -1,5 +1,7 @@
 """The retention job: from catalog tables and the population file to the stored curves."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, StringType
 
@@ -27,12 +29,14 @@ def run_retention_job(
     population_file: str,
     output: str,
     study: Study = Study(),
+    renames: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Compute the curves of all cohorts in one plan, store them as `<output>/curve` and return them."""
-    ledger = Ledger(
-        scan_table(spark, accounts_table),
-        scan_table(spark, closures_table),
-        load_population(spark, population_file),
-    )
+    """Compute the curves of all cohorts in one plan, store them as `<output>/curve` and return them.
+
+    `renames` maps the inputs' own column names to the usual ones.
+    """
+    tables = scan_table(spark, accounts_table), scan_table(spark, closures_table)
+    inputs = (*tables, load_population(spark, population_file))
+    ledger = Ledger(*(frame.withColumnsRenamed(dict(renames or {})) for frame in inputs))
     retention = monthly_retention(cohort_members(ledger, study), study)
     return publish(retention_curve(retention), f"{output}/curve")
