@@ -8,9 +8,10 @@ import pytest
 from tests import brute_force
 from tests.support import ask, assert_matches_sql, assert_rows
 from tillwise.plans.cookbook import clusters, features, models, summaries
-from tillwise.plans.credit.sql import FIGURES, each
+from tillwise.plans.credit.sql import FIGURES
 from tillwise.plans.digits.queries import digit_loss_accuracy
 from tillwise.plans.digits.sql import USABLE_IMAGES
+from tillwise.plans.sql_text import each
 from tillwise.plans.survey.questionnaire import USAGE
 from tillwise.plans.survey.sql import PARSED_LINES
 

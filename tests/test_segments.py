@@ -1,5 +1,6 @@
 """Clusters, maps and distances, by hand and against brute force."""
 
+import math
 from collections import Counter
 
 import numpy as np
@@ -7,11 +8,11 @@ import pytest
 
 from tests import brute_force
 from tests.support import ask, assert_rows, rows_of
-from tillwise.operators import kmeans
-from tillwise.operators.distances import distance_histogram, pairwise_distances
-from tillwise.operators.kmeans import assign_nearest, fit_kmeans
-from tillwise.operators.mds import fit_axes
-from tillwise.operators.points import Points
+from tillwise.operators.clustering import seeding
+from tillwise.operators.clustering.distances import distance_histogram, pairwise_distances
+from tillwise.operators.clustering.kmeans import assign_nearest, fit_kmeans
+from tillwise.operators.clustering.mds import fit_axes
+from tillwise.operators.clustering.points import Points
 from tillwise.plans.survey import queries, segments, sql
 from tillwise.plans.survey.questionnaire import merge_wave
 
@@ -57,7 +58,7 @@ def test_ties_go_to_the_lowest_cluster(points):
 
 
 def test_the_result_rests_on_all_points_when_seeding_saw_only_a_few(points, monkeypatch):
-    monkeypatch.setattr(kmeans, "SEED_POINTS", 40)
+    monkeypatch.setattr(seeding, "SEED_POINTS", 40)
     random = np.random.default_rng(0)
     values = 6 * np.eye(4)[random.integers(0, 4, 1200)] + random.normal(size=(1200, 4))
     split = fit_kmeans(Points.of(points(values), "v", 4), [4], starts=4)[4]
@@ -68,13 +69,21 @@ def test_the_result_rests_on_all_points_when_seeding_saw_only_a_few(points, monk
 
 
 def test_a_lone_outlier_is_seen_by_the_seeding(points, monkeypatch):
-    monkeypatch.setattr(kmeans, "SEED_POINTS", 30)
+    monkeypatch.setattr(seeding, "SEED_POINTS", 30)
     values = np.vstack([np.random.default_rng(0).normal(size=(3000, 2)), [(60, 0)]])
     assert fit_kmeans(Points.of(points(values), "v", 2), [2], starts=8)[2].sizes.tolist() == [3000, 1]
 
 
+def test_a_start_gets_past_a_split_that_stalls_lloyds_method(points):
+    # With 0 and 2 together, each point is nearest to its own mean, yet 2 belongs with 3.2.
+    line = Points.of(points([(0,), (2,), (3.2,)]), "v", 1)
+    assert [fit_kmeans(line, [2], starts=1, seed=seed)[2].wss for seed in range(8)] == pytest.approx([0.72] * 8)
+    stalled = seeding.settle(np.array([[0], [2], [3.2]]), np.ones(3), np.array([[1], [3.2]]))
+    np.testing.assert_allclose(stalled, [[2.6], [0]])
+
+
 def test_an_unfinished_fit_still_reports_an_actual_split(points, monkeypatch):
-    monkeypatch.setattr(kmeans, "SEED_POINTS", 10)
+    monkeypatch.setattr(seeding, "SEED_POINTS", 10)
     rows = points(np.random.default_rng(0).normal(size=(300, 2)))
     split = fit_kmeans(Points.of(rows, "v", 2), [5], starts=2, max_iterations=1)[5]
     assert not np.allclose(split.anchors, split.centres)
@@ -187,3 +196,19 @@ def test_merging_a_wave_again_changes_nothing(spark, awkward_dir, tmp_path):
     waves = {1: queries.first_wave(spark, awkward_dir), 2: queries.second_wave(spark, awkward_dir)}
     states = [rows_of(merge_wave(waves[wave], wave, str(tmp_path))) for wave in (1, 2, 2, 1)]
     assert states[0] != states[1] == states[2] == states[3]
+
+
+@pytest.mark.parametrize(
+    ("forms", "clusters"),
+    [([(1, "a")], 1), ([(1, None), (2, None)], 1), ([(1, "a"), (2, "a"), (3, "b"), (4, None)], 3)],
+)
+def test_fewer_distinct_vectors_than_segments(table, forms, clusters):
+    rows = table("respondent_id bigint, p1 string", *forms)
+    respondents = segments.Respondents.of(rows, ["p1"])
+    split = respondents.segment()
+    assert (len(split.sizes), split.wss) == (clusters, 0)
+    assert respondents.axes().project(split.label(respondents.rows, "counts"), "counts").dropna().count() == len(forms)
+    assert segments.spectrum(respondents).count() == clusters - 1
+    assert sum(row.pairs for row in distance_histogram(respondents.points).collect()) == math.comb(len(forms), 2)
+    assigned = segments.assign_to_saved(rows, segments.centre_table(respondents, split), ["p1"])
+    assert {row.squared_distance for row in assigned.collect()} == {0}

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, rows_of
 from tillwise.functions.metrics import binary_loss, threshold_accuracy
-from tillwise.operators import training
-from tillwise.operators.network import Architecture, Network, fresh_network, gradient, predict
-from tillwise.operators.optimizers import Adadelta, Adam
-from tillwise.operators.scoring import load_network, scorer, weight_table
-from tillwise.operators.sensitivity import feature_sensitivity
-from tillwise.operators.training import Recipe, examples, train_network
+from tillwise.operators.networks import slices, training
+from tillwise.operators.networks.layers import Architecture, Network, fresh_network, gradient, predict
+from tillwise.operators.networks.optimizers import Adadelta, Adam
+from tillwise.operators.networks.scoring import load_network, scorer, weight_table
+from tillwise.operators.networks.sensitivity import feature_sensitivity
+from tillwise.operators.networks.training import Recipe, examples, train_network
 from tillwise.sources.store import StoredTable
 
 DENSE = Architecture((3,), hidden=(16, 8), dropout=(0.0, 0.2, 0.1))
@@ -92,7 +92,7 @@ def test_first_optimizer_steps_by_hand():
 
 @pytest.mark.parametrize(("workers", "slice_batches"), [(1, 256), (3, 256), (2, 20)])
 def test_a_planted_signal_is_learned(planted, tmp_path, monkeypatch, workers, slice_batches):
-    monkeypatch.setattr(training, "MAX_SLICE_BATCHES", slice_batches)
+    monkeypatch.setattr(slices, "MAX_SLICE_BATCHES", slice_batches)
     trained = train_network(planted(1800), RECIPE, str(tmp_path), planted(300, seed=1), METRICS, workers)
     history = trained.history.collect()
     assert [(row.epoch, row.rows, row.val_rows) for row in history] == [(epoch, 1800, 300) for epoch in (1, 2, 3, 4)]
@@ -108,7 +108,7 @@ def test_every_row_is_trained_on_once_per_epoch(spark, planted, tmp_path, monkey
         return gradient(network, inputs, labels, random)
 
     monkeypatch.setattr(training, "gradient", counting)
-    monkeypatch.setattr(training, "MAX_SLICE_BATCHES", 6)
+    monkeypatch.setattr(slices, "MAX_SLICE_BATCHES", 6)
     train_network(planted(500), replace(RECIPE, epochs=2), str(tmp_path), planted(50), workers=2)
     assert seen.value == 2 * 500
 

@@ -39,5 +39,6 @@ def count_below(ordered: Column, bound: Column) -> Column:
 def sorted_median(ordered: Column) -> Column:
     """Median of an ascending array: its middle entry, or the mean of the middle two."""
     size = F.size(ordered)
-    low, high = F.get(ordered, F.shiftright(size - 1, 1)), F.get(ordered, F.shiftright(size, 1))
+    low = F.get(ordered, F.shiftright(size - 1, 1))
+    high = F.get(ordered, F.shiftright(size, 1))
     return low / 2 + high / 2

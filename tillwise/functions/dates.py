@@ -23,7 +23,8 @@ def month_bounds(key: Column) -> tuple[Column, Column]:
 
 def month_sequence(start: Column, end: Column) -> Column:
     """First days of the months from `start` to `end`, both included; empty if `end` comes first."""
-    first, last = F.trunc(start, "month"), F.trunc(end, "month")
+    first = F.trunc(start, "month")
+    last = F.trunc(end, "month")
     months = F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))
     return F.when(first <= last, months).when(first > last, F.array().cast("array<date>"))
 

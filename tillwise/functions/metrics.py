@@ -45,7 +45,8 @@ def kolmogorov_tail(statistic: Column) -> Column:
     The usual alternating series needs ever more terms towards 0, so below 1 its theta-function dual
     takes over. Five terms of either reach double precision.
     """
-    square, terms = statistic * statistic, range(1, 6)
+    square = statistic * statistic
+    terms = range(1, 6)
     upper = 2 * sum((-1) ** (k - 1) * F.exp(-2 * k * k * square) for k in terms)
     lower = sum(F.exp(-(((2 * k - 1) * math.pi) ** 2) / (8 * square)) for k in terms)
     return (

@@ -50,12 +50,10 @@ def group_aggregate(
         raise ValueError(f"a pandas aggregate cannot take a group of more than {large_group_rows} rows")
     rows = attach_by_key(rows, broadcast_if_small(large) if any_large else large.limit(0), ["_group"], salt=False)
 
-    def small_groups_values(value: Column) -> Column:
-        return F.sort_array(F.collect_list(F.when(F.col("_large").isNull(), value)))
+    # Both kinds first get a stand-in, which is null exactly if an input is missing.
+    stand_ins = dict.fromkeys(medians, _sorted_values_if_small) | dict.fromkeys(in_pandas, F.count)
+    grouped = rows.groupBy("_group").agg(*strict_aggregates(rows, {**aggregates, **stand_ins}))
 
-    # Until its result is joined in, such a column is only a marker: null if an input is missing.
-    functions = {**aggregates, **dict.fromkeys(medians, small_groups_values), **dict.fromkeys(in_pandas, F.count)}
-    grouped = rows.groupBy("_group").agg(*strict_aggregates(rows, functions))
     results = {name: sorted_median(named(name)) for name in medians}
     if any_large:
         grouped = grouped.join(_medians_by_rank(rows.where("_large"), medians), "_group", "left")
@@ -64,10 +62,15 @@ def group_aggregate(
         columns = (aggregates[name](named(name)).alias(f"_pandas_{name}") for name in in_pandas)
         grouped = grouped.join(rows.groupBy("_group").agg(*columns), "_group")
         results |= {name: named(f"_pandas_{name}") for name in in_pandas}
+
     complete = {name: F.when(named(name).isNotNull(), result) for name, result in results.items()}
     return grouped.withColumns(complete).select("_group.*", *map(named, aggregates))
 
 
+def _sorted_values_if_small(value: Column) -> Column:
+    return F.sort_array(F.collect_list(F.when(F.col("_large").isNull(), value)))
+
+
 def _medians_by_rank(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per `_group`, the map `_medians` from column name to median, read off running value counts."""
     values = (
@@ -77,7 +80,9 @@ def _medians_by_rank(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     counts = checkpoint(values.groupBy("_group", "name", "value").agg(F.count("*").alias("n")))
     ranked = running_totals(counts, ["_group", "name"], "value", ["n"], range_edges(counts, "value"))
-    up_to, below, total = F.col("n_running"), F.col("n_running") - F.col("n"), F.col("n_total")
+    up_to = F.col("n_running")
+    below = F.col("n_running") - F.col("n")
+    total = F.col("n_total")
     return (
         ranked.where((2 * up_to >= total) & (2 * below <= total))
         .groupBy("_group", "name")

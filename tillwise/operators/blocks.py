@@ -18,7 +18,8 @@ FETCHED_PARTS = 16
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int, dtype=np.float64) -> np.ndarray:
     """An array column as a matrix; every row must have `width` entries, none of them null."""
-    values, lengths = pc.list_flatten(vectors), pc.list_value_length(vectors)
+    values = pc.list_flatten(vectors)
+    lengths = pc.list_value_length(vectors)
     if vectors.null_count or values.null_count or pc.any(pc.not_equal(lengths, width)).as_py():
         raise ValueError(f"expected vectors of {width} present values")
     return np.asarray(values, dtype=dtype).reshape(len(vectors), width)
@@ -61,6 +62,7 @@ def sum_batches(
     parts = frame.rdd.getNumPartitions()
     while parts > FETCHED_PARTS:
         groups = sums.withColumn("parent", F.floor(F.col("part") / FAN_IN).cast("int")).groupBy("parent", "start")
-        sums, parts = groups.applyInArrow(sum_group, "start long, piece binary, part int"), math.ceil(parts / FAN_IN)
+        sums = groups.applyInArrow(sum_group, "start long, piece binary, part int")
+        parts = math.ceil(parts / FAN_IN)
     fetched = sums.toArrow()
     return add(fetched) if len(fetched) else None

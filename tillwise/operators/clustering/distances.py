@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.columns import present
 from tillwise.operators.blocks import to_matrix
-from tillwise.operators.points import Points, unpack_points
+from tillwise.operators.clustering.points import Points, unpack_points
 from tillwise.runtime import checkpoint, shuffle_partitions, task_slots
 
 MATRIX_BLOCK = 512
@@ -38,7 +38,8 @@ def pairwise_distances(frame: DataFrame, key: str, columns: Sequence[str], block
 
     def measure(left: pa.Table, right: pa.Table) -> pa.Table:
         a, b = np.triu_indices(len(left), 1) if left is right else map(np.ravel, np.indices((len(left), len(right))))
-        used, squares = np.zeros(len(a), np.int32), np.zeros(len(a))
+        used = np.zeros(len(a), np.int32)
+        squares = np.zeros(len(a))
         for ours, theirs in zip(to_matrix(left["point"], width).T, to_matrix(right["point"], width).T):
             gaps = ours[a] - theirs[b]
             used += ~np.isnan(gaps)
@@ -74,7 +75,8 @@ def distance_histogram(points: Points, block: int = HISTOGRAM_BLOCK) -> DataFram
     def count(left: pa.Table, right: pa.Table) -> pa.Table:
         ours = chunks(left)
         meetings = combinations_with_replacement(ours, 2) if left is right else product(ours, chunks(right))
-        squares, pairs = [np.arange(DENSE_BINS)], [np.zeros(DENSE_BINS, np.int64)]
+        squares = [np.arange(DENSE_BINS)]
+        pairs = [np.zeros(DENSE_BINS, np.int64)]
         for (a, a_norms, a_weights), (b, b_norms, b_weights) in meetings:
             squared = (a_norms[:, None] + b_norms - 2 * a @ b.T).astype(np.int64).ravel()
             weights = np.outer(a_weights, b_weights)

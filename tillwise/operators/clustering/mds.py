@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.arrays import dot
 from tillwise.functions.columns import array_literal
 from tillwise.operators.blocks import sum_batches
-from tillwise.operators.points import Points, unpack_points
+from tillwise.operators.clustering.points import Points, unpack_points
 
 AXES = ("x", "y", "z")
 
@@ -61,7 +61,8 @@ def fit_axes(points: Points) -> PrincipalAxes:
     sums, mean = total[0, 1:], total[0, 1:] / total[0, 0]
     values, vectors = np.linalg.eigh(total[1:, 1:] - np.outer(sums, mean))
     real = np.flatnonzero(values > NOISE * np.trace(total[1:, 1:]))[::-1]
-    directions, magnitudes = vectors.T[real], np.abs(vectors.T[real])
+    directions = vectors.T[real]
+    magnitudes = np.abs(vectors.T[real])
     leading = np.argmax(magnitudes >= magnitudes.max(axis=1, keepdims=True) - 1e-10, axis=1)
     signs = np.sign(directions[np.arange(len(real)), leading])
     return PrincipalAxes(mean, values[real], directions * signs[:, None])

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from tillwise.operators.blocks import to_matrix
 from tillwise.runtime import checkpoint, spread
 
+# Squared distances this close count as a tie, which the lowest cluster wins.
+TIE = 1e-9
+
 
 @dataclass(frozen=True)
 class Points:
@@ -34,3 +37,19 @@ class Points:
 def unpack_points(batch: pa.RecordBatch | pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     """A batch of points as a matrix and its rows' weights."""
     return to_matrix(batch["point"], width), np.asarray(batch["weight"])
+
+
+def with_weights(block: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Each point's weight, followed by the point times its weight: what a cluster has to add up."""
+    return np.column_stack([weights, block * weights[:, None]])
+
+
+def nearest_members(block: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """One row per centre, with 1 for the points that are nearest to it and 0 for the others."""
+    distances = np.einsum("ij,ij->i", centres, centres)[:, None] - 2 * centres @ block.T
+    members = distances <= distances.min(axis=0) + TIE
+    taken = np.zeros(len(block), bool)
+    for cluster in members:
+        cluster &= ~taken
+        taken |= cluster
+    return members.astype(np.float64)

@@ -116,7 +116,8 @@ def _summarize(steps: DataFrame, by: Sequence[str], cutoff: float) -> DataFrame:
     def total(amount: Column) -> Column:
         return F.coalesce(F.sum(amount), F.lit(0))
 
-    rows, approved = total(bad + good), total(F.when(score <= cutoff, bad + good))
+    rows = total(bad + good)
+    approved = total(F.when(score <= cutoff, bad + good))
     ordered_pairs = F.sum(good * (F.col("bad_running") - bad / 2))
     return steps.groupBy(*by).agg(
         rows.alias("n"),

@@ -39,7 +39,8 @@ def attach_by_key(
     """Left, inner or left semi join of rows whose keys may be hot with a `lookup` of few rows per key.
 
     With `salt`, a sample first finds the hot keys. Their rows stay spread as they were read, and their
-    lookup rows are copied to meet them. The sample decides where rows meet, never whether they do.
+    lookup rows are copied to meet them. The sample decides where rows meet, never whether they do. It
+    costs one more read of the keys, so turn it off for a `frame` that is expensive to compute.
 
     Either way both sides get a shuffle of their own, even a lookup that was just aggregated by the same
     keys. Only then can adaptive execution split whatever partition still turns out large.
@@ -49,13 +50,15 @@ def attach_by_key(
     common_types = frame.select(*keys).union(lookup.select(*keys)).schema
     key_hash = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in common_types))
     ways = min(frame.rdd.getNumPartitions(), 4 * shuffle_partitions(frame.sparkSession)) if salt else 1
-    place, places = key_hash, key_hash
+    place = key_hash
+    places = key_hash
     if ways > 1 and (hot := _hot_values(frame, key_hash)):
         is_hot = key_hash.isin(hot)
         # The partition number is the same when a task is repeated, unlike a random salt.
         place = F.when(is_hot, F.spark_partition_id() % ways).otherwise(key_hash)
         places = F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(ways - 1))).otherwise(F.array(key_hash)))
-    placed, placed_lookup = frame.withColumn("_place", place), lookup.withColumn("_place", places)
+    placed = frame.withColumn("_place", place)
+    placed_lookup = lookup.withColumn("_place", places)
     return placed.join(placed_lookup, [*keys, "_place"], how).drop("_place")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators.blocks import from_matrix, to_matrix
-from tillwise.operators.network import Architecture, Network, predict
+from tillwise.operators.networks.layers import Architecture, Network, predict
 from tillwise.sources.tables import SCHEMAS, local_table
 
 
@@ -33,7 +33,8 @@ def load_network(table: DataFrame, name: str, architecture: Architecture) -> Net
     if list(zip(layer_numbers.to_pylist(), neuron_numbers.to_pylist())) != places or all_weights.null_count:
         raise ValueError(f"the saved network {name!r} does not have the layers {shapes}")
 
-    parameters, start = np.empty(architecture.size, np.float32), 0
+    parameters = np.empty(architecture.size, np.float32)
+    start = 0
     for weights, biases in architecture.layers(parameters):
         weights[:] = to_matrix(all_weights.slice(start, len(biases)), len(weights)).T
         biases[:] = all_biases.slice(start, len(biases))
@@ -46,7 +47,8 @@ def scorer(spark: SparkSession, network: Network) -> Callable[[Column], Column]:
 
     The weights are broadcast once. Scoring is in double precision and works on streams too.
     """
-    shape, shared = network.architecture, spark.sparkContext.broadcast(network.parameters)
+    shape = network.architecture
+    shared = spark.sparkContext.broadcast(network.parameters)
 
     @F.arrow_udf("array<double>")
     def probabilities(inputs: pa.Array) -> pa.Array:

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.operators.blocks import to_matrix
-from tillwise.operators.network import Network, predict
-from tillwise.operators.scoring import scorer
+from tillwise.operators.networks.layers import Network, predict
+from tillwise.operators.networks.scoring import scorer
 
 PROBES = {"low": -1.0, "high": 1.0}
 
@@ -50,12 +50,14 @@ def portfolio_sensitivity(cases: DataFrame, vector: str, inputs: DataFrame, netw
 
     Tasks vary their own block of cases and send on sums, so the varied vectors never become rows.
     """
-    shape, shared = network.architecture, cases.sparkSession.sparkContext.broadcast(network.parameters)
+    shape = network.architecture
+    shared = cases.sparkSession.sparkContext.broadcast(network.parameters)
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         exact = Network(shape, shared.value.astype(np.float64))
         for batch in batches:
-            own, sums = to_matrix(batch[vector], shape.width), []
+            own = to_matrix(batch[vector], shape.width)
+            sums = []
             for slot in range(shape.width):
                 varied = np.arange(shape.width) == slot
                 low, high = (predict(exact, np.where(varied, value, own)) for value in PROBES.values())

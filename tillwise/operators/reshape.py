@@ -76,7 +76,8 @@ def level_columns(levels: Sequence[Level], taken: Sequence[str] = ()) -> list[st
     wanted = {level.name.casefold() for level in levels}
     columns = []
     for level in levels:
-        name, copy = level.name, 1
+        name = level.name
+        copy = 1
         while name.casefold() in used or (copy > 1 and name.casefold() in wanted):
             copy += 1
             name = f"{level.name}_{copy}"

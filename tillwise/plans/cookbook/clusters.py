@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import present
-from tillwise.operators.distances import pairwise_distances
+from tillwise.operators.clustering.distances import pairwise_distances
+from tillwise.operators.clustering.kmeans import fit_kmeans
+from tillwise.operators.clustering.mds import AXES, fit_axes, group_ellipsoids
+from tillwise.operators.clustering.points import Points
 from tillwise.operators.features import Feature, feature_vector, fit_features
-from tillwise.operators.kmeans import fit_kmeans
-from tillwise.operators.mds import AXES, fit_axes, group_ellipsoids
-from tillwise.operators.points import Points
 from tillwise.plans.survey import segments
 from tillwise.plans.survey.queries import first_wave, second_wave
 from tillwise.plans.survey.questionnaire import FEES, RESPONDENT, USAGE
@@ -43,7 +43,8 @@ def usage_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def usage_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five segments by standardized usage, the best of 50 starts."""
-    vectors, k = _usage_vectors(spark, data_dir), segments.SEGMENTS
+    vectors = _usage_vectors(spark, data_dir)
+    k = segments.SEGMENTS
     split = fit_kmeans(Points.of(vectors, "features", len(USAGE)), [k], segments.STARTS, tolerance=1e-4)[k]
     return split.label(vectors, "features").drop("features")
 

@@ -12,7 +12,8 @@ from tillwise.operators.sampling import undersample
 from tillwise.operators.scaling import constant_columns, normalize
 from tillwise.plans.credit.preparation import IDENTIFIERS, KEY, LABEL, figures
 from tillwise.plans.credit.queries import load_sets
-from tillwise.plans.credit.sql import AMOUNTS, APPLICANTS, FIGURES, each
+from tillwise.plans.credit.sql import AMOUNTS, APPLICANTS, FIGURES
+from tillwise.plans.sql_text import each
 from tillwise.plans.survey.queries import first_wave
 from tillwise.plans.survey.questionnaire import FEES, RESPONDENT, USAGE
 from tillwise.sources.tables import load_table

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.arrays import array_sum, label_vector
 from tillwise.functions.images import crop_image, scale_pixels, shape_image
-from tillwise.operators.network import Network
+from tillwise.operators.networks.layers import Network
 from tillwise.plans.digits.images import DIGITS, SIDE, usable
 from tillwise.plans.digits.queries import load_images
 from tillwise.plans.digits.reader import classify_scans

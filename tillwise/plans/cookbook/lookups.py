@@ -41,7 +41,8 @@ SELECT branch, count(*) FILTER (loaded_at::DATE - closed_on > 30) AS late FROM a
 
 def exported_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort members, written as CSV for a spreadsheet and read back."""
-    members, path = cohort_members(spark, data_dir), scratch_folder(spark, "members")
+    members = cohort_members(spark, data_dir)
+    path = scratch_folder(spark, "members")
     write_csv(members, path)
     return spark.read.csv(path, members.schema, **CSV_OPTIONS)
 

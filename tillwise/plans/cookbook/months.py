@@ -56,7 +56,8 @@ FROM loan_outcomes
 
 def loans_awaiting_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, the loan rows granted by then whose outcome had not arrived before it."""
-    granted, reported = dates.month_bounds(F.col("anomes"))[0], F.trunc("reported_at", "month")
+    granted = dates.month_bounds(F.col("anomes"))[0]
+    reported = F.trunc("reported_at", "month")
     loans = load_table(spark, data_dir, "loan_outcomes")
     spans = loans.groupBy(granted.alias("granted"), reported.alias("reported")).count()
     waiting = spans.withColumn("day", F.explode(dates.month_sequence(F.col("granted"), F.col("reported"))))
@@ -133,7 +134,8 @@ FROM loan_outcomes WHERE person_id IS NOT NULL AND anomes IS NOT NULL
 def reporting_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of a complete retention report: each branch with accounts, by month and both bands."""
     branches = load_table(spark, data_dir, "bank_accounts").select("branch").distinct()
-    ages, towns = text_literal(AGE_BANDS.labels), text_literal(TOWN_BANDS.labels)
+    ages = text_literal(AGE_BANDS.labels)
+    towns = text_literal(TOWN_BANDS.labels)
     return expand_grid(branches, month=_study_months(), age_band=ages, pop_band=towns)
 
 

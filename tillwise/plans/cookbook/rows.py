@@ -9,11 +9,12 @@ from tillwise.functions.metrics import APPROVAL_CUTOFF
 from tillwise.operators import selection
 from tillwise.operators.joins import union_rows
 from tillwise.operators.ordering import number_rows, rows_at, sort_rows
-from tillwise.plans.credit.sql import AMOUNTS, APPLICANTS, each
+from tillwise.plans.credit.sql import AMOUNTS, APPLICANTS
 from tillwise.plans.retention.queries import STUDY
 from tillwise.plans.scores.loans import LABEL, SCORE, has_score
 from tillwise.plans.scores.queries import load_outcomes
 from tillwise.plans.scores.sql import KNOWN_OUTCOMES
+from tillwise.plans.sql_text import each
 from tillwise.plans.survey.questionnaire import FEES
 from tillwise.sources.tables import load_table
 
@@ -152,7 +153,8 @@ FROM loan_outcomes
 
 def score_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each loan's outcome lies from its score: absolute, squared, and in standard deviations."""
-    score, miss = F.col(SCORE), F.col(LABEL) - F.col(SCORE)
+    score = F.col(SCORE)
+    miss = F.col(LABEL) - F.col(SCORE)
     return load_outcomes(spark, data_dir).select(
         "loan_id",
         F.abs(miss).alias("absolute_error"),

@@ -7,11 +7,10 @@ from tillwise.functions.labels import band, join_labels, pad_code
 from tillwise.operators import aggregates, reshape
 from tillwise.operators.sampling import class_balance
 from tillwise.plans.credit.preparation import CATEGORIES
-from tillwise.plans.credit.sql import each
 from tillwise.plans.retention.cohorts import ACCOUNT, UNIT_WIDTH
+from tillwise.plans.sql_text import each, strict
 from tillwise.plans.survey.queries import first_wave
 from tillwise.plans.survey.questionnaire import AGE_BANDS, FEES, RESPONDENT, USAGE, identified
-from tillwise.plans.survey.sql import strict
 from tillwise.sources.tables import load_table
 
 

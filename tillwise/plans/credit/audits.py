@@ -45,7 +45,8 @@ def missing_by_stage(applicants: DataFrame) -> DataFrame:
 
 def screen_columns(train: DataFrame, test: DataFrame) -> DataFrame:
     """Centre and spread of each figure in each set; `keep` tells whether it varies in the training rows."""
-    names, key = figures(train), ["origin", "column_name"]
+    names = figures(train)
+    key = ["origin", "column_name"]
     expected = [(origin, name) for origin in ("train", "test") for name in names]
     varies = (F.col("origin") == "train") & (F.col("least") < F.col("greatest")).eqNullSafe(True)
     return (

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from tillwise.functions.metrics import APPROVAL_CUTOFF, binary_loss, threshold_accuracy
 from tillwise.operators.cleaning import fill_constant
 from tillwise.operators.features import Feature, feature_table, feature_vector, load_features
-from tillwise.operators.network import Architecture, Network
-from tillwise.operators.optimizers import Adam
-from tillwise.operators.scoring import load_network, scorer, weight_table
+from tillwise.operators.networks.layers import Architecture, Network
+from tillwise.operators.networks.optimizers import Adam
+from tillwise.operators.networks.scoring import load_network, scorer, weight_table
+from tillwise.operators.networks.sensitivity import feature_sensitivity
+from tillwise.operators.networks.training import Recipe, examples, train_network
 from tillwise.operators.selection import is_complete
-from tillwise.operators.sensitivity import feature_sensitivity
-from tillwise.operators.training import Recipe, examples, train_network
 from tillwise.plans.credit import preparation
 from tillwise.plans.credit.preparation import KEY, LABEL, Prepared
 from tillwise.runtime import spread
@@ -93,9 +93,11 @@ def train_credit_model(
     Also returns loss and accuracy per epoch, which are measured if prepared `validation` rows are given.
     """
     recipe = Recipe(architecture(training.features), Adam(), epochs, BATCH_SIZE, seed, EPOCHS_PER_JOB)
-    held_out, metrics = None, None
+    held_out = None
+    metrics = None
     if validation is not None:
-        held_out, metrics = examples(preparation.labelled(validation), KEY, LABEL, "features"), HISTORY_METRICS
+        held_out = examples(preparation.labelled(validation), KEY, LABEL, "features")
+        metrics = HISTORY_METRICS
     rows = examples(training.rows, KEY, LABEL, "features")
     network, history = train_network(rows, recipe, f"{folder}/progress", held_out, metrics)
     model = CreditModel(training.features, network)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import named, present, text_literal
-from tillwise.operators import sensitivity
 from tillwise.operators.features import feature_table, load_features
+from tillwise.operators.networks import sensitivity
 from tillwise.operators.reshape import one_hot
 from tillwise.operators.sampling import class_balance, undersample
 from tillwise.plans.credit import audits, monitoring, preparation
@@ -24,7 +24,8 @@ def load_sets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
 
 def load_model(spark: SparkSession, data_dir: str) -> CreditModel:
     """The supplied default network in a folder of tables."""
-    inputs, weights = load_table(spark, data_dir, "net_inputs"), load_table(spark, data_dir, "net_weights")
+    inputs = load_table(spark, data_dir, "net_inputs")
+    weights = load_table(spark, data_dir, "net_weights")
     return CreditModel.from_tables(inputs, weights)
 
 
@@ -41,7 +42,8 @@ def credit_undersample(spark: SparkSession, data_dir: str) -> DataFrame:
 def credit_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's indicator `flags` for the levels of the training rows, alike in both sets."""
     train, test = load_sets(spark, data_dir)
-    levels, both = preparation.category_levels(train), stack_sets(train, test)
+    levels = preparation.category_levels(train)
+    both = stack_sets(train, test)
     encoded = one_hot(both, levels)
     flags = F.array(*(named(name) for name in encoded.columns if name not in both.columns)).cast("array<int>")
     return encoded.select("origin", KEY, flags.alias("flags", metadata={"names": [level.name for level in levels]}))
@@ -125,7 +127,8 @@ def credit_network_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def credit_score_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's latest default probability, after the training and then the test delivery."""
     train, test = load_sets(spark, data_dir)
-    model, path = load_model(spark, data_dir), scratch_folder(spark, "latest-scores")
+    model = load_model(spark, data_dir)
+    path = scratch_folder(spark, "latest-scores")
     monitoring.upsert_scores(model, train, "train", path)
     return monitoring.upsert_scores(model, test, "test", path)
 
@@ -144,6 +147,7 @@ def credit_pair_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def credit_portfolio_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each input's effect on the supplied network, averaged over all real applicants."""
-    model, inputs = load_model(spark, data_dir), load_table(spark, data_dir, "net_inputs")
+    model = load_model(spark, data_dir)
+    inputs = load_table(spark, data_dir, "net_inputs")
     cases = preparation.prepare_applicants(spread(load_table(spark, data_dir, "credit_test")), model.features)
     return sensitivity.portfolio_sensitivity(cases, "features", inputs, model.network)

@@ -1,8 +1,7 @@
 """The credit reports in plain DuckDB SQL, cell by cell and neuron by neuron, as a check on the Spark plans."""
 
-from collections.abc import Sequence
-
 from tillwise.plans.scores.sql import quality_by
+from tillwise.plans.sql_text import each
 
 COUNTS = ["variavel_inquiries", "variavel_arrears", "variavel_cards"]
 AMOUNTS = ["vlr_income", "vlr_debt", "vlr_savings"]
@@ -10,12 +9,6 @@ OPTIONAL = ["age", "utilization", "balance_trend", "form_version", "old_rating"]
 FIGURES = [*COUNTS, *AMOUNTS, "var_grade", "var_tenure", *OPTIONAL]
 CELLS = ["person_id", "anomes", "defaulted", "categorica1", "categorica2", *FIGURES]
 
-
-def each(template: str, names: Sequence[str], separator: str = ", ") -> str:
-    """The template once per name, which takes the place of `@`."""
-    return separator.join(template.replace("@", name) for name in names)
-
-
 APPLICANTS = f"""
 SELECT * REPLACE ({each("if(isnan(@), NULL, @) AS @", FIGURES)})
 FROM (SELECT 'train' AS origin, * FROM credit_train UNION ALL SELECT 'test', * FROM credit_test)

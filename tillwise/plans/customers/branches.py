@@ -16,7 +16,8 @@ SKETCH_BITS = 16
 def account_lifetimes(accounts: DataFrame, closures: DataFrame) -> DataFrame:
     """Per account, its earliest opening and its latest closure from that day on, if it has one."""
     rows = union_rows(accounts.select(*ACCOUNT, "opened_on"), closures.select(*ACCOUNT, "closed_on"))
-    opened_on, closed_on = F.min("opened_on"), F.max("closed_on")
+    opened_on = F.min("opened_on")
+    closed_on = F.max("closed_on")
     return (
         rows.groupBy(*ACCOUNT)
         .agg(opened_on.alias("opened_on"), F.when(closed_on >= opened_on, closed_on).alias("closed_on"))
@@ -26,7 +27,8 @@ def account_lifetimes(accounts: DataFrame, closures: DataFrame) -> DataFrame:
 
 def monthly_flow(lifetimes: DataFrame, first_month: str, last_month: str) -> DataFrame:
     """Per branch and month, zeros included: accounts `opened`, `closed`, and open at the month's end."""
-    first, last = month_ordinal(F.lit(first_month)), month_ordinal(F.lit(last_month))
+    first = month_ordinal(F.lit(first_month))
+    last = month_ordinal(F.lit(last_month))
 
     def event(day: str, opened: int, closed: int) -> Column:
         # All earlier months share one step, as do all later ones and a closure that never came.

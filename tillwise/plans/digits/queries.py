@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.arrays import label_vector
 from tillwise.functions.images import crop_image, pixel_rows, scale_pixels
-from tillwise.operators.network import Network
+from tillwise.operators.networks.layers import Network
 from tillwise.operators.ordering import rows_at
 from tillwise.plans.digits import reader
 from tillwise.plans.digits.images import DIGITS, SIDE, audit_images, usable
@@ -41,7 +41,8 @@ def digit_shape_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def digit_tensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable image as a `grid` of values from 0 to 1, with its label as an indicator `target`."""
     scaled = usable(load_images(spark, data_dir)).withColumn("pixels", scale_pixels(F.col("pixels")))
-    grid, target = pixel_rows(F.col("pixels"), SIDE, SIDE), label_vector(F.col("digit"), DIGITS)
+    grid = pixel_rows(F.col("pixels"), SIDE, SIDE)
+    target = label_vector(F.col("digit"), DIGITS)
     return scaled.select("image_id", "split", grid.alias("grid"), target.alias("target"))
 
 

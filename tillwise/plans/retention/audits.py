@@ -16,7 +16,8 @@ def cohort_sizes(ledger: Ledger, study: Study) -> DataFrame:
     The rows are counted without being formed: an account row stands for each of its town's rows, times each
     closure row that is undated or dated from its first accepted closure on.
     """
-    closed_on, downwards = F.col("closed_on"), Window.partitionBy(*ACCOUNT).orderBy(F.desc_nulls_first("closed_on"))
+    closed_on = F.col("closed_on")
+    downwards = Window.partitionBy(*ACCOUNT).orderBy(F.desc_nulls_first("closed_on"))
     closure_rows = (
         ledger.closures.where(closed_on.isNull() | study.observes(closed_on))
         .groupBy(*ACCOUNT, "closed_on")
@@ -57,7 +58,8 @@ def audit_closure_match(accounts: DataFrame, closures: DataFrame) -> DataFrame:
     per_account = rows.groupBy(*ACCOUNT).agg(
         F.count_if("is_holder").alias("holders"), F.count_if(~F.col("is_holder")).alias("closures")
     )
-    known, closed = F.col("holders") > 0, F.col("closures")
+    known = F.col("holders") > 0
+    closed = F.col("closures")
     return per_account.groupBy("branch").agg(
         F.count_if(known).alias("accounts"),
         F.count_if(known & (closed == 0)).alias("unclosed"),

@@ -111,7 +111,9 @@ def screen_accounts(ledger: Ledger, study: Study, match: Sequence[str] = ACCOUNT
     rows = attach_by_key(ledger.accounts, never_broadcast(_closure_days(ledger.closures, study, match)), match)
     rows = attach_by_key(with_cohort_and_unit(rows), towns, UNIT, salt=False)
 
-    born_on, days, cohort_start = F.col("born_on"), F.col("closure_days"), F.trunc("opened_on", "month")
+    born_on = F.col("born_on")
+    days = F.col("closure_days")
+    cohort_start = F.trunc("opened_on", "month")
     is_closed = F.coalesce(F.col("all_dated"), F.lit(False))
     last_closed_on = F.when(is_closed, F.try_element_at(days, F.lit(-1)))
     adult_on = F.date_add(born_on, ADULT_AGE * dates.DAYS_PER_YEAR + 1)
@@ -166,7 +168,8 @@ def cohort_members(ledger: Ledger, study: Study, within: Sequence[str] = ()) ->
 
 def with_cohort_and_unit(accounts: DataFrame) -> DataFrame:
     """Add the opening month as `cohort`, and the service `unit` that starts the unit code."""
-    cohort, unit = dates.month_key(F.col("opened_on")), pad_code(F.col("unit_code"), UNIT_WIDTH)
+    cohort = dates.month_key(F.col("opened_on"))
+    unit = pad_code(F.col("unit_code"), UNIT_WIDTH)
     return accounts.withColumns({"cohort": cohort, "unit": unit})
 
 

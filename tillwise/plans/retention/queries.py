@@ -49,7 +49,8 @@ def retention_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retention_month_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """What April 2017 changed: the table as known at the end of March, refreshed with all closures."""
-    ledger, march = load_ledger(spark, data_dir), Study(end_month="201703")
+    ledger = load_ledger(spark, data_dir)
+    march = Study(end_month="201703")
     known_in_march = ledger.closures.where(F.to_date("loaded_at") <= march.end_day)
     table = RetentionTable(spark, scratch_folder(spark, "retention"))
     table.rebuild(ledger._replace(closures=known_in_march), march, march.cohorts)

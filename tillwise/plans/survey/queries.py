@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.columns import present
 from tillwise.operators.aggregates import group_aggregate
-from tillwise.operators.distances import distance_histogram, pairwise_distances
-from tillwise.operators.mds import AXES, group_ellipsoids
+from tillwise.operators.clustering.distances import distance_histogram, pairwise_distances
+from tillwise.operators.clustering.mds import AXES, group_ellipsoids
 from tillwise.operators.reshape import entity_profile, learn_levels
 from tillwise.plans.survey import questionnaire, segments
 from tillwise.plans.survey.questionnaire import EXPORT, FEES, QUESTIONS, RESPONDENT, USAGE, identified

@@ -73,8 +73,10 @@ def merge_wave(forms: DataFrame, wave: int, path: str) -> DataFrame:
     table = StoredTable(forms.sparkSession, path)
     profiles = tally_answers(forms, [RESPONDENT]).withColumn("wave", F.lit(wave))
     if version := table.latest():
-        stored, is_later = table.read(version), F.col("wave") > wave
+        stored = table.read(version)
+        is_later = F.col("wave") > wave
         profiles = replace_by_key(stored.where(~is_later), profiles, [RESPONDENT])
         if version.labels["last_wave"] > wave:
-            profiles, wave = replace_by_key(profiles, stored.where(is_later), [RESPONDENT]), version.labels["last_wave"]
+            profiles = replace_by_key(profiles, stored.where(is_later), [RESPONDENT])
+            wave = version.labels["last_wave"]
     return table.publish(profiles, last_wave=wave)

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from tillwise.functions.arrays import array_sum
 from tillwise.functions.columns import text_literal
 from tillwise.functions.labels import band, label_or_missing
-from tillwise.operators.kmeans import Clustering, assign_nearest, fit_kmeans
-from tillwise.operators.mds import AXES, PrincipalAxes, fit_axes, group_ellipsoids
-from tillwise.operators.points import Points
+from tillwise.operators.clustering.kmeans import Clustering, assign_nearest, fit_kmeans
+from tillwise.operators.clustering.mds import AXES, PrincipalAxes, fit_axes, group_ellipsoids
+from tillwise.operators.clustering.points import Points
 from tillwise.operators.reshape import MAX_LEVELS, Level, learn_levels, level_counts
 from tillwise.operators.scaling import UNSCALED, Method, Scale, learn_entry_scales, scale_entry
 from tillwise.plans.survey.questionnaire import AGE_BANDS, QUESTIONS, RESPONDENT, identified
@@ -87,7 +87,10 @@ class Respondents:
 
 def normalized_counts(respondents: Respondents) -> DataFrame:
     """One row per respondent and level: the count `n0`, as z-score `n1`, and scaled from 0 to 1 as `n4`."""
-    levels, scales, count, place = respondents.levels, respondents.learn_scales(), F.col("n0"), F.col("place")
+    levels = respondents.levels
+    scales = respondents.learn_scales()
+    count = F.col("n0")
+    place = F.col("place")
     return respondents.rows.select(RESPONDENT, F.posexplode(COUNTS).alias("place", "n0")).select(
         RESPONDENT,
         F.get(text_literal(level.column for level in levels), place).alias("question"),

@@ -1,8 +1,6 @@
 """The questionnaire reports in plain DuckDB SQL, as a check on the Spark plans."""
 
-from collections.abc import Sequence
-
-from tillwise.plans.credit.sql import each
+from tillwise.plans.sql_text import each, strict
 from tillwise.plans.survey.questionnaire import FEES, QUESTIONS, USAGE
 from tillwise.sources.tables import QUESTIONNAIRE_SCHEMA
 
@@ -74,12 +72,6 @@ SELECT respondent_id, list(n0 ORDER BY list_position({list(QUESTIONS)}, question
 FROM ({_COUNT_CELLS}) GROUP BY respondent_id
 """
 
-
-def strict(function: str, names: Sequence[str]) -> str:
-    """The aggregate of each column, null if one of its inputs is missing."""
-    return each(f"if(count(*) FILTER (@ IS NULL OR isnan(@)) = 0, {function}(@), NULL) AS @", names)
-
-
 SURVEY_RESPONDENT_PROFILE = f"""
 SELECT respondent_id, count(*) AS n_rows, counts, {strict("sum", USAGE)}, {strict("avg", FEES)}
 FROM survey_responses JOIN ({SURVEY_ANSWER_COUNTS}) USING (respondent_id) GROUP BY respondent_id, counts

@@ -29,8 +29,10 @@ def track_cohort_status(ledger: Ledger, study: Study, folder: str, trigger: str
     The ledger's closures are a stream, while its accounts and populations must stand still. Each version
     of the counts names its batch and the closures it rests on, so a repeated batch is recognized.
     """
-    spark, closures = ledger.accounts.sparkSession, ledger.closures.select(*CLOSURE)
-    status, log = StoredTable(spark, f"{folder}/table"), StoredTable(spark, f"{folder}/closures")
+    spark = ledger.accounts.sparkSession
+    closures = ledger.closures.select(*CLOSURE)
+    status = StoredTable(spark, f"{folder}/table")
+    log = StoredTable(spark, f"{folder}/closures")
 
     def read_log(parts: list[str]) -> DataFrame:
         return spark.read.schema(closures.schema).parquet(*parts)
@@ -43,7 +45,8 @@ def track_cohort_status(ledger: Ledger, study: Study, folder: str, trigger: str
         stored = status.latest()
         if stored.labels["batch"] >= batch:
             return
-        known, new = stored.labels["closures"], write_log(arrived)
+        known = stored.labels["closures"]
+        new = write_log(arrived)
         if len(known) >= MAX_LOG_PARTS:
             known = write_log(read_log(known).distinct())
         changes = _changes(ledger._replace(closures=read_log(known)), read_log(new), study)

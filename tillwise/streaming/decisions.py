@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.metrics import APPROVAL_CUTOFF
-from tillwise.operators.network import Network
+from tillwise.operators.networks.layers import Network
 from tillwise.plans.credit.model import PROBABILITY, CreditModel
 from tillwise.plans.credit.preparation import KEY
 from tillwise.plans.digits.reader import classify_scans

@@ -60,7 +60,8 @@ def append_rows(rows: DataFrame, folder: str, trigger: str | None = None) -> Liv
 
 def keep_totals(totals: DataFrame, folder: str, trigger: str | None = None, large_state: bool = False) -> LiveTable:
     """Publish a streaming aggregate with few groups after every batch; a repeated batch publishes the same."""
-    spark, table = totals.sparkSession, StoredTable(totals.sparkSession, f"{folder}/table")
+    spark = totals.sparkSession
+    table = StoredTable(totals.sparkSession, f"{folder}/table")
     writer = totals.writeStream.outputMode("complete").foreachBatch(lambda rows, _: table.publish(rows))
     with _default_settings(spark, LARGE_STATE_SETTINGS if large_state else {}):
         query = start(writer, folder, trigger)
