@@ -40,10 +40,23 @@ class Feature:
 
     def value(self, frame: DataFrame) -> Column:
         """The unscaled value in `frame`; null for a missing number."""
-        if self.category is None and self.column in numeric_columns(frame):
-            return present(frame, self.column)
+        return present(frame, self.column) if self._is_number(frame) else self._matches().cast("double")
+
+    def scaled(self, frame: DataFrame) -> Column:
+        """The scaled value in `frame`. A missing number sits at its centre, 0."""
+        centre, spread = self.scale
+        if not spread:
+            return F.lit(0.0)
+        if self._is_number(frame):
+            return F.coalesce(self.scale.apply(present(frame, self.column)), F.lit(0.0))
+        return F.when(self._matches(), (1 - centre) / spread).otherwise((0 - centre) / spread)
+
+    def _is_number(self, frame: DataFrame) -> bool:
+        return self.category is None and self.column in numeric_columns(frame)
+
+    def _matches(self) -> Column:
         text = named(self.column).cast("string")
-        return F.when(text.isNull(), self.marks_missing).otherwise(text.eqNullSafe(self.category)).cast("double")
+        return text.eqNullSafe(self.category) | text.isNull() if self.marks_missing else text.eqNullSafe(self.category)
 
 
 def fit_features(frame: DataFrame, features: Sequence[Feature]) -> list[Feature]:
@@ -54,9 +67,8 @@ def fit_features(frame: DataFrame, features: Sequence[Feature]) -> list[Feature]
 
 
 def feature_vector(frame: DataFrame, features: Sequence[Feature], name: str = "features") -> Column:
-    """The scaled features as an array that carries their names. A missing number sits at its centre, 0."""
-    zero = F.lit(0.0)
-    entries = (F.coalesce(feature.scale.apply(feature.value(frame)), zero) for feature in features)
+    """The scaled features as an array that carries their names."""
+    entries = (feature.scaled(frame) for feature in features)
     names = [feature.name for feature in features]
     return F.array(*entries).cast("array<double>").alias(name, metadata={"names": names})
 
