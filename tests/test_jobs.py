@@ -19,9 +19,8 @@ def test_retention_job(spark, awkward_dir, tmp_path):
     population = "SELECT * REPLACE (if(isnan(population), NULL, population) AS population) FROM unit_population"
     ask(f"COPY ({population}) TO '{towns}' (DELIMITER ';', NULLSTR 'NA')", awkward_dir)
     spark.sql("CREATE DATABASE bank")
-    for name in ("bank_accounts", "account_closures"):
-        spark.catalog.createTable(f"bank.{name}", table_path(awkward_dir, name))
-    command = ["retention", "bank.bank_accounts", "bank.account_closures", towns, output]
+    spark.catalog.createTable("bank.accounts", table_path(awkward_dir, "bank_accounts"))
+    command = ["retention", "bank.accounts", f"parquet.`{table_path(awkward_dir, 'account_closures')}`", towns, output]
 
     main([*command, "--first-cohort", "201512", "--end-month", "201603"])
     assert {row.num_mes for row in read_stored(spark, f"{output}/curve").collect()} == {1, 2, 3}

@@ -1,5 +1,7 @@
 """Every stream, restarted between deliveries and made to repeat a batch, ends at the batch result."""
 
+import os
+import time
 from collections import Counter
 from collections.abc import Callable
 from pathlib import Path
@@ -24,21 +26,24 @@ from tillwise.streaming import cohort_status, decisions, monitors
 from tillwise.streaming.sinks import LARGE_STATE_SETTINGS, LiveTable, arriving_files
 
 DELIVERIES = 3
+MONTH_SECONDS = 30 * 24 * 3600
 
 
 @pytest.fixture
 def deliver(spark, awkward_dir, tmp_path):
-    """Feeds a table to a stream in deliveries. After each, the stream forgets that its batch finished."""
+    """Feeds a table to a stream in ever older files. After each, the stream forgets that its batch finished."""
 
     def run(name: str, start: Callable[[DataFrame, str], LiveTable], text: str | None = None) -> DataFrame:
         rows, inbox, folder = pq.read_table(table_path(awkward_dir, name)), tmp_path / "inbox", tmp_path / "stream"
         inbox.mkdir()
         for number in range(DELIVERIES):
             delivery = rows.take(list(range(number, len(rows), DELIVERIES)))
+            file = inbox / f"delivery-{number}"
             if text:
-                (inbox / f"{number}.txt").write_text("\n".join(delivery[text].to_pylist()))
+                file.write_text("\n".join(delivery[text].to_pylist()))
             else:
-                pq.write_table(delivery, inbox / f"{number}.parquet")
+                pq.write_table(delivery, file)
+            os.utime(file, (0, time.time() - number * MONTH_SECONDS))
             form = ("value string", "text") if text else (SCHEMAS[name], "parquet")
             result = start(arriving_files(spark, str(inbox), *form), str(folder)).wait()
             _forget_batch(folder, number)

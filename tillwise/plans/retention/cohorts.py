@@ -36,11 +36,13 @@ TOWN_BANDS = Bands((-math.inf, 400_000, math.inf), ("0-400k hab", "400k-12M hab"
 
 @dataclass(frozen=True)
 class Study:
-    """The opening months to follow and the last month observed, all as `yyyyMM`."""
+    """The opening months to follow and the last month observed, all as `yyyyMM`, and the segments' bands."""
 
     first_cohort: str = "201201"
     last_cohort: str = "201512"
     end_month: str = "201704"
+    age_bands: Bands = AGE_BANDS
+    town_bands: Bands = TOWN_BANDS
 
     def __post_init__(self):
         first, last, end = map(dates.first_day, (self.first_cohort, self.last_cohort, self.end_month))
@@ -161,8 +163,8 @@ def cohort_members(ledger: Ledger, study: Study, within: Sequence[str] = ()) ->
     return persons.select(
         *member,
         dates.month_key(F.col("last_closed_on")).alias("closed_month"),
-        band(F.col("age"), AGE_BANDS).alias("age_band"),
-        band(F.col("population"), TOWN_BANDS).alias("pop_band"),
+        band(F.col("age"), study.age_bands).alias("age_band"),
+        band(F.col("population"), study.town_bands).alias("pop_band"),
     )
 
 

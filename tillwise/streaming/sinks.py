@@ -14,6 +14,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillwise.sources.store import StoredTable
 
+# By default Spark silently skips a file that was written a week before the newest and moved in only now.
+ANY_AGE = "36500d"
+
 # Repeats may arrive however late, so no watermark can expire the keys seen. RocksDB keeps them on disk
 # instead of the heap, and with a changelog each batch uploads only its own changes.
 LARGE_STATE_SETTINGS = {
@@ -42,7 +45,7 @@ def arriving_files(
     spark: SparkSession, folder: str, schema: str, file_format: str = "parquet", files_per_batch: int = 1000
 ) -> DataFrame:
     """The rows of the files that arrive in `folder`, oldest file first."""
-    return spark.readStream.load(folder, file_format, schema, maxFilesPerTrigger=files_per_batch)
+    return spark.readStream.load(folder, file_format, schema, maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE)
 
 
 def start(writer: DataStreamWriter, folder: str, trigger: str | None) -> StreamingQuery:
@@ -61,7 +64,7 @@ def append_rows(rows: DataFrame, folder: str, trigger: str | None = None) -> Liv
 def keep_totals(totals: DataFrame, folder: str, trigger: str | None = None, large_state: bool = False) -> LiveTable:
     """Publish a streaming aggregate with few groups after every batch; a repeated batch publishes the same."""
     spark = totals.sparkSession
-    table = StoredTable(totals.sparkSession, f"{folder}/table")
+    table = StoredTable(spark, f"{folder}/table")
     writer = totals.writeStream.outputMode("complete").foreachBatch(lambda rows, _: table.publish(rows))
     with _default_settings(spark, LARGE_STATE_SETTINGS if large_state else {}):
         query = start(writer, folder, trigger)
