@@ -64,6 +64,16 @@ def test_closures_count_once(spark, deliver, awkward_dir):
     assert all(spark.conf.get(key, None) is None for key in LARGE_STATE_SETTINGS)
 
 
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, tmp_path):
+    copies = spark.range(100_000, numPartitions=2).selectExpr("1L account_id", "'01' branch", "current_date closed_on")
+    copies.write.parquet(f"{tmp_path}/inbox")
+    closures = arriving_files(spark, f"{tmp_path}/inbox", SCHEMAS["account_closures"])
+    live = monitors.track_closure_counts(closures, f"{tmp_path}/stream")
+    assert [row.closures for row in live.wait().collect()] == [1]
+    stateful = live.query.lastProgress.stateOperators
+    assert 0 < sum(step.customMetrics.get("numDroppedDuplicateRows", 0) for step in stateful) < 20
+
+
 def test_loans_count_once(spark, deliver, awkward_dir, tmp_path):
     monthly = deliver("loan_outcomes", monitors.track_score_quality)
     counts = confusion_counts(load_outcomes(spark, awkward_dir).distinct(), LABEL, SCORE, ["anomes"])

@@ -1,5 +1,8 @@
 """Running counts of closures, loan outcomes and answers. See `sinks` for `folder` and `trigger`."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +15,23 @@ from tillwise.sources.delimited import parse_lines
 from tillwise.streaming.sinks import LiveTable, keep_totals
 
 
+def first_arrivals(rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """One row of a stream per key, by default per distinct row.
+
+    A stream's `dropDuplicates` has no step before its shuffle, so all copies of a row would go to one
+    task. Each reading task therefore thins out its own copies first.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(keys)
+
+
 def track_closure_counts(closures: DataFrame, folder: str, trigger: str | None = None) -> LiveTable:
     """Closures per branch and month. An account and date count once, however often and late they arrive."""
-    distinct = closures.select(*ACCOUNT, "closed_on").where(F.col("closed_on").isNotNull()).dropDuplicates()
+    distinct = first_arrivals(closures.select(*ACCOUNT, "closed_on").where(F.col("closed_on").isNotNull()))
     month = month_key(F.col("closed_on")).alias("month")
     counts = distinct.groupBy("branch", month).agg(F.count("*").alias("closures"))
     return keep_totals(counts, folder, trigger, large_state=True)
@@ -22,7 +39,7 @@ def track_closure_counts(closures: DataFrame, folder: str, trigger: str | None =
 
 def track_score_quality(loans: DataFrame, folder: str, trigger: str | None = None) -> LiveTable:
     """Each granting month's confusion counts, approval rate and default rate. A loan counts once."""
-    once = known_outcomes(loans).select("loan_id", "anomes", LABEL, SCORE).dropDuplicates(["loan_id"])
+    once = first_arrivals(known_outcomes(loans).select("loan_id", "anomes", LABEL, SCORE), ["loan_id"])
     rates = {name: rate for name, rate in confusion_metrics().items() if name in BUSINESS_METRICS}
     monthly = confusion_counts(once, LABEL, SCORE, by=["anomes"]).withColumns(rates)
     return keep_totals(monthly, folder, trigger, large_state=True)
