@@ -1,4 +1,4 @@
-"""The batch jobs from the command line to their stored tables."""
+"""The jobs, reports and streams from the command line to their stored tables."""
 
 import csv
 from pathlib import Path
@@ -8,10 +8,12 @@ import pytest
 from tests import brute_force
 from tests.support import ask, assert_matches_sql, rows_of
 from tillwise.cli import main
-from tillwise.plans.retention.sql import RETENTION_CURVE
+from tillwise.plans.retention.history import RetentionTable
+from tillwise.plans.retention.sql import COHORT_EXCLUSION_AUDIT, RETENTION_CURVE
 from tillwise.plans.survey.sql import PARSED_LINES, SURVEY_PARSE_PROBLEMS
 from tillwise.sources.store import StoredTable, read_stored
 from tillwise.sources.tables import table_path
+from tillwise.streaming.jobs import scan_outcomes
 
 
 def test_retention_job(spark, awkward_dir, tmp_path):
@@ -27,6 +29,12 @@ def test_retention_job(spark, awkward_dir, tmp_path):
     main(command)
     assert_matches_sql(read_stored(spark, f"{output}/curve"), RETENTION_CURVE, awkward_dir)
 
+    for end_month in ("201703", "201704"):
+        main([*command, "--keep-months", "--end-month", end_month])
+    assert_matches_sql(read_stored(spark, f"{output}/curve"), RETENTION_CURVE, awkward_dir)
+    april = RetentionTable(spark, f"{output}/months").read().where("month = '201704'")
+    assert {row.change for row in april.collect()} == {"inserted"}
+
 
 def test_credit_job_and_scoring_with_its_model(spark, medium_dir, tmp_path):
     train, test, output = (f"{tmp_path}/{name}" for name in ("train.csv", "test.csv", "out"))
@@ -87,3 +95,49 @@ def test_digit_job(spark, awkward_dir, tmp_path):
     assert sum(sum(row[1:]) for row in stored("confusion")) == evaluation.n
     assert len(stored("rejected_images")) == sum(row.n for row in stored("image_counts") if row.status != "ok")
     assert sorted(row.status for row in stored("scans")) == ["ok"] * 4 + ["unreadable"] * 4 + ["wrong_size"] * 2
+
+
+def test_a_report_keeps_its_own_tables_beside_its_result(spark, awkward_dir, tmp_path):
+    main(["report", "cohort_exclusion_audit", awkward_dir, str(tmp_path)])
+    folder = f"{tmp_path}/cohort_exclusion_audit"
+    assert_matches_sql(read_stored(spark, f"{folder}/result"), COHORT_EXCLUSION_AUDIT, awkward_dir)
+    assert "born_on" in read_stored(spark, f"{folder}/tables").columns
+
+
+def test_the_help_describes_every_report(capsys):
+    with pytest.raises(SystemExit):
+        main(["report", "--help"])
+    assert "score_roc_curve\n    The exact ROC curve" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    ("name", "source", "column"),
+    [
+        ("closure_counts", "account_closures", "closures"),
+        ("cohort_status", "account_closures", "active_share"),
+        ("credit_decisions", "credit_test", "decision"),
+        ("score_monitor", "loan_outcomes", "inadimplencia"),
+        ("answer_counts", None, "answer"),
+        ("scan_outcomes", "digit_files", "outcome"),
+    ],
+)
+def test_streams_work_off_their_inbox(awkward_dir, tmp_path, capsys, name, source, column):
+    (inbox := tmp_path / "inbox").mkdir()
+    (inbox / "first").write_bytes(Path(table_path(awkward_dir, source)).read_bytes() if source else b"1;yes;no")
+    main(["stream", name, str(inbox), awkward_dir, str(tmp_path)])
+    header, *rows = (line for line in capsys.readouterr().out.splitlines() if line.startswith("|"))
+    assert column in header
+    assert rows
+
+
+def test_chained_streams_can_run_side_by_side(spark, awkward_dir, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    live = scan_outcomes(spark, str(inbox), awkward_dir, f"{tmp_path}/stream", "100 milliseconds")
+    try:
+        (inbox / "first").symlink_to(table_path(awkward_dir, "digit_files"))
+        live.feeder.processAllAvailable()
+        live.query.processAllAvailable()
+        assert sum(row.files for row in live.read().collect()) == 10
+    finally:
+        live.feeder.stop()
+        live.query.stop()

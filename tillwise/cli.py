@@ -1,8 +1,8 @@
-"""Run one of the bank's batch jobs. Each stores its tables under the output folder."""
+"""Run one of the bank's jobs, reports or streams. Each stores its tables under the output folder."""
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
 from typing import get_args
 
@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.operators.scaling import Method
 from tillwise.plans.credit.job import run_credit_job, run_scoring_job
 from tillwise.plans.digits.job import run_digit_job
+from tillwise.plans.reports import REPORTS, run_report
 from tillwise.plans.retention.cohorts import Study
 from tillwise.plans.retention.job import run_retention_job
 from tillwise.plans.survey.job import run_segmentation_job
 from tillwise.runtime import build_session
+from tillwise.streaming.jobs import STREAMS, run_stream
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -22,10 +24,16 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillwise", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, run, summary: str, **inputs: str) -> argparse.ArgumentParser:
+    def command(
+        name: str, run: Callable, summary: str, choices: Mapping[str, Callable] | None = None, **inputs: str
+    ) -> argparse.ArgumentParser:
         job = commands.add_parser(name, help=summary, description=summary, argument_default=argparse.SUPPRESS)
         job.set_defaults(run=run)
-        for argument, meaning in {**inputs, "output": "folder for the job's tables"}.items():
+        if choices:
+            job.add_argument("name", choices=choices, metavar="name", help="one of those listed below")
+            job.epilog = "\n".join(f"{choice}\n    {function.__doc__}" for choice, function in choices.items())
+            job.formatter_class = argparse.RawDescriptionHelpFormatter
+        for argument, meaning in {**inputs, "output": "folder for the resulting tables"}.items():
             job.add_argument(argument, help=meaning)
         return job
 
@@ -39,6 +47,7 @@ def build_parser() -> argparse.ArgumentParser:
     )
     for month in ("--first-cohort", "--last-cohort", "--end-month"):
         retention.add_argument(month, metavar="YYYYMM")
+    retention.add_argument("--keep-months", action="store_true", help="also maintain the month-by-month table")
 
     credit = command(
         "credit",
@@ -73,6 +82,18 @@ def build_parser() -> argparse.ArgumentParser:
     )
     digits.add_argument("--batch-size", type=int, help="images per training step")
 
+    command("report", run_report, "store one of the ready-made reports", REPORTS, data_dir="folder of Parquet tables")
+
+    stream = command(
+        "stream",
+        run_stream,
+        "keep a table current as files arrive",
+        STREAMS,
+        inbox="folder in which the files arrive",
+        data_dir="folder of the standing Parquet tables and saved networks",
+    )
+    stream.add_argument("--trigger", help="interval such as '1 minute'; without it, stop once the inbox is worked off")
+
     for job in (retention, credit, score):
         job.add_argument("--renames", type=_name_pairs, metavar="OLD=NEW,...", help="the inputs' own column names")
     for job in (credit, score):

@@ -1,4 +1,7 @@
-"""Credit reports: preparing the applicant tables, training a network, and using the supplied one."""
+"""Credit reports: preparing the applicant tables, training a network, and using the supplied one.
+
+A report that stores tables does so in `folder`, by default a new one in the shared folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,33 +93,33 @@ def credit_balanced_training_set(spark: SparkSession, data_dir: str) -> DataFram
     return preparation.prepare_training_set(kept).rows.select(KEY, LABEL, "features")
 
 
-def credit_holdout_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def credit_holdout_features(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The test applicants' features in long form, standardized by the saved training preparation."""
     train, test = load_sets(spark, data_dir)
     learned = feature_table(spark, preparation.prepare_training_set(train).features)
-    features = load_features(publish(learned.coalesce(1), scratch_folder(spark, "features")))
+    features = load_features(publish(learned.coalesce(1), folder or scratch_folder(spark, "features")))
     name = F.get(text_literal(feature.name for feature in features), "slot").alias("feature")
     prepared = preparation.prepare_applicants(test, features)
     return prepared.select(KEY, F.posexplode("features").alias("slot", "z")).select(KEY, name, "z")
 
 
-def credit_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def credit_training_history(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Loss and accuracy on training and test rows after each of the default network's 100 epochs."""
-    _, history = fit_default_model(*load_sets(spark, data_dir), scratch_folder(spark, "credit"))
+    _, history = fit_default_model(*load_sets(spark, data_dir), folder or scratch_folder(spark, "credit"))
     return history.select("epoch", "loss", "acc_12", "val_loss", "val_acc_12", "val_rows")
 
 
-def credit_trained_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def credit_trained_sensitivity(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """A freshly trained network's inputs, ranked by how far each alone moves the probability."""
     train = load_table(spark, data_dir, "credit_train")
-    model, _ = fit_default_model(train, None, scratch_folder(spark, "credit"))
+    model, _ = fit_default_model(train, None, folder or scratch_folder(spark, "credit"))
     return model.sensitivity(spark)
 
 
-def credit_batch_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def credit_batch_scores(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The supplied network's stored probability and approval decision for every complete application."""
     scored = load_model(spark, data_dir).score(load_table(spark, data_dir, "credit_test"))
-    return publish(scored.select(*IDENTIFIERS, PROBABILITY, "approved"), scratch_folder(spark, "scores"))
+    return publish(scored.select(*IDENTIFIERS, PROBABILITY, "approved"), folder or scratch_folder(spark, "scores"))
 
 
 def credit_network_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,11 +127,11 @@ def credit_network_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.validate_by_month(load_model(spark, data_dir), load_table(spark, data_dir, "credit_test"))
 
 
-def credit_score_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def credit_score_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each person's latest default probability, after the training and then the test delivery."""
     train, test = load_sets(spark, data_dir)
     model = load_model(spark, data_dir)
-    path = scratch_folder(spark, "latest-scores")
+    path = folder or scratch_folder(spark, "latest-scores")
     monitoring.upsert_scores(model, train, "train", path)
     return monitoring.upsert_scores(model, test, "test", path)
 
@@ -151,3 +154,26 @@ def credit_portfolio_sensitivity(spark: SparkSession, data_dir: str) -> DataFram
     inputs = load_table(spark, data_dir, "net_inputs")
     cases = preparation.prepare_applicants(spread(load_table(spark, data_dir, "credit_test")), model.features)
     return sensitivity.portfolio_sensitivity(cases, "features", inputs, model.network)
+
+
+REPORTS = (
+    credit_class_balance,
+    credit_undersample,
+    credit_one_hot,
+    credit_level_audit,
+    credit_missing_rules,
+    credit_class_mean_impute,
+    credit_missing_share,
+    credit_column_screen,
+    credit_feature_matrix,
+    credit_balanced_training_set,
+    credit_holdout_features,
+    credit_training_history,
+    credit_trained_sensitivity,
+    credit_batch_scores,
+    credit_network_validation,
+    credit_score_upsert,
+    credit_feature_sensitivity,
+    credit_pair_sensitivity,
+    credit_portfolio_sensitivity,
+)

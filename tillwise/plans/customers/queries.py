@@ -28,3 +28,10 @@ def person_overview(spark: SparkSession, data_dir: str) -> DataFrame:
         for name in ("bank_accounts", "credit_train", "credit_test", "loan_outcomes")
     )
     return persons.summarize_persons(accounts, union_rows(train, test), loans)
+
+
+REPORTS = (
+    branch_monthly_flow,
+    branch_persons_approx,
+    person_overview,
+)

@@ -1,4 +1,7 @@
-"""Reports on the digit images, and on the supplied reader's predictions for the test images."""
+"""Reports on the digit images, and on the supplied reader's predictions for the test images.
+
+A report that stores tables does so in `folder`, by default a new one in the shared folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,9 +36,9 @@ def classify_split(spark: SparkSession, data_dir: str, split: str = "test") -> D
     return reader.classify_images(images, load_supplied_reader(spark, data_dir))
 
 
-def digit_shape_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def digit_shape_audit(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Images per split and status; those of the wrong shape, range or label are set aside."""
-    return audit_images(load_images(spark, data_dir), scratch_folder(spark, "rejected-images"))
+    return audit_images(load_images(spark, data_dir), folder or scratch_folder(spark, "rejected-images"))
 
 
 def digit_tensors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,15 +60,15 @@ def digit_crop(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def digit_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def digit_training_history(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Loss and accuracy on training and test images after each epoch of training a fresh reader."""
-    return reader.train_reader(load_images(spark, data_dir), scratch_folder(spark, "digits")).history
+    return reader.train_reader(load_images(spark, data_dir), folder or scratch_folder(spark, "digits")).history
 
 
-def digit_batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+def digit_batch_predict(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The stored prediction and confidence for every usable test image."""
     predictions = classify_split(spark, data_dir).select(*reader.PREDICTION)
-    return publish(predictions, scratch_folder(spark, "predictions"))
+    return publish(predictions, folder or scratch_folder(spark, "predictions"))
 
 
 def digit_loss_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,3 +86,15 @@ def digit_spot_check(spark: SparkSession, data_dir: str) -> DataFrame:
     chosen = rows_at(usable(load_images(spark, data_dir), "test"), "image_id", SPOT_CHECK_PLACES)
     classified = reader.classify_images(chosen, load_supplied_reader(spark, data_dir))
     return classified.select("place", "image_id", "digit", "predicted", "pixels")
+
+
+REPORTS = (
+    digit_shape_audit,
+    digit_tensors,
+    digit_crop,
+    digit_training_history,
+    digit_batch_predict,
+    digit_loss_accuracy,
+    digit_confusion_table,
+    digit_spot_check,
+)

@@ -3,10 +3,12 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
 from tillwise.plans.retention.cohorts import Ledger, Study, cohort_members
 from tillwise.plans.retention.curves import monthly_retention, retention_curve
+from tillwise.plans.retention.history import RetentionTable
 from tillwise.sources.csv_files import read_csv_typed
 from tillwise.sources.store import publish
 from tillwise.sources.tables import publish_view, scan_table
@@ -22,6 +24,19 @@ def load_population(spark: SparkSession, path: str, view: str = POPULATION_VIEW)
     return publish_view(read_csv_typed(spark, path, POPULATION_TYPES, multiline=True), view)
 
 
+def read_ledger(
+    spark: SparkSession,
+    accounts_table: str,
+    closures_table: str,
+    population_file: str,
+    renames: Mapping[str, str] | None = None,
+) -> Ledger:
+    """Two catalog tables and the population file. `renames` maps their own column names to the usual ones."""
+    tables = scan_table(spark, accounts_table), scan_table(spark, closures_table)
+    inputs = (*tables, load_population(spark, population_file))
+    return Ledger(*(frame.withColumnsRenamed(dict(renames or {})) for frame in inputs))
+
+
 def run_retention_job(
     spark: SparkSession,
     accounts_table: str,
@@ -30,13 +45,18 @@ def run_retention_job(
     output: str,
     study: Study = Study(),
     renames: Mapping[str, str] | None = None,
+    keep_months: bool = False,
 ) -> DataFrame:
     """Compute the curves of all cohorts in one plan, store them as `<output>/curve` and return them.
 
-    `renames` maps the inputs' own column names to the usual ones.
+    With `keep_months`, the month-by-month table behind them is kept as `<output>/months`: backfilled
+    until it has all cohorts, and refreshed by later runs.
     """
-    tables = scan_table(spark, accounts_table), scan_table(spark, closures_table)
-    inputs = (*tables, load_population(spark, population_file))
-    ledger = Ledger(*(frame.withColumnsRenamed(dict(renames or {})) for frame in inputs))
-    retention = monthly_retention(cohort_members(ledger, study), study)
+    ledger = read_ledger(spark, accounts_table, closures_table, population_file, renames)
+    if keep_months:
+        table = RetentionTable(spark, f"{output}/months")
+        update = table.refresh if set(study.cohorts) <= set(table.end_months()) else table.backfill
+        retention = update(ledger, study).where(F.col("cohort").isin(study.cohorts))
+    else:
+        retention = monthly_retention(cohort_members(ledger, study), study)
     return publish(retention_curve(retention), f"{output}/curve")

@@ -1,4 +1,7 @@
-"""Retention reports for the cohorts of 2012 to 2015, observed to April 2017."""
+"""Retention reports for the cohorts of 2012 to 2015, observed to April 2017.
+
+A report that stores tables does so in `folder`, by default a new one in the shared folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,9 +33,9 @@ def cohort_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.cohort_members(load_ledger(spark, data_dir), STUDY)
 
 
-def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Month-by-month retention of every cohort and segment, backfilled into a stored table."""
-    table = RetentionTable(spark, scratch_folder(spark, "retention"))
+    table = RetentionTable(spark, folder or scratch_folder(spark, "retention"))
     return table.backfill(load_ledger(spark, data_dir), STUDY)
 
 
@@ -47,12 +50,12 @@ def retention_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.average_over_cohorts(curves.monthly_retention(members, STUDY, ["branch"]), ["branch"])
 
 
-def retention_month_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def retention_month_refresh(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """What April 2017 changed: the table as known at the end of March, refreshed with all closures."""
     ledger = load_ledger(spark, data_dir)
     march = Study(end_month="201703")
     known_in_march = ledger.closures.where(F.to_date("loaded_at") <= march.end_day)
-    table = RetentionTable(spark, scratch_folder(spark, "retention"))
+    table = RetentionTable(spark, folder or scratch_folder(spark, "retention"))
     table.rebuild(ledger._replace(closures=known_in_march), march, march.cohorts)
     return table.refresh(ledger, STUDY)
 
@@ -67,12 +70,26 @@ def cohort_distinct_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.cohort_sizes(load_ledger(spark, data_dir), STUDY)
 
 
-def cohort_exclusion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_exclusion_audit(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Account rows per branch and reason for leaving them out; the excluded rows are set aside."""
-    return audits.audit_exclusions(load_ledger(spark, data_dir), STUDY, scratch_folder(spark, "excluded"))
+    return audits.audit_exclusions(load_ledger(spark, data_dir), STUDY, folder or scratch_folder(spark, "excluded"))
 
 
 def closure_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unclosed accounts, repeated closures, unknown accounts and multiplied rows per branch."""
     ledger = load_ledger(spark, data_dir)
     return audits.audit_closure_match(ledger.accounts, ledger.closures)
+
+
+REPORTS = (
+    cohort_accounts,
+    cohort_members,
+    cohort_retention,
+    retention_curve,
+    retention_by_branch,
+    retention_month_refresh,
+    cohort_branch_counts,
+    cohort_distinct_persons,
+    cohort_exclusion_audit,
+    closure_match_audit,
+)

@@ -1,4 +1,7 @@
-"""Reports on the bureau's score, over the loans with a known outcome."""
+"""Reports on the bureau's score, over the loans with a known outcome.
+
+A report that stores tables does so in `folder`, by default a new one in the shared folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,7 +81,23 @@ def score_approval_cutoffs_approx(spark: SparkSession, data_dir: str) -> DataFra
     return cutoffs.approval_cutoffs(load_outcomes(spark, data_dir), LABEL, SCORE, range(5, 100, 5))
 
 
-def score_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_risk_ranking(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The whole loan book from riskiest to safest, also exported as CSV in that order."""
     loans = load_table(spark, data_dir, "loan_outcomes")
-    return export_risk_ranking(loans, scratch_folder(spark, "ranking"))
+    return export_risk_ranking(loans, folder or scratch_folder(spark, "ranking"))
+
+
+REPORTS = (
+    score_roc_curve,
+    score_auc_ks,
+    score_auc_ks_approx,
+    score_ks_two_sample,
+    score_monthly_quality,
+    score_loss_accuracy,
+    score_cutoff_report,
+    score_cutoff_sweep,
+    score_best_cutoffs,
+    score_branch_cutoffs,
+    score_approval_cutoffs_approx,
+    score_risk_ranking,
+)

@@ -1,4 +1,7 @@
-"""Questionnaire reports. The first wave is a typed table; the second is the raw lines of its export."""
+"""Questionnaire reports. The first wave is a typed table; the second is the raw lines of its export.
+
+A report that stores tables does so in `folder`, by default a new one in the shared folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,9 +64,9 @@ def survey_age_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     return questionnaire.answers_by_age(first_wave(spark, data_dir))
 
 
-def survey_wave_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def survey_wave_merge(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The stored answer profiles after both waves, returning respondents having only their latest."""
-    path = scratch_folder(spark, "profiles")
+    path = folder or scratch_folder(spark, "profiles")
     questionnaire.merge_wave(first_wave(spark, data_dir), 1, path)
     return questionnaire.merge_wave(second_wave(spark, data_dir), 2, path)
 
@@ -120,11 +123,11 @@ def survey_demographic_ellipsoids(spark: SparkSession, data_dir: str) -> DataFra
     return segments.demographic_ellipsoids(first_wave(spark, data_dir))
 
 
-def survey_assign_new_wave(spark: SparkSession, data_dir: str) -> DataFrame:
+def survey_assign_new_wave(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The second wave's respondents in the first wave's saved segments, beside where they were before."""
     earlier = Respondents.of(first_wave(spark, data_dir)).pinned()
     split = earlier.segment()
-    saved = publish(segments.centre_table(earlier, split).coalesce(1), scratch_folder(spark, "centres"))
+    saved = publish(segments.centre_table(earlier, split).coalesce(1), folder or scratch_folder(spark, "centres"))
     before = split.label(earlier.rows, COUNTS).select(RESPONDENT, F.col("cluster").alias("earlier_cluster"))
     returning = F.col("earlier_cluster").isNotNull().alias("is_returning")
     return (
@@ -132,3 +135,24 @@ def survey_assign_new_wave(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(before, RESPONDENT, "left")
         .select(RESPONDENT, "unseen", returning, "cluster", "squared_distance", "earlier_cluster")
     )
+
+
+REPORTS = (
+    survey_parse_problems,
+    survey_answer_counts,
+    survey_respondent_profile,
+    survey_custom_aggregate,
+    survey_normalize,
+    survey_age_crosstab,
+    survey_wave_merge,
+    survey_city_distances,
+    survey_distance_distribution,
+    survey_mds_coordinates,
+    survey_mds_spectrum,
+    survey_elbow_curve,
+    survey_kmeans_segments,
+    survey_segment_centres,
+    survey_segment_ellipsoids,
+    survey_demographic_ellipsoids,
+    survey_assign_new_wave,
+)

@@ -30,14 +30,18 @@ LARGE_STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A started stream, and `read`, which returns the table as stored so far."""
+    """A started stream, `read`, which returns the table as stored so far, and any stream that feeds it."""
 
     query: StreamingQuery
     read: Callable[[], DataFrame]
+    feeder: StreamingQuery | None = None
 
     def wait(self) -> DataFrame:
-        """Wait until the stream stops and return the table."""
-        self.query.awaitTermination()
+        """Wait until the stream stops and return the table. A failure of it or of its feeder is raised."""
+        while not self.query.awaitTermination(10):
+            if self.feeder and (failure := self.feeder.exception()):
+                self.query.stop()
+                raise failure
         return self.read()
 
 
