@@ -14,6 +14,7 @@ from pyspark.sql.types import DoubleType, StringType
 
 from tests.awkward import encode_png, png_of
 from tests.support import assert_rows, rows_of
+from tillwise.sources import scans
 from tillwise.sources.csv_files import read_csv_inferred, read_csv_typed, write_csv
 from tillwise.sources.delimited import DelimitedFormat, line_problems, read_delimited
 from tillwise.sources.png import decode_grey
@@ -128,6 +129,12 @@ def test_a_png_that_contradicts_its_header_is_unreadable(side, data):
     assert decode_grey(png_of((b"IHDR", header), (b"IDAT", zlib.compress(data)), (b"IEND", b""))) is None
 
 
+def test_large_images_are_handed_on_in_small_batches_with_their_own_keys(table, monkeypatch):
+    monkeypatch.setattr(scans, "PIXELS_PER_BATCH", 13)
+    files = table("id int, file_bytes binary", *((key, encode_png(GREY * 0 + key)) for key in range(8))).coalesce(1)
+    assert_rows(scans.decode_scans(files), [(key, True, 2, 3, [float(key)] * 6) for key in range(8)])
+
+
 def test_a_folder_of_scans_loses_no_file(spark, tmp_path):
     files = {"número 1 (2).PNG": encode_png(GREY), "a+b%20.txt": encode_png(GREY), "é mpty+.png": b"", "x.png": b"text"}
     for name, content in files.items():

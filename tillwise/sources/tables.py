@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# One row per applicant and month (`anomes`, as yyyyMM): the label, product, occupation and thirteen figures.
 CREDIT_SCHEMA = """
     row_id bigint, person_id bigint, anomes int, defaulted int, categorica1 string, categorica2 string,
     variavel_inquiries double, variavel_arrears double, variavel_cards double,
@@ -27,29 +28,36 @@ QUESTIONNAIRE_SCHEMA = """
 """
 
 SCHEMAS = {
+    # One row per account and holder. Each branch numbers its own accounts.
     "bank_accounts": """
         account_id bigint, branch string, person_id bigint, person_type int,
         born_on date, opened_on date, capital_on date, unit_code string
     """,
+    # One row per recorded closure; `loaded_at` is when the record arrived.
     "account_closures": """
         account_id bigint, branch string, closed_on date, reason string, loaded_at timestamp_ntz
     """,
+    # The town of each service unit of a branch, from a hand-kept file.
     "unit_population": """
         unit string, branch string, population double, households double, area_km2 double,
         urban_share double, mean_income double, bank_outlets double
     """,
     "credit_train": CREDIT_SCHEMA,
     "credit_test": CREDIT_SCHEMA,
+    # One row per delivery of a loan's outcome, with the default probability that a bureau had quoted.
     "loan_outcomes": """
         loan_id bigint, person_id bigint, branch string, anomes int,
         bureau_score double, defaulted int, reported_at timestamp_ntz
     """,
+    # The questionnaire's first wave as typed forms, and its second as the raw lines of the export.
     "survey_responses": QUESTIONNAIRE_SCHEMA,
     "survey_lines": "line_no bigint, raw_text string",
+    # Labelled handwritten digits, from 0 (background) to 255 (ink), and new scans as whole files.
     "digit_images": """
         image_id bigint, split string, digit int, height int, width int, channels int, pixels array<float>
     """,
     "digit_files": "file_id bigint, file_name string, saved_at timestamp_ntz, file_bytes binary",
+    # Saved networks: the credit network's inputs in order, and one row per neuron or filter.
     "net_inputs": """
         feature string, slot int, source_column string, category string, centre double, spread double
     """,
