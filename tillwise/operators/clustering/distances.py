@@ -104,15 +104,19 @@ def _map_tiles(
     spark = points.sparkSession
     blocks = max(blocks, math.isqrt(4 * task_slots(spark)))
 
-    def run_tile(tile: tuple, rows: pa.Table) -> pa.Table:
-        sides = [rows.filter(pc.equal(rows["block"], number)) for number in dict.fromkeys(tile)]
+    def run_tile(rows: pa.Table) -> pa.Table:
+        numbers = sorted({rows["block"][0].as_py(), rows["partner"][0].as_py()})
+        sides = [rows.filter(pc.equal(rows["block"], number)) for number in numbers]
         return work(sides[0], sides[-1])
 
+    # Tiles are few and heavy, so they are numbered and dealt out in turn; hashing would pile some up.
+    low, high = F.least("block", "partner"), F.greatest("block", "partner")
+    tasks = min(blocks * (blocks + 1) // 2, max(2 * task_slots(spark), shuffle_partitions(spark)))
     return (
         points.withColumn("block", F.pmod(F.xxhash64(key), F.lit(blocks)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .repartition(max(task_slots(spark), min(blocks**2 // 2, shuffle_partitions(spark))), "low", "high")
-        .groupBy("low", "high")
+        .withColumn("tile", (high * (high + 1) / 2 + low).cast("int"))
+        .repartitionById(tasks, "tile")
+        .groupBy("tile")
         .applyInArrow(run_tile, schema)
     )
