@@ -20,7 +20,7 @@ from tillwise.plans.survey.sql import PARSED_LINES
 def usage(small_dir) -> np.ndarray:
     """Each respondent's standardized mean usage, by id."""
     means = f"""
-    SELECT {each("avg(@) FILTER (NOT isnan(@))", USAGE)} FROM survey_responses
+    SELECT {each("avg(@) FILTER (isfinite(@))", USAGE)} FROM survey_responses
     WHERE respondent_id IS NOT NULL GROUP BY respondent_id ORDER BY respondent_id
     """
     values = np.array(ask(means, small_dir), float)
@@ -42,7 +42,7 @@ def test_occupation_indicators(spark, data_dir):
 
 
 def test_varying_test_columns(spark, data_dir):
-    [distinct] = ask(f"SELECT {each('count(DISTINCT @) FILTER (NOT isnan(@))', FIGURES)} FROM credit_train", data_dir)
+    [distinct] = ask(f"SELECT {each('count(DISTINCT @) FILTER (isfinite(@))', FIGURES)} FROM credit_train", data_dir)
     constant = ", ".join(name for name, count in zip(FIGURES, distinct) if count < 2)
     expected = f"SELECT * EXCLUDE ({constant}) FROM credit_test"
     assert_matches_sql(features.varying_test_columns(spark, data_dir), expected, data_dir)

@@ -18,7 +18,7 @@ from tillwise.streaming.jobs import scan_outcomes
 
 def test_retention_job(spark, awkward_dir, tmp_path):
     towns, output = f"{tmp_path}/towns.csv", f"{tmp_path}/out"
-    population = "SELECT * REPLACE (if(isnan(population), NULL, population) AS population) FROM unit_population"
+    population = "SELECT * REPLACE (if(isfinite(population), population, NULL) AS population) FROM unit_population"
     ask(f"COPY ({population}) TO '{towns}' (DELIMITER ';', NULLSTR 'NA')", awkward_dir)
     spark.sql("CREATE DATABASE bank")
     spark.catalog.createTable("bank.accounts", table_path(awkward_dir, "bank_accounts"))

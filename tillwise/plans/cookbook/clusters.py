@@ -65,5 +65,5 @@ SELECT atividade, count(*) AS members, avg(x) AS mean_x, avg(y) AS mean_y, avg(z
        var_samp(x) AS var_x, var_samp(y) AS var_y, var_samp(z) AS var_z,
        covar_samp(x, y) AS cov_xy, covar_samp(x, z) AS cov_xz, covar_samp(y, z) AS cov_yz
 FROM (SELECT atividade, cartao_cred AS x, cartao_deb AS y, transferencia AS z FROM survey_responses)
-WHERE NOT isnan(x + y + z) GROUP BY atividade
+WHERE isfinite(x + y + z) GROUP BY atividade
 """

@@ -18,7 +18,7 @@ from tillwise.plans.survey.queries import first_wave
 from tillwise.plans.survey.questionnaire import FEES, RESPONDENT, USAGE
 from tillwise.sources.tables import load_table
 
-_FORMS = f"SELECT * REPLACE ({each('if(isnan(@), NULL, @) AS @', USAGE + FEES)}) FROM survey_responses"
+_FORMS = f"SELECT * REPLACE ({each('if(isfinite(@), @, NULL) AS @', USAGE + FEES)}) FROM survey_responses"
 
 
 def even_loan_sample(spark: SparkSession, data_dir: str) -> DataFrame:

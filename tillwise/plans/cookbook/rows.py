@@ -95,7 +95,7 @@ def forms_with_all_fees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FORMS_WITH_ALL_FEES = f"""
-SELECT respondent_id, {each("@", FEES)} FROM survey_responses WHERE {each("NOT isnan(@)", FEES, " AND ")}
+SELECT respondent_id, {each("@", FEES)} FROM survey_responses WHERE {each("isfinite(@)", FEES, " AND ")}
 """
 
 
@@ -144,7 +144,7 @@ def bureau_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BUREAU_DECISIONS = """
-SELECT loan_id, CASE WHEN isnan(bureau_score) THEN NULL
+SELECT loan_id, CASE WHEN NOT isfinite(bureau_score) THEN NULL
                      WHEN bureau_score BETWEEN 0 AND 0.12 THEN 'approved'
                      WHEN bureau_score BETWEEN 0 AND 1 THEN 'declined' END AS decision
 FROM loan_outcomes

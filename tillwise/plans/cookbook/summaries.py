@@ -69,7 +69,7 @@ def borrowers_per_branch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BORROWERS_PER_BRANCH = "SELECT branch, count(DISTINCT person_id) AS persons FROM loan_outcomes GROUP BY branch"
 
-_USAGE_CELLS = f"unnest({list(USAGE)}) AS service, unnest([{each('if(isnan(@), NULL, @)', USAGE)}]) AS times"
+_USAGE_CELLS = f"unnest({list(USAGE)}) AS service, unnest([{each('if(isfinite(@), @, NULL)', USAGE)}]) AS times"
 
 
 def usage_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def unanswered_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 UNANSWERED_SHARE = f"""
 SELECT count(*) AS n_rows,
-       16 * n_rows - ({each("count(*) FILTER (NOT isnan(@))", USAGE + FEES, " + ")}) AS missing_cells,
+       16 * n_rows - ({each("count(*) FILTER (isfinite(@))", USAGE + FEES, " + ")}) AS missing_cells,
        missing_cells / nullif(16 * n_rows, 0) AS missing_share
 FROM survey_responses
 """

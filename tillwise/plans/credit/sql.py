@@ -10,7 +10,7 @@ FIGURES = [*COUNTS, *AMOUNTS, "var_grade", "var_tenure", *OPTIONAL]
 CELLS = ["person_id", "anomes", "defaulted", "categorica1", "categorica2", *FIGURES]
 
 APPLICANTS = f"""
-SELECT * REPLACE ({each("if(isnan(@), NULL, @) AS @", FIGURES)})
+SELECT * REPLACE ({each("if(isfinite(@), @, NULL) AS @", FIGURES)})
 FROM (SELECT 'train' AS origin, * FROM credit_train UNION ALL SELECT 'test', * FROM credit_test)
 """
 

@@ -4,7 +4,7 @@ _CHECKED = """
 SELECT *, CASE WHEN pixels IS NULL THEN 'no_pixels'
                WHEN [height, width, channels] IS DISTINCT FROM [28, 28, 1] THEN 'wrong_shape'
                WHEN len(pixels) <> 784 THEN 'wrong_length'
-               WHEN len([p FOR p IN pixels IF NOT isnan(p) AND p BETWEEN 0 AND 255]) <> 784 THEN 'bad_values'
+               WHEN len([p FOR p IN pixels IF isfinite(p) AND p BETWEEN 0 AND 255]) <> 784 THEN 'bad_values'
                WHEN digit BETWEEN 0 AND 9 THEN 'ok'
                ELSE 'bad_label' END AS status
 FROM digit_images

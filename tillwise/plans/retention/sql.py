@@ -10,7 +10,7 @@ SELECT * FROM (
     JOIN unit_population p ON p.branch = a.branch AND p.unit = left(a.unit_code, 2)
     WHERE a.person_type = 1 AND a.opened_on BETWEEN DATE '2012-01-01' AND DATE '2015-12-31'
 )
-WHERE NOT isnan(population) AND age > 18
+WHERE isfinite(population) AND age > 18
   AND (closed_on IS NULL OR strftime(closed_on, '%Y%m') BETWEEN cohort AND '201704')
 """
 
@@ -110,7 +110,7 @@ paired AS (
     FROM numbered a
     LEFT JOIN account_closures c ON c.account_id = a.account_id AND c.branch = a.branch
     LEFT JOIN unit_population p
-        ON p.branch = a.branch AND p.unit = left(a.unit_code, 2) AND NOT isnan(p.population)
+        ON p.branch = a.branch AND p.unit = left(a.unit_code, 2) AND isfinite(p.population)
 ), screened AS (
     SELECT branch,
            CASE WHEN person_type IS DISTINCT FROM 1 THEN 'not_individual'

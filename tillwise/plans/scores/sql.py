@@ -2,7 +2,7 @@
 
 KNOWN_OUTCOMES = """
 SELECT *, bureau_score AS score FROM loan_outcomes
-WHERE defaulted IN (0, 1) AND bureau_score BETWEEN 0 AND 1 AND NOT isnan(bureau_score)
+WHERE defaulted IN (0, 1) AND bureau_score BETWEEN 0 AND 1 AND isfinite(bureau_score)
 """
 
 CONFUSION = """
@@ -133,7 +133,7 @@ SCORE_RISK_RANKING = """
 SELECT *, row_number() OVER (ORDER BY score DESC NULLS LAST, loan_id) AS ranking
 FROM (
     SELECT DISTINCT loan_id,
-           CASE WHEN bureau_score BETWEEN 0 AND 1 AND NOT isnan(bureau_score) THEN bureau_score END AS score
+           CASE WHEN bureau_score BETWEEN 0 AND 1 AND isfinite(bureau_score) THEN bureau_score END AS score
     FROM loan_outcomes
 )
 """

@@ -10,4 +10,4 @@ def each(template: str, names: Sequence[str], separator: str = ", ") -> str:
 
 def strict(function: str, names: Sequence[str]) -> str:
     """The aggregate of each column, null if one of its inputs is missing."""
-    return each(f"if(count(*) FILTER (@ IS NULL OR isnan(@)) = 0, {function}(@), NULL) AS @", names)
+    return each(f"if(count(*) FILTER (isfinite(@)) = count(*), {function}(@), NULL) AS @", names)

@@ -107,7 +107,7 @@ def distances_between(column: str, name: str) -> str:
     """Distances by mean usage and fees between the values of `column`, as `<name>_a` and `<name>_b`."""
     return f"""
     WITH places AS (
-        SELECT {column} AS place, [{each("avg(@) FILTER (NOT isnan(@))", USAGE + FEES)}] AS point
+        SELECT {column} AS place, [{each("avg(@) FILTER (isfinite(@))", USAGE + FEES)}] AS point
         FROM survey_responses GROUP BY 1
     )
     SELECT {name}_a, {name}_b, list_count(squares)::INT AS used, sqrt(16 * list_avg(squares)) AS distance
