@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB's, and reading query plans."""
+"""Comparing Spark results with DuckDB's, reading query plans, and waiting for streams."""
 
 import math
 from collections.abc import Iterable
@@ -6,6 +6,7 @@ from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.sources.tables import SCHEMAS, table_path
 
@@ -53,6 +54,13 @@ def executed_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def drain(*streams: StreamingQuery) -> None:
+    """Let running streams work off their input. The first wait may end on a listing made before it arrived."""
+    for stream in streams:
+        stream.processAllAvailable()
+        stream.processAllAvailable()
+
+
 def _order(row: tuple) -> tuple:
     """Exact columns first, so that a last-bit difference cannot put two rows in another order."""
     return tuple(_sortable(value) for value in row if not _is_inexact(value)), _sortable(row)

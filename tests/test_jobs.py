@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests import brute_force
-from tests.support import ask, assert_matches_sql, rows_of
+from tests.support import ask, assert_matches_sql, drain, rows_of
 from tillwise.cli import main
 from tillwise.plans.retention.history import RetentionTable
 from tillwise.plans.retention.sql import COHORT_EXCLUSION_AUDIT, RETENTION_CURVE
@@ -135,8 +135,7 @@ def test_chained_streams_can_run_side_by_side(spark, awkward_dir, tmp_path):
     live = scan_outcomes(spark, str(inbox), awkward_dir, f"{tmp_path}/stream", "100 milliseconds")
     try:
         (inbox / "first").symlink_to(table_path(awkward_dir, "digit_files"))
-        live.feeder.processAllAvailable()
-        live.query.processAllAvailable()
+        drain(live.feeder, live.query)
         assert sum(row.files for row in live.read().collect()) == 10
     finally:
         live.feeder.stop()

@@ -16,7 +16,7 @@ from tests.awkward import encode_png, png_of
 from tests.support import assert_rows, rows_of
 from tillwise.sources import scans
 from tillwise.sources.csv_files import read_csv_inferred, read_csv_typed, write_csv
-from tillwise.sources.delimited import DelimitedFormat, line_problems, read_delimited
+from tillwise.sources.delimited import DelimitedFormat, check_lines, read_delimited
 from tillwise.sources.png import decode_grey
 from tillwise.sources.scans import read_images
 from tillwise.sources.store import StoredTable, publish, publish_all, read_stored
@@ -41,7 +41,7 @@ def test_delimited_marks_can_be_changed(spark, tmp_path):
 
 
 def test_one_line_can_have_several_problems(table):
-    checked = line_problems(table("value string", ("NA;4O;x;soon;",), ("1;2;x;20170101",)), LAYOUT, "id")
+    checked = check_lines(table("value string", ("NA;4O;x;soon;",), ("1;2;x;20170101",)), LAYOUT, "id")
     of_line = [("*", "field_count", "5"), ("id", "no_id", None)]
     of_fields = [("amount", "not_a_number", "4O"), ("day", "unreadable", "soon")]
     assert_rows(checked.select(F.inline("problems")), of_line + of_fields)

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import ask, assert_rows, rows_of
+from tests.support import ask, assert_rows, drain, rows_of
 from tillwise.operators.cutoffs import confusion_counts
 from tillwise.plans.credit.queries import credit_batch_scores, load_model
 from tillwise.plans.digits.queries import load_supplied_reader
@@ -131,7 +131,7 @@ def test_a_running_stream_picks_up_new_files(spark, awkward_dir, tmp_path):
     try:
         assert live.read().isEmpty()
         (inbox / "first.parquet").symlink_to(table_path(awkward_dir, "account_closures"))
-        live.query.processAllAvailable()
+        drain(live.query)
         assert not live.read().isEmpty()
     finally:
         live.query.stop()

@@ -15,7 +15,7 @@ from tillwise.plans.survey import questionnaire, segments
 from tillwise.plans.survey.questionnaire import EXPORT, FEES, QUESTIONS, RESPONDENT, USAGE, identified
 from tillwise.plans.survey.segments import COUNTS, Respondents
 from tillwise.runtime import scratch_folder
-from tillwise.sources.delimited import line_problems, parse_lines
+from tillwise.sources.delimited import check_lines, parse_lines
 from tillwise.sources.store import publish
 from tillwise.sources.tables import load_table
 
@@ -32,7 +32,7 @@ def second_wave(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def survey_parse_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line and field of the raw export that does not fit the declared schema."""
-    checked = line_problems(load_table(spark, data_dir, "survey_lines"), EXPORT, RESPONDENT, "raw_text")
+    checked = check_lines(load_table(spark, data_dir, "survey_lines"), EXPORT, RESPONDENT, "raw_text")
     return checked.select("line_no", F.inline("problems"))
 
 
