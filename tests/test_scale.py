@@ -75,6 +75,10 @@ def test_score_reports_shuffle_one_scan(spark, small_dir, report):
     assert executed_plan(report(spark, small_dir)).count("FileScan") == 1
 
 
+def test_the_approximate_auc_needs_no_join(spark, small_dir):
+    assert "Join" not in executed_plan(scores.score_auc_ks_approx(spark, small_dir))
+
+
 def test_a_filter_on_parsed_fields_does_not_split_the_line_again(spark, small_dir):
     assert executed_plan(identified(second_wave(spark, small_dir))).count("split(") == 1
 

@@ -101,7 +101,7 @@ def running_totals(
     keys: Sequence[str],
     order_by: str,
     values: Sequence[str],
-    edges: Iterable[float],
+    edges: Sequence[float],
     descending: bool = False,
 ) -> DataFrame:
     """Add `<value>_running` and `<value>_total` per group, for groups of any size.
@@ -113,22 +113,23 @@ def running_totals(
     direction = F.desc if descending else F.asc
     cell = [*keys, "_range"]
     ranged = with_range(frame, order_by, edges, "_range")
+    so_far = Window.partitionBy(*cell).orderBy(direction(order_by)).rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy(*keys)
+    within = ranged.withColumns({f"{value}_running": F.sum(value).over(so_far) for value in values})
+    totals = [F.sum(value).over(whole).alias(f"{value}_total") for value in values]
+    if not edges:
+        return within.select("*", *totals).drop("_range")
 
-    group = Window.partitionBy(*keys).orderBy(direction("_range"))
-    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    earlier = whole.orderBy(direction("_range")).rowsBetween(Window.unboundedPreceding, -1)
     subtotals = ranged.groupBy(*cell).agg(*(F.sum(value).alias(value) for value in values))
     offsets = subtotals.select(
         *(F.col(name).alias(f"_at_{name}") for name in cell),
         *(F.coalesce(F.sum(value).over(earlier), F.lit(0)).alias(f"_before_{value}") for value in values),
-        *(F.sum(value).over(whole).alias(f"{value}_total") for value in values),
+        *totals,
     )
-
-    so_far = Window.partitionBy(*cell).orderBy(direction(order_by)).rowsBetween(Window.unboundedPreceding, 0)
-    within = ranged.withColumns({f"_within_{value}": F.sum(value).over(so_far) for value in values})
     same_cell = all_of(F.col(name).eqNullSafe(F.col(f"_at_{name}")) for name in cell)
     return within.join(offsets, same_cell).select(
         *frame.columns,
-        *((F.col(f"_before_{v}") + F.col(f"_within_{v}")).alias(f"{v}_running") for v in values),
+        *((F.col(f"_before_{value}") + F.col(f"{value}_running")).alias(f"{value}_running") for value in values),
         *(f"{value}_total" for value in values),
     )

@@ -10,6 +10,7 @@ from tillwise.functions.columns import present
 from tillwise.operators.aggregates import group_aggregate
 from tillwise.operators.clustering.distances import distance_histogram, pairwise_distances
 from tillwise.operators.clustering.mds import AXES, group_ellipsoids
+from tillwise.operators.joins import never_broadcast
 from tillwise.operators.reshape import entity_profile, learn_levels
 from tillwise.plans.survey import questionnaire, segments
 from tillwise.plans.survey.questionnaire import EXPORT, FEES, QUESTIONS, RESPONDENT, USAGE, identified
@@ -132,7 +133,7 @@ def survey_assign_new_wave(spark: SparkSession, data_dir: str, folder: str | Non
     returning = F.col("earlier_cluster").isNotNull().alias("is_returning")
     return (
         segments.assign_to_saved(second_wave(spark, data_dir), saved)
-        .join(before, RESPONDENT, "left")
+        .join(never_broadcast(before), RESPONDENT, "left")
         .select(RESPONDENT, "unseen", returning, "cluster", "squared_distance", "earlier_cluster")
     )
 
