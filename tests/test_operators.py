@@ -173,6 +173,12 @@ def test_features_survive_saving_and_tell_null_from_the_text_na(spark, table):
         load_features(feature_table(spark, features).where("slot <> 1"))
 
 
+def test_a_figure_that_a_file_leaves_empty_sits_at_its_centre(table):
+    rows = table("INCOME string", (None,))
+    vector = feature_vector(rows, [Feature("income", "income", scale=scaling.Scale(3000.0, 10.0))])
+    assert rows.select(vector).first().features == [0]
+
+
 @pytest.mark.parametrize("partitions", [1, 3, 2 * blocks.FETCHED_PARTS])
 def test_partial_sums_add_up_directly_and_through_the_tree(spark, partitions):
     ramp = np.arange(2.5 * blocks.PIECE)

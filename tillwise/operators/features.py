@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import named, numeric_columns, present
+from tillwise.functions.columns import named, numeric_columns
 from tillwise.functions.labels import MISSING_LABEL
 from tillwise.operators.reshape import MAX_LEVELS, Level
 from tillwise.operators.scaling import UNSCALED, Scale, learn_entry_scales
@@ -40,7 +40,7 @@ class Feature:
 
     def value(self, frame: DataFrame) -> Column:
         """The unscaled value in `frame`; null for a missing number."""
-        return present(frame, self.column) if self._is_number(frame) else self._matches().cast("double")
+        return self._number() if self._is_number(frame) else self._matches().cast("double")
 
     def scaled(self, frame: DataFrame) -> Column:
         """The scaled value in `frame`. A missing number sits at its centre, 0."""
@@ -48,11 +48,15 @@ class Feature:
         if not spread:
             return F.lit(0.0)
         if self._is_number(frame):
-            return F.coalesce(self.scale.apply(present(frame, self.column)), F.lit(0.0))
+            return F.coalesce(self.scale.apply(self._number()), F.lit(0.0))
         return F.when(self._matches(), (1 - centre) / spread).otherwise((0 - centre) / spread)
 
     def _is_number(self, frame: DataFrame) -> bool:
-        return self.category is None and self.column in numeric_columns(frame)
+        return self.category is None and (not self.marks_missing or self.column in numeric_columns(frame))
+
+    def _number(self) -> Column:
+        # A file's column without any value is inferred as text.
+        return F.nanvl(named(self.column).cast("double"), F.lit(None))
 
     def _matches(self) -> Column:
         text = named(self.column).cast("string")
