@@ -4,6 +4,7 @@ import csv
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests import brute_force
 from tests.support import ask, assert_matches_sql, drain, rows_of
@@ -140,3 +141,13 @@ def test_chained_streams_can_run_side_by_side(spark, awkward_dir, tmp_path):
     finally:
         live.feeder.stop()
         live.query.stop()
+
+
+def test_a_failing_feeder_stops_the_stream_that_follows_it(spark, awkward_dir, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    # This corrupt delivery is made up for the test.
+    (inbox / "first").write_text("no Parquet file at all")
+    live = scan_outcomes(spark, str(inbox), awkward_dir, f"{tmp_path}/stream", "100 milliseconds")
+    with pytest.raises(StreamingQueryException):
+        live.wait()
+    assert not live.query.isActive

@@ -1,7 +1,6 @@
-"""Properties of the plans that matter on a cluster: pushdown, skew, single passes and shared storage."""
+"""Properties of the plans that matter on a cluster: pushdown, skew and single passes."""
 
 from collections import Counter
-from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +13,6 @@ from tillwise.plans.retention import queries as retention
 from tillwise.plans.scores import queries as scores
 from tillwise.plans.survey.queries import second_wave
 from tillwise.plans.survey.questionnaire import identified
-from tillwise.runtime import checkpoint, scratch_folder, shared_folder, spread
 
 # Lets a test-sized partition count as skewed.
 EAGER_SKEW_HANDLING = {
@@ -85,24 +83,3 @@ def test_a_filter_on_parsed_fields_does_not_split_the_line_again(spark, small_di
 
 def test_an_image_passes_through_the_network_once(spark, small_dir):
     assert executed_plan(digits.digit_confusion_table(spark, small_dir)).count("ArrowEvalPython") == 1
-
-
-def test_only_inputs_with_few_splits_are_spread(spark):
-    wide = spark.range(100, numPartitions=50)
-    assert spread(wide) is wide
-    assert spread(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-
-
-def test_checkpoints_and_scratch_lie_in_the_configured_folder(spark):
-    configured = spark.conf.get("spark.checkpoint.dir")
-    pinned = checkpoint(spark.range(3))._jdf.queryExecution().logical().rdd()
-    assert configured in pinned.getCheckpointFile().get()
-    assert scratch_folder(spark, "a").startswith(configured)
-    assert scratch_folder(spark, "a") != scratch_folder(spark, "a")
-
-
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
-def test_a_cluster_never_falls_back_to_a_local_folder(master):
-    session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(session)

@@ -1,4 +1,4 @@
-"""Distances, maps and clusters of how respondents use the bank, instead of how they answer."""
+"""Distances, maps and clusters beyond the first wave's answers: of usage, of states, and of the second wave."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

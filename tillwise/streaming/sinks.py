@@ -38,7 +38,7 @@ class LiveTable:
 
     def wait(self) -> DataFrame:
         """Wait until the stream stops and return the table. A failure of it or of its feeder is raised."""
-        while not self.query.awaitTermination(10):
+        while not self.query.awaitTermination(timeout=1):
             if self.feeder and (failure := self.feeder.exception()):
                 self.query.stop()
                 raise failure
