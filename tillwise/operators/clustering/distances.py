@@ -13,6 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillwise.functions.columns import present
 from tillwise.operators.blocks import to_matrix
@@ -35,6 +37,9 @@ def pairwise_distances(frame: DataFrame, key: str, columns: Sequence[str], block
     width = len(columns)
     vector = F.array(*(F.coalesce(present(frame, name), F.lit(math.nan)) for name in columns))
     points = checkpoint(frame.select(F.col(key).alias("key"), vector.alias("point")))
+    kind = frame.schema[key].dataType.simpleString()
+    schema = f"a {kind}, b {kind}, used int, squares double"
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def measure(left: pa.Table, right: pa.Table) -> pa.Table:
         a, b = np.triu_indices(len(left), 1) if left is right else map(np.ravel, np.indices((len(left), len(right))))
@@ -44,10 +49,8 @@ def pairwise_distances(frame: DataFrame, key: str, columns: Sequence[str], block
             gaps = ours[a] - theirs[b]
             used += ~np.isnan(gaps)
             squares += np.nan_to_num(gaps) ** 2
-        return pa.table({"a": left["key"].take(a), "b": right["key"].take(b), "used": used, "squares": squares})
+        return pa.table([left["key"].take(a), right["key"].take(b), used, squares], schema=arrow_schema)
 
-    kind = frame.schema[key].dataType.simpleString()
-    schema = f"a {kind}, b {kind}, used int, squares double"
     return _map_tiles(points, "key", math.ceil(points.count() / block), measure, schema).select(
         F.least("a", "b").alias(f"{key}_a"),
         F.greatest("a", "b").alias(f"{key}_b"),
