@@ -139,6 +139,17 @@ def test_segments_centres_and_ellipsoids_describe_the_same_split(spark, data_dir
     assert_rows(queries.survey_segment_ellipsoids(spark, data_dir), ellipsoids)
 
 
+def test_scaled_segments_are_good_splits_of_the_scaled_counts(spark, data_dir):
+    _, counts = count_vectors(data_dir)
+    found = queries.survey_scaled_segments(spark, data_dir)
+    for scaling, spread in {"zscore": counts.std(axis=0, ddof=1), "minmax": np.ptp(counts, axis=0)}.items():
+        vectors = counts / spread
+        clusters, distances = by_id(found.where(found.scaling == scaling).drop("scaling")).T
+        own_means = [vectors[clusters == cluster].mean(axis=0) for cluster in clusters]
+        np.testing.assert_allclose(distances, np.square(vectors - own_means).sum(axis=1), atol=1e-9)
+        assert distances.sum() <= 1.02 * brute_force.best_kmeans_cost(vectors, 5)
+
+
 def test_the_elbow_is_as_low_as_fifty_plain_starts(spark, data_dir):
     _, vectors = count_vectors(data_dir)
     curve = sorted(queries.survey_elbow_curve(spark, data_dir).collect())

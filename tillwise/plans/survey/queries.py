@@ -12,6 +12,7 @@ from tillwise.operators.clustering.distances import distance_histogram, pairwise
 from tillwise.operators.clustering.mds import AXES, group_ellipsoids
 from tillwise.operators.joins import never_broadcast
 from tillwise.operators.reshape import entity_profile, learn_levels
+from tillwise.operators.scaling import Method
 from tillwise.plans.survey import questionnaire, segments
 from tillwise.plans.survey.questionnaire import EXPORT, FEES, QUESTIONS, RESPONDENT, USAGE, identified
 from tillwise.plans.survey.segments import COUNTS, Respondents
@@ -106,6 +107,19 @@ def survey_kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return respondents.segment().label(respondents.rows, COUNTS).drop(COUNTS)
 
 
+def survey_scaled_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each respondent's segment when the counts are first scaled, as z-scores and from 0 to 1."""
+    plain = Respondents.of(first_wave(spark, data_dir)).pinned()
+    scales = plain.learn_scales()
+
+    def segmented(method: Method) -> DataFrame:
+        scaled = plain.scaled(scales[method])
+        labelled = scaled.segment().label(scaled.rows, COUNTS)
+        return labelled.select(F.lit(method).alias("scaling"), RESPONDENT, "cluster", "squared_distance")
+
+    return segmented("zscore").unionByName(segmented("minmax"))
+
+
 def survey_segment_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment's typical answers beside those of all respondents."""
     respondents = Respondents.of(first_wave(spark, data_dir))
@@ -152,6 +166,7 @@ REPORTS = (
     survey_mds_spectrum,
     survey_elbow_curve,
     survey_kmeans_segments,
+    survey_scaled_segments,
     survey_segment_centres,
     survey_segment_ellipsoids,
     survey_demographic_ellipsoids,
