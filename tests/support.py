@@ -74,7 +74,7 @@ def _sortable(value) -> tuple:
     if isinstance(value, (list, tuple)):
         return "list", tuple(map(_sortable, value))
     if isinstance(value, float):
-        return ("nan", 0) if math.isnan(value) else ("number", float(f"{value:.6g}"))
+        return ("nan", 0) if math.isnan(value) else ("number", float(f"{value:.8g}"))
     return ("number" if isinstance(value, int) else type(value).__name__), 0 if value is None else value
 
 

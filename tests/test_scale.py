@@ -10,6 +10,8 @@ from tillwise.operators.joins import attach_by_key, never_broadcast
 from tillwise.operators.ordering import range_edges, with_range
 from tillwise.plans.digits import queries as digits
 from tillwise.plans.retention import queries as retention
+from tillwise.plans.retention.audits import cohort_sizes
+from tillwise.plans.retention.cohorts import cohort_members
 from tillwise.plans.scores import queries as scores
 from tillwise.plans.survey.queries import second_wave
 from tillwise.plans.survey.questionnaire import identified
@@ -58,9 +60,14 @@ def test_an_account_that_is_hot_in_both_tables_multiplies_nothing(spark, awkward
         "*", "id AS person_id", "1 AS person_type", "DATE '1980-01-01' AS born_on", "DATE '2013-01-01' AS opened_on"
     ).withColumn("unit_code", F.lit("03"))
     closures = many.selectExpr("*", "date_add('2010-01-01', int(id % 3000)) AS closed_on")
-    members = retention.cohorts.cohort_members(ledger._replace(accounts=accounts, closures=closures), retention.STUDY)
+    ledger = ledger._replace(accounts=accounts, closures=closures)
+    members = cohort_members(ledger, retention.STUDY)
     assert members.groupBy("closed_month", "age_band").count().collect() == [("201704", "25-50 anos", 200_000)]
 
+    accepted = closures.where("closed_on BETWEEN '2013-01-01' AND '2017-04-30'").count()
+    sizes = cohort_sizes(ledger, retention.STUDY).where("n_rows > 0")
+    assert sizes.collect() == [("201301", 200_000 * accepted * 3, 1, 200_000)]
+
 
 def test_ranges_stay_even_when_scores_crowd_near_zero(spark):
     rows = spark.range(50_000).select(F.pow(F.rand(1), 30).alias("score"))

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.operators.joins import attach_by_key, never_broadcast, union_rows
+from tillwise.operators.joins import union_rows
 from tillwise.operators.reshape import zero_fill
-from tillwise.plans.retention.cohorts import ACCOUNT, KEPT, Ledger, Study, kept_accounts, screen_accounts
+from tillwise.plans.retention import cohorts
+from tillwise.plans.retention.cohorts import ACCOUNT, KEPT, Ledger, Study
 from tillwise.runtime import checkpoint
 from tillwise.sources.store import publish
 
@@ -16,20 +17,12 @@ def cohort_sizes(ledger: Ledger, study: Study) -> DataFrame:
     The rows are counted without being formed: an account row stands for each of its town's rows, times each
     closure row that is undated or dated from its first accepted closure on.
     """
-    closed_on = F.col("closed_on")
-    downwards = Window.partitionBy(*ACCOUNT).orderBy(F.desc_nulls_first("closed_on"))
-    closure_rows = (
-        ledger.closures.where(closed_on.isNull() | study.observes(closed_on))
-        .groupBy(*ACCOUNT, "closed_on")
-        .count()
-        .select(*ACCOUNT, F.struct(closed_on).alias("since"), F.sum("count").over(downwards).alias("closure_rows"))
-    )
-    kept = kept_accounts(ledger, study).withColumn("since", F.struct(F.col("first_dated_on").alias("closed_on")))
+    accepted = F.coalesce(F.get("rows_from_day", "early_days"), F.lit(0)) + F.col("undated_rows")
     sizes = (
-        attach_by_key(kept, never_broadcast(closure_rows), [*ACCOUNT, "since"], salt=False)
+        cohorts.kept_accounts(ledger, study, _counted_closures(ledger.closures, study))
         .groupBy("cohort")
         .agg(
-            F.sum(F.coalesce("closure_rows", F.lit(1)) * F.col("town_rows")).alias("n_rows"),
+            F.sum(F.coalesce(accepted, F.lit(1)) * F.col("town_rows")).alias("n_rows"),
             F.count_distinct(*ACCOUNT).alias("accounts"),
             F.count_distinct("person_id").alias("persons"),
         )
@@ -41,7 +34,8 @@ def audit_exclusions(ledger: Ledger, study: Study, excluded_path: str) -> DataFr
     """Store the account rows that the study leaves out, and count all rows by branch and reason."""
     excluded = F.col("reason") != KEPT
     whole_row = F.when(excluded, F.struct(*ledger.accounts.columns)).alias("row")
-    screened = checkpoint(screen_accounts(ledger, study).select("branch", "reason", whole_row))
+    summary = cohorts.summarize_closures(ledger.closures, study)
+    screened = checkpoint(cohorts.screen_accounts(ledger, study, summary).select("branch", "reason", whole_row))
     publish(screened.where(excluded).select("row.*", "reason"), excluded_path)
     return screened.groupBy("branch", "reason").agg(F.count("*").alias("n"))
 
@@ -67,3 +61,23 @@ def audit_closure_match(accounts: DataFrame, closures: DataFrame) -> DataFrame:
         F.sum(F.when(known, 0).otherwise(closed)).alias("orphan_closures"),
         F.sum(F.col("holders") * F.greatest(closed, F.lit(1))).alias("paired_rows"),
     )
+
+
+def _counted_closures(closures: DataFrame, study: Study) -> DataFrame:
+    """Like `summarize_closures`, plus the `undated_rows`, and for each closure day the `rows_from_day` on."""
+    closed_on = F.col("closed_on")
+    day = F.when(study.observes(closed_on), closed_on)
+    per_day = closures.groupBy(*ACCOUNT, day.alias("day")).agg(
+        F.count(day).alias("rows"), F.count_if(closed_on.isNull()).alias("undated")
+    )
+    from_day_on = F.sum("rows").over(Window.partitionBy(*ACCOUNT).orderBy(F.desc("day")))
+    return (
+        per_day.withColumn("from_day_on", F.when(F.col("day").isNotNull(), from_day_on))
+        .groupBy(*ACCOUNT)
+        .agg(
+            (F.sum("undated") == 0).alias("all_dated"),
+            F.sort_array(F.collect_list("day")).alias("closure_days"),
+            F.sum("undated").alias("undated_rows"),
+            F.sort_array(F.collect_list("from_day_on"), asc=False).alias("rows_from_day"),
+        )
+    )

@@ -98,19 +98,32 @@ def cohort_accounts(ledger: Ledger, study: Study) -> DataFrame:
     )
 
 
-def screen_accounts(ledger: Ledger, study: Study, match: Sequence[str] = ACCOUNT) -> DataFrame:
+def summarize_closures(closures: DataFrame, study: Study, by: Sequence[str] = ACCOUNT) -> DataFrame:
+    """Per account, whether its closures are `all_dated`, and its sorted `closure_days` within the study.
+
+    The calendar bounds that list, however many closure rows an account has.
+    """
+    closed_on = F.col("closed_on")
+    return closures.groupBy(*by).agg(
+        F.bool_and(closed_on.isNotNull()).alias("all_dated"),
+        F.sort_array(F.collect_set(F.when(study.observes(closed_on), closed_on))).alias("closure_days"),
+    )
+
+
+def screen_accounts(ledger: Ledger, study: Study, summary: DataFrame) -> DataFrame:
     """Each account row once, with the `reason` why the study leaves it out, or 'kept'.
 
-    Closures, which `match` accounts by these columns, and populations are first reduced to one row per
-    key, so no join multiplies rows. Of the closures that the study accepts, a kept row also tells the
-    earliest date as `first_dated_on`, and `first_closed_on` and `last_closed_on`, which are null if the
-    row counts as open. `age` is at the first of these, and `population` the lowest of `town_rows`.
+    `summary` has the columns of `summarize_closures`. With it, and one row per town, no join multiplies
+    rows. The study accepts a row's closure days after the first `early_days`. Of those, a kept row tells
+    `first_closed_on` and `last_closed_on`, both null if it counts as open. `age` is at the first, and
+    `population` is the lowest of its `town_rows`.
     """
+    match = [name for name in summary.columns if name in ledger.accounts.columns]
     population = present(ledger.populations, "population")
     towns = ledger.populations.groupBy(*UNIT).agg(
         F.min(population).alias("population"), F.count(population).alias("town_rows")
     )
-    rows = attach_by_key(ledger.accounts, never_broadcast(_closure_days(ledger.closures, study, match)), match)
+    rows = attach_by_key(ledger.accounts, never_broadcast(summary), match)
     rows = attach_by_key(with_cohort_and_unit(rows), towns, UNIT, salt=False)
 
     born_on = F.col("born_on")
@@ -130,17 +143,17 @@ def screen_accounts(ledger: Ledger, study: Study, match: Sequence[str] = ACCOUNT
     )
     outcome = {
         "reason": reason,
-        "first_dated_on": F.get(days, count_below(days, F.greatest(cohort_start, adult_on))),
-        "first_closed_on": F.when(is_closed, F.col("first_dated_on")),
+        "early_days": count_below(days, F.greatest(cohort_start, adult_on)),
+        "first_closed_on": F.when(is_closed, F.get(days, "early_days")),
         "last_closed_on": last_closed_on,
         "age": dates.age_years(born_on, F.coalesce("first_closed_on", study.end_day)),
     }
     return derive_columns(rows, outcome).drop("closure_days", "all_dated")
 
 
-def kept_accounts(ledger: Ledger, study: Study, match: Sequence[str] = ACCOUNT) -> DataFrame:
+def kept_accounts(ledger: Ledger, study: Study, summary: DataFrame) -> DataFrame:
     """The kept rows of `screen_accounts`, found without reading the accounts that cannot qualify."""
-    screened = screen_accounts(ledger._replace(accounts=candidates(ledger.accounts, study)), study, match)
+    screened = screen_accounts(ledger._replace(accounts=candidates(ledger.accounts, study)), study, summary)
     return screened.where(F.col("reason") == KEPT)
 
 
@@ -152,9 +165,9 @@ def cohort_members(ledger: Ledger, study: Study, within: Sequence[str] = ()) ->
     as the branch; closures that have such a column only count under their own value.
     """
     member = ["cohort", *within, "person_id"]
-    match = [name for name in ledger.closures.columns if name in (*ACCOUNT, *within)]
+    account = [name for name in ledger.closures.columns if name in (*ACCOUNT, *within)]
     persons = collapse_entity(
-        kept_accounts(ledger, study, match),
+        kept_accounts(ledger, study, summarize_closures(ledger.closures, study, account)),
         member,
         ended="last_closed_on",
         attributes=["age", "population"],
@@ -175,14 +188,5 @@ def with_cohort_and_unit(accounts: DataFrame) -> DataFrame:
     return accounts.withColumns({"cohort": cohort, "unit": unit})
 
 
-def _closure_days(closures: DataFrame, study: Study, account: Sequence[str]) -> DataFrame:
-    """Per account, its distinct closure days within the study, which the calendar bounds."""
-    closed_on = F.col("closed_on")
-    return closures.groupBy(*account).agg(
-        F.bool_and(closed_on.isNotNull()).alias("all_dated"),
-        F.sort_array(F.collect_set(F.when(study.observes(closed_on), closed_on))).alias("closure_days"),
-    )
-
-
 def _not_true(condition: Column) -> Column:
     return ~condition.eqNullSafe(True)
