@@ -47,10 +47,9 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, corpus_dir, tm
     assert tokens[3].ids == SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL)).encode(prose(42, 40))
 
 
-@pytest.mark.parametrize("stage, kept", zip(dict(corpus_pipeline.STAGES).values(), [9, 14, 10, 14, 14]))
+@pytest.mark.parametrize("stage, kept", [*zip(dict(corpus_pipeline.STAGES).values(), [9, 14, 10, 14, 14])])
 def test_each_stage_on_odd_rows_and_on_none(spark, corpus_dir, stage, kept):
-    rows = [(key, text and text.replace(ITEM, "")) for key, text in odd_rows()]
-    docs = documents(spark, rows, *WORKING_NAMES, "score", "removed", "fingerprint", "coverage", "ids")
+    docs = documents(spark, odd_rows(), *WORKING_NAMES, "score", "removed", "fingerprint", "coverage", "ids")
     result = stage(spark, docs, corpus_dir)
     assert len(result.collect()) == kept
     assert stage is corpus_pipeline.tokenize or result.dtypes == documents(spark, []).dtypes

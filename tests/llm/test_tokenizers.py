@@ -95,8 +95,10 @@ def test_every_character_is_cut_as_the_library_cuts_it():
     cutter = Tokenizer.from_file(tokenizer_file(COUNTING_TOKENIZER)).pre_tokenizer
     split = read_pre_tokenizer(tokenizer_file(COUNTING_TOKENIZER)).split
     for first in (*range(0, 0xD800, 0x800), *range(0xE000, 0x34000, 0x800)):
-        text = "".join(f"a{chr(code)}1{chr(code)}!" for code in range(first, first + 0x800))
-        assert split(text) == [text[start:end] for _, (start, end) in cutter.pre_tokenize_str(text)]
+        signs = list(map(chr, range(first, first + 0x800)))
+        for chosen in (signs, [sign for sign in signs if sign.isprintable() or sign.isspace()]):
+            text = "".join(f"a{sign}1{sign}!{sign}" for sign in chosen)
+            assert split(text) == [text[start:end] for _, (start, end) in cutter.pre_tokenize_str(text)]
 
 
 def test_counting_an_empty_table_and_an_unknown_file(spark):

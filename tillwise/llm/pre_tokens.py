@@ -44,9 +44,16 @@ def _from_json(content: bytes) -> PreTokenizer:
         text = normalizer.normalize_str(text) if normalizer else text
         return [word for word, _ in cutter.pre_tokenize_str(text)] if cutter else [text]
 
-    # The pattern alone is several times faster, since the bytes are then spelled out once per distinct pre-token.
-    by_pattern = not normalizer and plain_byte_level.items() <= (settings["pre_tokenizer"] or {}).items()
-    cut = regex.compile(BYTE_LEVEL_PATTERN).findall if by_pattern else by_library
+    def by_pattern(text: str) -> list[str]:
+        """Several times faster, since bytes are then spelled out only once per distinct pre-token."""
+        # Regular-expression engines may disagree on characters that Unicode has only lately assigned.
+        if "".join(text.split()).isprintable():
+            return pattern.findall(text)
+        return [text[start:end] for _, (start, end) in cutter.pre_tokenize_str(text)]
+
+    pattern = regex.compile(BYTE_LEVEL_PATTERN)
+    is_plain = not normalizer and plain_byte_level.items() <= (settings["pre_tokenizer"] or {}).items()
+    cut = by_pattern if is_plain else by_library
     around_special = regex.compile(f"({'|'.join(map(regex.escape, sorted(special, reverse=True))) or '(?!)'})")
 
     def split(text: str) -> list[str]:
@@ -58,7 +65,7 @@ def _from_json(content: bytes) -> PreTokenizer:
     def count(word: str) -> int:
         if word in special:
             return 1
-        return sum(len(model.tokenize(part)) for part in (by_library(word) if by_pattern else [word]))
+        return sum(len(model.tokenize(part)) for part in (by_library(word) if is_plain else [word]))
 
     return PreTokenizer(split, count)
 
