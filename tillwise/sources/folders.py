@@ -1,10 +1,13 @@
 """Small metadata files on whatever file system the session is configured for."""
 
+import re
+
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on HDFS, an object store or local disk. It adds files and never removes one."""
+    """A folder on HDFS, an object store or local disk."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
@@ -15,6 +18,15 @@ class Folder:
         """The path of an entry of this folder."""
         return f"{self.path}/{name}"
 
+    def for_tasks(self) -> tuple[FileSystem, str]:
+        """The folder's file system and path in PyArrow's terms, since Python tasks cannot reach Hadoop's."""
+        uri = self._system.makeQualified(self._new_path(self.path)).toUri().toASCIIString()
+        return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+    def has(self, name: str) -> bool:
+        """Whether there is such an entry."""
+        return self._system.exists(self._new_path(self.child(name)))
+
     def names(self) -> list[str]:
         """Names of the entries, sorted; none if the folder does not exist."""
         root = self._new_path(self.path)
@@ -35,11 +47,21 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Add a small file that readers see either whole or not at all."""
-        draft = self._new_path(self.child(f"{name}.draft"))
-        stream = self._system.create(draft, False)
+        self._write(f"{name}.draft", text, replace=False)
+        if not self._system.rename(self._new_path(self.child(f"{name}.draft")), self._new_path(self.child(name))):
+            raise OSError(f"could not add {self.child(name)}")
+
+    def write_hint(self, name: str, text: str) -> None:
+        """Set the content of a small file. Readers may catch it half written and must not rely on it."""
+        self._write(name, text, replace=True)
+
+    def remove(self, name: str) -> None:
+        """Remove an entry. Callers pass only names that they made themselves in this run."""
+        self._system.delete(self._new_path(self.child(name)), True)
+
+    def _write(self, name: str, text: str, replace: bool) -> None:
+        stream = self._system.create(self._new_path(self.child(name)), replace)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if not self._system.rename(draft, self._new_path(self.child(name))):
-            raise OSError(f"could not add {self.child(name)}")

@@ -2,15 +2,17 @@
 
 Overwriting a folder in place deletes first and writes second, so a job that stops in between loses
 the table, and a merge cannot safely read the table it replaces. Here every write goes to a new
-numbered subfolder and counts once its marker file exists. Nothing is ever deleted.
+numbered subfolder and counts once its marker file exists. What an earlier run wrote is never deleted.
 """
 
 import json
 import re
 from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -19,6 +21,7 @@ from tillwise.sources.csv_files import CSV_OPTIONS
 from tillwise.sources.folders import Folder
 
 MARKER = "_published.json"
+POINTER = "_latest_version"
 FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
 
 
@@ -33,15 +36,22 @@ class Version:
 
 
 class StoredTable:
-    """A folder of versions `v00000001`, `v00000002`, ...; the newest complete one is the table."""
+    """A folder of versions `v00000001`, `v00000002`, ...; the newest complete one is the table.
 
-    def __init__(self, spark: SparkSession, path: str):
+    A writer that publishes again and again passes `keep`, and then leaves only so many of its own versions.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keep: int | None = None):
+        if keep is not None and keep < 1:
+            raise ValueError("at least one version must be kept")
         self.spark = spark
         self.folder = Folder(spark, path)
+        self._keep = keep
+        self._published = []
 
     def versions(self) -> Iterator[Version]:
         """Complete versions, newest first. What a stopped job left half written is passed over."""
-        for name in reversed(self._version_names()):
+        for name in map(_version_name, self._numbers()):
             if marker := self.folder.read_text(f"{name}/{MARKER}"):
                 notes = json.loads(marker)
                 schema = StructType.fromJson(notes["schema"])
@@ -61,15 +71,47 @@ class StoredTable:
 
     def publish(self, frame: DataFrame, file_format: str = "parquet", **labels) -> DataFrame:
         """Make `frame` the table's content and return it as read back."""
-        number = max((int(name[1:]) for name in self._version_names()), default=0) + 1
-        name = f"v{number:08d}"
+        return self.read(self.write(frame, file_format, **labels))
+
+    def write(self, frame: DataFrame, file_format: str = "parquet", **labels) -> Version:
+        """Make `frame` the table's content and return the new version."""
+        number = next(self._numbers(), 0) + 1
+        name = _version_name(number)
         frame.write.save(self.folder.child(name), file_format, **FORMAT_OPTIONS[file_format])
         notes = {"format": file_format, "schema": frame.schema.jsonValue(), "labels": labels}
         self.folder.write_text(f"{name}/{MARKER}", json.dumps(notes))
-        return self.read(Version(self.folder.child(name), file_format, frame.schema, labels))
-
-    def _version_names(self) -> list[str]:
-        return [name for name in self.folder.names() if re.fullmatch(r"v\d{8}", name)]
+        self.folder.write_hint(POINTER, name)
+        if self._keep:
+            self._published.append(name)
+            if len(self._published) > self._keep:
+                self.folder.remove(self._published.pop(0))
+        return Version(self.folder.child(name), file_format, frame.schema, labels)
+
+    def _numbers(self) -> Iterator[int]:
+        """The versions' numbers, newest first. The folder is listed only for those before the pointer's."""
+        pointed = newest = self._pointed_at()
+        if pointed:
+            while self.folder.has(_version_name(newest + 1)):
+                newest += 1
+            yield from range(newest, pointed - 1, -1)
+        listed = filter(None, map(_version_number, reversed(self.folder.names())))
+        yield from (number for number in listed if not pointed or number < pointed)
+
+    def _pointed_at(self) -> int | None:
+        """The version that the pointer names, unless it is missing, half written or names none that exists."""
+        with suppress(Py4JJavaError):
+            name = self.folder.read_text(POINTER) or ""
+            if _version_number(name) and self.folder.has(name):
+                return _version_number(name)
+        return None
+
+
+def _version_name(number: int) -> str:
+    return f"v{number:08d}"
+
+
+def _version_number(name: str) -> int | None:
+    return int(name[1:]) if re.fullmatch(r"v\d{8}", name) else None
 
 
 def publish(frame: DataFrame, path: str, file_format: str = "parquet", **labels) -> DataFrame:

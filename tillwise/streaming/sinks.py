@@ -17,6 +17,9 @@ from tillwise.sources.store import StoredTable
 # By default Spark silently skips a file that was written a week before the newest and moved in only now.
 ANY_AGE = "36500d"
 
+# A stream leaves so many versions of its table, which gives a reader as many batches of time to finish.
+KEPT_VERSIONS = 10
+
 # Repeats may arrive however late, so no watermark can expire the keys seen. RocksDB keeps them on disk
 # instead of the heap, and with a changelog each batch uploads only its own changes.
 LARGE_STATE_SETTINGS = {
@@ -68,8 +71,8 @@ def append_rows(rows: DataFrame, folder: str, trigger: str | None = None) -> Liv
 def keep_totals(totals: DataFrame, folder: str, trigger: str | None = None, large_state: bool = False) -> LiveTable:
     """Publish a streaming aggregate with few groups after every batch; a repeated batch publishes the same."""
     spark = totals.sparkSession
-    table = StoredTable(spark, f"{folder}/table")
-    writer = totals.writeStream.outputMode("complete").foreachBatch(lambda rows, _: table.publish(rows))
+    table = StoredTable(spark, f"{folder}/table", keep=KEPT_VERSIONS)
+    writer = totals.writeStream.outputMode("complete").foreachBatch(lambda rows, _: table.write(rows))
     with _default_settings(spark, LARGE_STATE_SETTINGS if large_state else {}):
         query = start(writer, folder, trigger)
     return LiveTable(query, lambda: table.read() if table.latest() else spark.createDataFrame([], totals.schema))
