@@ -16,6 +16,7 @@ from tillwise.operators.cutoffs import confusion_counts
 from tillwise.plans.credit.queries import credit_batch_scores, load_model
 from tillwise.plans.digits.queries import load_supplied_reader
 from tillwise.plans.digits.reader import classify_scans
+from tillwise.plans.retention import cohorts
 from tillwise.plans.retention.queries import STUDY, cohort_members, load_ledger
 from tillwise.plans.scores.loans import LABEL, SCORE
 from tillwise.plans.scores.queries import load_outcomes
@@ -23,6 +24,7 @@ from tillwise.plans.survey.queries import second_wave
 from tillwise.plans.survey.questionnaire import tally_answers
 from tillwise.sources.tables import SCHEMAS, load_table, table_path
 from tillwise.streaming import cohort_status, decisions, monitors
+from tillwise.streaming.buckets import BucketedTable
 from tillwise.streaming.sinks import LARGE_STATE_SETTINGS, LiveTable, arriving_files
 
 DELIVERIES = 3
@@ -86,17 +88,39 @@ def test_no_line_stops_the_tally(spark, deliver, awkward_dir):
     assert_rows(tally, rows_of(tally_answers(second_wave(spark, awkward_dir))))
 
 
-@pytest.mark.parametrize("log_parts", [2, 64])
-def test_cohort_status_ends_where_the_members_do(spark, deliver, awkward_dir, monkeypatch, log_parts):
-    monkeypatch.setattr(cohort_status, "MAX_LOG_PARTS", log_parts)
+def status_of(members: DataFrame) -> list[tuple]:
+    active = F.count_if(F.col("closed_month").isNull())
+    return rows_of(members.groupBy(*cohort_status.GROUP).agg(F.count("*"), active, active / F.count("*")))
+
 
+@pytest.mark.parametrize("buckets", [1, None])
+def test_cohort_status_ends_where_the_members_do(spark, deliver, awkward_dir, buckets):
     def start(closures: DataFrame, folder: str) -> LiveTable:
         ledger = load_ledger(spark, awkward_dir)._replace(closures=closures)
-        return cohort_status.track_cohort_status(ledger, STUDY, folder)
-
-    active = F.count_if(F.col("closed_month").isNull())
-    groups = cohort_members(spark, awkward_dir).groupBy(*cohort_status.GROUP)
-    assert_rows(deliver("account_closures", start), rows_of(groups.agg(F.count("*"), active, active / F.count("*"))))
+        return cohort_status.track_cohort_status(ledger, STUDY, folder, buckets=buckets)
+
+    assert_rows(deliver("account_closures", start), status_of(cohort_members(spark, awkward_dir)))
+
+
+def test_a_small_batch_reads_only_its_buckets_and_old_versions_go(spark, small_dir, tmp_path, monkeypatch):
+    ledger, read, buckets_read = load_ledger(spark, small_dir), BucketedTable.read, []
+    one_account = cohorts.candidates(ledger.accounts, STUDY).dropna().orderBy("account_id", "branch").limit(1)
+    for day in ("2016-01-05", "2016-02-05", "2016-03-05"):
+        closure = one_account.select("account_id", "branch", F.to_date(F.lit(day)).alias("closed_on"))
+        closure.write.parquet(f"{tmp_path}/inbox", mode="append")
+
+    def counting(table, layout, buckets):
+        buckets_read.append(len(buckets))
+        return read(table, layout, buckets)
+
+    monkeypatch.setattr(BucketedTable, "read", counting)
+    monkeypatch.setattr(cohort_status, "KEPT_VERSIONS", 2)
+    arriving = arriving_files(spark, f"{tmp_path}/inbox", SCHEMAS["account_closures"], files_per_batch=1)
+    live = cohort_status.track_cohort_status(ledger._replace(closures=arriving), STUDY, f"{tmp_path}/live", buckets=32)
+    whole = ledger._replace(closures=spark.read.parquet(f"{tmp_path}/inbox"))
+    assert_rows(live.wait(), status_of(cohorts.cohort_members(whole, STUDY)))
+    assert 0 < max(buckets_read) <= 3
+    assert [len(list((tmp_path / "live").glob(pattern))) for pattern in ("table/v*", "closures/*")] == [2, 1]
 
 
 def test_each_application_is_decided_once(spark, deliver, awkward_dir):

@@ -3,73 +3,99 @@
 One closure can end a membership, move the member to other bands or remove them, so the counts are not a
 plain streaming aggregate. Each batch instead finds the members it touches, works out their state with
 and without the batch, and adds the difference to the stored counts. Everyone else is left alone.
+
+To find them without a scan, the study's accounts are stored once in buckets by account and once by member,
+and the closures so far in buckets by account. A batch reads only the buckets that it touches.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import month_key
 from tillwise.operators.joins import attach_by_key, union_rows
 from tillwise.plans.retention.cohorts import ACCOUNT, SEGMENT, Ledger, Study, candidates, cohort_members
-from tillwise.runtime import checkpoint
+from tillwise.runtime import temporary_folder
 from tillwise.sources.store import StoredTable
-from tillwise.streaming.sinks import LiveTable, start
+from tillwise.streaming.buckets import BucketedTable, Layout
+from tillwise.streaming.sinks import KEPT_VERSIONS, LiveTable, start
 
 GROUP = ["cohort", *SEGMENT]
 CLOSURE = [*ACCOUNT, "closed_on"]
+HOLDER = [*ACCOUNT, "person_id", "person_type", "born_on", "opened_on", "unit_code"]
 BEFORE_FIRST_BATCH = -1
 
-# The closures seen so far are kept as one part per batch, and merged into one when there are this many.
-MAX_LOG_PARTS = 64
+ACCOUNTS_PER_BUCKET = 250_000
+MIN_BUCKETS = 8
+MAX_BUCKETS = 65_536
 
 
-def track_cohort_status(ledger: Ledger, study: Study, folder: str, trigger: str | None = None) -> LiveTable:
+def track_cohort_status(
+    ledger: Ledger, study: Study, folder: str, trigger: str | None = None, buckets: int | None = None
+) -> LiveTable:
     """`members`, `active` and `active_share` per cohort and segment.
 
     The ledger's closures are a stream, while its accounts and populations must stand still. Each version
-    of the counts names its batch and the closures it rests on, so a repeated batch is recognized.
+    of the counts names its batch and the buckets it rests on, so a repeated batch is recognized. The number
+    of `buckets` is fixed at the first start, by default from the number of accounts.
     """
     spark = ledger.accounts.sparkSession
+    status = StoredTable(spark, f"{folder}/table", keep=KEPT_VERSIONS)
     closures = ledger.closures.select(*CLOSURE)
-    status = StoredTable(spark, f"{folder}/table")
-    log = StoredTable(spark, f"{folder}/closures")
-
-    def read_log(parts: list[str]) -> DataFrame:
-        return spark.read.schema(closures.schema).parquet(*parts)
+    # As a struct, the key also matches for the member who has no person id.
+    member = F.struct(month_key(F.col("opened_on")).alias("cohort"), "person_id").alias("member")
+    accounts = candidates(ledger.accounts, study).select(*HOLDER, member)
 
-    def write_log(rows: DataFrame) -> list[str]:
-        log.publish(rows)
-        return [log.latest().path]
+    resumed = status.latest()
+    buckets = len(resumed.labels["closures"]) if resumed else buckets or _bucket_count(accounts)
+    owners = BucketedTable(accounts.select(*ACCOUNT, "member"), ACCOUNT, f"{folder}/owners", buckets)
+    holdings = BucketedTable(accounts, ["member"], f"{folder}/holdings", buckets)
+    log = BucketedTable(closures, ACCOUNT, f"{folder}/closures", buckets)
 
     def apply_batch(arrived: DataFrame, batch: int) -> None:
         stored = status.latest()
-        if stored.labels["batch"] >= batch:
+        layouts = stored.labels
+        if layouts["batch"] >= batch:
             return
-        known = stored.labels["closures"]
-        new = write_log(arrived)
-        if len(known) >= MAX_LOG_PARTS:
-            known = write_log(read_log(known).distinct())
-        changes = _changes(ledger._replace(closures=read_log(known)), read_log(new), study)
-        status.publish(_totals(union_rows(status.read(stored), changes)), batch=batch, closures=known + new)
-
-    if status.latest() is None:
-        untouched = Ledger(_signed(ledger.accounts, 1), _signed(read_log([]), 1), ledger.populations)
-        status.publish(_totals(_signed_members(untouched, study)), batch=BEFORE_FIRST_BATCH, closures=[])
+        with temporary_folder(spark) as scratch:
+            new = _stored_in(f"{scratch}/new", arrived.distinct())
+            members = _look_up(owners, layouts["owners"], new, ACCOUNT).select("member").distinct()
+            members = _stored_in(f"{scratch}/members", members)
+            affected = _stored_in(f"{scratch}/affected", _look_up(holdings, layouts["holdings"], members, ["member"]))
+            known = _look_up(log, layouts["closures"], affected, ACCOUNT)
+            changes = _changes(Ledger(affected.drop("member"), known, ledger.populations), new, study)
+            merged = log.read(layouts["closures"], log.touched_by(new)).union(new).distinct()
+            layouts |= {"batch": batch, "closures": log.replace(layouts["closures"], merged)}
+            status.write(_totals(union_rows(status.read(stored), changes)), **layouts)
+        log.tidy(layouts["closures"])
+
+    if not resumed:
+        empty = [None] * buckets
+        untouched = Ledger(_signed(ledger.accounts, 1), _signed(log.read(empty, []), 1), ledger.populations)
+        layouts = {"owners": owners.replace(empty, accounts), "holdings": holdings.replace(empty, accounts)}
+        status.write(_totals(_signed_members(untouched, study)), batch=BEFORE_FIRST_BATCH, closures=empty, **layouts)
     return LiveTable(start(closures.writeStream.foreachBatch(apply_batch), folder, trigger), status.read)
 
 
-def _changes(ledger: Ledger, new: DataFrame, study: Study) -> DataFrame:
-    """Each member that the `new` closures touch, counted -1 as they were and +1 as they are now."""
-    # As a struct, the key also matches for the member who has no person id.
-    member = F.struct(month_key(F.col("opened_on")).alias("cohort"), "person_id")
-    accounts = candidates(ledger.accounts, study).withColumn("member", member)
-    affected = checkpoint(_matching(accounts, _matching(accounts, new, ACCOUNT), ["member"]).drop("member"))
-    closures = _signed(_matching(ledger.closures, affected, ACCOUNT), -1, 1).unionByName(_signed(new, 1))
-    return _signed_members(Ledger(_signed(affected, -1, 1), closures, ledger.populations), study)
+def _bucket_count(accounts: DataFrame) -> int:
+    return min(max(math.ceil(accounts.count() / ACCOUNTS_PER_BUCKET), MIN_BUCKETS), MAX_BUCKETS)
+
+
+def _stored_in(path: str, rows: DataFrame) -> DataFrame:
+    """Unlike a checkpoint, this goes with its folder when the batch ends."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _look_up(table: BucketedTable, layout: Layout, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    return attach_by_key(table.read(layout, table.touched_by(wanted)), wanted.select(*keys).distinct(), keys, "left_semi")
 
 
-def _matching(frame: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
-    return attach_by_key(frame, wanted.select(*keys).distinct(), keys, "left_semi", salt=False)
+def _changes(affected: Ledger, new: DataFrame, study: Study) -> DataFrame:
+    """Each `affected` member counted -1 as they were, and +1 as they are with the `new` closures."""
+    closures = _signed(affected.closures, -1, 1).unionByName(_signed(new, 1))
+    return _signed_members(Ledger(_signed(affected.accounts, -1, 1), closures, affected.populations), study)
 
 
 def _signed(frame: DataFrame, *signs: int) -> DataFrame:
