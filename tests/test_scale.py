@@ -11,7 +11,7 @@ from tillwise.operators.ordering import range_edges, with_range
 from tillwise.plans.digits import queries as digits
 from tillwise.plans.retention import queries as retention
 from tillwise.plans.retention.audits import cohort_sizes
-from tillwise.plans.retention.cohorts import cohort_members
+from tillwise.plans.retention.cohorts import cohort_accounts, cohort_members
 from tillwise.plans.scores import queries as scores
 from tillwise.plans.survey.queries import second_wave
 from tillwise.plans.survey.questionnaire import identified
@@ -69,6 +69,21 @@ def test_an_account_that_is_hot_in_both_tables_multiplies_nothing(spark, awkward
     assert sizes.collect() == [("201301", 200_000 * accepted * 3, 1, 200_000)]
 
 
+def test_an_account_with_a_third_of_the_closures_is_written_out_by_many_tasks(spark, awkward_dir, settings):
+    settings({"spark.sql.shuffle.partitions": "32"})
+    opened = ["1 AS person_type", "DATE '1980-01-01' AS born_on", "DATE '2013-01-01' AS opened_on", "'03' AS unit_code"]
+    accounts = spark.range(1000).selectExpr("id AS account_id", "'01' AS branch", "id AS person_id", *opened)
+    closures = spark.range(600_000).selectExpr(
+        "if(id % 3 = 0, 0, id) AS account_id", "'01' AS branch", "date_add('2014-01-01', int(id % 2)) AS closed_on"
+    )
+    ledger = retention.load_ledger(spark, awkward_dir)._replace(accounts=accounts, closures=closures)
+    rows = cohort_accounts(ledger, retention.STUDY)
+    plain = accounts.join(closures, "account_id", "left").groupBy("account_id", "closed_on").agg(3 * F.count("*"))
+    assert rows_of(rows.groupBy("account_id", "closed_on").count()) == rows_of(plain)
+    per_task = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < sum(per_task) / 8
+
+
 def test_ranges_stay_even_when_scores_crowd_near_zero(spark):
     rows = spark.range(50_000).select(F.pow(F.rand(1), 30).alias("score"))
     sizes = with_range(rows, "score", range_edges(rows, "score"), "range").groupBy("range").count()

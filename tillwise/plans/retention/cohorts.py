@@ -20,12 +20,16 @@ from tillwise.functions.labels import Bands, band, pad_code
 from tillwise.operators.aggregates import collapse_entity
 from tillwise.operators.joins import attach_by_key, never_broadcast
 from tillwise.operators.selection import derive_columns
+from tillwise.runtime import shuffle_partitions
 
 ACCOUNT = ["account_id", "branch"]
 UNIT = ["unit", "branch"]
 SEGMENT = ["age_band", "pop_band"]
 KEPT = "kept"
 
+# One row is written out as at most so many copies by one task.
+COPIES_PER_CHUNK = 4096
+
 # Who is studied, and the bands of age and of town population that split the curves.
 INDIVIDUAL = 1
 ADULT_AGE = 18
@@ -81,23 +85,43 @@ def candidates(accounts: DataFrame, study: Study) -> DataFrame:
     return accounts.where((F.col("person_type") == INDIVIDUAL) & study.covers_opening(F.col("opened_on")))
 
 
-def cohort_accounts(ledger: Ledger, study: Study) -> DataFrame:
-    """Every combination of account row, closure and population that the study accepts.
+def counted_cohort_accounts(ledger: Ledger, study: Study) -> DataFrame:
+    """Every combination of account row, closure date and population that the study accepts.
 
-    Repeated rows and keys multiply rows here; everything built on `screen_accounts` avoids that.
+    `copies` is the number of closure rows behind it, or 1 for an open account. Since closures are counted
+    before the join, an account meets at most one of them per calendar day, however many rows it has.
     """
     closed_on = F.col("closed_on")
     age = dates.age_years(F.col("born_on"), F.coalesce(closed_on, study.end_day))
-    closures = never_broadcast(ledger.closures.select(*ACCOUNT, "closed_on"))
+    closures = never_broadcast(ledger.closures.groupBy(*ACCOUNT, "closed_on").agg(F.count("*").alias("copies")))
     towns = ledger.populations.select(*UNIT, "population").dropna()
     return (
         with_cohort_and_unit(attach_by_key(candidates(ledger.accounts, study), closures, ACCOUNT))
         .join(towns, UNIT)
         .where(dates.in_period_or_missing(closed_on, F.col("opened_on"), study.end_day) & (age > ADULT_AGE))
-        .select("cohort", *ACCOUNT, "person_id", "closed_on", age.alias("age"), "population")
+        .select("cohort", *ACCOUNT, "person_id", "closed_on", age.alias("age"), "population", "copies")
+        .fillna({"copies": 1})
     )
 
 
+def expand_copies(counted: DataFrame) -> DataFrame:
+    """Each row as often as its `copies` say. Many copies are cut into chunks, which are shared among tasks."""
+    firsts = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(COPIES_PER_CHUNK))
+    # Equal rows that lay in different partitions stay apart.
+    chunks = counted.withColumn("first", F.explode(firsts)).withColumn("origin", F.spark_partition_id())
+    dealt = chunks.repartition(shuffle_partitions(counted.sparkSession), *chunks.columns)
+    size = F.least(F.col("copies") - F.col("first"), F.lit(COPIES_PER_CHUNK))
+    return dealt.withColumn("copies", F.explode(F.sequence(F.lit(1), size))).drop("copies", "first", "origin")
+
+
+def cohort_accounts(ledger: Ledger, study: Study) -> DataFrame:
+    """Every combination of account row, closure row and population that the study accepts.
+
+    Repeated rows and keys multiply rows here; everything built on `screen_accounts` avoids that.
+    """
+    return expand_copies(counted_cohort_accounts(ledger, study))
+
+
 def summarize_closures(closures: DataFrame, study: Study, by: Sequence[str] = ACCOUNT) -> DataFrame:
     """Per account, whether its closures are `all_dated`, and its sorted `closure_days` within the study.
 

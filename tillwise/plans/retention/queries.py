@@ -14,7 +14,8 @@ from tillwise.sources.tables import load_table, publish_view, query_view
 
 STUDY = Study()
 COHORT_VIEW = "cohort_accounts"
-ROWS_PER_BRANCH = f"SELECT cohort, branch, count(*) AS qtde FROM {COHORT_VIEW} GROUP BY cohort, branch"
+COUNTED_VIEW = "counted_cohort_accounts"
+ROWS_PER_BRANCH = f"SELECT cohort, branch, sum(copies) AS qtde FROM {COUNTED_VIEW} GROUP BY cohort, branch"
 
 
 def load_ledger(spark: SparkSession, data_dir: str) -> Ledger:
@@ -61,8 +62,13 @@ def retention_month_refresh(spark: SparkSession, data_dir: str, folder: str | No
 
 
 def cohort_branch_counts(spark: SparkSession, data_dir: str, sql: str = ROWS_PER_BRANCH) -> DataFrame:
-    """An analyst's SQL on the view `cohort_accounts`; by default, the rows that each branch contributes."""
-    return query_view(cohorts.cohort_accounts(load_ledger(spark, data_dir), STUDY), COHORT_VIEW, sql)
+    """An analyst's SQL on the cohort rows; by default, how many of them each branch contributes.
+
+    The view `cohort_accounts` has every row. `counted_cohort_accounts` has their number of `copies` instead.
+    """
+    counted = cohorts.counted_cohort_accounts(load_ledger(spark, data_dir), STUDY)
+    publish_view(cohorts.expand_copies(counted), COHORT_VIEW)
+    return query_view(counted, COUNTED_VIEW, sql)
 
 
 def cohort_distinct_persons(spark: SparkSession, data_dir: str) -> DataFrame:
