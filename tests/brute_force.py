@@ -1,5 +1,8 @@
 """Slow and obvious versions of what SQL cannot state, for tables that fit in memory."""
 
+import struct
+import zlib
+
 import numpy as np
 import pyarrow.parquet as pq
 
@@ -33,6 +36,27 @@ def digit_probabilities(layers: list, pixels: list[float]) -> np.ndarray:
     return odds / odds.sum()
 
 
+def png_grey(content: bytes) -> np.ndarray | None:
+    """The grey values of an 8-bit PNG, byte by byte; None if it is cut off or a checksum fails."""
+    chunks, at = {}, 8
+    while b"IEND" not in chunks:
+        end = at + 8 + int.from_bytes(content[at : at + 4])
+        if content[1:4] != b"PNG" or content[end : end + 4] != zlib.crc32(content[at + 4 : end]).to_bytes(4):
+            return None
+        chunks[content[at + 4 : at + 8]] = chunks.get(content[at + 4 : at + 8], b"") + content[at + 8 : end]
+        at = end + 4
+    width, height, _, colour = struct.unpack_from(">IIBB", chunks[b"IHDR"])
+    data, image = iter(zlib.decompress(chunks[b"IDAT"])), np.zeros((height + 1, width + 1, [1, 3, 2, 4][colour // 2]), int)
+    for row in range(height):
+        method = next(data)
+        for column, sample in np.ndindex(width, image.shape[2]):
+            (corner, up), (left, _) = image[row : row + 2, column : column + 2, sample].tolist()
+            paeth = min((left, up, corner), key=lambda value: abs(left + up - corner - value))
+            image[row + 1, column + 1, sample] = (next(data) + (0, left, up, (left + up) // 2, paeth)[method]) % 256
+    grey = image[..., :3] @ [0.299, 0.587, 0.114] if image.shape[2] > 2 else image[..., 0]
+    return grey[1:, 1:].astype(np.float32)
+
+
 def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     """The full matrix of squared distances."""
     return np.square(points[:, None] - others).sum(axis=2)

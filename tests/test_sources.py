@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
 from tests.awkward import encode_png, png_of
-from tests.support import assert_rows, rows_of
+from tests.support import ask, assert_rows, rows_of
+from tillwise.operators.networks.layers import fresh_network
+from tillwise.plans.digits.reader import ARCHITECTURE, classify_scans
 from tillwise.sources import scans
 from tillwise.sources.csv_files import read_csv_inferred, read_csv_typed, write_csv
 from tillwise.sources.delimited import DelimitedFormat, check_lines, read_delimited
-from tillwise.sources.png import decode_grey
+from tillwise.sources.folders import Folder
+from tillwise.sources.png import grey_pixels, inspect_png
 from tillwise.sources.scans import read_images
 from tillwise.sources.store import StoredTable, publish, publish_all, read_stored
 from tillwise.sources.tables import publish_view, query_view, scan_table
@@ -64,6 +67,22 @@ def test_inference_defers_to_known_columns(spark, tmp_path):
     assert_rows(read, [(1, "007", None, 0.5, 'a, "b"'), (2, "08", None, None, None)])
 
 
+def test_padded_and_decimal_spellings_keep_their_numbers(spark, tmp_path):
+    lines = ["BAD,size,big,day,flag,word", "1.0, NA,1,2017-04-30,true,1d", " 1,2.5 ,9007199254740993,, FALSE,2017", "0,3,,,,"]
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    read = read_csv_inferred(spark, str(tmp_path), known="label int", renames={"BAD": "label"})
+    assert [kind for _, kind in read.dtypes] == ["int", "double", "bigint", "date", "boolean", "string"]
+    first, second = (1, None, 1, dt.date(2017, 4, 30), True, "1d"), (1, 2.5, 9007199254740993, None, False, "2017")
+    assert_rows(read, [first, second, (0, 3.0, None, None, None, None)])
+
+
+@pytest.mark.parametrize("value", ["1.5", "yes", "3000000000"])
+def test_a_value_that_does_not_fit_its_known_type_is_named(spark, tmp_path, value):
+    (tmp_path / "a.csv").write_text(f"label\n1\n{value}\n")
+    with pytest.raises(Exception, match=f"label must be int, but holds {value}"):
+        read_csv_inferred(spark, str(tmp_path), known="label int").collect()
+
+
 def test_catalog_tables_and_views(spark, table):
     spark.sql("CREATE DATABASE IF NOT EXISTS ledger")
     table("n int", (1,), (2,)).write.saveAsTable("ledger.numbers")
@@ -86,6 +105,25 @@ def test_a_stored_table_survives_a_failed_write(spark, table, tmp_path):
     assert_rows(first, [(1,)])
 
 
+def test_a_writer_keeps_a_few_of_its_own_versions_and_finds_the_newest_without_listing(spark, tmp_path, monkeypatch):
+    publish(spark.range(1), str(tmp_path), number=0)
+    stored = StoredTable(spark, str(tmp_path), keep=2)
+    with monkeypatch.context() as patch:
+        patch.delattr(Folder, "names")
+        for number in range(1, 6):
+            stored.write(spark.range(1), number=number)
+        assert StoredTable(spark, str(tmp_path)).latest().labels == {"number": 5}
+    assert [version.labels["number"] for version in stored.versions()] == [5, 4, 0]
+
+
+@pytest.mark.parametrize("pointer", ["", "v0000", "v00000001", "v00000099"])
+def test_a_stale_or_damaged_pointer_hides_no_version(spark, tmp_path, pointer):
+    for rows in (1, 2, 3):
+        publish(spark.range(rows), str(tmp_path))
+    Folder(spark, str(tmp_path)).write_hint("_latest_version", pointer)
+    assert read_stored(spark, str(tmp_path)).count() == 3
+
+
 def test_publishing_leaves_other_files_alone(spark, table, tmp_path):
     (tmp_path / "notes.txt").write_text("mine")
     publish(table("n int", (1,)), str(tmp_path))
@@ -108,15 +146,17 @@ def test_one_failing_report_fails_them_all(spark, tmp_path):
 )
 def test_png_decoding_undoes_encoding(image, filters, split_data):
     grey = image[..., :3] @ [0.299, 0.587, 0.114] if image.shape[2] > 2 else image[..., 0]
-    np.testing.assert_allclose(decode_grey(encode_png(image, tuple(filters), split_data)), grey, rtol=1e-6)
+    files = [encode_png(image, tuple(filters), split_data), encode_png(image[::-1], (4, 3))]
+    decoded = grey_pixels([inspect_png(file) for file in files])
+    np.testing.assert_allclose(decoded, [grey.ravel(), grey[::-1].ravel()], rtol=1e-6)
 
 
 def test_every_cut_and_every_flipped_byte_makes_a_png_unreadable():
     # The damage is made up for the test.
     whole = encode_png(GREY)
     for at in range(len(whole)):
-        assert decode_grey(whole[:at]) is None
-        assert decode_grey(whole[:at] + bytes([whole[at] ^ 1]) + whole[at + 1 :]) is None
+        assert inspect_png(whole[:at]) is None
+        assert inspect_png(whole[:at] + bytes([whole[at] ^ 1]) + whole[at + 1 :]) is None
 
 
 @pytest.mark.parametrize(
@@ -126,7 +166,7 @@ def test_every_cut_and_every_flipped_byte_makes_a_png_unreadable():
 )
 def test_a_png_that_contradicts_its_header_is_unreadable(side, data):
     header = struct.pack(">IIBBBBB", side, side, 8, 0, 0, 0, 0)
-    assert decode_grey(png_of((b"IHDR", header), (b"IDAT", zlib.compress(data)), (b"IEND", b""))) is None
+    assert inspect_png(png_of((b"IHDR", header), (b"IDAT", zlib.compress(data)), (b"IEND", b""))) is None
 
 
 def test_large_images_are_handed_on_in_small_batches_with_their_own_keys(table, monkeypatch):
@@ -136,11 +176,34 @@ def test_large_images_are_handed_on_in_small_batches_with_their_own_keys(table,
 
 
 def test_a_folder_of_scans_loses_no_file(spark, tmp_path):
-    files = {"número 1 (2).PNG": encode_png(GREY), "a+b%20.txt": encode_png(GREY), "é mpty+.png": b"", "x.png": b"text"}
-    for name, content in files.items():
-        (tmp_path / name).write_bytes(content)
-    good, bad = (True, 2, 3, [0.0, 50.0, 100.0, 150.0, 200.0, 250.0]), (False, None, None, None)
-    assert_rows(read_images(spark, str(tmp_path)), [(name, *row) for name, row in zip(files, [good, good, bad, bad])])
+    images = ["número 1 (2).PNG", "a+b%20.txt", "_b.png", ".c.png", "packed.gz", "sub/d.png", "sub/_more/e.png"]
+    broken = {"é mpty+.png": b"", "x.png": b"text"}
+    (folder := tmp_path / "new scans é").joinpath("sub", "_more").mkdir(parents=True)
+    for name, content in (dict.fromkeys(images, encode_png(GREY)) | broken).items():
+        (folder / name).write_bytes(content)
+    good = [(name, True, 2, 3, [0.0, 50.0, 100.0, 150.0, 200.0, 250.0]) for name in images]
+    assert_rows(read_images(spark, str(folder)), good + [(name, False, None, None, None) for name in broken])
+
+
+def test_a_huge_valid_image_is_of_the_wrong_size_without_being_decoded(table, monkeypatch):
+    header = struct.pack(">IIBBBBB", 8193, 8193, 8, 0, 0, 0, 0)
+    huge = png_of((b"IHDR", header), (b"IDAT", zlib.compress(bytes(8193 * 8194))), (b"IEND", b""))
+    monkeypatch.setattr(scans, "grey_pixels", None)
+    classified = classify_scans(table("file_bytes binary", (huge,), (huge[:-20],)), fresh_network(ARCHITECTURE, 0))
+    assert [row.status for row in classified.collect()] == ["wrong_size", "unreadable"]
+
+
+def test_the_supplied_scans_decode_as_javas_image_reader_decodes_them(spark, medium_dir, tmp_path):
+    for key, content in ask("SELECT file_id, file_bytes FROM digit_files", medium_dir):
+        (tmp_path / f"{key}.png").write_bytes(content)
+    theirs = {row.image.origin.rpartition("/")[2]: row.image for row in spark.read.load(str(tmp_path), "image").collect()}
+    ours = read_images(spark, str(tmp_path)).where("readable").collect()
+    assert len(ours) > 0.9 * len(theirs)
+    for row in ours:
+        image = theirs[row.file_name]
+        samples = np.frombuffer(image.data, np.uint8).reshape(row.height * row.width, image.nChannels)
+        grey = samples[:, :3] @ [0.114, 0.587, 0.299] if image.nChannels > 1 else samples[:, 0]
+        np.testing.assert_allclose(row.pixels, grey, rtol=1e-6)
 
 
 def test_a_folder_without_scans_has_no_rows(spark, tmp_path):

@@ -1,10 +1,10 @@
 """CSV files with a header, quoted where needed, with `NA` for a missing value."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, IntegralType, StringType, StructField, StructType
 
 from tillwise.functions.columns import named
 from tillwise.functions.labels import MISSING_LABEL, strip_blanks
@@ -18,6 +18,19 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# The types that inference tries, in this order, with the form that every value must have. Casts alone are
+# too willing: they take '2017' for a date and '1d' for a number.
+_DAY = r"\d{4}-\d\d-\d\d"
+INFERRED_TYPES = {
+    "int": r"[+-]?\d+",
+    "bigint": r"[+-]?\d+",
+    "decimal(38,0)": r"[+-]?\d+",
+    "double": r"(?i)[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity)|nan",
+    "boolean": r"(?i)true|false",
+    "date": _DAY,
+    "timestamp": rf"{_DAY}([T ]\d\d:.*)?",
+}
+
 
 def read_csv_typed(
     spark: SparkSession, path: str, types: Sequence[DataType], separator: str = ";", multiline: bool = False
@@ -34,20 +47,48 @@ def read_csv_typed(
 
 
 def read_csv_inferred(
-    spark: SparkSession, path: str, known: str | None = None, multiline: bool = False
+    spark: SparkSession,
+    path: str,
+    known: str | None = None,
+    multiline: bool = False,
+    renames: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Read a comma-separated file, inferring its types. Text is stripped; empty and `NA` are missing.
+    """Read a comma-separated file, inferring its types. Fields are stripped; empty and `NA` are missing.
 
-    Inference alone takes a column without values for text, and codes like '007' for numbers. Columns
-    named in the schema `known`, in any case, therefore take their spelling and type from there.
+    Inference alone takes a column without values for text, and codes like '007' for numbers. Columns that
+    the schema `known` names, in any case and after `renames`, therefore take their spelling and type from
+    there, and only the others cost a pass. A whole number may be written as `1.0`. A value that does not
+    fit its known type is an error that names it, never a null.
     """
-    reader = spark.read.options(**CSV_OPTIONS, multiLine=multiline)
+    raw = spark.read.options(**CSV_OPTIONS, multiLine=multiline).csv(path).withColumnsRenamed(dict(renames or {}))
     declared = {field.name.lower(): field for field in StructType.fromDDL(known)} if known else {}
-    inferred = reader.csv(path, inferSchema=True).schema
-    schema = StructType([declared.get(field.name.lower(), field) for field in inferred])
-    texts = {f.name: strip_blanks(named(f.name)) for f in schema if isinstance(f.dataType, StringType)}
-    cleaned = {name: F.when(~text.isin("", MISSING_LABEL), text) for name, text in texts.items()}
-    return reader.schema(schema).csv(path).withColumns(cleaned)
+    stripped = raw.select(*(strip_blanks(named(name)).alias(name) for name in raw.columns))
+    texts = stripped.select(*(F.when(~named(n).isin("", MISSING_LABEL), named(n)).alias(n) for n in raw.columns))
+    inferred = _infer_fields(texts, [name for name in raw.columns if name.lower() not in declared])
+    return texts.select(*(_converted(named(name), (declared | inferred)[name.lower()]) for name in raw.columns))
+
+
+def _infer_fields(texts: DataFrame, names: Sequence[str]) -> dict[str, StructField]:
+    """The first type that fits all values of each column; text if none does or there are no values."""
+    if not names:
+        return {}
+
+    def fitting_type(text: Column) -> Column:
+        fits = {kind: text.rlike(f"^({form})$") & text.try_cast(kind).isNotNull() for kind, form in INFERRED_TYPES.items()}
+        choices = (F.when(F.bool_and(F.when(text.isNotNull(), fit)), kind) for kind, fit in fits.items())
+        return F.coalesce(*choices, F.lit("string"))
+
+    kinds = texts.agg(*(fitting_type(named(name)) for name in names)).first()
+    return {name.lower(): StructField(name, DataType.fromDDL(kind)) for name, kind in zip(names, kinds)}
+
+
+def _converted(text: Column, field: StructField) -> Column:
+    if isinstance(field.dataType, StringType):
+        return text.alias(field.name)
+    attempts = [text, F.regexp_replace(text, r"\.0*$", "")] if isinstance(field.dataType, IntegralType) else [text]
+    complaint = F.concat(F.lit(f"{field.name} must be {field.dataType.simpleString()}, but holds "), text)
+    failure = F.when(text.isNotNull(), F.raise_error(complaint))
+    return F.coalesce(*(attempt.try_cast(field.dataType) for attempt in attempts), failure).alias(field.name)
 
 
 def write_csv(frame: DataFrame, path: str, separator: str = ",") -> None:
