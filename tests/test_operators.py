@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, executed_plan, rows_of
 from tillwise.operators import aggregates, blocks, cleaning, joins, ordering, reshape, sampling, scaling, selection
 from tillwise.operators.features import Feature, feature_table, feature_vector, load_features
 from tillwise.operators.reshape import Level
@@ -58,10 +58,39 @@ def test_an_aggregate_can_be_a_pandas_function(table):
         return values.prod()
 
     rows = table("key int, x double, y double", (1, 2.0, 1.0), (1, 3.0, 5.0), (None, 4.0, 1.0), (2, None, 1.0))
-    found = aggregates.group_aggregate(rows, ["key"], {"x": product, "y": F.sum})
+    found = aggregates.group_aggregate(rows, ["key"], {"x": product, "y": F.sum}, large_group_rows=1)
     assert_rows(found, [(1, 6.0, 6.0), (None, 4.0, 1.0), (2, None, 1.0)])
-    with pytest.raises(ValueError, match="more than 1 rows"):
-        aggregates.group_aggregate(rows, ["key"], {"x": product}, large_group_rows=1)
+
+
+def test_a_respondent_with_a_third_of_the_rows_is_shared_among_tasks(spark):
+    @F.pandas_udf("array<double>")
+    def top_three(values: pd.Series) -> list:
+        assert len(values) <= aggregates.LARGE_GROUP_ROWS
+        return values.nlargest(3).tolist()
+
+    @F.pandas_udf("double")
+    def third_greatest(tops: pd.Series) -> float:
+        return np.sort(np.concatenate(tops))[-3]
+
+    rows = spark.range(330_000, numPartitions=6).selectExpr(
+        "if(id % 3 = 0, 0, 1 + id % 7) AS key", "double(id) AS x", "double(id) AS y", "double(id) AS z", "'a' AS answer"
+    )
+    own = {"x": aggregates.InParts(top_three, third_greatest), "y": aggregates.Quantile(0.9), "z": lambda c: F.median(c)}
+    ids = np.arange(330_000.0)
+    groups = [ids[np.where(ids % 3 == 0, 0, 1 + ids % 7) == key] for key in range(8)]
+    expected = [(key, len(g), [len(g)], g[-3], np.quantile(g, 0.9), np.median(g)) for key, g in enumerate(groups)]
+    profile = reshape.entity_profile(rows, "key", [Level("answer", "a")], own)
+    assert_rows(profile, expected)
+    assert "percentile" not in executed_plan(profile)
+    assert_rows(aggregates.group_aggregate(rows, ["key"], own), [(row[0], *row[3:]) for row in expected])
+
+
+@pytest.mark.parametrize("share", [0, 0.37, 1])
+def test_quantiles_agree_on_both_sides_of_the_size_limit(table, share):
+    groups = {1: [3.0, 1.0, 4.0], 2: [1.0, 5.0, 9.0, 2.0, 6.0, 5.0]}
+    rows = table("key int, x double", *((key, value) for key, values in groups.items() for value in values))
+    found = aggregates.group_aggregate(rows, ["key"], {"x": aggregates.Quantile(share)}, large_group_rows=4)
+    assert_rows(found, [(key, float(np.quantile(values, share))) for key, values in groups.items()])
 
 
 @pytest.mark.parametrize("large_group_rows", [0, 5, 1000])
@@ -94,7 +123,8 @@ def test_row_numbers_continue_across_partitions(spark, settings):
     assert numbered.collect() == [(999 - at, at + 1) for at in range(1000)]
 
 
-def test_rows_are_found_by_position(spark):
+def test_rows_are_found_by_position_without_storing_a_sorted_table(spark, monkeypatch):
+    monkeypatch.delattr(ordering, "checkpoint")
     rows = spark.range(0, 100, 10).repartition(3)
     assert_rows(ordering.rows_at(rows, "id", [0, 7, 10]), [(0, 0), (70, 7)])
 
@@ -126,6 +156,21 @@ def test_indicators_keep_case_apart_and_ignore_unseen_levels(spark, table, tmp_p
     assert_rows(stored, [(1, 0, 0, 0, 1, 0), (2, 0, 0, 0, 0, 0), (3, 0, 1, 0, 0, 0)])
 
 
+def test_a_cross_table_finds_its_columns_and_keeps_lookalikes_apart(table):
+    values = ["sim", "Sim", "Sim", None, "NA", "null", "", "a.`b"]
+    wide = reshape.crosstab(table("town string, v string", ("x", "sim"), *((None, value) for value in values)), ["town"], "v")
+    assert wide.columns == ["town", "v_", "v_NA", "v_Sim", "v_a.`b", "v_null", "v_sim_2", "v_NA_2"]
+    assert_rows(wide, [(None, 1, 1, 2, 1, 1, 1, 1), ("x", 0, 0, 0, 0, 0, 1, 0)])
+    cells = reshape.crosstab_cells(wide, "answer").where("town IS NULL").orderBy("column_no")
+    assert [row.answer for row in cells.collect()] == ["", "NA", "Sim", "a.`b", "null", "sim", None]
+
+
+def test_a_cross_table_refuses_a_value_that_its_cells_leave_out(table):
+    rows = table("month int, label int", (1, 0), (1, 1), (1, 9))
+    with pytest.raises(Exception, match="no cell lists"):
+        reshape.crosstab(rows, ["month"], "label", {"good": 0, "bad": 1}).collect()
+
+
 def test_too_many_levels_are_an_error_instead_of_a_cut(spark):
     with pytest.raises(ValueError, match="more than 5 levels"):
         reshape.learn_levels(spark.range(6), ["id"], max_levels=5)

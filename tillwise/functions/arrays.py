@@ -36,9 +36,8 @@ def count_below(ordered: Column, bound: Column) -> Column:
     return F.aggregate(F.sequence(top_bit, F.lit(0), F.lit(-1)), F.lit(0), widen)
 
 
-def sorted_median(ordered: Column) -> Column:
-    """Median of an ascending array: its middle entry, or the mean of the middle two."""
-    size = F.size(ordered)
-    low = F.get(ordered, F.shiftright(size - 1, 1))
-    high = F.get(ordered, F.shiftright(size, 1))
-    return low / 2 + high / 2
+def sorted_quantile(ordered: Column, share: float) -> Column:
+    """The quantile of an ascending array, interpolated between the two entries around it."""
+    place = (F.size(ordered) - 1) * float(share)
+    low, high = (F.get(ordered, rounded(place).cast("int")) for rounded in (F.floor, F.ceil))
+    return F.when(low == high, low).otherwise((1 - place % 1) * low + place % 1 * high)

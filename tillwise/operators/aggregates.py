@@ -1,97 +1,146 @@
 """Aggregates in which one missing input makes the result missing, and column statistics."""
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.arrays import sorted_median
+from tillwise.functions.arrays import sorted_quantile
 from tillwise.functions.columns import named, present, present_vector, text_literal
 from tillwise.operators.joins import attach_by_key, broadcast_if_small
 from tillwise.operators.ordering import range_edges, running_totals
 from tillwise.runtime import checkpoint
 
-Aggregate = Callable[[Column], Column]
-
-# Groups with more rows than this have their median found by many tasks instead of one.
+# Groups with more rows than this have their quantiles found by many tasks instead of one.
 LARGE_GROUP_ROWS = 100_000
 
+Expression = Callable[[Column], Column]
+
+
+@dataclass(frozen=True)
+class Quantile:
+    """The exact quantile at `share`, from 0 to 1, interpolated between the two values around it."""
+
+    share: float
+
+    def __post_init__(self):
+        if not 0 <= self.share <= 1:
+            raise ValueError(f"a quantile lies from 0 to 1, not at {self.share}")
+
+
+@dataclass(frozen=True)
+class InParts:
+    """A caller's aggregate in two steps: `partial` sums up any part of a group, and `merge` those results.
+
+    Either step may be a pandas or Arrow aggregate, and a partial result may be an array.
+    """
+
+    partial: Expression
+    merge: Expression
+
+
+Aggregate = Expression | Quantile | InParts
+MEDIAN = Quantile(0.5)
+
 
 def if_complete(value: Column, result: Column) -> Column:
     """The aggregate `result` for groups in which `value` is never null, and null for the others."""
     return F.when(F.bool_and(value.isNotNull()), result)
 
 
-def strict_aggregates(frame: DataFrame, aggregates: Mapping[str, Aggregate]) -> list[Column]:
+def strict_aggregates(frame: DataFrame, aggregates: Mapping[str, Expression]) -> list[Column]:
     """Each column's aggregate under the column's name, null if one of its inputs is missing."""
     values = {name: present(frame, name) for name in aggregates}
     return [if_complete(value, aggregates[name](value)).alias(name) for name, value in values.items()]
 
 
 def group_aggregate(
-    frame: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Aggregate], large_group_rows: int = LARGE_GROUP_ROWS
+    frame: DataFrame,
+    keys: Sequence[str],
+    aggregates: Mapping[str, Aggregate],
+    large_group_rows: int = LARGE_GROUP_ROWS,
+    leading: Sequence[Column] = (),
 ) -> DataFrame:
-    """One row per group, with the caller's own aggregate for each column; see `strict_aggregates`.
+    """One row per group: the `leading` expressions, then each column's aggregate, null if an input is missing.
 
-    An aggregate is any function from a column to an aggregate expression. Two kinds need a whole group
-    at once. `F.median` is replaced by an exact method that shares out groups above `large_group_rows`.
-    A pandas function has no such way, so with a group that large it is an error.
+    Built-in aggregates, a `Quantile` and an aggregate `InParts` all share a large group among tasks, and
+    Spark's own median is taken as a `Quantile`. A bare pandas function works at any size too, but must see
+    a whole group in one task.
     """
-    medians = [name for name, function in aggregates.items() if function is F.median]
-    in_pandas = [name for name, function in aggregates.items() if hasattr(function, "evalType")]
-    if not medians and not in_pandas:
-        return frame.groupBy(*keys).agg(*strict_aggregates(frame, aggregates))
+    aggregates = {name: MEDIAN if _is_median(function) else function for name, function in aggregates.items()}
+    quantiles = {name: kind.share for name, kind in aggregates.items() if isinstance(kind, Quantile)}
+    # Spark runs aggregates that are written in Python only among their own kind.
+    apart = [name for name, kind in aggregates.items() if isinstance(kind, InParts) or hasattr(kind, "evalType")]
+    if not quantiles and not apart:
+        return frame.groupBy(*keys).agg(*leading, *strict_aggregates(frame, aggregates))
 
     # As a struct, a key with nulls in it still joins to itself.
-    rows = frame.select(F.struct(*keys).alias("_group"), *map(named, aggregates))
+    rows = frame.withColumn("_group", F.struct(*keys))
     large = rows.groupBy("_group").agg((F.count("*") > large_group_rows).alias("_large")).where("_large")
     any_large = not large.isEmpty()
-    if any_large and in_pandas:
-        raise ValueError(f"a pandas aggregate cannot take a group of more than {large_group_rows} rows")
     rows = attach_by_key(rows, broadcast_if_small(large) if any_large else large.limit(0), ["_group"], salt=False)
 
     # Both kinds first get a stand-in, which is null exactly if an input is missing.
-    stand_ins = dict.fromkeys(medians, _sorted_values_if_small) | dict.fromkeys(in_pandas, F.count)
-    grouped = rows.groupBy("_group").agg(*strict_aggregates(rows, {**aggregates, **stand_ins}))
-
-    results = {name: sorted_median(named(name)) for name in medians}
-    if any_large:
-        grouped = grouped.join(_medians_by_rank(rows.where("_large"), medians), "_group", "left")
-        results = {name: F.coalesce(results[name], F.try_element_at("_medians", F.lit(name))) for name in medians}
-    if in_pandas:
-        columns = (aggregates[name](named(name)).alias(f"_pandas_{name}") for name in in_pandas)
-        grouped = grouped.join(rows.groupBy("_group").agg(*columns), "_group")
-        results |= {name: named(f"_pandas_{name}") for name in in_pandas}
+    stand_ins = dict.fromkeys(quantiles, _sorted_values_if_small) | dict.fromkeys(apart, F.count)
+    grouped = rows.groupBy("_group").agg(*leading, *strict_aggregates(rows, {**aggregates, **stand_ins}))
+    columns = grouped.columns[1:]
+
+    results = {name: sorted_quantile(named(name), share) for name, share in quantiles.items()}
+    if any_large and quantiles:
+        grouped = grouped.join(_quantiles_by_rank(rows.where("_large"), quantiles), "_group", "left")
+        results = {name: F.coalesce(results[name], F.try_element_at("_quantiles", F.lit(name))) for name in quantiles}
+    for kind in dict.fromkeys(aggregates[name] for name in apart):
+        names = [name for name in apart if aggregates[name] == kind]
+        grouped = grouped.join(_aggregate_apart(rows, names, kind), "_group")
+        results |= {name: named(f"_own_{name}") for name in names}
 
     complete = {name: F.when(named(name).isNotNull(), result) for name, result in results.items()}
-    return grouped.withColumns(complete).select("_group.*", *map(named, aggregates))
+    return grouped.withColumns(complete).select("_group.*", *map(named, columns))
+
+
+def ranked_values(frame: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per group and column `name`, each present `value` with its count `n`, `n_running` and `n_total`."""
+    numbers = frame.select(*keys, *(present(frame, name).cast("double").alias(name) for name in columns))
+    values = numbers.unpivot(list(keys), None, "name", "value").where(F.col("value").isNotNull())
+    counts = checkpoint(values.groupBy(*keys, "name", "value").agg(F.count("*").alias("n")))
+    return running_totals(counts, [*keys, "name"], "value", ["n"], range_edges(counts, "value"))
+
+
+def _is_median(aggregate: Aggregate) -> bool:
+    """Judged by the expression that it makes, so that a function wrapped around `F.median` counts too."""
+    probe = F.col("value")
+    return callable(aggregate) and str(aggregate(probe)) in (str(F.median(probe)), str(F.percentile(probe, 0.5)))
 
 
 def _sorted_values_if_small(value: Column) -> Column:
     return F.sort_array(F.collect_list(F.when(F.col("_large").isNull(), value)))
 
 
-def _medians_by_rank(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per `_group`, the map `_medians` from column name to median, read off running value counts."""
-    values = (
-        rows.select("_group", *(present(rows, name).cast("double").alias(name) for name in columns))
-        .unpivot("_group", None, "name", "value")
-        .where(F.col("value").isNotNull())
-    )
-    counts = checkpoint(values.groupBy("_group", "name", "value").agg(F.count("*").alias("n")))
-    ranked = running_totals(counts, ["_group", "name"], "value", ["n"], range_edges(counts, "value"))
-    up_to = F.col("n_running")
-    below = F.col("n_running") - F.col("n")
-    total = F.col("n_total")
+def _quantiles_by_rank(rows: DataFrame, shares: Mapping[str, float]) -> DataFrame:
+    """Per `_group`, the map `_quantiles` from column name to quantile, read off running value counts."""
+    share = F.map_from_arrays(text_literal(shares), F.lit([float(share) for share in shares.values()]))[F.col("name")]
+    place, up_to = (F.col("n_total") - 1) * share, F.col("n_running")
+    beyond = F.max(place % 1)
     return (
-        ranked.where((2 * up_to >= total) & (2 * below <= total))
+        ranked_values(rows, ["_group"], list(shares))
+        .where((up_to > F.floor(place)) & (up_to - F.col("n") <= F.ceil(place)))
         .groupBy("_group", "name")
-        .agg(F.avg("value").alias("median"))
+        .agg(((1 - beyond) * F.min("value") + beyond * F.max("value")).alias("quantile"))
         .groupBy("_group")
-        .agg(F.map_from_entries(F.collect_list(F.struct("name", "median"))).alias("_medians"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("name", "quantile"))).alias("_quantiles"))
     )
 
 
+def _aggregate_apart(rows: DataFrame, columns: Sequence[str], aggregate: Expression | InParts) -> DataFrame:
+    """`_own_<column>` per `_group`. The parts of a large group are the splits in which it was read."""
+    if isinstance(aggregate, InParts):
+        parts = rows.withColumn("_part", F.when(F.col("_large"), F.spark_partition_id())).groupBy("_group", "_part")
+        rows = parts.agg(*(aggregate.partial(named(name)).alias(name) for name in columns))
+        aggregate = aggregate.merge
+    return rows.groupBy("_group").agg(*(aggregate(named(name)).alias(f"_own_{name}") for name in columns))
+
+
 def collapse_entity(
     frame: DataFrame, keys: Sequence[str], ended: str, attributes: Sequence[str], order_by: Sequence[str]
 ) -> DataFrame:

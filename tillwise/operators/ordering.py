@@ -43,9 +43,11 @@ def number_rows(ordered: DataFrame, name: str, start: int = 1) -> DataFrame:
 def rows_at(frame: DataFrame, key: str, places: Sequence[int]) -> DataFrame:
     """The rows at the given `place`s, counted from 0 by a unique `key`.
 
-    Only the keys are sorted. The few that are wanted become a filter, by which a scan can skip files.
+    Each task keeps only its lowest keys up to the last place, so nothing is sorted whole; for places deep in
+    a table, use `number_rows`. The keys that are wanted become a filter, by which a scan can skip files.
     """
-    keys = number_rows(frame.select(key).orderBy(key), "place", start=0)
+    lowest = frame.select(key).orderBy(key).limit(max(places, default=-1) + 1)
+    keys = lowest.withColumn("place", F.row_number().over(Window.orderBy(key)) - 1)
     wanted = dict(keys.where(F.col("place").isin(*places)).collect())
     place = F.coalesce(*(F.when(F.col(key) == value, at) for value, at in wanted.items()), F.lit(None))
     return frame.where(F.col(key).isin(*wanted)).withColumn("place", place.cast("long"))

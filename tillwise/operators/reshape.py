@@ -6,9 +6,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import named, present
-from tillwise.functions.labels import label_or_missing
-from tillwise.operators.aggregates import Aggregate, strict_aggregates
+from tillwise.functions.columns import named, present, text_literal
+from tillwise.functions.labels import MISSING_LABEL, label_or_missing
+from tillwise.operators.aggregates import LARGE_GROUP_ROWS, Aggregate, group_aggregate
+from tillwise.runtime import checkpoint
 
 # Every level becomes an entry of every row, so a column with more levels is an id or free text.
 MAX_LEVELS = 10_000
@@ -60,14 +61,18 @@ def level_counts(levels: Sequence[Level]) -> Column:
 
 
 def entity_profile(
-    frame: DataFrame, key: str, levels: Sequence[Level], aggregates: Mapping[str, Aggregate] | None = None
+    frame: DataFrame,
+    key: str,
+    levels: Sequence[Level],
+    aggregates: Mapping[str, Aggregate] | None = None,
+    large_group_rows: int = LARGE_GROUP_ROWS,
 ) -> DataFrame:
-    """One row per `key` with `n_rows`, the `counts` of each level and the strict aggregates.
+    """One row per `key` with `n_rows`, the `counts` of each level and the aggregates of `group_aggregate`.
 
-    It is a single aggregation, however many category and number columns take part.
+    With built-in aggregates it is a single aggregation, however many category and number columns take part.
     """
-    numbers = strict_aggregates(frame, aggregates or {})
-    return frame.groupBy(key).agg(F.count("*").alias("n_rows"), level_counts(levels), *numbers)
+    counts = [F.count("*").alias("n_rows"), level_counts(levels)]
+    return group_aggregate(frame, [key], aggregates or {}, large_group_rows, leading=counts)
 
 
 def level_columns(levels: Sequence[Level], taken: Sequence[str] = ()) -> list[str]:
@@ -106,10 +111,42 @@ def one_hot(frame: DataFrame, levels: Sequence[Level]) -> DataFrame:
     return frame.select(*map(named, kept), *flags)
 
 
-def crosstab(frame: DataFrame, rows: Sequence[str], column: Column, cells: Mapping[str, object]) -> DataFrame:
-    """Count `rows` against `column`. `cells` maps each output column to its value, which may be None."""
-    counts = (F.count_if(column.eqNullSafe(value)).alias(name) for name, value in cells.items())
-    return frame.groupBy(*rows).agg(*counts)
+def crosstab(
+    frame: DataFrame,
+    rows: Sequence[str],
+    column: str,
+    cells: Mapping[str, object] | None = None,
+    max_levels: int = MAX_LEVELS,
+) -> DataFrame:
+    """Count `rows` against `column`, so that the cells add up to the number of input rows.
+
+    By default every value in the data gets a column, by code point with null last, named as by
+    `level_columns` and with the exact value in its metadata. `cells` instead maps each output column to its
+    value, which may be None; a value that it leaves out is an error.
+    """
+    if cells is not None:
+        value = named(column)
+        counts = {name: F.count_if(value.eqNullSafe(cell)) for name, cell in cells.items()}
+        listed = F.assert_true(sum(counts.values()) == F.count("*"), f"{column} has a value that no cell lists")
+        return frame.groupBy(*rows).agg(*(F.when(listed.isNull(), n).alias(name) for name, n in counts.items()))
+
+    pairs = checkpoint(frame.groupBy(*rows, named(column).cast("string").alias("_value")).agg(F.count("*").alias("_n")))
+    values = [level.value for level in learn_levels(pairs.select(F.col("_value").alias(column)), [column], False, max_levels)]
+    values += [] if pairs.where(F.col("_value").isNull()).isEmpty() else [None]
+    names = level_columns([Level(column, MISSING_LABEL if value is None else value) for value in values], rows)
+    place = F.coalesce(F.array_position(text_literal(values), F.col("_value")), F.lit(len(values)))
+    by_place = pairs.groupBy(*rows).agg(F.map_from_entries(F.collect_list(F.struct(place, "_n"))).alias("_cells"))
+    counts = (F.coalesce(F.col("_cells")[number], F.lit(0)) for number in range(1, len(values) + 1))
+    return by_place.select(*rows, *(n.alias(name, metadata={"value": v}) for n, name, v in zip(counts, names, values)))
+
+
+def crosstab_cells(wide: DataFrame, name: str) -> DataFrame:
+    """A `crosstab` that found its own columns, as one row per cell: its value as `name`, `column_no` and `n`."""
+    values = {field.name: field.metadata["value"] for field in wide.schema if "value" in field.metadata}
+    rows = [named(column) for column in wide.columns if column not in values]
+    cells = wide.select(*rows, F.posexplode(F.array(*map(named, values)).cast("array<bigint>")).alias("_place", "n"))
+    value = F.get(text_literal(values.values()), "_place")
+    return cells.select(*rows, value.alias(name), (F.col("_place") + 1).alias("column_no"), "n")
 
 
 def expand_grid(frame: DataFrame, **dimensions: Column) -> DataFrame:

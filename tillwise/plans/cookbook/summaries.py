@@ -98,16 +98,8 @@ FROM survey_responses
 
 
 def outcomes_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loan rows by granting month against their outcome."""
-    cells = {"repaid": 0, "defaulted": 1, "unreported": None}
-    return reshape.crosstab(load_table(spark, data_dir, "loan_outcomes"), ["anomes"], F.col("defaulted"), cells)
-
-
-OUTCOMES_BY_MONTH = """
-SELECT anomes, count(*) FILTER (defaulted = 0) AS repaid, count(*) FILTER (defaulted = 1) AS defaulted,
-       count(*) FILTER (defaulted IS NULL) AS unreported
-FROM loan_outcomes GROUP BY anomes
-"""
+    """Loan rows by granting month against their outcome, with a column for every outcome that occurs."""
+    return reshape.crosstab(load_table(spark, data_dir, "loan_outcomes"), ["anomes"], "defaulted")
 
 
 def answer_columns(spark: SparkSession, data_dir: str) -> DataFrame:

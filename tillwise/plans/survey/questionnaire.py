@@ -61,7 +61,8 @@ def tally_answers(forms: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def answers_by_age(forms: DataFrame) -> DataFrame:
     """Each answer's forms by age band; `no_band` has the minors and those without an age."""
     cells = dict(zip(("age_18_35", "age_35_60", "age_60_up", "no_band"), (*AGE_BANDS.labels, None)))
-    return crosstab(answers(forms, ["idade"]), ["question", "answer"], band(F.col("idade"), AGE_BANDS), cells)
+    banded = answers(forms, ["idade"]).withColumn("age_band", band(F.col("idade"), AGE_BANDS))
+    return crosstab(banded, ["question", "answer"], "age_band", cells)
 
 
 def merge_wave(forms: DataFrame, wave: int, path: str) -> DataFrame:

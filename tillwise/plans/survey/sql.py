@@ -129,3 +129,10 @@ FROM (
     FROM points a JOIN points b ON a.respondent_id < b.respondent_id
 ) GROUP BY squared
 """
+
+SURVEY_OPEN_CROSSTAB = """
+SELECT town, answer, row_number() OVER (PARTITION BY town ORDER BY answer NULLS LAST)::INT AS column_no,
+       (SELECT count(*) FROM survey_responses
+        WHERE cidade_vive IS NOT DISTINCT FROM town AND p9 IS NOT DISTINCT FROM answer) AS n
+FROM (SELECT DISTINCT cidade_vive AS town FROM survey_responses), (SELECT DISTINCT p9 AS answer FROM survey_responses)
+"""
