@@ -1,13 +1,16 @@
-"""Comparing Spark results with DuckDB's, reading query plans, and waiting for streams."""
+"""Comparing Spark results with DuckDB's, reading query plans, waiting for streams and stopping training."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwise.operators.networks import training
 from tillwise.sources.tables import SCHEMAS, table_path
 
 
@@ -61,6 +64,22 @@ def drain(*streams: StreamingQuery) -> None:
         stream.processAllAvailable()
 
 
+@contextmanager
+def stopping_after(last_epoch: int, monkeypatch: pytest.MonkeyPatch) -> Iterator[list[int]]:
+    """Interrupts the training inside it after an epoch, and lists the epochs that were trained."""
+    train_epoch, trained = training._train_epoch, []
+
+    def train_or_stop(progress, *rest):
+        if progress.epoch == last_epoch:
+            raise KeyboardInterrupt
+        trained.append(progress.epoch + 1)
+        return train_epoch(progress, *rest)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(training, "_train_epoch", train_or_stop)
+        yield trained
+
+
 def _order(row: tuple) -> tuple:
     """Exact columns first, so that a last-bit difference cannot put two rows in another order."""
     return tuple(_sortable(value) for value in row if not _is_inexact(value)), _sortable(row)

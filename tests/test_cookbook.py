@@ -34,6 +34,14 @@ def test_answer_columns(spark, data_dir):
     assert_rows(summaries.answer_columns(spark, data_dir), expected)
 
 
+def test_the_cross_table_loses_no_loan(spark, data_dir):
+    loans = Counter(ask("SELECT anomes, defaulted FROM loan_outcomes", data_dir))
+    outcomes = sorted({outcome for _, outcome in loans}, key=str)
+    found = summaries.outcomes_by_month(spark, data_dir).collect()
+    assert sum(sum(row[1:]) for row in found) == loans.total()
+    assert_rows(map(tuple, found), {(month, *(loans[month, outcome] for outcome in outcomes)) for month, _ in loans})
+
+
 def test_occupation_indicators(spark, data_dir):
     levels = sorted(ask("SELECT DISTINCT coalesce(categorica2, 'NA') FROM credit_train", data_dir))
     rows = ask("SELECT row_id, coalesce(categorica2, 'NA') FROM credit_test", data_dir)
@@ -66,13 +74,13 @@ def test_second_wave_elbow(spark, small_dir):
     assert [row.wss for row in curve] == sorted((row.wss for row in curve), reverse=True)
 
 
-def test_early_stopped_scores(spark, medium_dir):
-    scores = models.early_stopped_scores(spark, medium_dir).select("defaulted", "prev_prob").collect()
+def test_reloaded_model_scores(spark, medium_dir):
+    scores = models.reloaded_model_scores(spark, medium_dir).select("defaulted", "prev_prob").collect()
     assert brute_force.area_under_curve(scores) > 0.75
 
 
-def test_early_stopped_sensitivity(spark, medium_dir):
-    [grade] = models.early_stopped_sensitivity(spark, medium_dir).where("variavel = 'var_grade'").collect()
+def test_even_classes_sensitivity(spark, medium_dir):
+    [grade] = models.even_classes_sensitivity(spark, medium_dir).where("variavel = 'var_grade'").collect()
     assert grade.prob_sup > grade.prob_inf
 
 
@@ -80,11 +88,12 @@ def test_even_classes_history(spark, medium_dir):
     history = sorted(models.even_classes_history(spark, medium_dir).collect())
     [(bad,)] = ask("SELECT count(*) FROM credit_train WHERE defaulted = 1", medium_dir)
     assert history[0].rows == pytest.approx(2 * bad, rel=0.2)
+    assert len(history) == 100
     assert history[-1].loss < history[0].loss
 
 
-def test_one_epoch_confusion(spark, medium_dir):
-    table = np.array(sorted(models.one_epoch_confusion(spark, medium_dir).collect()))[:, 1:]
+def test_trained_reader_confusion(spark, medium_dir):
+    table = np.array(sorted(models.trained_reader_confusion(spark, medium_dir).collect()))[:, 1:]
     assert table.trace() / table.sum() > 0.5
 
 

@@ -5,9 +5,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import ask, assert_rows, rows_of
+from tests.support import ask, assert_rows, rows_of, stopping_after
+from tillwise.functions.metrics import binary_loss, threshold_accuracy
+from tillwise.operators.networks.layers import Network
+from tillwise.operators.sampling import undersample
 from tillwise.plans.credit import preparation, queries, sql
-from tillwise.plans.credit.monitoring import upsert_scores
+from tillwise.plans.credit.model import CreditModel, architecture
+from tillwise.plans.credit.monitoring import calibration_table, upsert_scores
+from tillwise.sources.store import StoredTable
 
 
 def test_vectors_carry_their_feature_names(spark, medium_dir):
@@ -64,3 +69,63 @@ def test_a_trained_network_finds_that_a_worse_grade_is_riskier(spark, medium_dir
     assert ranking == sorted(ranking, key=lambda row: (-row.amp_prob, row.variavel))
     assert not {"form_version", "old_rating"} & set(by_name)
     assert by_name["var_grade"].prob_sup - by_name["var_grade"].prob_inf == pytest.approx(by_name["var_grade"].amp_prob)
+
+
+def test_a_run_stopped_after_epoch_7_goes_on_at_8_and_its_history_is_of_the_saved_weights(
+    spark, medium_dir, tmp_path, monkeypatch
+):
+    with stopping_after(7, monkeypatch):
+        queries.credit_training_history(spark, medium_dir, str(tmp_path))
+    with stopping_after(9, monkeypatch) as trained:
+        queries.credit_training_history(spark, medium_dir, str(tmp_path))
+    store = StoredTable(spark, f"{tmp_path}/progress")
+    saved = {version.labels["epoch"]: version for version in store.versions()}
+    history = saved[9].labels["history"]
+    assert (trained, [entry["epoch"] for entry in history]) == ([8, 9], list(range(1, 10)))
+
+    train, test = queries.load_sets(spark, medium_dir)
+    features = preparation.prepare_training_set(undersample(train, "defaulted", "row_id")).features
+    label, score = F.col("defaulted"), F.col("prev_prob")
+    for epoch in (6, 8):
+        parameters = np.frombuffer(store.read(saved[epoch]).first().state, np.float32).reshape(3, -1)[0]
+        model = CreditModel(features, Network(architecture(features), parameters))
+        scored = preparation.labelled(model.score(test, rescale=True))
+        measured = scored.agg(binary_loss(label, score), threshold_accuracy(label, score)).first()
+        assert [history[epoch - 1][name] for name in ("val_loss", "val_acc_12")] == pytest.approx(list(measured), rel=1e-4)
+
+
+def test_on_the_large_tables_the_network_ranks_well_and_overstates_the_default_rate(spark, large_dir, tmp_path):
+    whole, *bands = sorted(queries.credit_score_calibration(spark, large_dir, str(tmp_path)).collect())
+    approved, declined = (sum(row.bad for row in rows) / sum(row.n for row in rows) for rows in (bands[:3], bands[3:]))
+    assert whole.n == sum(row.n for row in bands)
+    assert whole.predicted_rate > max(whole.observed_rate, whole.corrected_rate)
+    assert declined >= 2 * approved
+    scored = CreditModel.load(spark, f"{tmp_path}/model").score(queries.load_sets(spark, large_dir)[1], rescale=True)
+    assert brute_force.area_under_curve(scored.select("defaulted", "prev_prob").collect()) >= 0.77
+
+
+def test_calibration_bands_by_hand(table):
+    scored = table("defaulted int, prev_prob double", (0, 0.0), (1, 0.25), (0, 1.0), (9, 0.5), (None, 0.5))
+    expected = [
+        (0, 1.0, 3, 1, 1 / 3, 1.25 / 3, (1 / 7 + 1) / 3),
+        (1, 0.25, 2, 1, 0.5, 0.125, 1 / 14),
+        (2, 0.5, 0, 0, None, None, None),
+        (3, 0.75, 0, 0, None, None, None),
+        (4, 1.0, 1, 0, 0.0, 1.0, 1.0),
+    ]
+    assert_rows(calibration_table(scored, keep_rate=0.5, bands=4), expected)
+
+
+def test_decline_reasons_match_scoring_every_variant(spark, data_dir):
+    cases = sql.network_inputs(f"{sql.COMPLETE} AND origin = 'test'")
+    sources = np.array([name for (name,) in ask("SELECT source_column FROM net_inputs ORDER BY slot", data_dir)])
+    layers, expected = brute_force.saved_layers(data_dir, "credit"), []
+    for key, vector in ask(f"SELECT row_id, v FROM ({cases})", data_dir):
+        own, *neutral = (
+            brute_force.default_probability(layers, np.where(sources == name, 0, [vector])).item()
+            for name in ("", *dict.fromkeys(sources))
+        )
+        ranked = sorted(zip(dict.fromkeys(sources.tolist()), neutral), key=lambda reason: reason[1])
+        expected += [(key, name, own, p, own - p, rank) for rank, (name, p) in enumerate(ranked, 1) if own > 0.12]
+    assert expected
+    assert_rows(queries.credit_decline_reasons(spark, data_dir), expected)

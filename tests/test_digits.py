@@ -67,3 +67,9 @@ def test_a_fresh_reader_learns_from_a_few_hundred_images(spark, medium_dir):
     assert [row[:3] for row in history] == [(epoch, sizes["train"], sizes["test"]) for epoch in (1, 2, 3, 4)]
     assert history[-1].loss < history[0].loss
     assert history[-1].val_accuracy > 0.7
+
+
+def test_on_the_large_table_the_reader_gets_most_held_out_images_right(spark, large_dir):
+    history = sorted(queries.digit_training_history(spark, large_dir).collect())
+    assert [row.epoch for row in history] == [1, 2, 3, 4]
+    assert history[-1].val_accuracy >= 0.85

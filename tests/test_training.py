@@ -8,9 +8,10 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, stopping_after
 from tillwise.functions.metrics import binary_loss, threshold_accuracy
 from tillwise.operators.networks import slices, training
+from tillwise.operators.networks.history import cross_entropy, is_right
 from tillwise.operators.networks.layers import Architecture, Network, fresh_network, gradient, predict
 from tillwise.operators.networks.optimizers import Adadelta, Adam
 from tillwise.operators.networks.scoring import load_network, scorer, weight_table
@@ -20,11 +21,8 @@ from tillwise.sources.store import StoredTable
 
 DENSE = Architecture((3,), hidden=(16, 8), dropout=(0.0, 0.2, 0.1))
 CONVOLUTIONAL = Architecture((8, 10, 2), hidden=(5,), dropout=(0.25, 0.5), outputs=3, filters=(3, 4), divisor=2)
-RECIPE = Recipe(DENSE, Adam(), epochs=4, batch_size=16)
-METRICS = {
-    "loss": lambda label, outputs: binary_loss(label, outputs[0]),
-    "accuracy": lambda label, outputs: threshold_accuracy(label, outputs[0], 0.5),
-}
+RECIPE = Recipe(DENSE, Adam(), epochs=4, batch_size=16, workers=3)
+METRICS = {"loss": cross_entropy, "accuracy": is_right}
 
 
 def random_case(shape: Architecture, rows: int = 30) -> tuple[Network, np.ndarray, np.ndarray]:
@@ -93,7 +91,8 @@ def test_first_optimizer_steps_by_hand():
 @pytest.mark.parametrize(("workers", "slice_batches"), [(1, 256), (3, 256), (2, 20)])
 def test_a_planted_signal_is_learned(planted, tmp_path, monkeypatch, workers, slice_batches):
     monkeypatch.setattr(slices, "MAX_SLICE_BATCHES", slice_batches)
-    trained = train_network(planted(1800), RECIPE, str(tmp_path), planted(300, seed=1), METRICS, workers)
+    recipe = replace(RECIPE, workers=workers)
+    trained = train_network(planted(1800), recipe, str(tmp_path), planted(300, seed=1), METRICS)
     history = trained.history.collect()
     assert [(row.epoch, row.rows, row.val_rows) for row in history] == [(epoch, 1800, 300) for epoch in (1, 2, 3, 4)]
     assert history[-1].loss < history[0].loss
@@ -109,33 +108,26 @@ def test_every_row_is_trained_on_once_per_epoch(spark, planted, tmp_path, monkey
 
     monkeypatch.setattr(training, "gradient", counting)
     monkeypatch.setattr(slices, "MAX_SLICE_BATCHES", 6)
-    train_network(planted(500), replace(RECIPE, epochs=2), str(tmp_path), planted(50), workers=2)
+    train_network(planted(500), replace(RECIPE, epochs=2, workers=2), str(tmp_path), planted(50))
     assert seen.value == 2 * 500
 
 
-def test_several_epochs_per_job_are_each_measured(spark, planted, tmp_path):
+def test_the_history_agrees_with_scoring_in_spark(spark, planted, tmp_path):
     rows = planted(400)
-    trained = train_network(rows, replace(RECIPE, epochs=9, epochs_per_job=4), str(tmp_path), metrics=METRICS)
+    trained = train_network(rows, RECIPE, str(tmp_path), metrics=METRICS)
     history = trained.history.collect()
-    assert [(row.epoch, row.val_rows, row.val_loss) for row in history] == [(epoch, 0, None) for epoch in range(1, 10)]
-    assert len({row.loss for row in history}) == 9
-    final = rows.agg(METRICS["loss"](F.col("label"), scorer(spark, trained.network)("inputs"))).first()[0]
-    assert history[-1].loss == pytest.approx(final, rel=1e-5)
+    assert [(row.epoch, row.val_rows, row.val_loss) for row in history] == [(epoch, 0, None) for epoch in range(1, 5)]
+    label, score = F.col("label"), scorer(spark, trained.network)("inputs")[0]
+    final = rows.agg(binary_loss(label, score), threshold_accuracy(label, score, 0.5)).first()
+    assert (history[-1].loss, history[-1].accuracy) == pytest.approx(tuple(final), rel=1e-5)
+    assert [version.labels["epoch"] for version in StoredTable(spark, str(tmp_path)).versions()] == [4, 3, 2]
 
 
 def test_a_stopped_run_resumes_to_the_same_weights(spark, planted, tmp_path, monkeypatch):
     def run(rows, folder: str):
-        return train_network(rows, RECIPE, f"{tmp_path}/{folder}", metrics=METRICS, save_seconds=0)
+        return train_network(rows, RECIPE, f"{tmp_path}/{folder}", metrics=METRICS)
 
-    run_leg = training._run_leg
-
-    def stop_in_third_epoch(leg, recipe, progress, *rest, **options):
-        if progress.epoch == 2:
-            raise KeyboardInterrupt
-        return run_leg(leg, recipe, progress, *rest, **options)
-
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(training, "_run_leg", stop_in_third_epoch)
+    with stopping_after(2, monkeypatch):
         run(planted(300), "stopped")
     resumed, straight = run(planted(300).repartition(7), "stopped"), run(planted(300), "straight")
     np.testing.assert_array_equal(resumed.network.parameters, straight.network.parameters)
@@ -143,6 +135,17 @@ def test_a_stopped_run_resumes_to_the_same_weights(spark, planted, tmp_path, mon
     assert [version.labels["epoch"] for version in StoredTable(spark, f"{tmp_path}/stopped").versions()] == [4, 3, 2, 1]
 
 
+def test_the_weights_follow_the_workers_and_not_the_tasks(planted, tmp_path, settings):
+    def weights(folder: str, workers: int) -> np.ndarray:
+        recipe = replace(RECIPE, epochs=2, workers=workers)
+        return train_network(planted(300), recipe, f"{tmp_path}/{folder}").network.parameters
+
+    in_many_tasks = weights("a", 7)
+    assert (weights("a", 2) != in_many_tasks).any()
+    settings({"spark.sql.files.maxPartitionNum": "1"})
+    np.testing.assert_array_equal(weights("b", 7), in_many_tasks)
+
+
 def test_other_rows_start_afresh_and_validation_rows_teach_nothing(planted, tmp_path):
     def weights(rows, validation):
         return train_network(rows, replace(RECIPE, epochs=1), str(tmp_path), validation).network.parameters

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 PIECE = 16_384
 FAN_IN = 256
 FETCHED_PARTS = 16
+PIECES = "start long, piece binary, part long"
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int, dtype=np.float64) -> np.ndarray:
@@ -36,17 +38,36 @@ def sum_batches(
 ) -> np.ndarray | None:
     """The flattened sum of `partial(batch)` over all of `frame`, or None if it has no rows.
 
-    Each task adds up its own batches. With many tasks, their sums are combined piece by piece in a tree
-    of shuffles. Sums are taken in partition order, so the same partitions always give the same bits.
+    Each task adds up its own batches, so the same partitions always give the same bits.
     """
 
-    def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
         total = None
         for batch in batches:
             total = partial(batch) if total is None else total + partial(batch)
-        flat = np.asarray([] if total is None else total, dtype).ravel()
-        for start in range(0, len(flat), PIECE):
-            yield pa.record_batch({"start": [start], "piece": [flat[start : start + PIECE].tobytes()]})
+        if total is not None:
+            yield TaskContext.get().partitionId(), total
+
+    return sum_parts(frame, of_task, frame.rdd.getNumPartitions(), dtype)
+
+
+def sum_parts(
+    frame: DataFrame,
+    numbered: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[int, np.ndarray]]],
+    parts: int,
+    dtype=np.float64,
+) -> np.ndarray | None:
+    """The flattened sum of up to `parts` arrays that tasks make of their batches, in the order of their numbers.
+
+    Many parts are combined piece by piece in a tree of shuffles. Without any, the result is None.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, values in numbered(batches):
+            flat = np.asarray(values, dtype).ravel()
+            starts = range(0, len(flat), PIECE)
+            pieces = [flat[start : start + PIECE].tobytes() for start in starts]
+            yield pa.record_batch({"start": starts, "piece": pieces, "part": [part] * len(pieces)})
 
     def add(pieces: pa.Table) -> np.ndarray:
         totals = {}
@@ -58,11 +79,10 @@ def sum_batches(
     def sum_group(group: pa.Table) -> pa.Table:
         return pa.table({"start": group["start"][:1], "piece": [add(group).tobytes()], "part": group["parent"][:1]})
 
-    sums = frame.mapInArrow(sum_task, "start long, piece binary").withColumn("part", F.spark_partition_id())
-    parts = frame.rdd.getNumPartitions()
+    sums = frame.mapInArrow(cut, PIECES)
     while parts > FETCHED_PARTS:
-        groups = sums.withColumn("parent", F.floor(F.col("part") / FAN_IN).cast("int")).groupBy("parent", "start")
-        sums = groups.applyInArrow(sum_group, "start long, piece binary, part int")
+        groups = sums.withColumn("parent", F.floor(F.col("part") / FAN_IN)).groupBy("parent", "start")
+        sums = groups.applyInArrow(sum_group, PIECES)
         parts = math.ceil(parts / FAN_IN)
     fetched = sums.toArrow()
     return add(fetched) if len(fetched) else None

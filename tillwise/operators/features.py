@@ -83,13 +83,13 @@ def feature_table(spark: SparkSession, features: Sequence[Feature]) -> DataFrame
     return local_table(spark, rows, FEATURE_SCHEMA)
 
 
-def load_features(table: DataFrame) -> list[Feature]:
+def load_features(table: DataFrame, max_features: int = MAX_FEATURES) -> list[Feature]:
     """Features from their saved rows. Without a `marks_missing` column, a null category marks null."""
     if "marks_missing" not in table.columns:
         table = table.withColumn("marks_missing", F.col("category").isNull())
-    rows = table.orderBy("slot").take(MAX_FEATURES + 1)
-    if len(rows) > MAX_FEATURES or [row.slot for row in rows] != list(range(len(rows))):
-        raise ValueError(f"expected at most {MAX_FEATURES} features, in the slots from 0 without gaps")
+    rows = table.orderBy("slot").take(max_features + 1)
+    if len(rows) > max_features or [row.slot for row in rows] != list(range(len(rows))):
+        raise ValueError(f"expected at most {max_features} features, in the slots from 0 without gaps")
     return [
         Feature(row.feature, row.source_column, row.category, row.marks_missing, Scale(row.centre, row.spread))
         for row in rows

@@ -4,19 +4,21 @@
 all-zero vector is the average case.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillwise.operators.blocks import to_matrix
 from tillwise.operators.networks.layers import Network, predict
 from tillwise.operators.networks.scoring import scorer
 
 PROBES = {"low": -1.0, "high": 1.0}
+REASON_SCHEMA = "source_column string, probability double, prob_neutral double, effect double, ranking int"
 
 
 def feature_sensitivity(inputs: DataFrame, network: Network, ties_by: str = "slot") -> DataFrame:
@@ -76,6 +78,39 @@ def portfolio_sensitivity(cases: DataFrame, vector: str, inputs: DataFrame, netw
     )
 
 
+def reasons_above(cases: DataFrame, vector: str, sources: Sequence[str], network: Network, cutoff: float) -> DataFrame:
+    """Explain the cases whose `probability` is above `cutoff`, with one row per case and `source_column`.
+
+    `sources` names the column behind each slot. `prob_neutral` is the output with all slots of that column
+    at 0, their centre, and `effect` is how far the case lies above it. `ranking` counts a case's columns
+    from the greatest effect, ties by their first slot. Each task explains its own cases; nothing is shuffled.
+    """
+    shape, names = network.architecture, list(dict.fromkeys(sources))
+    slots = np.array(names)[:, None] == np.array(sources)
+    shared = cases.sparkSession.sparkContext.broadcast(network.parameters)
+
+    def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        exact = Network(shape, shared.value.astype(np.float64))
+        for batch in batches:
+            inputs = to_matrix(batch[vector], shape.width)
+            own = predict(exact, inputs)
+            above = np.flatnonzero(own > cutoff)
+            neutral = np.hstack([predict(exact, np.where(varied, 0, inputs[above])) for varied in slots])
+            effects = own[above] - neutral
+            ranking = np.argsort(-effects, kind="stable").argsort().astype(np.int32) + 1
+            yield (
+                batch.drop_columns(vector)
+                .take(above.repeat(len(names)))
+                .append_column("source_column", pa.array(names * len(above), pa.string()))
+                .append_column("probability", own[above].repeat(len(names)))
+                .append_column("prob_neutral", neutral.ravel())
+                .append_column("effect", effects.ravel())
+                .append_column("ranking", ranking.ravel())
+            )
+
+    return cases.mapInArrow(explain, StructType([*cases.drop(vector).schema, *StructType.fromDDL(REASON_SCHEMA)]))
+
+
 def _probe(network: Network, **values: float) -> Column:
     """A zero vector, except at the slot in each named column, which takes the given value."""
     slots = F.sequence(F.lit(0), F.lit(network.architecture.width - 1))

@@ -1,4 +1,4 @@
-"""Training and using networks with other settings than the jobs' defaults."""
+"""Training and using networks outside the jobs."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,30 +13,25 @@ from tillwise.plans.digits.queries import classify_split, load_images
 from tillwise.runtime import scratch_folder
 from tillwise.sources.tables import load_table
 
-# The default network's loss on held-out rows is lowest long before its hundredth epoch.
-EARLY_STOP_EPOCHS = 10
 
-
-def early_stopped_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test scores from a briefly trained network, loaded from its saved form with the training scales."""
+def reloaded_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test scores from a freshly trained network, loaded from its saved form with the training scales."""
     train, test = load_sets(spark, data_dir)
     folder = scratch_folder(spark, "credit")
-    fit_default_model(train, None, folder, epochs=EARLY_STOP_EPOCHS)
+    fit_default_model(train, None, folder)
     return CreditModel.load(spark, f"{folder}/model").score(test).select(KEY, LABEL, PROBABILITY)
 
 
-def early_stopped_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inputs that a briefly trained network responds to, before it starts to memorize."""
+def even_classes_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inputs that a network responds to when half of its training rows are bad payers."""
     train = load_table(spark, data_dir, "credit_train")
-    folder = scratch_folder(spark, "credit")
-    model, _ = fit_default_model(train, None, folder, epochs=EARLY_STOP_EPOCHS)
+    model, _ = fit_default_model(train, None, scratch_folder(spark, "credit"), bad_share=0.5)
     return model.sensitivity(spark)
 
 
 def even_classes_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first epochs' loss and accuracy when half of the training rows are bad payers."""
-    folder = scratch_folder(spark, "credit")
-    _, history = fit_default_model(*load_sets(spark, data_dir), folder, bad_share=0.5, epochs=EARLY_STOP_EPOCHS)
+    """Every epoch's loss and accuracy when half of the training rows are bad payers."""
+    _, history = fit_default_model(*load_sets(spark, data_dir), scratch_folder(spark, "credit"), bad_share=0.5)
     return history
 
 
@@ -52,10 +47,10 @@ FROM ({with_probability(network_inputs(f"{COMPLETE} AND origin = 'train'"))})
 """
 
 
-def one_epoch_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The test images' confusion table for a reader that saw each training image once, in small batches."""
+def trained_reader_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test images' confusion table for a freshly trained reader."""
     images = load_images(spark, data_dir)
-    network, _ = reader.train_reader(images, scratch_folder(spark, "digits"), epochs=1, batch_size=32)
+    network, _ = reader.train_reader(images, scratch_folder(spark, "digits"))
     return reader.confusion_table(reader.classify_images(usable(images, "test"), network))
 
 

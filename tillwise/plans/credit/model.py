@@ -2,17 +2,19 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.metrics import APPROVAL_CUTOFF, binary_loss, threshold_accuracy
+from tillwise.functions.metrics import APPROVAL_CUTOFF
 from tillwise.operators.cleaning import fill_constant
-from tillwise.operators.features import Feature, feature_table, feature_vector, load_features
+from tillwise.operators.features import MAX_FEATURES, Feature, feature_table, feature_vector, load_features
+from tillwise.operators.networks.history import cross_entropy, is_right
 from tillwise.operators.networks.layers import Architecture, Network
 from tillwise.operators.networks.optimizers import Adam
 from tillwise.operators.networks.scoring import load_network, scorer, weight_table
-from tillwise.operators.networks.sensitivity import feature_sensitivity
+from tillwise.operators.networks.sensitivity import feature_sensitivity, reasons_above
 from tillwise.operators.networks.training import Recipe, examples, train_network
 from tillwise.operators.selection import is_complete
 from tillwise.plans.credit import preparation
@@ -28,12 +30,9 @@ HIDDEN = (512, 512, 64)
 DROPOUT = (0.0, 0.4, 0.4, 0.3)
 EPOCHS = 100
 BATCH_SIZE = 256
+WORKERS = 4
 
-EPOCHS_PER_JOB = 10
-HISTORY_METRICS = {
-    "loss": lambda label, outputs: binary_loss(label, outputs[0]),
-    "acc_12": lambda label, outputs: threshold_accuracy(label, outputs[0]),
-}
+HISTORY_METRICS = {"loss": cross_entropy, "acc_12": partial(is_right, cutoff=APPROVAL_CUTOFF)}
 
 
 def architecture(features: Sequence[Feature]) -> Architecture:
@@ -49,15 +48,16 @@ class CreditModel:
     network: Network
 
     @classmethod
-    def from_tables(cls, inputs: DataFrame, weights: DataFrame) -> "CreditModel":
+    def from_tables(cls, inputs: DataFrame, weights: DataFrame, max_features: int = MAX_FEATURES) -> "CreditModel":
         """The model held in a table of inputs and a table of weights."""
-        features = load_features(inputs)
+        features = load_features(inputs, max_features)
         return cls(features, load_network(weights, NETWORK_NAME, architecture(features)))
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "CreditModel":
+    def load(cls, spark: SparkSession, folder: str, max_features: int = MAX_FEATURES) -> "CreditModel":
         """The model that `save` left in `folder`."""
-        return cls.from_tables(read_stored(spark, f"{folder}/inputs"), read_stored(spark, f"{folder}/weights"))
+        inputs, weights = (read_stored(spark, f"{folder}/{name}") for name in ("inputs", "weights"))
+        return cls.from_tables(inputs, weights, max_features)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the features and weights in the form that `from_tables` reads."""
@@ -80,19 +80,30 @@ class CreditModel:
         scored = rows.withColumn(PROBABILITY, scorer(rows.sparkSession, self.network)(vector)[0])
         return scored.withColumn("decision", decision.otherwise("incomplete"))
 
+    def decline_reasons(self, applicants: DataFrame, cutoff: float = APPROVAL_CUTOFF) -> DataFrame:
+        """For each declined application, its columns ranked by how much their values raise the probability."""
+        cases = preparation.prepare_applicants(spread(applicants), self.features).select(KEY, "features")
+        reasons = reasons_above(cases, "features", [feature.column for feature in self.features], self.network, cutoff)
+        return reasons.withColumnRenamed("probability", PROBABILITY)
+
     def sensitivity(self, spark: SparkSession) -> DataFrame:
         """The inputs, ranked by how far each alone moves the probability of an average applicant."""
         return feature_sensitivity(feature_table(spark, self.features), self.network, ties_by="feature")
 
 
 def train_credit_model(
-    training: Prepared, folder: str, validation: DataFrame | None = None, seed: int = 0, epochs: int = EPOCHS
+    training: Prepared,
+    folder: str,
+    validation: DataFrame | None = None,
+    seed: int = 0,
+    epochs: int = EPOCHS,
+    workers: int = WORKERS,
 ) -> tuple[CreditModel, DataFrame]:
     """Train the network, resuming from `<folder>/progress`, and save it in `<folder>/model`.
 
     Also returns loss and accuracy per epoch, which are measured if prepared `validation` rows are given.
     """
-    recipe = Recipe(architecture(training.features), Adam(), epochs, BATCH_SIZE, seed, EPOCHS_PER_JOB)
+    recipe = Recipe(architecture(training.features), Adam(), epochs, BATCH_SIZE, workers, seed)
     held_out = None
     metrics = None
     if validation is not None:

@@ -1,17 +1,21 @@
-"""Using a saved network over time: its quality by month, and each person's latest score."""
+"""Using a saved network over time: its quality by month, its calibration, and each person's latest score."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.arrays import count_below
+from tillwise.functions.columns import array_literal
 from tillwise.operators.aggregates import latest_per_key
 from tillwise.operators.discrimination import score_quality
+from tillwise.operators.drift import WHOLE_PERIOD
 from tillwise.plans.credit.model import PROBABILITY, CreditModel
 from tillwise.plans.credit.preparation import KEY, LABEL, labelled
 from tillwise.runtime import checkpoint
 from tillwise.sources.store import StoredTable
 from tillwise.sources.tables import local_table
 
-WHOLE_PERIOD = "all"
+SCORE_BANDS = 25
 
 
 def validate_by_month(model: CreditModel, applicants: DataFrame) -> DataFrame:
@@ -24,6 +28,27 @@ def validate_by_month(model: CreditModel, applicants: DataFrame) -> DataFrame:
     return complete.select("period", "n", "bad", "auc", "ks", "loss", "approval_rate")
 
 
+def calibration_table(scored: DataFrame, keep_rate: float, bands: int = SCORE_BANDS) -> DataFrame:
+    """Observed against predicted default rates of the labelled rows, per equally wide `band`; band 0 is all.
+
+    Training kept only the share `keep_rate` of the good payers, which inflates the odds by its inverse.
+    `corrected_rate` is the predicted rate with that undone.
+    """
+    p = F.col(PROBABILITY)
+    own_band = count_below(array_literal(np.arange(1, bands) / bands), p) + 1
+    banded = labelled(scored).withColumn("band", F.explode(F.array(F.lit(0), own_band)))
+    rates = banded.groupBy("band").agg(
+        F.count("*").alias("n"),
+        F.sum(LABEL).alias("bad"),
+        F.avg(LABEL).alias("observed_rate"),
+        F.avg(p).alias("predicted_rate"),
+        F.avg(F.try_divide(keep_rate * p, keep_rate * p + (1 - p))).alias("corrected_rate"),
+    )
+    edges = [(band, band / bands or 1.0) for band in range(bands + 1)]
+    grid = local_table(scored.sparkSession, edges, "band int, upper_edge double")
+    return grid.join(rates, "band", "left").fillna({"n": 0, "bad": 0})
+
+
 def upsert_scores(model: CreditModel, applicants: DataFrame, origin: str, path: str) -> DataFrame:
     """Score the delivery named `origin`, merge it into the stored scores, and return them.
 

@@ -14,7 +14,7 @@ from tillwise.functions.columns import numeric_columns, with_prefix
 from tillwise.operators.cleaning import fill_constant, impute_group_mean
 from tillwise.operators.features import Feature, feature_vector, fit_features
 from tillwise.operators.joins import union_rows
-from tillwise.operators.reshape import Level, learn_levels
+from tillwise.operators.reshape import MAX_LEVELS, Level, learn_levels
 from tillwise.operators.selection import drop_incomplete
 
 KEY = "row_id"
@@ -51,9 +51,9 @@ def optional_figures(applicants: DataFrame) -> list[str]:
     return [name for name in figures(applicants) if name not in ruled]
 
 
-def category_levels(train: DataFrame) -> list[Level]:
+def category_levels(train: DataFrame, max_levels: int = MAX_LEVELS) -> list[Level]:
     """The levels of the category columns, with null as 'NA'."""
-    return learn_levels(train, CATEGORIES, keep_missing=True)
+    return learn_levels(train, CATEGORIES, keep_missing=True, max_levels=max_levels)
 
 
 def labelled(applicants: DataFrame) -> DataFrame:
@@ -74,11 +74,11 @@ def clean_training_rows(train: DataFrame) -> DataFrame:
     return impute_group_mean(apply_missing_rules(labelled(train)), [LABEL], optional_figures(train))
 
 
-def prepare_training_set(train: DataFrame) -> Prepared:
+def prepare_training_set(train: DataFrame, max_levels: int = MAX_LEVELS) -> Prepared:
     """Learn the features, figures first and indicators after, and standardize. Constant ones are dropped."""
     rows = clean_training_rows(train)
     numbers = [Feature(name, name) for name in figures(train)]
-    indicators = [Feature.of_level(level) for level in category_levels(train)]
+    indicators = [Feature.of_level(level) for level in category_levels(train, max_levels)]
     features = [feature for feature in fit_features(rows, numbers + indicators) if feature.scale.spread]
     return Prepared(rows.select("*", feature_vector(rows, features)), features)
 

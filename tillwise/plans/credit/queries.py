@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import named, present, text_literal
+from tillwise.operators.drift import population_stability
 from tillwise.operators.features import feature_table, load_features
 from tillwise.operators.networks import sensitivity
 from tillwise.operators.reshape import one_hot
@@ -116,6 +117,24 @@ def credit_trained_sensitivity(spark: SparkSession, data_dir: str, folder: str |
     return model.sensitivity(spark)
 
 
+def credit_score_calibration(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """A freshly trained network's predicted against the observed default rates, by score band."""
+    train, test = load_sets(spark, data_dir)
+    model, _ = fit_default_model(train, None, folder or scratch_folder(spark, "credit"))
+    return monitoring.calibration_table(model.score(test, rescale=True), class_balance(train, LABEL).first().keep_rate)
+
+
+def credit_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each input of the new applicants has moved from the training rows, per month and overall."""
+    train, test = load_sets(spark, data_dir)
+    return population_stability(train, test, [*preparation.CATEGORIES, *preparation.figures(train)], "anomes")
+
+
+def credit_decline_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every application that the supplied network declines, which of its values count most against it."""
+    return load_model(spark, data_dir).decline_reasons(load_table(spark, data_dir, "credit_test"))
+
+
 def credit_batch_scores(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The supplied network's stored probability and approval decision for every complete application."""
     scored = load_model(spark, data_dir).score(load_table(spark, data_dir, "credit_test"))
@@ -170,6 +189,9 @@ REPORTS = (
     credit_holdout_features,
     credit_training_history,
     credit_trained_sensitivity,
+    credit_score_calibration,
+    credit_input_drift,
+    credit_decline_reasons,
     credit_batch_scores,
     credit_network_validation,
     credit_score_upsert,

@@ -196,3 +196,32 @@ SELECT feature_a, feature_b,
        max(prob) - min(prob) AS amp_prob
 FROM ({with_probability(_DOUBLE_PROBES)}) GROUP BY ALL
 """
+
+CREDIT_INPUT_DRIFT = f"""
+WITH figures AS (SELECT origin, anomes, {_FIGURE_CELLS} FROM ({APPLICANTS})),
+ranks AS (
+    SELECT name, x, count(*) OVER (PARTITION BY name ORDER BY x) AS up_to, count(*) OVER (PARTITION BY name) AS total
+    FROM figures WHERE origin = 'train' AND x IS NOT NULL
+),
+edges AS (SELECT name, min(x) AS edge FROM ranks, range(1, 10) AS t(k) WHERE 10 * up_to >= k * total GROUP BY name, k),
+cells AS (
+    SELECT origin, anomes, name,
+           if(x IS NULL, '', (SELECT count(*) FROM edges WHERE edges.name = figures.name AND edge < x)::TEXT) AS bin
+    FROM figures
+    UNION ALL
+    SELECT origin, anomes, unnest(['categorica1', 'categorica2']),
+           coalesce('=' || unnest([categorica1, categorica2]), '')
+    FROM ({APPLICANTS})
+),
+periods AS (
+    SELECT anomes::TEXT AS period, count(*) AS n FROM credit_test WHERE anomes IS NOT NULL GROUP BY anomes
+    UNION ALL SELECT 'all', count(*) FROM credit_test
+),
+shares AS (
+    SELECT name, period, n,
+           greatest(count(*) FILTER (origin = 'test' AND period IN ('all', anomes::TEXT)) / n, 0.0001) AS p,
+           greatest(count(*) FILTER (origin = 'train') / (SELECT count(*) FROM credit_train), 0.0001) AS q
+    FROM cells, periods GROUP BY name, period, n, bin
+)
+SELECT name AS column_name, period, n, sum((p - q) * ln(p / q)) AS psi FROM shares GROUP BY name, period, n
+"""
