@@ -3,6 +3,7 @@
 import csv
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,7 +12,9 @@ from tests.support import ask, assert_matches_sql, drain, rows_of
 from tillwise.cli import main
 from tillwise.plans.retention.history import RetentionTable
 from tillwise.plans.retention.sql import COHORT_EXCLUSION_AUDIT, RETENTION_CURVE
-from tillwise.plans.survey.sql import PARSED_LINES, SURVEY_PARSE_PROBLEMS
+from tillwise.plans.sql_text import strict
+from tillwise.plans.survey.questionnaire import FEES, USAGE
+from tillwise.plans.survey.sql import PARSED_LINES, SURVEY_ANSWER_COUNTS, SURVEY_PARSE_PROBLEMS
 from tillwise.sources.store import StoredTable, read_stored
 from tillwise.sources.tables import table_path
 from tillwise.streaming.jobs import scan_outcomes
@@ -79,6 +82,39 @@ def test_segmentation_job(spark, awkward_dir, tmp_path, scaling):
     sizes = [read_stored(spark, f"{output}/{name}").count() for name in ("elbow", "map", "ellipsoids")]
     assert sizes == [15, len(written), 3]
 
+    main(["assign", f"{output}/centres", str(export), output, "--questions", "p1", "p9"])
+    assigned = read_stored(spark, f"{output}/assigned").select("respondent_id", "cluster")
+    assert rows_of(assigned) == [(int(row["ID"]), int(row["CLUSTER"])) for row in written]
+
+
+def test_segments_on_answers_and_numbers_are_stored_even_if_the_map_fails(spark, data_dir, tmp_path):
+    export, output = tmp_path / "export.txt", f"{tmp_path}/out"
+    export.write_text("\n".join(text for (text,) in ask("SELECT raw_text FROM survey_lines", data_dir)))
+    numbers = ["--usage", *USAGE, "--usage-aggregate", "median", "--fees", *FEES, "--fees-aggregate", "max"]
+    with pytest.raises(ValueError, match="too wide to map"):
+        main(["segments", str(export), output, "--scaling", "zscore", "--max-map-width", "3", *numbers])
+
+    counts = sorted(ask(SURVEY_ANSWER_COUNTS.replace("survey_responses", f"({PARSED_LINES})"), data_dir))
+    collapsed = f"""
+    SELECT {strict("median", USAGE)}, {strict("max", FEES)} FROM ({PARSED_LINES})
+    WHERE respondent_id IS NOT NULL GROUP BY respondent_id ORDER BY respondent_id
+    """
+    amounts = np.array(ask(collapsed, data_dir), float)
+    plain = np.ma.masked_invalid(np.hstack([[vector for _, vector in counts], amounts]))
+    vectors = ((plain - plain.mean(axis=0)) / plain.std(axis=0, ddof=1)).filled(0)
+    ids, features, clusters, distances = map(np.array, zip(*sorted(read_stored(spark, f"{output}/respondents").collect())))
+    means = np.array([vectors[clusters == cluster].mean(axis=0) for cluster in range(1, 6)])
+    assert ids.tolist() == [key for key, _ in counts]
+    np.testing.assert_allclose(features, vectors, atol=1e-9)
+    np.testing.assert_allclose(distances, brute_force.squared_distances(vectors, means).min(axis=1), atol=1e-9)
+    assert distances.sum() <= 1.02 * brute_force.best_kmeans_cost(vectors, 5)
+
+    lacking = dict(read_stored(spark, f"{output}/missing").select("column_name", "lacking").collect())
+    assert lacking == dict(zip(USAGE + FEES, np.isnan(amounts).sum(axis=0)))
+    [centre] = read_stored(spark, f"{output}/centres").where("cluster = 1 AND feature = 'pg_outros'").collect()
+    assert (centre.members, centre.centre) == ((clusters == 1).sum(), pytest.approx(means[0, -1]))
+    assert read_stored(spark, f"{output}/segments").count() == len(ids)
+
 
 def test_digit_job(spark, awkward_dir, tmp_path):
     (scans := tmp_path / "scans").mkdir()

@@ -57,44 +57,47 @@ def test_ties_go_to_the_lowest_cluster(points):
     assert_rows(nearest.select("cluster", "squared_distance"), [(2, 0.04)])
 
 
-def test_the_result_rests_on_all_points_when_seeding_saw_only_a_few(points, monkeypatch):
-    monkeypatch.setattr(seeding, "SEED_POINTS", 40)
+def test_many_distinct_points_converge_to_a_good_split_from_few_candidates(points):
     random = np.random.default_rng(0)
-    values = 6 * np.eye(4)[random.integers(0, 4, 1200)] + random.normal(size=(1200, 4))
-    split = fit_kmeans(Points.of(points(values), "v", 4), [4], starts=4)[4]
-    clusters, distances = by_id(split.label(points(values), "v").drop("v")).T
-    np.testing.assert_allclose(split.centres, [values[clusters == cluster].mean(axis=0) for cluster in (1, 2, 3, 4)])
-    assert split.sizes.sum() == 1200
-    assert distances.sum() == pytest.approx(split.wss) == brute_force.best_kmeans_cost(values, 4)
+    values = 2 * np.eye(6)[random.integers(0, 6, 10_000)] + random.normal(size=(10_000, 6))
+    distinct = Points.of(points(values), "v", 6)
+    candidates = seeding.draw_candidates(distinct, 8, 50, seed=0)
+    assert len(candidates.points) < 500 and candidates.weights.sum() == 10_000
 
+    splits = fit_kmeans(distinct, [5, 8])
+    clusters, distances = by_id(splits[5].label(points(values), "v").drop("v")).T
+    means = np.array([values[clusters == cluster].mean(axis=0) for cluster in range(1, 6)])
+    np.testing.assert_allclose(splits[5].centres, means)
+    assert np.mean(brute_force.squared_distances(values, means).argmin(axis=1) + 1 == clusters) >= 0.999
+    assert distances.sum() == pytest.approx(splits[5].wss)
+    assert all(split.wss <= 1.02 * brute_force.best_kmeans_cost(values, k) for k, split in splits.items())
 
-def test_a_lone_outlier_is_seen_by_the_seeding(points, monkeypatch):
-    monkeypatch.setattr(seeding, "SEED_POINTS", 30)
+
+def test_a_lone_outlier_is_seen_by_the_seeding(points):
     values = np.vstack([np.random.default_rng(0).normal(size=(3000, 2)), [(60, 0)]])
     assert fit_kmeans(Points.of(points(values), "v", 2), [2], starts=8)[2].sizes.tolist() == [3000, 1]
 
 
-def test_a_start_gets_past_a_split_that_stalls_lloyds_method(points):
-    # With 0 and 2 together, each point is nearest to its own mean, yet 2 belongs with 3.2.
-    line = Points.of(points([(0,), (2,), (3.2,)]), "v", 1)
-    assert [fit_kmeans(line, [2], starts=1, seed=seed)[2].wss for seed in range(8)] == pytest.approx([0.72] * 8)
-    stalled = seeding.settle(np.array([[0], [2], [3.2]]), np.ones(3), np.array([[1], [3.2]]))
-    np.testing.assert_allclose(stalled, [[2.6], [0]])
+def test_a_cluster_that_empties_is_seeded_anew(points, monkeypatch):
+    monkeypatch.setattr(seeding.Candidates, "pick", lambda *_: np.array([[0.0], [10.0], [1000.0]]))
+    split = fit_kmeans(Points.of(points([(0,), (1,), (10,), (11,), (30,)]), "v", 1), [3], starts=1)[3]
+    assert (sorted(split.centres.ravel()), split.wss) == ([0.5, 10.5, 30], 1)
 
 
-def test_an_unfinished_fit_still_reports_an_actual_split(points, monkeypatch):
-    monkeypatch.setattr(seeding, "SEED_POINTS", 10)
+def test_an_unfinished_fit_still_reports_an_actual_split(points):
     rows = points(np.random.default_rng(0).normal(size=(300, 2)))
     split = fit_kmeans(Points.of(rows, "v", 2), [5], starts=2, max_iterations=1)[5]
     assert not np.allclose(split.anchors, split.centres)
     assert by_id(split.label(rows, "v").drop("v"))[:, 1].sum() == pytest.approx(split.wss)
 
 
-@pytest.mark.parametrize("block", [40, 10_000])
-def test_the_distance_histogram_counts_every_pair_once(points, block):
-    values = np.vstack([np.random.default_rng(0).integers(0, 4, (2500, 6)), [[70_000] * 6] * 2])
+@pytest.mark.parametrize(("block", "dense", "sparse"), [(40, 2500, 0), (10_000, 1500, 1000), (40, 30, 900), (40, 0, 900)])
+def test_the_distance_histogram_counts_every_pair_once(points, block, dense, sparse):
+    random = np.random.default_rng(0)
+    far = [[70_000] * 12] * min(dense, 2)
+    values = np.vstack([random.integers(0, 4, (dense, 6)).repeat(2, axis=1), random.random((sparse, 12)) < 0.6, *far])
     expected = Counter(brute_force.squared_distances(values, values)[np.triu_indices(len(values), 1)].tolist())
-    histogram = distance_histogram(Points.of(points(values), "v", 6), block)
+    histogram = distance_histogram(Points.of(points(values), "v", 12), block)
     assert dict(histogram.select("squared", "pairs").collect()) == expected
 
 

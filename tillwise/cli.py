@@ -7,17 +7,21 @@ from dataclasses import fields
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillwise.operators.aggregates import MEDIAN, Aggregate
 from tillwise.operators.scaling import Method
 from tillwise.plans.credit.job import run_credit_job, run_scoring_job
 from tillwise.plans.digits.job import run_digit_job
 from tillwise.plans.reports import REPORTS, run_report
 from tillwise.plans.retention.cohorts import Study
 from tillwise.plans.retention.job import run_retention_job
-from tillwise.plans.survey.job import run_segmentation_job
+from tillwise.plans.survey.job import run_assignment_job, run_segmentation_job
 from tillwise.runtime import build_session
 from tillwise.streaming.jobs import STREAMS, run_stream
 
+AGGREGATES = {"sum": F.sum, "mean": F.avg, "min": F.min, "max": F.max, "median": MEDIAN}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """The command line. An option that is left out takes the job's own default."""
@@ -65,13 +69,26 @@ def build_parser() -> argparse.ArgumentParser:
         model_folder="the `model` folder of a credit job",
         applicant_file="CSV of applicants",
     )
+    score.add_argument("--max-features", type=int, help="most inputs that the saved network may have")
 
     segments = command(
         "segments", run_segmentation_job, "segment the questionnaire's respondents", export_file="raw export lines"
     )
-    segments.add_argument("--questions", nargs="+", help="columns that the segments are built from")
     segments.add_argument("--clusters", type=int, help="number of segments")
-    segments.add_argument("--scaling", choices=get_args(Method), help="scaling of the answer counts")
+    segments.add_argument("--scaling", choices=get_args(Method), help="scaling of the answer counts and numbers")
+    for numbers in ("usage", "fees"):
+        segments.add_argument(f"--{numbers}", nargs="*", help="numeric columns that the segments are also built from")
+        segments.add_argument(f"--{numbers}-aggregate", type=_aggregate, help=f"one of {', '.join(AGGREGATES)}")
+    segments.add_argument("--max-map-width", type=int, help="most features for which the map is computed")
+
+    assign = command(
+        "assign",
+        run_assignment_job,
+        "put the respondents of a later export into saved segments",
+        centres_folder="the `centres` folder of a segments job",
+        export_file="raw export lines",
+    )
+    assign.add_argument("--max-cells", type=int, help="most entries that the saved centres may have")
 
     digits = command(
         "digits",
@@ -101,6 +118,11 @@ def build_parser() -> argparse.ArgumentParser:
         job.add_argument("--multiline", action="store_true", help="allow line breaks inside quoted fields")
     for job in (credit, digits):
         job.add_argument("--epochs", type=int, help="passes over the training rows")
+        job.add_argument("--workers", type=int, help="tasks that train side by side; their number shapes the weights")
+    for job in (segments, assign):
+        job.add_argument("--questions", nargs="*", help="answer columns that the segments are built from")
+    for job in (credit, segments):
+        job.add_argument("--max-levels", type=int, help="most distinct values that the category columns may have")
     for job in (credit, segments, digits):
         job.add_argument("--seed", type=int, help="seed of all random draws")
     return parser
@@ -114,6 +136,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.pop("run")(build_session(), **options).show(truncate=False)
 
 
+def _aggregate(name: str) -> Aggregate:
+    if name not in AGGREGATES:
+        raise argparse.ArgumentTypeError(f"choose one of {', '.join(AGGREGATES)}")
+    return AGGREGATES[name]
+
+
 def _name_pairs(text: str) -> dict[str, str]:
     return dict(pair.split("=") for pair in text.split(","))
 

@@ -5,13 +5,14 @@ holds all points, and nothing is broadcast.
 """
 
 import math
+from collections import Counter
 from collections.abc import Callable, Sequence
 from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,11 +21,14 @@ from tillwise.functions.columns import present
 from tillwise.operators.blocks import to_matrix
 from tillwise.operators.clustering.points import Points, unpack_points
 from tillwise.runtime import checkpoint, shuffle_partitions, task_slots
+from tillwise.sources.tables import local_table
 
 MATRIX_BLOCK = 512
 HISTOGRAM_BLOCK = 32_768
 CHUNK = 256
 DENSE_BINS = 4096
+# A vector of zeros and at most so many ones is counted through the subsets of its ones.
+MAX_ONES = 10
 
 
 def pairwise_distances(frame: DataFrame, key: str, columns: Sequence[str], block: int = MATRIX_BLOCK) -> DataFrame:
@@ -51,7 +55,8 @@ def pairwise_distances(frame: DataFrame, key: str, columns: Sequence[str], block
             squares += np.nan_to_num(gaps) ** 2
         return pa.table([left["key"].take(a), right["key"].take(b), used, squares], schema=arrow_schema)
 
-    return _map_tiles(points, "key", math.ceil(points.count() / block), measure, schema).select(
+    blocks = _block_count(points, points.count(), block)
+    return _map_tiles(points, F.pmod(F.xxhash64("key"), blocks), blocks, 0, measure, schema).select(
         F.least("a", "b").alias(f"{key}_a"),
         F.greatest("a", "b").alias(f"{key}_b"),
         "used",
@@ -62,8 +67,9 @@ def pairwise_distances(frame: DataFrame, key: str, columns: Sequence[str], block
 def distance_histogram(points: Points, block: int = HISTOGRAM_BLOCK) -> DataFrame:
     """How many `pairs` of rows lie at each `squared` distance, exactly, for vectors of whole numbers.
 
-    Equal vectors are counted once with a weight, and a tile sends on only its histogram, so no pair
-    ever becomes a row. The arithmetic grows with the square of the number of distinct vectors.
+    No pair ever becomes a row, and equal vectors are counted once with a weight. Pairs of sparse 0/1 vectors,
+    such as single questionnaires, come from grouped counts in linear time. Only pairs with another vector in
+    them are measured, in tiles that send on their histogram; that work grows with those vectors times all.
     """
     width = points.width
 
@@ -95,17 +101,61 @@ def distance_histogram(points: Points, block: int = HISTOGRAM_BLOCK) -> DataFram
         histogram = pa.table({"squared": np.concatenate(squares), "pairs": np.concatenate(pairs)})
         return histogram.filter(pc.greater(histogram["pairs"], 0))
 
-    tiles = _map_tiles(points.rows, "point", math.ceil(points.count / block), count, "squared long, pairs long")
-    totals = tiles.groupBy("squared").agg(F.sum("pairs").alias("pairs"))
+    nonzero = F.array_remove(F.col("point").cast("array<double>"), 0.0)
+    is_sparse = (F.size(nonzero) <= MAX_ONES) & F.forall(nonzero, lambda entry: entry == 1)
+    sparse = points.rows.where(is_sparse)
+    sparse_count = sparse.count()
+    blocks, passive = _block_count(sparse, points.count - sparse_count, block), max(1, math.ceil(sparse_count / block))
+    draw = F.xxhash64("point")
+    block_of = F.when(is_sparse, blocks + F.pmod(draw, passive)).otherwise(F.pmod(draw, blocks))
+    schema = "squared long, pairs long"
+    tiles = _map_tiles(points.rows, block_of, blocks, passive, count, schema)
+    counted = local_table(sparse.sparkSession, _sparse_histogram(sparse).items(), schema)
+    totals = tiles.union(counted).groupBy("squared").agg(F.sum("pairs").alias("pairs"))
     return totals.select("squared", F.sqrt("squared").alias("distance"), "pairs")
 
 
+def _sparse_histogram(points: DataFrame) -> dict[int, int]:
+    """Pairs by squared distance among weighted 0/1 vectors, by inclusion and exclusion.
+
+    Vectors with a and b ones, c of them shared, lie at a + b - 2c. Grouping by every subset of s ones counts
+    each ordered pair C(c, s) times, and the binomial inversion of those sums gives the pairs for each c.
+    """
+    ones = F.array_compact(F.transform("point", lambda entry, place: F.when(entry == 1, place)))
+    listed = points.select("weight", ones.alias("ones")).withColumn("a", F.size("ones"))
+    chosen = listed.withColumn("choice", F.explode(F.expr("sequence(0, shiftleft(1, a) - 1)")))
+    subset = F.filter("ones", lambda _, place: F.getbit("choice", place) == 1).alias("subset")
+    holders = chosen.groupBy(subset, "a").agg(F.sum("weight").cast("decimal(19)").alias("rows"))
+    # A subset has at most one entry for each number of ones.
+    kinds = holders.groupBy("subset").agg(F.collect_list(F.struct("a", "rows")).alias("kinds"))
+    met = kinds.withColumn("one", F.explode("kinds")).withColumn("other", F.explode("kinds"))
+    total_ones, meetings = F.col("one.a") + F.col("other.a"), F.sum(F.col("one.rows") * F.col("other.rows"))
+
+    ordered = Counter({0: -(points.agg(F.sum("weight")).first()[0] or 0)})
+    for size, both, count in met.groupBy(F.size("subset"), total_ones).agg(meetings).collect():
+        for shared in range(size + 1):
+            ordered[both - 2 * shared] += (-1) ** (size - shared) * math.comb(size, shared) * int(count)
+    return {squared: pairs // 2 for squared, pairs in ordered.items() if pairs}
+
+
+def _block_count(points: DataFrame, count: int, block: int) -> int:
+    """Enough blocks to hold `count` points, and for their tiles to keep every core busy."""
+    return max(math.ceil(count / block), math.isqrt(4 * task_slots(points.sparkSession)))
+
+
 def _map_tiles(
-    points: DataFrame, key: str, blocks: int, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+    points: DataFrame,
+    block_of: Column,
+    blocks: int,
+    passive: int,
+    work: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
 ) -> DataFrame:
-    """Call `work` once per tile of the upper triangle; on the diagonal, both arguments are one object."""
+    """Call `work` once per tile of the upper triangle; on the diagonal, both arguments are one object.
+
+    The first `blocks` blocks meet all others. The `passive` ones after them do not meet each other.
+    """
     spark = points.sparkSession
-    blocks = max(blocks, math.isqrt(4 * task_slots(spark)))
 
     def run_tile(rows: pa.Table) -> pa.Table:
         numbers = sorted({rows["block"][0].as_py(), rows["partner"][0].as_py()})
@@ -114,11 +164,13 @@ def _map_tiles(
 
     # Tiles are few and heavy, so they are numbered and dealt out in turn; hashing would pile some up.
     low, high = F.least("block", "partner"), F.greatest("block", "partner")
-    tasks = min(blocks * (blocks + 1) // 2, max(2 * task_slots(spark), shuffle_partitions(spark)))
+    every = blocks + passive
+    tasks = min(blocks * (blocks + 1) // 2 + blocks * passive, max(2 * task_slots(spark), shuffle_partitions(spark)))
+    partners = F.when(F.col("block") < blocks, every).otherwise(blocks)
     return (
-        points.withColumn("block", F.pmod(F.xxhash64(key), F.lit(blocks)))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .withColumn("tile", (high * (high + 1) / 2 + low).cast("int"))
+        points.withColumn("block", block_of)
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .withColumn("tile", (low * every - low * (low + 1) / 2 + high).cast("int"))
         .repartitionById(tasks, "tile")
         .groupBy("tile")
         .applyInArrow(run_tile, schema)

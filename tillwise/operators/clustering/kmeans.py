@@ -6,6 +6,7 @@ times. Here Lloyd's iterations run over all points, and one pass serves every st
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,10 @@ from pyspark.sql import functions as F
 
 from tillwise.operators.blocks import sum_batches, to_matrix
 from tillwise.operators.clustering.points import TIE, Points, nearest_members, unpack_points, with_weights
-from tillwise.operators.clustering.seeding import initial_centres
+from tillwise.operators.clustering.seeding import draw_candidates
+
+# So many points at a time meet all starts of one k, which keeps their distances in the processor's cache.
+BLOCK_POINTS = 256
 
 
 @dataclass(frozen=True)
@@ -41,43 +45,47 @@ def assign_nearest(frame: DataFrame, vector: str, centres: np.ndarray) -> DataFr
 
 
 def fit_kmeans(
-    points: Points, ks: Sequence[int], starts: int = 50, max_iterations: int = 100, seed: int = 0, tolerance: float = 0
+    points: Points, ks: Sequence[int], starts: int = 50, max_iterations: int = 100, seed: int = 0
 ) -> dict[int, Clustering]:
-    """For each k, the best of `starts` splits of the points.
+    """For each k, the best of `starts` splits of all points, with the largest cluster first.
 
-    A start stops when its centres stand still or a pass gains less than the share `tolerance`. A split
-    has fewer than k clusters only if there are fewer points.
+    A start runs until a pass changes nothing, or for `max_iterations`. A cluster that empties is seeded
+    anew, so a split has fewer than k clusters only if there are fewer points.
     """
     if min(*ks, starts, max_iterations) < 1:
         raise ValueError("cluster counts, starts and iterations must be at least 1")
-    moving = initial_centres(points, ks, starts, seed)
+    if not points.count:
+        none = np.zeros((0, points.width))
+        return dict.fromkeys(ks, Clustering(none, none, np.zeros(0, int), 0.0))
+
+    candidates = draw_candidates(points, max(ks), starts, seed)
+    runs = [(k, start) for k in ks for start in range(starts if k > 1 else 1)]
+    moving = {(k, start): candidates.pick(k, np.random.default_rng([seed, k, start])) for k, start in runs}
     splits = {}
     for _ in range(max_iterations):
-        if not moving:
-            break
         latest = dict(zip(moving, _lloyd_pass(points, list(moving.values()))))
-        moving = {
-            run: split.centres
-            for run, split in latest.items()
-            if not np.array_equal(split.centres, split.anchors)
-            and (run not in splits or split.wss < (1 - tolerance) * splits[run].wss)
-        }
+        moving = {}
+        for (k, start), split in latest.items():
+            anchors = candidates.refill(split.centres[np.argsort(-split.sizes, kind="stable")], k)
+            earlier = splits.get((k, start))
+            if not np.array_equal(anchors, split.anchors) and (earlier is None or split.wss < earlier.wss):
+                moving[k, start] = anchors
         splits.update(latest)
-
-    nothing = Clustering(np.zeros((0, points.width)), np.zeros((0, points.width)), np.zeros(0, int), 0.0)
-    candidates = {k: [split for (run_k, _), split in splits.items() if run_k == k] for k in ks}
-    return {k: min(candidates[k], key=lambda s: (-len(s.sizes), s.wss), default=nothing) for k in ks}
+        if not moving:
+            break
+    return {k: min((splits[run] for run in runs if run[0] == k), key=lambda s: (-len(s.sizes), s.wss)) for k in ks}
 
 
 def _lloyd_pass(points: Points, anchor_sets: list[np.ndarray]) -> list[Clustering]:
     """Split all points by each set of anchors, in one scan."""
     width = points.width
-    shared = points.rows.sparkSession.sparkContext.broadcast(anchor_sets)
+    shared = points.rows.sparkSession.sparkContext.broadcast([np.stack([*sets]) for _, sets in groupby(anchor_sets, len)])
 
     def sums(batch: pa.RecordBatch) -> np.ndarray:
         block, weights = unpack_points(batch, width)
         weighted = with_weights(block, weights)
-        per_cluster = [nearest_members(block, anchors) @ weighted for anchors in shared.value]
+        pieces = [slice(start, start + BLOCK_POINTS) for start in range(0, len(block), BLOCK_POINTS)]
+        per_cluster = [sum(nearest_members(block[at], sets) @ weighted[at] for at in pieces) for sets in shared.value]
         squares = np.full((1, width + 1), np.vdot(weighted[:, 1:], block))
         return np.concatenate([*per_cluster, squares])
 

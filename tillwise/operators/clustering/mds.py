@@ -43,11 +43,11 @@ class PrincipalAxes:
         return frame.withColumns(coordinates)
 
 
-def fit_axes(points: Points) -> PrincipalAxes:
+def fit_axes(points: Points, max_width: int = MAX_WIDTH) -> PrincipalAxes:
     """The axes that have variance, from one scan; each is signed so that its largest entry is positive."""
     width = points.width
-    if width > MAX_WIDTH:
-        raise ValueError(f"vectors of {width} entries are too wide to map; the limit is {MAX_WIDTH}")
+    if width > max_width:
+        raise ValueError(f"vectors of {width} entries are too wide to map; the limit is {max_width}")
 
     def moments(batch: pa.RecordBatch) -> np.ndarray:
         block, weights = unpack_points(batch, width)

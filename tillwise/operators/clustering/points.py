@@ -44,12 +44,21 @@ def with_weights(block: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.column_stack([weights, block * weights[:, None]])
 
 
-def nearest_members(block: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """One row per centre, with 1 for the points that are nearest to it and 0 for the others."""
-    distances = np.einsum("ij,ij->i", centres, centres)[:, None] - 2 * centres @ block.T
-    members = distances <= distances.min(axis=0) + TIE
-    taken = np.zeros(len(block), bool)
-    for cluster in members:
+def squared_distances(block: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """One row per point, with its squared distance to each centre."""
+    return np.einsum("ij,ij->i", block, block)[:, None] + np.einsum("ij,ij->i", centres, centres) - 2 * block @ centres.T
+
+
+def nearest_members(block: np.ndarray, centre_sets: np.ndarray) -> np.ndarray:
+    """One row per centre of several equally large sets, with 1 for the points nearest to it within its set."""
+    sets, size, width = centre_sets.shape
+    centres = centre_sets.reshape(sets * size, width)
+    distances = -2 * centres @ block.T
+    distances += np.einsum("ij,ij->i", centres, centres)[:, None]
+    by_set = distances.reshape(sets, size, len(block))
+    members = by_set <= by_set.min(axis=1, keepdims=True) + TIE
+    taken = np.zeros((sets, len(block)), bool)
+    for cluster in members.transpose(1, 0, 2):
         cluster &= ~taken
         taken |= cluster
-    return members.astype(np.float64)
+    return members.reshape(distances.shape).astype(np.float64)

@@ -1,112 +1,87 @@
-"""Initial centres for many k-means starts.
+"""Initial centres by k-means|| (Bahmani et al. 2012), with the rounds shared by all starts.
 
-As in scalable k-means++ (Bahmani et al. 2012), they come from a weighted sample of bounded size. The
-starts are spread over the cluster, and the closer they settle on the sample, the fewer passes over all
-points remain.
+Each round reads all points and draws some by their weighted squared distance from the candidates so far.
+A last pass weighs every candidate by the rows nearest to it. Each start then picks its centres among them.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import cached_property
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from tillwise.functions.arrays import dot
-from tillwise.operators.clustering.points import TIE, Points, nearest_members, unpack_points, with_weights
-from tillwise.runtime import task_slots
-
-# Bounds on the sample, and on the iterations that settle a start on it.
-SEED_POINTS = 8192
-SEED_CELLS = 2_000_000
-SEED_ITERATIONS = 60
-
-
-def initial_centres(points: Points, ks: Sequence[int], starts: int, seed: int) -> dict[tuple[int, int], np.ndarray]:
-    """Centres by k and start, the largest cluster first; none without points."""
-    if not points.count:
-        return {}
-    spark = points.rows.sparkSession
-    size = max(*ks, min(SEED_POINTS, SEED_CELLS // (points.width + 1)))
-    shared = spark.sparkContext.broadcast(_priority_sample(points, size, seed))
-    runs = [(k, start) for k in ks for start in range(starts if k > 1 else 1)]
-    tasks = min(len(runs), task_slots(spark))
-
-    def seed_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sample, weights = shared.value
-        for task in (task for batch in batches for task in batch["id"].to_pylist()):
-            for k, start in runs[task::tasks]:
-                centres = settle(sample, weights, _draw(sample, weights, k, np.random.default_rng([seed, k, start])))
-                yield pa.record_batch({"k": [k], "start": [start], "n": [len(centres)], "data": [centres.tobytes()]})
-
-    found = spark.range(tasks, numPartitions=tasks).mapInArrow(seed_runs, "k long, start long, n long, data binary")
-    rows = sorted(found.collect())
-    shared.destroy()
-    return {(k, start): np.frombuffer(data).reshape(n, points.width) for k, start, n, data in rows}
-
-
-def settle(sample: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Move centres to their points' means until that stalls and no single transfer helps either."""
-    weighted = with_weights(sample, weights)
-    for _ in range(SEED_ITERATIONS):
-        members = nearest_members(sample, centres)
-        sums = members @ weighted
-        sums = sums[sums[:, 0] > 0]
-        if np.array_equal(_means(sums), centres) and not _transfer(sample, weighted, members.argmax(axis=0), sums):
+from tillwise.operators.blocks import sum_batches, to_matrix
+from tillwise.operators.clustering.points import TIE, Points, squared_distances, unpack_points
+
+ROUNDS = 5
+# A round draws so many points for each centre of the largest fit, and one more for each start.
+OVERSAMPLING = 4
+
+
+@dataclass(frozen=True)
+class Candidates:
+    """Distinct `points` that may become centres, and how many rows each stands for."""
+
+    points: np.ndarray
+    weights: np.ndarray
+
+    def pick(self, k: int, random: np.random.Generator) -> np.ndarray:
+        """Up to k centres. Each is the best of a few that are drawn by their weighted squared distance."""
+        chosen = [random.choice(len(self.points), p=self.weights / self.weights.sum())]
+        gaps = self._distances[chosen[0]]
+        while len(chosen) < k and (odds := np.where(gaps > TIE, gaps * self.weights, 0)).any():
+            trials = random.choice(len(self.points), 2 + int(math.log(k)), p=odds / odds.sum())
+            narrowed = np.minimum(gaps, self._distances[trials])
+            best = np.argmin(narrowed @ self.weights)
+            chosen.append(trials[best])
+            gaps = narrowed[best]
+        return self.points[chosen]
+
+    def refill(self, centres: np.ndarray, k: int) -> np.ndarray:
+        """`centres`, with the candidates farthest from them in place of clusters that have emptied."""
+        while len(centres) < k and (gaps := _gaps(self.points, centres)).max() > TIE:
+            centres = np.vstack([centres, self.points[gaps.argmax()]])
+        return centres
+
+    @cached_property
+    def _distances(self) -> np.ndarray:
+        return np.array([np.square(self.points - point).sum(axis=1) for point in self.points])
+
+
+def draw_candidates(points: Points, largest_k: int, starts: int, seed: int) -> Candidates:
+    """At least `largest_k` candidates if there are so many points, of which there must be one or more."""
+    width = points.width
+    found = np.zeros((0, width))
+    for turn in count():
+        drawn = _draw(points, found, OVERSAMPLING * largest_k + starts if turn else 1, [seed, turn])
+        found = np.vstack([found, drawn])
+        if not len(drawn) or len(found) == points.count or (turn >= ROUNDS and len(found) >= largest_k):
             break
-        centres = _means(sums)
-    return centres[np.argsort(-sums[:, 0], kind="stable")]
-
-
-def _priority_sample(points: Points, size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """At most `size` points, reweighted so that they stand for all (Duffield, Lund and Thorup 2007).
-
-    Heavy and far-out points are favoured, since a single outlier can deserve a cluster of its own.
-    """
-    draw = (F.pmod(F.xxhash64(F.lit(seed), "point"), F.lit(2**52)) + 1) / 2**52
-    importance = F.col("weight") * (1 + dot(F.col("point"), F.col("point")))
-    ranked = points.rows.withColumn("importance", importance).withColumn("priority", F.col("importance") / draw)
-    # Twice the sample is expected above this bar, which spares each task from sending a top list of its own.
-    bar = points.count / (2 * size)
-    top = ranked.where(F.col("priority") > bar).orderBy(F.desc("priority")).limit(size + 1).toArrow()
-    floor = top["priority"][size].as_py() if len(top) > size else bar
-    sample, weights = unpack_points(top[:size], points.width)
-    return sample, weights * np.maximum(1, floor / np.asarray(top["importance"][:size]))
-
-
-def _draw(sample: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Up to k distinct points, by greedy k-means++ (Arthur and Vassilvitskii 2007)."""
-    chosen = [random.choice(len(sample), p=weights / weights.sum())]
-    gaps = _squared_distances(sample[chosen], sample)[0]
-    while len(chosen) < k and (odds := np.where(gaps > TIE, gaps * weights, 0)).any():
-        trials = random.choice(len(sample), 2 + int(math.log(k)), p=odds / odds.sum())
-        narrowed = np.minimum(gaps, _squared_distances(sample[trials], sample))
-        best = np.argmin(narrowed @ weights)
-        chosen.append(trials[best])
-        gaps = narrowed[best]
-    return sample[chosen]
-
-
-def _transfer(sample: np.ndarray, weighted: np.ndarray, own: np.ndarray, sums: np.ndarray) -> bool:
-    """Move points between the clusters' `sums` where that pays once both means shift (Hartigan and Wong 1979)."""
-
-    def cheapest(rows: np.ndarray) -> np.ndarray:
-        is_own = np.arange(len(sums))[:, None] == own[rows]
-        sizes_after = sums[:, :1] + np.where(is_own, -1, 1) * weighted[rows, 0]
-        factors = np.divide(sums[:, :1], sizes_after, out=np.zeros(is_own.shape), where=sizes_after > 0.5)
-        return np.argmin(factors * _squared_distances(_means(sums), sample[rows]) - TIE * is_own, axis=0)
-
-    restless = np.flatnonzero(cheapest(np.arange(len(sample))) != own)
-    for row in restless[:, None]:
-        target = cheapest(row)
-        sums[own[row]] -= weighted[row]
-        sums[target] += weighted[row]
-    return len(restless) > 0
-
-
-def _means(sums: np.ndarray) -> np.ndarray:
-    return sums[:, 1:] / sums[:, :1]
-
-
-def _squared_distances(few: np.ndarray, many: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,ij->i", few, few)[:, None] + np.einsum("ij,ij->i", many, many) - 2 * few @ many.T
+
+    def weigh(batch: pa.RecordBatch) -> np.ndarray:
+        block, weights = unpack_points(batch, width)
+        return np.bincount(squared_distances(block, found).argmin(axis=1), weights, len(found))
+
+    return Candidates(found, sum_batches(points.rows, weigh))
+
+
+def _draw(points: Points, found: np.ndarray, size: int, seed: list[int]) -> np.ndarray:
+    """Up to `size` new points, drawn without replacement by a race of hashed exponential times."""
+    width = points.width
+
+    @F.arrow_udf("double")
+    def gap(vectors: pa.Array) -> pa.Array:
+        return pa.array(_gaps(to_matrix(vectors, width), found))
+
+    time = -F.log((F.pmod(F.xxhash64(F.lit(seed), "point"), F.lit(2**52)) + 0.5) / 2**52)
+    measured = points.rows.withColumn("gap", gap("point") if len(found) else F.lit(1.0))
+    winners = measured.orderBy((F.col("weight") * F.col("gap") / time).desc()).limit(size).toArrow()
+    return to_matrix(winners["point"], width)[np.asarray(winners["gap"]) > TIE]
+
+
+def _gaps(block: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Each point's squared distance to its nearest centre, which is exactly 0 for a centre itself."""
+    return np.square(block - centres[squared_distances(block, centres).argmin(axis=1)]).sum(axis=1)

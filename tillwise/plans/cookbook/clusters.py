@@ -45,7 +45,7 @@ def usage_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five segments by standardized usage, the best of 50 starts."""
     vectors = _usage_vectors(spark, data_dir)
     k = segments.SEGMENTS
-    split = fit_kmeans(Points.of(vectors, "features", len(USAGE)), [k], segments.STARTS, tolerance=1e-4)[k]
+    split = fit_kmeans(Points.of(vectors, "features", len(USAGE)), [k], segments.STARTS)[k]
     return split.label(vectors, "features").drop("features")
 
 

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import present
-from tillwise.operators.aggregates import group_aggregate
+from tillwise.operators.aggregates import MEDIAN, group_aggregate
 from tillwise.operators.clustering.distances import distance_histogram, pairwise_distances
 from tillwise.operators.clustering.mds import AXES, group_ellipsoids
 from tillwise.operators.joins import never_broadcast
-from tillwise.operators.reshape import entity_profile, learn_levels
+from tillwise.operators.reshape import crosstab, crosstab_cells, entity_profile, learn_levels
 from tillwise.operators.scaling import Method
 from tillwise.plans.survey import questionnaire, segments
 from tillwise.plans.survey.questionnaire import EXPORT, FEES, QUESTIONS, RESPONDENT, USAGE, identified
@@ -52,7 +52,7 @@ def survey_respondent_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def survey_custom_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated forms collapsed to each respondent's median usage and greatest fees."""
-    aggregates = dict.fromkeys(USAGE, F.median) | dict.fromkeys(FEES, F.max)
+    aggregates = dict.fromkeys(USAGE, MEDIAN) | dict.fromkeys(FEES, F.max)
     return group_aggregate(identified(first_wave(spark, data_dir)), [RESPONDENT], aggregates)
 
 
@@ -66,6 +66,12 @@ def survey_age_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     return questionnaire.answers_by_age(first_wave(spark, data_dir))
 
 
+def survey_open_crosstab(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Forms by town and answer to p9, whatever values occur: the cells of the stored wide table."""
+    wide = crosstab(first_wave(spark, data_dir).withColumnRenamed("cidade_vive", "town"), ["town"], "p9")
+    return crosstab_cells(publish(wide, folder or scratch_folder(spark, "crosstab")), "answer")
+
+
 def survey_wave_merge(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The stored answer profiles after both waves, returning respondents having only their latest."""
     path = folder or scratch_folder(spark, "profiles")
@@ -123,7 +129,7 @@ def survey_scaled_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def survey_segment_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment's typical answers beside those of all respondents."""
     respondents = Respondents.of(first_wave(spark, data_dir))
-    return segments.centre_table(respondents, respondents.segment()).drop("scale_centre", "scale_spread")
+    return segments.centre_table(respondents, respondents.segment()).drop("scale_centre", "scale_spread", "feature")
 
 
 def survey_segment_ellipsoids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,6 +165,7 @@ REPORTS = (
     survey_custom_aggregate,
     survey_normalize,
     survey_age_crosstab,
+    survey_open_crosstab,
     survey_wave_merge,
     survey_city_distances,
     survey_distance_distribution,

@@ -1,20 +1,21 @@
 """Respondents as vectors of answer counts, their segments, and their map."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.arrays import array_sum
-from tillwise.functions.columns import text_literal
+from tillwise.functions.columns import present_vector, text_literal
 from tillwise.functions.labels import band, label_or_missing
+from tillwise.operators.aggregates import Aggregate
 from tillwise.operators.clustering.kmeans import Clustering, assign_nearest, fit_kmeans
-from tillwise.operators.clustering.mds import AXES, PrincipalAxes, fit_axes, group_ellipsoids
+from tillwise.operators.clustering.mds import AXES, MAX_WIDTH, PrincipalAxes, fit_axes, group_ellipsoids
 from tillwise.operators.clustering.points import Points
-from tillwise.operators.reshape import MAX_LEVELS, Level, learn_levels, level_counts
+from tillwise.operators.reshape import MAX_LEVELS, Level, entity_profile, learn_levels, level_counts
 from tillwise.operators.scaling import UNSCALED, Method, Scale, learn_entry_scales, scale_entry
 from tillwise.plans.survey.questionnaire import AGE_BANDS, QUESTIONS, RESPONDENT, identified
 from tillwise.runtime import checkpoint
@@ -27,23 +28,25 @@ SEGMENTS = 5
 STARTS = 50
 ELBOW_CLUSTERS = 15
 
-# The elbow only compares costs, so its starts may stop once a pass gains less than this share.
-ELBOW_TOLERANCE = 1e-3
 SMALLEST_AXIS_SHARE = 1e-6
 MAX_SAVED_CELLS = 100 * MAX_LEVELS
 CENTRE_SCHEMA = """
     cluster int, question string, answer string, members bigint, centre double, overall double,
-    scale_centre double, scale_spread double
+    scale_centre double, scale_spread double, feature string
 """
 
 
 @dataclass(frozen=True)
 class Respondents:
-    """One row per respondent, whose `counts` tell how often they gave each of the `levels`, under `scales`."""
+    """One row per respondent, whose `counts` tell how often they gave each of the `levels`, under `scales`.
+
+    If there are `numbers`, the vector goes on with the respondent's aggregate of each of those columns.
+    """
 
     rows: DataFrame
     levels: list[Level]
     scales: list[Scale]
+    numbers: list[str] = field(default_factory=list)
 
     @classmethod
     def of(cls, forms: DataFrame, questions: Sequence[str] = QUESTIONS, extras: Sequence[Column] = ()) -> "Respondents":
@@ -56,33 +59,44 @@ class Respondents:
         rows = identified(forms).groupBy(RESPONDENT).agg(level_counts(levels), *extras)
         return cls(rows, levels, [UNSCALED] * len(levels))
 
+    @classmethod
+    def with_numbers(cls, forms: DataFrame, levels: list[Level], aggregates: Mapping[str, Aggregate]) -> "Respondents":
+        """Like `at_levels`, followed by the `aggregates`. Missing ones are null until the vectors are `scaled`."""
+        profile, numbers = entity_profile(identified(forms), RESPONDENT, levels, aggregates), list(aggregates)
+        vector = F.concat(F.col(COUNTS).cast("array<double>"), present_vector(profile, numbers))
+        rows = profile.select(RESPONDENT, vector.alias(COUNTS))
+        return cls(rows, levels, [UNSCALED] * (len(levels) + len(numbers)), numbers)
+
     def pinned(self) -> "Respondents":
         """The same respondents, computed once, for work that reads them several times."""
         return replace(self, rows=checkpoint(self.rows))
 
     def learn_scales(self) -> dict[Method, list[Scale]]:
-        """Each level's scale over all respondents, by method."""
-        return learn_entry_scales(self.rows, F.col(COUNTS), len(self.levels))
+        """Each entry's scale over all respondents, by method."""
+        return learn_entry_scales(self.rows, F.col(COUNTS), len(self.scales))
 
     def scaled(self, scales: list[Scale]) -> "Respondents":
-        """The respondents with their plain counts scaled, which changes how much each level weighs."""
-        if scales == self.scales:
+        """The respondents with their plain vectors scaled, which changes how much each entry weighs.
+
+        A missing number becomes 0, which among z-scores is the mean.
+        """
+        if scales == self.scales and not self.numbers:
             return self
-        counts = F.transform(COUNTS, lambda count, place: scale_entry(count, place, scales))
+        counts = F.transform(COUNTS, lambda count, place: F.coalesce(scale_entry(count, place, scales), F.lit(0.0)))
         return replace(self, rows=self.rows.withColumn(COUNTS, counts), scales=scales)
 
     @cached_property
     def points(self) -> Points:
         """The distinct vectors, computed on first use and shared by every fit."""
-        return Points.of(self.rows, COUNTS, len(self.levels))
+        return Points.of(self.rows, COUNTS, len(self.scales))
 
     def segment(self, clusters: int = SEGMENTS, seed: int = 0) -> Clustering:
         """The best k-means split into `clusters` segments."""
         return fit_kmeans(self.points, [clusters], STARTS, seed=seed)[clusters]
 
-    def axes(self) -> PrincipalAxes:
+    def axes(self, max_width: int = MAX_WIDTH) -> PrincipalAxes:
         """The axes of the map that best keeps the distances between respondents."""
-        return fit_axes(self.points)
+        return fit_axes(self.points, max_width)
 
 
 def normalized_counts(respondents: Respondents) -> DataFrame:
@@ -103,10 +117,23 @@ def normalized_counts(respondents: Respondents) -> DataFrame:
 
 def elbow_curve(respondents: Respondents, max_clusters: int = ELBOW_CLUSTERS, seed: int = 0) -> DataFrame:
     """The least within-cluster sum of squares `wss` for each number of clusters `k` from 1."""
-    splits = fit_kmeans(respondents.points, range(1, max_clusters + 1), STARTS, seed=seed, tolerance=ELBOW_TOLERANCE)
-    rows = [(k, int(splits[1].sizes.sum()), splits[1].wss, split.wss) for k, split in splits.items()]
-    schema = "k int, respondents bigint, total_ss double, wss double"
-    return local_table(respondents.rows.sparkSession, rows, schema)
+    splits = fit_kmeans(respondents.points, range(1, max_clusters + 1), STARTS, seed=seed)
+    return elbow_table(respondents.rows.sparkSession, splits, max_clusters)
+
+
+def elbow_table(spark: SparkSession, splits: Mapping[int, Clustering], max_clusters: int = ELBOW_CLUSTERS) -> DataFrame:
+    """The `elbow_curve` of splits that are already fitted."""
+    rows = [(k, int(splits[1].sizes.sum()), splits[1].wss, splits[k].wss) for k in range(1, max_clusters + 1)]
+    return local_table(spark, rows, "k int, respondents bigint, total_ss double, wss double")
+
+
+def missing_numbers(respondents: Respondents) -> DataFrame:
+    """For each numeric `column_name`, how many respondents are `lacking` a value before scaling."""
+    places = range(len(respondents.levels), len(respondents.scales))
+    lacking = F.array(*(F.count_if(F.col(COUNTS)[place].isNull()) for place in places)).cast("array<bigint>")
+    counted = respondents.rows.agg(F.count("*").alias("respondents"), lacking.alias("lacking"))
+    named_counts = F.arrays_zip(text_literal(respondents.numbers).alias("column_name"), "lacking")
+    return counted.select(F.inline(named_counts), "respondents")
 
 
 def spectrum(respondents: Respondents) -> DataFrame:
@@ -120,21 +147,26 @@ def spectrum(respondents: Respondents) -> DataFrame:
 
 
 def centre_table(respondents: Respondents, split: Clustering) -> DataFrame:
-    """Each segment's mean count of each answer beside everyone's. This is also the segments' saved form."""
-    overall = split.sizes @ split.centres / max(split.sizes.sum(), 1)
+    """Each segment's mean of each `feature` beside everyone's. This is also the segments' saved form."""
+    overall = (split.sizes @ split.centres / max(split.sizes.sum(), 1)).tolist()
+    entries = [(*level, level.name) for level in respondents.levels] + [(n, None, n) for n in respondents.numbers]
     rows = (
-        (cluster, *level, size, centre, mean, *scale)
+        (cluster, column, answer, size, centre, mean, *scale, name)
         for cluster, (size, centres) in enumerate(zip(split.sizes.tolist(), split.centres.tolist()), 1)
-        for level, scale, centre, mean in zip(respondents.levels, respondents.scales, centres, overall.tolist())
+        for (column, answer, name), scale, centre, mean in zip(entries, respondents.scales, centres, overall)
     )
     return local_table(respondents.rows.sparkSession, rows, CENTRE_SCHEMA)
 
 
-def assign_to_saved(forms: DataFrame, saved: DataFrame, questions: Sequence[str] = QUESTIONS) -> DataFrame:
+def assign_to_saved(
+    forms: DataFrame, saved: DataFrame, questions: Sequence[str] = QUESTIONS, max_cells: int = MAX_SAVED_CELLS
+) -> DataFrame:
     """Put respondents in the nearest segment of a `centre_table`; `unseen` counts answers that it lacks."""
-    cells = sorted(saved.take(MAX_SAVED_CELLS + 1))
-    if len(cells) > MAX_SAVED_CELLS:
-        raise ValueError(f"the saved segments have more than {MAX_SAVED_CELLS} entries")
+    cells = saved.orderBy("cluster", "question", "answer").take(max_cells + 1)
+    if len(cells) > max_cells:
+        raise ValueError(f"the saved segments have more than {max_cells} entries")
+    if any(cell.answer is None for cell in cells):
+        raise ValueError("only segments that are built from answers alone can take new respondents")
     scales = {Level(cell.question, cell.answer): Scale(cell.scale_centre, cell.scale_spread) for cell in cells}
     centres = np.reshape([cell.centre for cell in cells], (-1, len(scales))) if scales else np.zeros((1, 0))
 
