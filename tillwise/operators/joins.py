@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.columns import unused_name
 from tillwise.runtime import shuffle_partitions
 
 BROADCAST_CELLS = 1_000_000
@@ -57,9 +58,9 @@ def attach_by_key(
         # The partition number is the same when a task is repeated, unlike a random salt.
         place = F.when(is_hot, F.spark_partition_id() % ways).otherwise(key_hash)
         places = F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(ways - 1))).otherwise(F.array(key_hash)))
-    placed = frame.withColumn("_place", place)
-    placed_lookup = lookup.withColumn("_place", places)
-    return placed.join(placed_lookup, [*keys, "_place"], how).drop("_place")
+    meeting = unused_name(frame, "place")
+    placed, placed_lookup = frame.withColumn(meeting, place), lookup.withColumn(meeting, places)
+    return placed.join(placed_lookup, [*keys, meeting], how).drop(meeting)
 
 
 def _hot_values(frame: DataFrame, value: Column) -> list:
