@@ -46,7 +46,8 @@ def png_grey(content: bytes) -> np.ndarray | None:
         chunks[content[at + 4 : at + 8]] = chunks.get(content[at + 4 : at + 8], b"") + content[at + 8 : end]
         at = end + 4
     width, height, _, colour = struct.unpack_from(">IIBB", chunks[b"IHDR"])
-    data, image = iter(zlib.decompress(chunks[b"IDAT"])), np.zeros((height + 1, width + 1, [1, 3, 2, 4][colour // 2]), int)
+    data, samples = iter(zlib.decompress(chunks[b"IDAT"])), [1, 3, 2, 4][colour // 2]
+    image = np.zeros((height + 1, width + 1, samples), int)
     for row in range(height):
         method = next(data)
         for column, sample in np.ndindex(width, image.shape[2]):

@@ -91,7 +91,8 @@ def test_a_run_stopped_after_epoch_7_goes_on_at_8_and_its_history_is_of_the_save
         model = CreditModel(features, Network(architecture(features), parameters))
         scored = preparation.labelled(model.score(test, rescale=True))
         measured = scored.agg(binary_loss(label, score), threshold_accuracy(label, score)).first()
-        assert [history[epoch - 1][name] for name in ("val_loss", "val_acc_12")] == pytest.approx(list(measured), rel=1e-4)
+        entry = history[epoch - 1]
+        assert (entry["val_loss"], entry["val_acc_12"]) == pytest.approx(tuple(measured), rel=1e-4)
 
 
 def test_on_the_large_tables_the_network_ranks_well_and_overstates_the_default_rate(spark, large_dir, tmp_path):

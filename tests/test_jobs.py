@@ -102,7 +102,8 @@ def test_segments_on_answers_and_numbers_are_stored_even_if_the_map_fails(spark,
     amounts = np.array(ask(collapsed, data_dir), float)
     plain = np.ma.masked_invalid(np.hstack([[vector for _, vector in counts], amounts]))
     vectors = ((plain - plain.mean(axis=0)) / plain.std(axis=0, ddof=1)).filled(0)
-    ids, features, clusters, distances = map(np.array, zip(*sorted(read_stored(spark, f"{output}/respondents").collect())))
+    stored = sorted(read_stored(spark, f"{output}/respondents").collect())
+    ids, features, clusters, distances = map(np.array, zip(*stored))
     means = np.array([vectors[clusters == cluster].mean(axis=0) for cluster in range(1, 6)])
     assert ids.tolist() == [key for key, _ in counts]
     np.testing.assert_allclose(features, vectors, atol=1e-9)

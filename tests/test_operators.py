@@ -75,7 +75,8 @@ def test_a_respondent_with_a_third_of_the_rows_is_shared_among_tasks(spark):
     rows = spark.range(330_000, numPartitions=6).selectExpr(
         "if(id % 3 = 0, 0, 1 + id % 7) AS key", "double(id) AS x", "double(id) AS y", "double(id) AS z", "'a' AS answer"
     )
-    own = {"x": aggregates.InParts(top_three, third_greatest), "y": aggregates.Quantile(0.9), "z": lambda c: F.median(c)}
+    own = {"x": aggregates.InParts(top_three, third_greatest), "y": aggregates.Quantile(0.9)}
+    own["z"] = lambda column: F.median(column)
     ids = np.arange(330_000.0)
     groups = [ids[np.where(ids % 3 == 0, 0, 1 + ids % 7) == key] for key in range(8)]
     expected = [(key, len(g), [len(g)], g[-3], np.quantile(g, 0.9), np.median(g)) for key, g in enumerate(groups)]
@@ -158,7 +159,8 @@ def test_indicators_keep_case_apart_and_ignore_unseen_levels(spark, table, tmp_p
 
 def test_a_cross_table_finds_its_columns_and_keeps_lookalikes_apart(table):
     values = ["sim", "Sim", "Sim", None, "NA", "null", "", "a.`b"]
-    wide = reshape.crosstab(table("town string, v string", ("x", "sim"), *((None, value) for value in values)), ["town"], "v")
+    rows = table("town string, v string", ("x", "sim"), *((None, value) for value in values))
+    wide = reshape.crosstab(rows, ["town"], "v")
     assert wide.columns == ["town", "v_", "v_NA", "v_Sim", "v_a.`b", "v_null", "v_sim_2", "v_NA_2"]
     assert_rows(wide, [(None, 1, 1, 2, 1, 1, 1, 1), ("x", 0, 0, 0, 0, 0, 1, 0)])
     cells = reshape.crosstab_cells(wide, "answer").where("town IS NULL").orderBy("column_no")

@@ -91,7 +91,7 @@ def test_an_unfinished_fit_still_reports_an_actual_split(points):
     assert by_id(split.label(rows, "v").drop("v"))[:, 1].sum() == pytest.approx(split.wss)
 
 
-@pytest.mark.parametrize(("block", "dense", "sparse"), [(40, 2500, 0), (10_000, 1500, 1000), (40, 30, 900), (40, 0, 900)])
+@pytest.mark.parametrize("block, dense, sparse", [(40, 2500, 0), (10_000, 1500, 1000), (40, 30, 900), (40, 0, 900)])
 def test_the_distance_histogram_counts_every_pair_once(points, block, dense, sparse):
     random = np.random.default_rng(0)
     far = [[70_000] * 12] * min(dense, 2)

@@ -68,7 +68,8 @@ def test_inference_defers_to_known_columns(spark, tmp_path):
 
 
 def test_padded_and_decimal_spellings_keep_their_numbers(spark, tmp_path):
-    lines = ["BAD,size,big,day,flag,word", "1.0, NA,1,2017-04-30,true,1d", " 1,2.5 ,9007199254740993,, FALSE,2017", "0,3,,,,"]
+    lines = ["BAD,size,big,day,flag,word", "1.0, NA,1,2017-04-30,true,1d", " 1,2.5 ,9007199254740993,, FALSE,2017"]
+    lines.append("0,3,,,,")
     (tmp_path / "a.csv").write_text("\n".join(lines))
     read = read_csv_inferred(spark, str(tmp_path), known="label int", renames={"BAD": "label"})
     assert [kind for _, kind in read.dtypes] == ["int", "double", "bigint", "date", "boolean", "string"]
@@ -196,7 +197,8 @@ def test_a_huge_valid_image_is_of_the_wrong_size_without_being_decoded(table, mo
 def test_the_supplied_scans_decode_as_javas_image_reader_decodes_them(spark, medium_dir, tmp_path):
     for key, content in ask("SELECT file_id, file_bytes FROM digit_files", medium_dir):
         (tmp_path / f"{key}.png").write_bytes(content)
-    theirs = {row.image.origin.rpartition("/")[2]: row.image for row in spark.read.load(str(tmp_path), "image").collect()}
+    decoded = spark.read.load(str(tmp_path), "image").select("image.*").collect()
+    theirs = {image.origin.rpartition("/")[2]: image for image in decoded}
     ours = read_images(spark, str(tmp_path)).where("readable").collect()
     assert len(ours) > 0.9 * len(theirs)
     for row in ours:

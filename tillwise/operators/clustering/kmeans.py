@@ -79,7 +79,8 @@ def fit_kmeans(
 def _lloyd_pass(points: Points, anchor_sets: list[np.ndarray]) -> list[Clustering]:
     """Split all points by each set of anchors, in one scan."""
     width = points.width
-    shared = points.rows.sparkSession.sparkContext.broadcast([np.stack([*sets]) for _, sets in groupby(anchor_sets, len)])
+    stacked = [np.stack(list(sets)) for _, sets in groupby(anchor_sets, len)]
+    shared = points.rows.sparkSession.sparkContext.broadcast(stacked)
 
     def sums(batch: pa.RecordBatch) -> np.ndarray:
         block, weights = unpack_points(batch, width)

@@ -46,7 +46,7 @@ def with_weights(block: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 def squared_distances(block: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """One row per point, with its squared distance to each centre."""
-    return np.einsum("ij,ij->i", block, block)[:, None] + np.einsum("ij,ij->i", centres, centres) - 2 * block @ centres.T
+    return np.square(block).sum(axis=1)[:, None] + np.square(centres).sum(axis=1) - 2 * block @ centres.T
 
 
 def nearest_members(block: np.ndarray, centre_sets: np.ndarray) -> np.ndarray:

@@ -37,9 +37,11 @@ def population_stability(baseline: DataFrame, rows: DataFrame, columns: Sequence
     sizes = by_period.groupBy("period").agg(F.count("*").alias("n"))
     found = attach_by_key(_bin_counts(by_period, columns, edges, "period"), sizes, ["period"], salt=False)
     correction = F.sum(_term(F.col("count") / F.col("n"), F.col("q")) - if_absent).alias("correction")
-    corrected = found.join(expected, ["column_name", "bin"], "left").groupBy("column_name", "period", "n").agg(correction)
+    compared = found.join(expected, ["column_name", "bin"], "left")
+    corrected = compared.groupBy("column_name", "period", "n").agg(correction)
 
-    always = local_table(rows.sparkSession, [(name, WHOLE_PERIOD) for name in columns], "column_name string, period string")
+    whole = [(name, WHOLE_PERIOD) for name in columns]
+    always = local_table(rows.sparkSession, whole, "column_name string, period string")
     complete = corrected.join(always, ["column_name", "period"], "full").join(start, "column_name", "left")
     psi = F.abs(F.col("start") + F.col("correction"))
     return complete.select("column_name", "period", F.coalesce("n", F.lit(0)).alias("n"), psi.alias("psi"))
@@ -70,4 +72,5 @@ def _bin_counts(rows: DataFrame, columns: Sequence[str], edges: dict[str, list[f
 
     cells = rows.select(*by, F.posexplode(F.array(*map(bin_of, columns))))
     # As a struct, the bin of the missing values still joins to itself.
-    return cells.groupBy(*by, F.get(text_literal(columns), "pos").alias("column_name"), F.struct("col").alias("bin")).count()
+    name, value = F.get(text_literal(columns), "pos"), F.struct("col")
+    return cells.groupBy(*by, name.alias("column_name"), value.alias("bin")).count()

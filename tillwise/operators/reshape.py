@@ -131,7 +131,8 @@ def crosstab(
         return frame.groupBy(*rows).agg(*(F.when(listed.isNull(), n).alias(name) for name, n in counts.items()))
 
     pairs = checkpoint(frame.groupBy(*rows, named(column).cast("string").alias("_value")).agg(F.count("*").alias("_n")))
-    values = [level.value for level in learn_levels(pairs.select(F.col("_value").alias(column)), [column], False, max_levels)]
+    levels = learn_levels(pairs.select(F.col("_value").alias(column)), [column], max_levels=max_levels)
+    values = [level.value for level in levels]
     values += [] if pairs.where(F.col("_value").isNull()).isEmpty() else [None]
     names = level_columns([Level(column, MISSING_LABEL if value is None else value) for value in values], rows)
     place = F.coalesce(F.array_position(text_literal(values), F.col("_value")), F.lit(len(values)))

@@ -74,8 +74,8 @@ def _infer_fields(texts: DataFrame, names: Sequence[str]) -> dict[str, StructFie
         return {}
 
     def fitting_type(text: Column) -> Column:
-        fits = {kind: text.rlike(f"^({form})$") & text.try_cast(kind).isNotNull() for kind, form in INFERRED_TYPES.items()}
-        choices = (F.when(F.bool_and(F.when(text.isNotNull(), fit)), kind) for kind, fit in fits.items())
+        fits = (text.rlike(f"^({form})$") & text.try_cast(kind).isNotNull() for kind, form in INFERRED_TYPES.items())
+        choices = (F.when(F.bool_and(F.when(text.isNotNull(), fit)), kind) for kind, fit in zip(INFERRED_TYPES, fits))
         return F.coalesce(*choices, F.lit("string"))
 
     kinds = texts.agg(*(fitting_type(named(name)) for name in names)).first()

@@ -89,7 +89,8 @@ def _stored_in(path: str, rows: DataFrame) -> DataFrame:
 
 
 def _look_up(table: BucketedTable, layout: Layout, wanted: DataFrame, keys: list[str]) -> DataFrame:
-    return attach_by_key(table.read(layout, table.touched_by(wanted)), wanted.select(*keys).distinct(), keys, "left_semi")
+    rows = table.read(layout, table.touched_by(wanted))
+    return attach_by_key(rows, wanted.select(*keys).distinct(), keys, "left_semi")
 
 
 def _changes(affected: Ledger, new: DataFrame, study: Study) -> DataFrame:
