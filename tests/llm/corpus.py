@@ -15,7 +15,7 @@ SYLLABLES = {
 }
 
 # Names that the operators use for their own columns along the way.
-WORKING_NAMES = """doc _doc0 _result0 _found0 _place _turn0 _windows0 key label draw hash first last start end
+WORKING_NAMES = """doc _doc0 _result0 _found0 _place0 _turn0 _windows0 key label draw hash first last start end
     word uses item seed tokens scope rank root leader content metadata has_text a.b""".split()
 
 

@@ -1,6 +1,7 @@
 """Greedy string tiling, and finding benchmark items in documents. The items are made up for the test."""
 
 import random
+from itertools import product
 
 import numpy as np
 import pytest
@@ -47,7 +48,8 @@ def test_no_pair_is_lost_to_shared_templates_or_a_full_filter(spark, table, monk
         return " ".join(words[start : start + draw.randint(3, 30)]) + draw.choice(["", " gap"])
 
     texts = [" ".join(fragment(item.split()) for _ in range(3)) for item in items * 4]
-    coverages = [(k, i, brute_force.coverage(item, text)) for k, text in enumerate(texts) for i, item in enumerate(items)]
+    pairs = product(enumerate(texts), enumerate(items))
+    coverages = [(key, number, brute_force.coverage(item, text)) for (key, text), (number, item) in pairs]
     docs, benchmark = documents(spark, list(enumerate(texts))), table(SCHEMAS["benchmark"], *enumerate(items))
     found = benchmark_matches(docs, benchmark, threshold=threshold).drop("tiles")
     assert_rows(found, [pair for pair in coverages if pair[2] >= threshold])

@@ -13,7 +13,8 @@ from tillwise.llm.queries import deduplicated_lines
 
 def test_later_runs_go_and_short_repeats_stay(spark):
     passage = prose(1, 50)
-    texts = ["a\nb\nc\nd\n" + passage, "x\n a\n\nb\r\nc\nd\n\ny", "a\nb\nz\nc\nd", f"p\n{passage}\nq", "k\nl\nm\nk\nl\nm"]
+    texts = ["a\nb\nc\nd\n" + passage, "x\n a\n\nb\r\nc\nd\n\ny", "a\nb\nz\nc\nd", f"p\n{passage}\nq"]
+    texts.append("k\nl\nm\nk\nl\nm")
     cleaned = drop_repeated_lines(documents(spark, list(enumerate(texts))[::-1])).orderBy("doc_id").collect()
     assert [row.text for row in cleaned] == [texts[0], "x\n\ny", texts[2], "p\nq", "k\nl\nm"]
     assert [list(map(tuple, row.removed)) for row in cleaned] == [[], [(1, 5)], [], [(1, 1)], [(3, 5)]]
@@ -32,7 +33,8 @@ def test_runs_among_very_common_lines_match_brute_force(spark, min_lines, min_wo
     lines = ["", "hot", "hot", "hot", " hot ", *(prose(seed, 1 + seed**2) for seed in range(9))]
     texts = ["\n".join(draw.choices(lines, k=draw.randint(0, 25))) for _ in range(150)]
     cleaned = drop_repeated_lines(documents(spark, list(enumerate(texts))), min_lines=min_lines, min_words=min_words)
-    assert_rows(cleaned.select("doc_id", "text"), enumerate(brute_force.without_repeated_runs(texts, min_lines, min_words)))
+    expected = brute_force.without_repeated_runs(texts, min_lines, min_words)
+    assert_rows(cleaned.select("doc_id", "text"), enumerate(expected))
 
 
 def test_odd_rows(spark):

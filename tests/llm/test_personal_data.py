@@ -12,13 +12,15 @@ from tillwise.llm.personal_data import find_personal_data, mask_personal_data, s
 from tillwise.llm.queries import personal_data_spans
 
 SCAN = scanner()
-BITS = [*"@@..  --+()019aZ_%é\n", "255", "256", "0001", "1.2.3", "4111 1111 1111 1111", "+1 (555) 010", "b@c.d", "000000"]
+BITS = [*"@@..  --+()019aZ_%é\n", "255", "256", "0001", "1.2.3", "b@c.d", "000000"]
+BITS += ["4111 1111 1111 1111", "+1 (555) 010"]
 
 
 @settings(max_examples=3000, deadline=None, database=None)
 @given(st.lists(st.sampled_from(BITS), max_size=25).map("".join))
 def test_the_parsers_find_exactly_what_the_patterns_find(text):
-    assert [item for item in SCAN(text) if item[0] in PERSONAL_DATA_RULES] == brute_force.spans(PERSONAL_DATA_RULES, text)
+    found = [item for item in SCAN(text) if item[0] in PERSONAL_DATA_RULES]
+    assert found == brute_force.spans(PERSONAL_DATA_RULES, text)
 
 
 @pytest.mark.parametrize(

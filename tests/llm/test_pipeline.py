@@ -23,7 +23,7 @@ FOOTER = "ka ki\nku ta\nto na"
 @pytest.fixture(scope="module")
 def corpus_dir(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("corpus")
-    rows = [(100 + 30 * n + seed, prose(seed, 60, lang), lang) for n, lang in enumerate(SYLLABLES) for seed in range(30)]
+    rows = [(key, prose(key, 60, lang), lang) for key, lang in enumerate([*SYLLABLES] * 30, 100)]
     rows += [
         (1, " ".join(prose(40, 30, lang) for lang in SYLLABLES)),
         (2, f"{prose(41, 40)}\n{FOOTER}"),
@@ -39,7 +39,8 @@ def corpus_dir(spark, tmp_path_factory) -> str:
 
 def test_every_stage_takes_effect_and_clean_documents_stay(spark, corpus_dir, tmp_path):
     tokens = {row.doc_id: row for row in corpus_pipeline.run(spark, corpus_dir, str(tmp_path)).collect()}
-    stages = [{row.doc_id: row for row in spark.read.parquet(f"{tmp_path}/{name}").collect()} for name, _ in corpus_pipeline.STAGES]
+    written = (spark.read.parquet(f"{tmp_path}/{name}").collect() for name, _ in corpus_pipeline.STAGES)
+    stages = [{row.doc_id: row for row in rows} for rows in written]
     planted = [sorted(key for key in kept if key < 100) for kept in stages]
     assert planted == [[2, 3, 4, 5, 6], [2, 3, 4, 5, 6], [2, 3, 4, 6], [2, 3, 4], [2, 3, 4]]
     assert len(tokens) == 93 and all(row.round_trip for row in tokens.values())

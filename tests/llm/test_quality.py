@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.brute_force import area_under_curve
 from tests.llm.corpus import WORKING_NAMES, documents, odd_rows, prose
@@ -40,7 +39,7 @@ def test_calibration_recovers_true_log_odds():
 
 
 def test_the_sample_stays_within_its_bound_despite_a_crowd_of_copies(spark):
-    rows = spark.range(30_000).select((F.col("id") % 2).alias("label"), F.xxhash64(F.least("id", F.lit(20_000))).alias("draw"))
+    rows = spark.range(30_000).selectExpr("id % 2 AS label", "xxhash64(least(id, 20000)) AS draw")
     sizes = dict(sample_classes(rows, {0: 15_000, 1: 15_000}, {0: 300, 1: 30}).groupBy("label").count().collect())
     assert 150 < sizes[0] <= 300 and 5 < sizes[1] < 50
 
@@ -48,7 +47,8 @@ def test_the_sample_stays_within_its_bound_despite_a_crowd_of_copies(spark):
 def test_odd_rows_and_odd_labels(spark, table):
     good = [(key, prose(key, 60), "aa", "web", 300) for key in range(100, 130)]
     junk = [(key, "$$$ ".join(prose(key, 60).split()), None, None, None) for key in range(130, 160)]
-    given = [(key, int(key < 130)) for key in range(101, 159)] + [(101, 1), (102, 0), (None, 0), (3, None), (4, 9), (999, 1)]
+    given = [(key, int(key < 130)) for key in range(101, 159)]
+    given += [(101, 1), (102, 0), (None, 0), (3, None), (4, 9), (999, 1)]
     rows = [*odd_rows(), *good, *junk]
     scores = score_documents(documents(spark, rows, *WORKING_NAMES, "quality", "keep"), table(LABELS, *given)).collect()
     assert_rows([row[:1] for row in scores], [row[:1] for row in rows])

@@ -76,7 +76,8 @@ def test_decoding_odd_ids(table, library):
 
 def test_the_piece_report_matches_the_library(spark, library, small_dir):
     texts = ask(f"SELECT doc_id, text FROM '{small_dir}/documents.parquet'", small_dir)
-    assert_rows(piece_ids(spark, small_dir), [(key, ids := library.encode(text), len(ids), True) for key, text in texts])
+    expected = [(key, ids := library.encode(text), len(ids), True) for key, text in texts]
+    assert_rows(piece_ids(spark, small_dir), expected)
 
 
 @pytest.mark.parametrize(
@@ -85,7 +86,8 @@ def test_the_piece_report_matches_the_library(spark, library, small_dir):
 )
 def test_counts_are_the_librarys_wherever_the_join_happens(spark, jumbles, name, max_common):
     rows, count = odd_rows(*jumbles), library_counter(name)
-    result = count_tokens(documents(spark, rows, *WORKING_NAMES, "n_tokens"), tokenizer_file(name), max_common=max_common)
+    docs = documents(spark, rows, *WORKING_NAMES, "n_tokens")
+    result = count_tokens(docs, tokenizer_file(name), max_common=max_common)
     found = result.collect()
     assert_extras_kept(result, found)
     assert_rows([(row.doc_id, row.text, row.n_tokens) for row in found], [(*row, count(row[1])) for row in rows])

@@ -77,7 +77,8 @@ def find_credentials(docs: DataFrame, key: str = "doc_id", text: str = "text", r
 
     def describe(part: Column) -> Column:
         kind, role = (_property(part["shape"], name).alias(name) for name in ("kind", "role"))
-        return F.struct(kind, part["start"].alias("start"), part["end"].alias("end"), role, part["partner"].alias("partner"))
+        start, end, partner = (part[name].alias(name) for name in ("start", "end", "partner"))
+        return F.struct(kind, start, end, role, partner)
 
     in_order = F.sort_array(F.collect_list(F.struct("start", "shape", "end", "partner")))
     found = reported.groupBy("doc").agg(F.transform(in_order, describe).alias("credentials"))

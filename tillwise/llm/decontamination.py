@@ -12,8 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.columns import unused_name
 from tillwise.llm.batches import list_array, map_rows, map_texts, struct_array
-from tillwise.llm.documents import identified_texts, identity, unused_name, with_results
+from tillwise.llm.documents import identified_texts, identity, with_results
 from tillwise.llm.tiling import greedy_tiles
 from tillwise.llm.words import RollingHash, Words, scramble, split_words
 from tillwise.operators.joins import attach_by_key
@@ -27,6 +28,7 @@ MAX_FILTER_CELLS = 1 << 23
 # A seed sets four bits of one cell. The six bits from each of these places on say which.
 FILTER_SHIFTS = (40, 46, 52, 58)
 
+ITEM = "tokens array<long>, seeds array<long>"
 EXCERPT = "array<struct<seeds array<long>, tokens array<long>, starts array<int>, ends array<int>>>"
 TILES = "array<struct<start long, end long, tokens long>>"
 
@@ -91,7 +93,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, key: str, text: str, min_tile:
     """`doc`, `item`, `tiles` and `coverage` of the pairs that reach the threshold."""
     if min_tile < 1 or not 0 < threshold <= 1:
         raise ValueError("min_tile must be at least 1, and threshold above 0 and at most 1")
-    tokenized = map_texts(F.col("text"), partial(_item_tokens, length=min_tile), "tokens array<long>, seeds array<long>")
+    tokenized = map_texts(F.col("text"), partial(_item_tokens, length=min_tile), ITEM)
     items = identified_texts(benchmark, "item_id", "text").distinct().select("doc", tokenized.alias("parts"))
     items = checkpoint(items.select(F.col("doc").alias("item"), "parts.*"))
 

@@ -1,12 +1,12 @@
 """The corpus tables, what identifies a document, and how results get back onto its row."""
 
 import os
-from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import named
+from tillwise.functions.columns import named, unused_name
+from tillwise.operators.joins import attach_by_key
 from tillwise.sources.tables import table_path
 
 SCHEMAS = {
@@ -52,12 +52,6 @@ def identified_texts(docs: DataFrame, key: str, text: str) -> DataFrame:
     return docs.select(identity(key, text).alias("doc"), text_of(text).alias("text"))
 
 
-def unused_name(frame: DataFrame, stem: str) -> str:
-    """A name for a working column that `frame` does not have."""
-    taken = {name.lower() for name in frame.columns}
-    return next(name for number in count() if (name := f"_{stem}{number}") not in taken)
-
-
 def with_fields(frame: DataFrame, result: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any columns of the same names."""
     name = unused_name(frame, "result")
@@ -69,7 +63,7 @@ def with_results(docs: DataFrame, results: DataFrame, key: str, text: str) -> Da
     """Add the columns of `results`, which has at most one row per `doc`; they are null where it has none."""
     doc, found = unused_name(docs, "doc"), unused_name(docs, "found")
     packed = results.select(F.col("doc").alias(doc), F.struct(*results.drop("doc").columns).alias(found))
-    joined = docs.withColumn(doc, identity(key, text)).join(packed, doc, "left")
+    joined = attach_by_key(docs.withColumn(doc, identity(key, text)), packed, [doc], salt=False)
     return with_fields(joined, F.col(found)).drop(doc, found)
 
 

@@ -49,7 +49,8 @@ def train_language_model(
     Rows with a null label are ignored, and repeated texts count once. Without any label, the only language
     is `und`. More than `max_languages` labels are an error.
     """
-    labelled = docs.select(named(label).cast("string").alias("label"), text_of(text).alias("text")).dropna(subset="label")
+    labelled = docs.select(named(label).cast("string").alias("label"), text_of(text).alias("text"))
+    labelled = labelled.where(F.col("label").isNotNull())
     counts = dict(labelled.groupBy("label").count().limit(max_languages + 1).collect())
     if len(counts) > max_languages:
         raise ValueError(f"{label} has more than {max_languages} values; raise max_languages if that is meant")
@@ -80,7 +81,9 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
     return with_fields(docs, _identified(model, text))
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, text: str = "text", min_score: float = MIN_SCORE) -> DataFrame:
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, text: str = "text", min_score: float = MIN_SCORE
+) -> DataFrame:
     """The rows, unchanged, in which one language holds at least the share `min_score` of the words.
 
     That rejects texts that are null or without letters, and jumbles in which no language leads.
@@ -107,7 +110,8 @@ def _identify(model: LanguageModel, texts: pa.StringArray) -> pa.StructArray:
     runs = owners * len(names) + labels
     firsts, lasts = np.flatnonzero(np.diff(runs, prepend=-1)), np.flatnonzero(np.diff(runs, append=-1))
     origins = words.text_starts[owners[firsts]]
-    spans = struct_array(lang=names.take(labels[firsts]), start=words.starts[firsts] - origins, end=words.ends[lasts] - origins)
+    starts, ends = words.starts[firsts] - origins, words.ends[lasts] - origins
+    spans = struct_array(lang=names.take(labels[firsts]), start=starts, end=ends)
     return struct_array(
         lang_pred=names.take(np.where(lengths > 0, totals.argmax(axis=0), len(model.languages))),
         score=np.round(totals.max(axis=0) / np.maximum(lengths, 1), 6),

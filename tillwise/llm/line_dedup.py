@@ -13,12 +13,12 @@ from collections.abc import Iterator
 from itertools import accumulate
 
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import named
+from tillwise.functions.columns import named, unused_name
 from tillwise.llm.batches import map_each_text, map_rows
-from tillwise.llm.documents import identified_texts, text_of, unused_name, with_results
+from tillwise.llm.documents import identified_texts, text_of, with_results
 from tillwise.operators.joins import attach_by_key
 from tillwise.runtime import checkpoint
 
@@ -74,20 +74,21 @@ def _repeated_windows(texts: DataFrame, min_lines: int, min_words: int) -> DataF
     selected = F.transform("selected", lambda line: F.struct(line.alias("line"), F.col("hashes")[line].alias("hash")))
     positions = outlines.select("doc", F.inline(selected))
     shared = positions.groupBy("hash").count().where("count > 1").select("hash")
-    matched = attach_by_key(positions, shared, ["hash"], "left_semi").groupBy("doc").agg(F.collect_list("line").alias("lines"))
+    joined = attach_by_key(positions, shared, ["hash"], "left_semi")
+    matched = joined.groupBy("doc").agg(F.collect_list("line").alias("lines"))
 
     reached = map_rows([F.col("hashes"), F.col("words"), F.col("lines")], extend, RUNS)
     extended = outlines.join(matched, "doc").withColumn("windows", reached)
-    hashed = F.transform(
-        "windows",
-        lambda run: run.withField("hash", F.xxhash64(F.slice("hashes", run["first"] + 1, run["last"] - run["first"] + 1))),
-    )
-    extensions = checkpoint(extended.select("doc", F.inline(hashed)))
+    extensions = checkpoint(extended.select("doc", F.inline(F.transform("windows", _with_hash))))
     place = F.struct("doc", "first")
     earliest = extensions.groupBy("hash").agg(F.min(place).alias("earliest"), F.count("*").alias("copies"))
     return attach_by_key(extensions, earliest.where("copies > 1"), ["hash"], "inner").where(place > F.col("earliest"))
 
 
+def _with_hash(run: Column) -> Column:
+    return run.withField("hash", F.xxhash64(F.slice("hashes", run["first"] + 1, run["last"] - run["first"] + 1)))
+
+
 def winnow(hashes: list[int], words: list[int], min_lines: int, min_words: int) -> dict[int, list[tuple[int, int]]]:
     """The lines that are the rightmost minimum of a window, each with the first and last line of those windows."""
     selected = defaultdict(list)

@@ -84,8 +84,8 @@ def score_documents(
     views = labelled_views(docs, labels, key, text, label, metadata)
     model = co_train(views.where("has_text"), settings)
     scores = _scores(model) if isinstance(model, QualityModel) else dict.fromkeys(SCORES, F.lit(model))
-    scored = views.select("key", *(F.when(F.col("has_text"), scores[name]).otherwise(0.0).alias(name) for name in SCORES))
-    return scored.select(F.col("key").alias(key), *SCORES, (F.col("quality_score") >= 0.5).alias("keep"))
+    columns = (F.when(F.col("has_text"), scores[name]).otherwise(0.0).alias(name) for name in SCORES)
+    return views.select(F.col("key").alias(key), *columns).withColumn("keep", F.col("quality_score") >= 0.5)
 
 
 def labelled_views(
@@ -98,9 +98,10 @@ def labelled_views(
         content_view(text_of(text)).alias("content"),
         metadata_view(docs, text_of(text), metadata).alias("metadata"),
     )
-    given = labels.select(named(key).alias("key"), named(label).try_cast("double").alias("label")).where("label IN (0, 1)")
-    agreed = given.groupBy("key").agg(F.avg("label").alias("label")).where("label IN (0, 1)")
-    return checkpoint(attach_by_key(views, agreed.withColumn("label", F.col("label").cast("int")), ["key"], salt=False))
+    is_binary = F.col("label").isin(0, 1)
+    given = labels.select(named(key).alias("key"), named(label).try_cast("double").alias("label")).where(is_binary)
+    agreed = given.groupBy("key").agg(F.avg("label").alias("label")).where(is_binary)
+    return checkpoint(attach_by_key(views, agreed.select("key", F.col("label").cast("int")), ["key"], salt=False))
 
 
 def co_train(views: DataFrame, settings: CoTraining) -> QualityModel | float:

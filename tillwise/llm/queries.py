@@ -66,7 +66,8 @@ def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     model = train_language_model(load_corpus_table(spark, sf_dir, "documents").where(~held_out))
     identified = identify_language(_documents(spark, sf_dir), model)
-    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", F.size("lang_spans").alias("n_spans"))
+    spans = F.size("lang_spans").alias("n_spans")
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", spans)
 
 
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,9 +8,10 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.functions.columns import unused_name
 from tillwise.llm.batches import map_each_text
 from tillwise.llm.components import connected_components
-from tillwise.llm.documents import identified_texts, identity, unused_name
+from tillwise.llm.documents import identified_texts, identity
 from tillwise.llm.gray_index import close_links
 from tillwise.operators.joins import attach_by_key
 from tillwise.runtime import checkpoint
@@ -85,6 +86,7 @@ def _with_leaders(docs: DataFrame, key: str, text: str, shingle_words: int, max_
     rows = checkpoint(identified_texts(docs, key, text).select("doc", fingerprint.alias("fingerprint")))
     distinct = checkpoint(rows.groupBy("fingerprint").agg(F.min("doc").alias("doc")))
     roots = connected_components(close_links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
-    rooted = checkpoint(distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")))
+    rooted = distinct.join(roots, "fingerprint", "left")
+    rooted = checkpoint(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
     leaders = attach_by_key(rooted.drop("doc"), rooted.groupBy("root").agg(F.min("doc").alias("leader")), ["root"])
     return attach_by_key(rows, leaders.drop("root"), ["fingerprint"])
