@@ -3,13 +3,16 @@
 import subprocess
 import sys
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from tests.llm.corpus import SYLLABLES, WORKING_NAMES, documents, odd_rows, prose
-from tillwise.llm.documents import SCHEMAS, tokenizer_file
+from tests.support import assert_rows, rows_of
+from tillwise.llm.documents import SCHEMAS, load_corpus_table, tokenizer_file
 from tillwise.llm.personal_data import scanner
 from tillwise.llm.pre_tokens import read_pre_tokenizer
 from tillwise.llm.queries import COUNTING_TOKENIZER, PIECE_MODEL
@@ -57,6 +60,24 @@ def test_each_stage_on_odd_rows_and_on_none(spark, corpus_dir, stage, kept):
     assert stage(spark, documents(spark, []), corpus_dir).collect() == []
 
 
+def test_tables_with_other_types_and_columns_of_nothing_but_nulls_are_read(spark, tmp_path):
+    stored = {"doc_id": pa.array([1], pa.int32()), "text": ["ka"], "lang": [None], "source": [None], "n_chars": [2.0]}
+    pq.write_table(pa.table(stored | {"extra": [0]}), tmp_path / "documents.parquet")
+    assert_rows(load_corpus_table(spark, str(tmp_path), "documents"), [(1, "ka", None, None, 2)])
+
+
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
+def test_failed_tasks_change_no_stages_result(spark, corpus_dir, stage):
+    def fails_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("this executor is lost")
+
+    docs = load_corpus_table(spark, corpus_dir, "documents")
+    disturbed = stage(spark, docs.mapInArrow(fails_once, docs.schema), corpus_dir)
+    assert rows_of(disturbed) == rows_of(stage(spark, docs, corpus_dir))
+
+
 def test_task_functions_run_where_the_package_is_not_installed():
     scan, tokenizer = scanner(), read_pre_tokenizer(tokenizer_file(COUNTING_TOKENIZER))
     task = cloudpickle.dumps(lambda: (len(scan("a@b.c")), simhash(""), tokenizer.count(tokenizer.split("a b")[1])))

@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillwise.functions.columns import named, unused_name
 from tillwise.operators.joins import attach_by_key
@@ -19,8 +20,9 @@ SCHEMAS = {
 
 
 def load_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan one of the corpus tables in a folder of Parquet tables."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Scan one of the corpus tables in a folder. Corpora come from many tools, so columns are cast as declared."""
+    stored = spark.read.parquet(table_path(data_dir, name))
+    return stored.select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(SCHEMAS[name])))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
