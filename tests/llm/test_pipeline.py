@@ -19,7 +19,7 @@ from tillwise.llm.queries import COUNTING_TOKENIZER, PIECE_MODEL
 from tillwise.llm.simhash import simhash
 from tillwise.sources.tables import local_table
 
-ITEM = prose(500, 30)
+ITEM = prose(5000, 30)
 FOOTER = "ka ki\nku ta\nto na"
 
 

@@ -77,7 +77,7 @@ def _common_counts(texts: DataFrame, tokenizer: PreTokenizer, max_common: int) -
                 uses = Counter()
                 for one in batch["text"][rows].to_pylist():
                     uses.update(split(one))
-                columns = pa.array(uses.keys(), pa.string()), pa.array(uses.values(), pa.int64())
+                columns = [pa.array(uses.keys(), pa.string()), pa.array(uses.values(), pa.int64())]
                 yield pa.record_batch(columns, ["word", "uses"])
 
     tallies = texts.select("text").sample(SAMPLED_SHARE, seed=0).mapInArrow(tally, "word string, uses long")
