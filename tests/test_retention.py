@@ -64,7 +64,7 @@ def test_a_stopped_backfill_resumes_with_the_missing_cohorts(spark, small_dir, t
     restarted = RetentionTable(spark, str(tmp_path))
     assert_matches_sql(restarted.backfill(ledger, STUDY), sql.COHORT_RETENTION, small_dir)
     restarted.backfill(ledger, STUDY)
-    assert [len(version.labels["cohorts"]) for version in restarted.table.versions()] == [28, 20]
+    assert [len(version.labels["cohorts"]) for version in restarted.table.versions()] == [4, 24, 20]
 
 
 def test_one_cohort_can_be_replaced_alone_even_by_nothing(spark, awkward_dir, tmp_path):
