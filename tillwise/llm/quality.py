@@ -33,6 +33,7 @@ SCORES = ("content_score", "metadata_score", "quality_score")
 # Every so many labelled documents, one is kept from the classifiers in order to calibrate them.
 CALIBRATION_STRIDE = 4
 SCORED_ROWS = 1024
+SAMPLE_ORDER = [("label", "ascending"), ("draw", "ascending")]
 
 
 class CoTraining(NamedTuple):
@@ -52,8 +53,6 @@ class QualityModel(NamedTuple):
     classifiers: list[Classifier]
     calibrations: np.ndarray
     combination: np.ndarray
-    # How many pseudo-labels each view has received.
-    received: list[int]
 
     def probabilities(self, *views: pa.StructArray) -> np.ndarray:
         """For each document, the probability that it is good by each view and by both."""
@@ -81,36 +80,39 @@ def score_documents(
     examples of both classes, every text gets the smoothed share of good ones, 0.5 if there are none. Rows
     with a null or repeated key are all scored. Other columns are ignored, and an empty table gives no rows.
     """
-    views = labelled_views(docs, labels, key, text, label, metadata)
-    model = co_train(views.where("has_text"), settings)
+    views = checkpoint(
+        docs.select(
+            named(key).alias("key"),
+            text_of(text).rlike(r"\S").alias("has_text"),
+            content_view(text_of(text)).alias("content"),
+            metadata_view(docs, text_of(text), metadata).alias("metadata"),
+        )
+    )
+    model = co_train(views.where("has_text"), _agreed_labels(labels, key, label), settings)
     scores = _scores(model) if isinstance(model, QualityModel) else dict.fromkeys(SCORES, F.lit(model))
     columns = (F.when(F.col("has_text"), scores[name]).otherwise(0.0).alias(name) for name in SCORES)
     return views.select(F.col("key").alias(key), *columns).withColumn("keep", F.col("quality_score") >= 0.5)
 
 
-def labelled_views(
-    docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, metadata: Sequence[str]
-) -> DataFrame:
-    """Both views of every row, with its `label` if it has one, stored for the rounds to read."""
-    views = docs.select(
-        named(key).alias("key"),
-        text_of(text).rlike(r"\S").alias("has_text"),
-        content_view(text_of(text)).alias("content"),
-        metadata_view(docs, text_of(text), metadata).alias("metadata"),
-    )
+def _agreed_labels(labels: DataFrame, key: str, label: str) -> DataFrame:
     is_binary = F.col("label").isin(0, 1)
     given = labels.select(named(key).alias("key"), named(label).try_cast("double").alias("label")).where(is_binary)
     agreed = given.groupBy("key").agg(F.avg("label").alias("label")).where(is_binary)
-    return checkpoint(attach_by_key(views, agreed.select("key", F.col("label").cast("int")), ["key"], salt=False))
+    return agreed.select("key", F.col("label").cast("int"))
 
 
-def co_train(views: DataFrame, settings: CoTraining) -> QualityModel | float:
-    """The co-trained model, or only the smoothed share of good documents if a class has no example."""
-    views = views.select("label", *VIEWS, F.xxhash64(*VIEWS, F.lit(settings.seed)).alias("draw"))
-    labelled, unlabelled = views.where(F.col("label").isNotNull()), views.where(F.col("label").isNull())
+def co_train(views: DataFrame, labels: DataFrame, settings: CoTraining) -> QualityModel | float:
+    """The co-trained model, or only the smoothed share of good documents if a class has no example.
+
+    Labels meet only the keys. The views stay where they are stored, and the bounded sample is sent to them.
+    """
+    views = views.select("key", *VIEWS, F.xxhash64(*VIEWS, F.lit(settings.seed)).alias("draw"))
+    labelled = checkpoint(attach_by_key(views.select("key", "draw"), labels, ["key"], "inner", salt=False).drop("key"))
     counts = dict(labelled.groupBy("label").count().collect())
     good_share = (counts.get(1, 0) + 1) / (sum(counts.values()) + 2)
-    sample = sample_classes(labelled, counts, _quotas(settings.max_labelled, good_share)).toArrow().sort_by("label")
+    chosen = F.broadcast(sample_classes(labelled, counts, _quotas(settings.max_labelled, good_share)))
+    sample = views.join(chosen, "draw").dropDuplicates(["label", "draw"]).select("label", *VIEWS, "draw")
+    sample = sample.toArrow().sort_by(SAMPLE_ORDER)
     if len(sample["label"].unique()) < 2:
         return good_share
 
@@ -119,7 +121,7 @@ def co_train(views: DataFrame, settings: CoTraining) -> QualityModel | float:
     received = [given.slice(0, 0) for _ in VIEWS]
     model = _fit(given, received, calibration)
     for turn in range(settings.rounds):
-        passed = _pseudo_labels(unlabelled, model, good_share, settings, turn)
+        passed = _pseudo_labels(views, labels, model, good_share, settings, turn)
         for learner, new in enumerate(reversed(passed)):
             new = new.filter(pc.invert(pc.is_in(new["draw"], received[learner]["draw"])))
             received[learner] = pa.concat_tables([received[learner], new.cast(given.schema)])
@@ -134,23 +136,23 @@ def _quotas(total: int, good_share: float) -> dict[int, int]:
 
 
 def _pseudo_labels(
-    unlabelled: DataFrame, model: QualityModel, good_share: float, settings: CoTraining, turn: int
+    views: DataFrame, labels: DataFrame, model: QualityModel, good_share: float, settings: CoTraining, turn: int
 ) -> list[pa.Table]:
-    """For each view, a fresh draw from all documents that it is sure of, labelled as it sees them."""
+    """For each view, a fresh draw from all documents that it is sure of, less those that have a real label."""
 
     def verdict(teacher: int) -> Column:
         score = F.col("scores")[SCORES[teacher]]
         return 2 * teacher + F.when(score >= settings.confidence, 1).when(score <= 1 - settings.confidence, 0)
 
     verdicts = F.explode(F.array_compact(F.array(verdict(0), verdict(1))))
-    sure = unlabelled.withColumn("scores", _scores(model)).select(
-        verdicts.alias("label"), *VIEWS, F.col("draw").alias("document"), F.xxhash64("draw", F.lit(turn)).alias("draw")
-    )
+    draws = F.col("draw").alias("document"), F.xxhash64("draw", F.lit(turn)).alias("draw")
+    sure = views.withColumn("scores", _scores(model)).select("key", verdicts.alias("label"), *VIEWS, *draws)
     per_class = _quotas(settings.passed_per_round, good_share)
     quotas = {2 * teacher + label: quota for teacher in (0, 1) for label, quota in per_class.items()}
-    drawn = sample_classes(sure, dict(sure.groupBy("label").count().collect()), quotas).toArrow()
-    teachers, labels = np.divmod(drawn["label"].to_numpy(), 2)
-    passed = pa.table({"label": labels, **{view: drawn[view] for view in VIEWS}, "draw": drawn["document"]})
+    drawn = sample_classes(sure, dict(sure.groupBy("label").count().collect()), quotas)
+    drawn = drawn.join(labels, "key", "left_anti").toArrow().sort_by(SAMPLE_ORDER)
+    teachers, guesses = np.divmod(drawn["label"].to_numpy(), 2)
+    passed = pa.table({"label": guesses, **{view: drawn[view] for view in VIEWS}, "draw": drawn["document"]})
     return [passed.filter(teachers == teacher) for teacher in (0, 1)]
 
 
@@ -163,7 +165,7 @@ def _fit(given: pa.Table, received: list[pa.Table], calibration: pa.Table) -> Qu
     margins = _margins(classifiers, [calibration[view].combine_chunks() for view in VIEWS])
     calibrations = np.stack([fit_calibration(column[:, None], truth) for column in margins.T])
     combination = fit_calibration(margins * calibrations[:, 0] + calibrations[:, 1], truth)
-    return QualityModel(classifiers, calibrations, combination, [len(rows) for rows in received])
+    return QualityModel(classifiers, calibrations, combination)
 
 
 def _margins(classifiers: list[Classifier], views: Sequence[pa.StructArray]) -> np.ndarray:
