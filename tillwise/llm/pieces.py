@@ -20,7 +20,8 @@ from tillwise.llm.viterbi import NO_PIECE, Segmenter
 from tillwise.llm.words import code_points
 
 BLANK = "▁"
-# A word is searched once per slice of texts, in blocks of a bounded number of characters.
+# A task remembers the first so many words that it meets. New ones are searched in blocks of bounded size.
+REMEMBERED_WORDS = 1 << 17
 SLICE_BYTES = 1 << 21
 BLOCK_CHARACTERS = 1 << 16
 DECODED_IDS = 1 << 19
@@ -68,13 +69,14 @@ def decode_pieces(encoded: DataFrame, model_file: str, ids: str = "ids", output:
 
 
 class _Encoder:
-    """Turns a slice of texts into ids, searching each distinct word once."""
+    """Turns slices of texts into ids, searching only the distinct words that it does not remember."""
 
     def __init__(
         self, segmenter: Segmenter, normalizer: SentencePieceProcessor, bare: SentencePieceProcessor, byte_ids: list
     ):
         self._segmenter, self._normalizer, self._bare = segmenter, normalizer, bare
         self._byte_ids = np.array(byte_ids, np.int32)
+        self._known_words, self._known_ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         normalized = [self._normalizer.normalize(text) for text in texts.to_pylist()]
@@ -83,14 +85,21 @@ class _Encoder:
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts * codes.itemsize), pa.py_buffer(codes)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        example = np.empty(len(words.dictionary), np.intp)
-        example[words.indices.to_numpy()] = np.arange(len(words))
-
-        encoded = self._encode_words(codes, cuts[example], np.diff(cuts)[example]).take(words.indices)
+        encoded = self._look_up(pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers))
         ids, offsets = encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
         return list_array(offsets, ids) if len(self._byte_ids) else self._fuse_unknown(offsets, ids)
 
+    def _look_up(self, words: pa.LargeBinaryArray) -> pa.ListArray:
+        """The ids of words that are given as UTF-32. The known ones come first in the dictionary."""
+        known = len(self._known_words)
+        distinct = pa.concat_arrays([self._known_words, words]).dictionary_encode()
+        _, offsets, content = distinct.dictionary.buffers()
+        bounds = np.frombuffer(offsets, np.int64, len(distinct.dictionary) + 1)[known:] // 4
+        new = self._encode_words(np.frombuffer(content, np.uint32, bounds[-1]), bounds[:-1], np.diff(bounds))
+        ids = pa.concat_arrays([self._known_ids, new])
+        self._known_words, self._known_ids = distinct.dictionary[:REMEMBERED_WORDS], ids[:REMEMBERED_WORDS]
+        return ids.take(distinct.indices[known:])
+
     def _encode_words(self, codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
         order = np.argsort(-lengths)
         overlong, usual = np.split(order, [np.count_nonzero(lengths > LONGEST_WORD)])

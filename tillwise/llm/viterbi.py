@@ -41,6 +41,8 @@ class Segmenter:
         self._inner_pairs = np.zeros(1 << PAIR_BITS, bool)
         self._inner_pairs[np.delete(_pair_slots(codes), offsets[1:-1] - 1)] = True
         self._merges = _MergeOrder(pieces, self.scores, self.longest) if by_merges else None
+        if self._merges:
+            self.scores = np.where(self._merges.can_build, 0, -np.inf)
 
     def word_starts(self, codes: np.ndarray) -> np.ndarray:
         """Marks the characters that no piece ties to the one before, such as a blank after a letter.
@@ -68,7 +70,8 @@ class Segmenter:
             pieces, origins = lattice[slots, sizes[0] : 0 : -1], slots[:, None] - sizes
             totals = best[origins] + self.scores[pieces]
             if self._merges:
-                follows = np.flatnonzero((pieces != NO_PIECE) & (sizes < step))
+                # Exactly one step is allowed. The single character loses every tie, so it needs no test.
+                follows = np.flatnonzero((pieces != NO_PIECE) & (sizes < step) & (sizes > 1))
                 cuts = origins.ravel()[follows]
                 fused = self._merges.would_fuse(last_piece[cuts], pieces.ravel()[follows], cuts, lattice)
                 totals.put(follows[fused], -np.inf)
@@ -102,13 +105,11 @@ class Segmenter:
 
 
 class _MergeOrder:
-    """How BPE builds each piece: before every merge, its score and the lengths of the first and last part.
-
-    Pieces that BPE would never build from their own characters get the score of no piece at all.
-    """
+    """How BPE builds each piece: before every merge, its score and the lengths of the first and last part."""
 
     def __init__(self, pieces: Mapping[str, int], scores: np.ndarray, longest: int):
         self._scores, self._stride = scores, longest
+        self.can_build = np.isfinite(scores)
         self._next = np.full(len(scores) * longest, -np.inf, np.float32)
         self._head, self._tail = np.ones((2, len(scores) * longest), np.int16)
         score_of = dict(zip(pieces, scores[list(pieces.values())].tolist()))
@@ -117,7 +118,7 @@ class _MergeOrder:
             while len(parts) > 1:
                 offers = [score_of.get(left + right, -np.inf) for left, right in zip(parts, parts[1:])]
                 if (top := max(offers)) == -np.inf:
-                    scores[number] = -np.inf
+                    self.can_build[number] = False
                     break
                 at = offers.index(top)
                 parts[at : at + 2] = [parts[at] + parts[at + 1]]
@@ -132,13 +133,14 @@ class _MergeOrder:
         width = lattice.shape[1]
         while len(pairs):
             head, on_left, on_right = self._head[right], self._next[left], self._next[right]
-            across = self._scores.take(lattice.take((cuts + head) * width + np.minimum(self._tail[left] + head, width - 1)))
+            spanning = lattice.take((cuts + head) * width + np.minimum(self._tail[left] + head, width - 1))
+            across = self._scores.take(spanning)
             # Of equal scores the leftmost merge comes first.
             fuses = (across > on_left) & (across >= on_right)
             fused[pairs[fuses]] = True
             left_moves = on_left >= on_right
             going = np.flatnonzero(~fuses & (np.maximum(on_left, on_right) > -np.inf))
-            pairs, cuts, left, right = pairs[going], cuts[going], (left + left_moves)[going], (right + ~left_moves)[going]
+            pairs, cuts, left, right = (part[going] for part in (pairs, cuts, left + left_moves, right + ~left_moves))
         return fused
 
 
