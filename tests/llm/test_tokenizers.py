@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import WORKING_NAMES, assert_extras_kept, documents, odd_rows
 from tests.support import ask, assert_rows
+from tillwise.llm import pieces
 from tillwise.llm.documents import tokenizer_file
 from tillwise.llm.pieces import decode_pieces, encode_pieces
 from tillwise.llm.pre_tokens import read_pre_tokenizer
@@ -26,8 +27,8 @@ def library() -> SentencePieceProcessor:
 def jumbles(library) -> list[str]:
     """Pieces of the vocabulary run together at random, which makes for many close calls between them."""
     draw = random.Random(0)
-    pieces = [library.id_to_piece(number).replace("▁", " ") for number in range(259, library.vocab_size())]
-    pools = [pieces, pieces[:600], [*" \n\t'=-.aab1", "  ", "'s", "\r\n", "\x1c", "\x85", "<|endoftext|>", "𝔘"]]
+    parts = [library.id_to_piece(number).replace("▁", " ") for number in range(259, library.vocab_size())]
+    pools = [parts, parts[:600], [*" \n\t'=-.aab1", "  ", "'s", "\r\n", "\x1c", "\x85", "<|endoftext|>", "𝔘"]]
     runs = [sign * length + "x" for sign in " =a." for length in (*range(1, 40), 511, 700)]
     return ["".join(draw.choices(pool, k=60)) for pool in pools for _ in range(200)] + runs
 
@@ -74,6 +75,20 @@ def test_decoding_odd_ids(table, library):
     assert [row.decoded for row in decoded.collect()] == ["", "", "a  b", "⁇  ⁇  ⁇  ⁇ ", "�"]
 
 
+def test_verifying_shows_which_texts_do_not_come_back(spark):
+    docs = documents(spark, [(1, " a  b "), (2, "a▁b"), (3, None)], "round_trip")
+    verified = encode_pieces(docs, tokenizer_file(PIECE_MODEL), verify=True)
+    assert_rows(verified.select("doc_id", "round_trip"), [(1, True), (2, False), (3, True)])
+
+
+def test_remembered_and_forgotten_words_get_the_same_ids(spark, library, jumbles, monkeypatch):
+    monkeypatch.setattr(pieces, "SLICE_BYTES", 20_000)
+    monkeypatch.setattr(pieces, "REMEMBERED_WORDS", 3_000)
+    docs = documents(spark, list(enumerate(jumbles[::3] * 2))).coalesce(1)
+    encoded = encode_pieces(docs, tokenizer_file(PIECE_MODEL)).collect()
+    assert all(row.ids == library.encode(row.text) for row in encoded)
+
+
 def test_the_piece_report_matches_the_library(spark, library, small_dir):
     texts = ask(f"SELECT doc_id, text FROM '{small_dir}/documents.parquet'", small_dir)
     expected = [(key, ids := library.encode(text), len(ids), True) for key, text in texts]

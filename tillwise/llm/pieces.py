@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +14,8 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from tillwise.functions.columns import named
-from tillwise.llm.batches import bounded_slices, list_array, map_texts, offsets_of, ranges
-from tillwise.llm.documents import text_of
+from tillwise.llm.batches import bounded_slices, list_array, map_texts, offsets_of, ranges, struct_array
+from tillwise.llm.documents import text_of, with_fields
 from tillwise.llm.pre_tokens import bare_processor
 from tillwise.llm.viterbi import NO_PIECE, Segmenter
 from tillwise.llm.words import code_points
@@ -32,16 +33,28 @@ LONGEST_WORD = 512
 Piece = ModelProto.SentencePiece
 
 
-def encode_pieces(docs: DataFrame, model_file: str, text: str = "text", output: str = "ids") -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model_file: str, text: str = "text", output: str = "ids", verify: bool = False
+) -> DataFrame:
     """Add `output`: the ids that the SentencePiece model gives the text, without begin and end marks.
 
+    With `verify`, each task also decodes its ids, and `round_trip` tells whether that gives the text back.
+
     The file is read where the job is submitted and travels with the tasks. Strings such as `<s>` are
     ordinary text. Null and empty texts give no ids, and texts of any length are encoded whole. Of equally
     good paths, the one with the longer last piece wins. Each row stands alone, so repeats and nulls
-    elsewhere do not matter. An empty table stays empty, and a column named `output` is replaced.
+    elsewhere do not matter. An empty table stays empty, and columns of the new names are replaced.
     """
-    encoder = _encoder(Path(model_file).read_bytes())
-    return docs.withColumn(output, map_texts(text_of(text), encoder.encode, "array<int>", SLICE_BYTES))
+    encoder, decoder = _codec(Path(model_file).read_bytes())
+    if not verify:
+        return docs.withColumn(output, map_texts(text_of(text), encoder.encode, "array<int>", SLICE_BYTES))
+
+    def there_and_back(texts: pa.StringArray) -> pa.StructArray:
+        ids = encoder.encode(texts)
+        return struct_array(**{output: ids, "round_trip": pc.equal(decoder.decode(ids), texts)})
+
+    schema = f"`{output}` array<int>, round_trip boolean"
+    return with_fields(docs, map_texts(text_of(text), there_and_back, schema, SLICE_BYTES))
 
 
 def decode_pieces(encoded: DataFrame, model_file: str, ids: str = "ids", output: str = "decoded") -> DataFrame:
@@ -51,23 +64,31 @@ def decode_pieces(encoded: DataFrame, model_file: str, ids: str = "ids", output:
     a blank. A null or empty list gives an empty text. Begin and end marks vanish, null ids and those outside
     the vocabulary read as the unknown piece, and bytes that are not UTF-8 become U+FFFD.
     """
-    model = ModelProto.FromString(Path(model_file).read_bytes())
-    surfaces = pa.array([_surface(piece, model.trainer_spec.unk_surface) for piece in model.pieces])
-    unknown, prefix = model.trainer_spec.unk_id, b" " * model.normalizer_spec.add_dummy_prefix
+    _, decoder = _codec(Path(model_file).read_bytes())
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            lengths = pc.list_value_length(batch).fill_null(0).to_numpy()
-            for rows in bounded_slices(lengths, DECODED_IDS):
-                flat = batch[rows].flatten().fill_null(unknown).to_numpy()
-                known = np.where((flat >= 0) & (flat < len(surfaces)), flat, unknown)
-                joined = pc.binary_join(list_array(offsets_of(lengths[rows]), surfaces.take(known)), b"")
-                yield pa.array([raw.removeprefix(prefix).decode(errors="replace") for raw in joined.to_pylist()])
+            for rows in bounded_slices(batch.value_lengths().fill_null(0).to_numpy(), DECODED_IDS):
+                yield decoder.decode(batch[rows])
 
     return encoded.withColumn(output, decode(named(ids).cast("array<int>")))
 
 
+class _Decoder(NamedTuple):
+    """Turns lists of ids into texts: it joins the bytes that the pieces stand for, less the added `prefix`."""
+
+    surfaces: pa.BinaryArray
+    unknown: int
+    prefix: bytes
+
+    def decode(self, lists: pa.ListArray) -> pa.StringArray:
+        ids = lists.flatten().fill_null(self.unknown).to_numpy()
+        surfaces = self.surfaces.take(np.where((ids >= 0) & (ids < len(self.surfaces)), ids, self.unknown))
+        joined = pc.binary_join(list_array(offsets_of(lists.value_lengths().fill_null(0).to_numpy()), surfaces), b"")
+        return pa.array([raw.removeprefix(self.prefix).decode(errors="replace") for raw in joined.to_pylist()])
+
+
 class _Encoder:
     """Turns slices of texts into ids, searching only the distinct words that it does not remember."""
 
@@ -129,7 +150,7 @@ class _Encoder:
 
 
 @lru_cache(maxsize=2)
-def _encoder(content: bytes) -> _Encoder:
+def _codec(content: bytes) -> tuple[_Encoder, _Decoder]:
     model = ModelProto.FromString(content)
     spec = model.trainer_spec
     if spec.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE) or spec.treat_whitespace_as_suffix:
@@ -141,7 +162,9 @@ def _encoder(content: bytes) -> _Encoder:
     segmenter = Segmenter(pieces, scores, spec.unk_id, by_merges=spec.model_type == TrainerSpec.BPE)
     normalizer = SentencePieceProcessor(model_proto=content)
     byte_ids = [normalizer.piece_to_id(f"<0x{byte:02X}>") for byte in range(256 * spec.byte_fallback)]
-    return _Encoder(segmenter, normalizer, bare_processor(content), byte_ids)
+    surfaces = pa.array([_surface(piece, spec.unk_surface) for piece in model.pieces])
+    decoder = _Decoder(surfaces, spec.unk_id, b" " * model.normalizer_spec.add_dummy_prefix)
+    return _Encoder(segmenter, normalizer, bare_processor(content), byte_ids), decoder
 
 
 def _as_text(codes: np.ndarray) -> str:

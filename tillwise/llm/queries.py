@@ -11,7 +11,7 @@ from tillwise.llm.documents import load_corpus_table, text_of, tokenizer_file
 from tillwise.llm.language import identify_language, train_language_model
 from tillwise.llm.line_dedup import drop_repeated_lines
 from tillwise.llm.personal_data import find_personal_data
-from tillwise.llm.pieces import decode_pieces, encode_pieces
+from tillwise.llm.pieces import encode_pieces
 from tillwise.llm.quality import score_documents
 from tillwise.llm.simhash import near_duplicate_groups
 from tillwise.llm.token_counts import count_tokens
@@ -55,10 +55,8 @@ def piece_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def encoded_and_verified(docs: DataFrame) -> DataFrame:
     """`doc_id`, `ids`, `n_tokens` and `round_trip` for each row; a null text counts as empty."""
-    model = tokenizer_file(PIECE_MODEL)
-    decoded = decode_pieces(encode_pieces(docs, model), model)
-    round_trip = F.col("decoded") == text_of("text")
-    return decoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), round_trip.alias("round_trip"))
+    encoded = encode_pieces(docs, tokenizer_file(PIECE_MODEL), verify=True)
+    return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), "round_trip")
 
 
 def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
