@@ -18,7 +18,7 @@ def audit_levels(train: DataFrame, test: DataFrame) -> DataFrame:
     long = stack_sets(train, test).withColumns(texts).unpivot("origin", list(texts), "column_name", "category")
     cells = {"train_rows": "train", "test_rows": "test"}
     seen_in = F.when(F.col("test_rows") == 0, "train_only").when(F.col("train_rows") == 0, "test_only")
-    counts = crosstab(long, ["column_name", "category"], F.col("origin"), cells)
+    counts = crosstab(long, ["column_name", "category"], "origin", cells)
     return counts.withColumn("seen_in", seen_in.otherwise("both"))
 
 
