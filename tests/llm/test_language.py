@@ -75,6 +75,13 @@ def test_texts_without_letters_or_without_a_leading_language_are_rejected(spark,
     assert [row.doc_id for row in keep_identified(docs, model).collect()] == [1]
 
 
+def test_boilerplate_under_every_label_is_still_read_as_its_own_language(spark):
+    footer = prose(300, 60, "cc")
+    docs = documents(spark, [(key, f"{text[:200]} {footer}", lang) for key, text, lang in LABELLED])
+    [row] = identify_language(documents(spark, [(1, footer)]), train_language_model(docs)).collect()
+    assert (row.lang_pred, row.score) == ("cc", pytest.approx(1, abs=0.02))
+
+
 def test_without_labels_the_only_language_is_undetermined(spark):
     docs = documents(spark, [(1, "some words"), (2, None)])
     found = identify_language(docs, train_language_model(docs))

@@ -12,12 +12,14 @@ from tillwise.functions.columns import named
 from tillwise.llm.batches import list_array, map_texts, struct_array
 from tillwise.llm.crf import Chains, Field, features_of, train_field
 from tillwise.llm.documents import sample_classes, text_of, with_fields
-from tillwise.llm.words import split_words
+from tillwise.llm.words import RollingHash, Words, split_words
 
 UNDETERMINED = "und"
 MIN_SCORE = 0.5
 # Training text switches language after this many words on average.
 MEAN_RUN_WORDS = 24
+# So many words in a row that occur under two labels are boilerplate, and teach nothing about either.
+BOILERPLATE_WORDS = 4
 # A slice of texts has at most this many bytes times languages.
 SLICE_CELLS = 1 << 22
 
@@ -46,8 +48,9 @@ def train_language_model(
     `excerpt_characters` from anywhere in it. Runs of their words are shuffled into text that switches
     language, which is where the transitions are learned. The model does not depend on the order of rows.
 
-    Rows with a null label are ignored, and repeated texts count once. Without any label, the only language
-    is `und`. More than `max_languages` labels are an error.
+    Rows with a null label are ignored, repeated texts count once, and passages that occur under several
+    labels are left out. Without any label, the only language is `und`. More than `max_languages` labels are
+    an error.
     """
     labelled = docs.select(named(label).cast("string").alias("label"), text_of(text).alias("text"))
     labelled = labelled.where(F.col("label").isNotNull())
@@ -64,8 +67,9 @@ def train_language_model(
     random = np.random.default_rng(seed)
     runs = np.cumsum(random.random(len(words.hashes)) < 1 / MEAN_RUN_WORDS)
     switching = np.argsort(random.permutation(len(runs) + 1)[runs], kind="stable")
-    languages = languages.tolist() or [UNDETERMINED]
-    return LanguageModel(languages, train_field(words, switching, labels[words.owners()], len(languages)))
+    languages, labels = languages.tolist() or [UNDETERMINED], labels[words.owners()]
+    telling = switching[~_is_boilerplate(words, labels)[switching]]
+    return LanguageModel(languages, train_field(words, telling, labels, len(languages)))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -91,6 +95,15 @@ def keep_identified(
     return docs.where(_identified(model, text)["score"] >= min_score)
 
 
+def _is_boilerplate(words: Words, labels: np.ndarray) -> np.ndarray:
+    hashes = RollingHash(words.hashes).windows(BOILERPLATE_WORDS)
+    _, firsts, runs = np.unique(hashes, return_index=True, return_inverse=True)
+    disputed = np.isin(runs, runs[labels[: len(runs)] != labels[firsts[runs]]])
+    marked = np.zeros(len(labels), bool)
+    marked[np.flatnonzero(disputed)[:, None] + np.arange(BOILERPLATE_WORDS)] = True
+    return marked
+
+
 def _identified(model: LanguageModel, text: str) -> Column:
     return map_texts(text_of(text), partial(_identify, model), IDENTIFIED, SLICE_CELLS // max(4, len(model.languages)))
 
