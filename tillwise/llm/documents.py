@@ -20,9 +20,13 @@ SCHEMAS = {
 
 
 def load_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan one of the corpus tables in a folder. Corpora come from many tools, so columns are cast as declared."""
+    """Scan one of the corpus tables in a folder.
+
+    Corpora come from many tools, so columns are cast as declared, and one that is absent matters only if used.
+    """
     stored = spark.read.parquet(table_path(data_dir, name))
-    return stored.select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(SCHEMAS[name])))
+    declared = (field for field in StructType.fromDDL(SCHEMAS[name]) if field.name in stored.columns)
+    return stored.select(*(F.col(field.name).cast(field.dataType) for field in declared))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
