@@ -13,8 +13,8 @@ from tillwise.llm.batches import map_each_text
 from tillwise.llm.documents import text_of
 from tillwise.llm.words import RollingHash, code_points, scramble
 
-# At most this many hash values exist at a time, unless one text alone has more k-mers.
-BLOCK_CELLS = 1 << 18
+# So many hash values at a time fit the processor's cache. Only a text with more k-mers than that needs more.
+BLOCK_CELLS = 1 << 16
 
 
 def with_order_minhash(
