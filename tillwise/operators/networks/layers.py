@@ -12,7 +12,8 @@ import numpy as np
 KERNEL = 3
 
 # A step turns values into new ones, and also returns the function that carries their error back through it.
-Back = Callable[[np.ndarray], np.ndarray]
+# The first layer passes nothing back, since the inputs have nothing to learn.
+Back = Callable[[np.ndarray], np.ndarray | None]
 Stepped = tuple[np.ndarray, Back]
 Step = Callable[[np.ndarray], Stepped]
 
@@ -59,7 +60,7 @@ class Architecture:
     @property
     def block_rows(self) -> int:
         """How many rows to work on at once, so that their activations stay in the processor's cache."""
-        return 12 if self.filters else 288
+        return 32 if self.filters else 288
 
     def layers(self, parameters: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
         """Each layer's weight matrix and biases, as views of the flat `parameters`."""
@@ -126,7 +127,8 @@ def gradient(
         # Vanishing errors teach nothing, and subnormal numbers would slow every product to a crawl.
         error[np.abs(error) < 1e-12] = 0
         for back in reversed(way_back):
-            error = back(error)
+            if (error := back(error)) is None:
+                break
     return slopes
 
 
@@ -139,12 +141,12 @@ def _steps(network: Network, slopes: np.ndarray, random: np.random.Generator | N
         if depth:
             yield _relu
         if depth < convolutions:
-            yield _patches
+            yield partial(_convolve, weights, weight_slopes, depth > 0)
         else:
             yield _flatten
             if random and (rate := shape.dropout[depth - convolutions]):
                 yield partial(_drop_out, rate, random)
-        yield partial(_weigh, weights, weight_slopes)
+            yield partial(_weigh, weights, weight_slopes, depth > 0)
         # Pooling commutes with the bias and the ReLU, and leaves them a quarter of the values.
         if depth == convolutions - 1:
             yield partial(_pool, 1)
@@ -164,15 +166,12 @@ def _forward(shape: Architecture, steps: list[Step], inputs: np.ndarray) -> tupl
     return odds / odds.sum(axis=1, keepdims=True), way_back
 
 
-def _weigh(weights: np.ndarray, slopes: np.ndarray, values: np.ndarray) -> Stepped:
-    matrix = values.reshape(-1, len(weights))
+def _weigh(weights: np.ndarray, slopes: np.ndarray, passes_back: bool, values: np.ndarray) -> Stepped:
+    def back(error: np.ndarray) -> np.ndarray | None:
+        slopes[:] += values.T @ error
+        return error @ weights.T if passes_back else None
 
-    def back(error: np.ndarray) -> np.ndarray:
-        error = error.reshape(len(matrix), -1)
-        slopes[:] += matrix.T @ error
-        return (error @ weights.T).reshape(values.shape)
-
-    return (matrix @ weights).reshape(*values.shape[:-1], -1), back
+    return values @ weights, back
 
 
 def _shift(biases: np.ndarray, slopes: np.ndarray, values: np.ndarray) -> Stepped:
@@ -196,19 +195,30 @@ def _drop_out(rate: float, random: np.random.Generator, values: np.ndarray) -> S
     return values * factors, lambda error: np.multiply(error, factors, out=error)
 
 
-def _patches(images: np.ndarray) -> Stepped:
-    """Every 3 x 3 neighbourhood as a vector, which turns a convolution into a matrix product."""
+def _convolve(weights: np.ndarray, slopes: np.ndarray, passes_back: bool, images: np.ndarray) -> Stepped:
+    """A matrix product over all 3 x 3 neighbourhoods, laid out one image at a time so that they fit the cache."""
     windows = np.lib.stride_tricks.sliding_window_view(images, (KERNEL, KERNEL), axis=(1, 2))
     windows = windows.transpose(0, 1, 2, 4, 5, 3)
     count, height, width = windows.shape[:3]
-
-    def back(error: np.ndarray) -> np.ndarray:
-        total = np.zeros_like(images)
-        for row, column in np.ndindex(KERNEL, KERNEL):
-            total[:, row : row + height, column : column + width] += error.reshape(windows.shape)[:, :, :, row, column]
-        return total
-
-    return windows.reshape(count, height, width, -1), back
+    outputs = np.empty((count, height * width, weights.shape[1]), weights.dtype)
+    for patches, output in zip(windows, outputs):
+        np.matmul(patches.reshape(-1, len(weights)), weights, out=output)
+
+    def back(errors: np.ndarray) -> np.ndarray | None:
+        errors = errors.reshape(outputs.shape)
+        for patches, error in zip(windows, errors):
+            slopes[:] += patches.reshape(-1, len(weights)).T @ error
+        if not passes_back:
+            return None
+        by_offset = weights.reshape(KERNEL**2, images.shape[-1], -1).transpose(0, 2, 1).copy()
+        totals = np.zeros_like(images)
+        for total, error in zip(totals, errors):
+            for offset, share in enumerate(error @ by_offset):
+                row, column = divmod(offset, KERNEL)
+                total[row : row + height, column : column + width] += share.reshape(height, width, -1)
+        return totals
+
+    return outputs.reshape(count, height, width, -1), back
 
 
 def _pool(axis: int, images: np.ndarray) -> Stepped:
