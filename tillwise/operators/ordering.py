@@ -64,8 +64,8 @@ def period_index(keys: Sequence[str], order_by: str) -> Column:
     return F.row_number().over(Window.partitionBy(*keys).orderBy(order_by))
 
 
-def range_edges(frame: DataFrame, column: str) -> list[float]:
-    """Values that cut a numeric column of a scan into even ranges, a few for each shuffle partition.
+def range_edges(frame: DataFrame, column: str) -> list:
+    """Values that cut a scan's column of numbers or texts into even ranges, a few for each shuffle partition.
 
     Each task deals its rows into a few random lots and names one value of each. That sample is bounded by
     the number of ranges and tasks, whereas a quantile sketch this fine would be sent whole by every task.
@@ -74,11 +74,11 @@ def range_edges(frame: DataFrame, column: str) -> list[float]:
     lots = math.ceil(SAMPLES_PER_RANGE * ranges / max(1, frame.rdd.getNumPartitions()))
     dealt = frame.select(F.col(column).alias("value"), ((F.spark_partition_id() + F.rand(0)) * lots).alias("draw"))
     named_values = F.min_by("value", "draw").alias("value"), F.count("*").alias("rows")
-    sample = dealt.groupBy(F.floor("draw")).agg(*named_values).toArrow().sort_by("value")
+    sample = dealt.groupBy(F.floor("draw")).agg(*named_values).toArrow().drop_null().sort_by("value")
     if not len(sample):
         return []
-    shares = np.arange(1, ranges) / ranges
-    return np.quantile(sample["value"].to_numpy(), shares, method="inverted_cdf", weights=sample["rows"]).tolist()
+    reached = np.cumsum(sample["rows"])
+    return sample["value"].take(np.searchsorted(reached, np.arange(1, ranges) / ranges * reached[-1])).to_pylist()
 
 
 def approximate_quantiles(frame: DataFrame, column: str, shares: Iterable[float], error: float) -> list[float]:
