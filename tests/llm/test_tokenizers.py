@@ -69,6 +69,29 @@ def test_unigram_ids_are_the_librarys(spark, tmp_path, jumbles, byte_fallback):
     assert all(row.ids == unigram.encode(row.text) for row in encode_pieces(docs, tmp_path / "unigram.model").collect())
 
 
+@pytest.mark.parametrize("kind", [TrainerSpec.BPE, TrainerSpec.UNIGRAM])
+def test_user_defined_pieces_get_the_librarys_ids(spark, tmp_path, kind):
+    # The public vocabulary with markers, and for the unigram model scores, that are made up for the test.
+    model, draw = ModelProto.FromString(Path(tokenizer_file(PIECE_MODEL)).read_bytes()), random.Random(2)
+    model.trainer_spec.model_type = kind
+    if kind == TrainerSpec.UNIGRAM:
+        for piece in model.pieces:
+            piece.score = -draw.uniform(2, 16)
+        for piece in model.pieces[300:3000:7]:
+            piece.type = piece.UNUSED
+    markers = ["<turn>", "<turn>user", "n><t", "\n", "\n\n", "▁[REF]", "𝔘"]
+    for marker in markers:
+        model.pieces.add(piece=marker, type=ModelProto.SentencePiece.USER_DEFINED)
+    (path := tmp_path / "marked.model").write_bytes(model.SerializeToString())
+    marked = SentencePieceProcessor(model_file=str(path))
+
+    parts = [*(marker.replace("▁", " ") for marker in markers), "<", "tur", "n>", "use", "r", " the", "ing", "[REF]"]
+    docs = documents(spark, list(enumerate(["<tu", "rn>", *("".join(draw.choices(parts, k=20)) for _ in range(300))])))
+    encoded = encode_pieces(docs, path, verify=True).collect()
+    assert [(row.ids, row.round_trip) for row in encoded] == [(marked.encode(row.text), True) for row in encoded]
+    assert {number for row in encoded for number in row.ids} >= set(map(marked.piece_to_id, markers))
+
+
 def test_decoding_odd_ids(table, library):
     lists = [None, [], [1, *library.encode("a ▁b"), 2], [0, None, -1, 32_000], [library.piece_to_id("<0xE2>")]]
     decoded = decode_pieces(table("ids array<int>", *zip(lists)), tokenizer_file(PIECE_MODEL))

@@ -1,5 +1,6 @@
 """Encoding texts as SentencePiece ids and decoding them again, for unigram and BPE models."""
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -29,6 +30,8 @@ DECODED_IDS = 1 << 19
 # A search step costs the same for one word as for thousands. A longer run that cannot be cut, such as one
 # letter repeated, has no company, and gets the same ids from SentencePiece's own encoder.
 LONGEST_WORD = 512
+# What a user-defined piece of a unigram model scores for each byte after its first, as in SentencePiece itself.
+USER_PIECE_BONUS = 0.1
 
 Piece = ModelProto.SentencePiece
 
@@ -40,10 +43,12 @@ def encode_pieces(
 
     With `verify`, each task also decodes its ids, and `round_trip` tells whether that gives the text back.
 
-    The file is read where the job is submitted and travels with the tasks. Strings such as `<s>` are
-    ordinary text. Null and empty texts give no ids, and texts of any length are encoded whole. Of equally
-    good paths, the one with the longer last piece wins. Each row stands alone, so repeats and nulls
-    elsewhere do not matter. An empty table stays empty, and columns of the new names are replaced.
+    The file is read where the job is submitted and travels with the tasks. Control strings such as `<s>` are
+    ordinary text, while a model's user-defined pieces get their own ids.
+
+    Null and empty texts give no ids, and texts of any length are encoded whole. Of equally good paths, the
+    one with the longer last piece wins. Each row stands alone, so repeats and nulls elsewhere do not matter.
+    An empty table stays empty, and columns of the new names are replaced.
     """
     encoder, decoder = _codec(Path(model_file).read_bytes())
     if not verify:
@@ -90,26 +95,46 @@ class _Decoder(NamedTuple):
 
 
 class _Encoder:
-    """Turns slices of texts into ids, searching only the distinct words that it does not remember."""
+    """Turns slices of texts into ids, searching only the distinct words that it does not remember.
+
+    `frozen` pieces are never split or merged. Each is a word of its own, and known from the start.
+    """
 
     def __init__(
-        self, segmenter: Segmenter, normalizer: SentencePieceProcessor, bare: SentencePieceProcessor, byte_ids: list
+        self,
+        segmenter: Segmenter,
+        normalizer: SentencePieceProcessor,
+        bare: SentencePieceProcessor,
+        byte_ids: list[int],
+        frozen: dict[str, int],
     ):
         self._segmenter, self._normalizer, self._bare = segmenter, normalizer, bare
         self._byte_ids = np.array(byte_ids, np.int32)
-        self._known_words, self._known_ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
+        # In falling order, a piece is tried before those that it begins with.
+        self._frozen = re.compile("|".join(map(re.escape, sorted(frozen, reverse=True)))) if frozen else None
+        self._known_words = pa.array([piece.encode("utf-32-le") for piece in frozen], pa.large_binary())
+        self._known_ids = pa.array([[number] for number in frozen.values()], pa.list_(pa.int32()))
+        self._frozen_count = len(frozen)
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         normalized = [self._normalizer.normalize(text) for text in texts.to_pylist()]
         codes, text_offsets = code_points("".join(normalized)), offsets_of([len(text) for text in normalized])
         is_cut = np.append(self._segmenter.word_starts(codes), True)
         is_cut[text_offsets] = True
+        for start, end in self._frozen_spans(normalized, text_offsets):
+            is_cut[start:end] = False
+            is_cut[start] = is_cut[end] = True
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts * codes.itemsize), pa.py_buffer(codes)]
         encoded = self._look_up(pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers))
         ids, offsets = encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
         return list_array(offsets, ids) if len(self._byte_ids) else self._fuse_unknown(offsets, ids)
 
+    def _frozen_spans(self, texts: list[str], offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+        if self._frozen:
+            for text, offset in zip(texts, offsets):
+                yield from ((offset + match.start(), offset + match.end()) for match in self._frozen.finditer(text))
+
     def _look_up(self, words: pa.LargeBinaryArray) -> pa.ListArray:
         """The ids of words that are given as UTF-32. The known ones come first in the dictionary."""
         known = len(self._known_words)
@@ -118,7 +143,8 @@ class _Encoder:
         bounds = np.frombuffer(offsets, np.int64, len(distinct.dictionary) + 1)[known:] // 4
         new = self._encode_words(np.frombuffer(content, np.uint32, bounds[-1]), bounds[:-1], np.diff(bounds))
         ids = pa.concat_arrays([self._known_ids, new])
-        self._known_words, self._known_ids = distinct.dictionary[:REMEMBERED_WORDS], ids[:REMEMBERED_WORDS]
+        room = self._frozen_count + REMEMBERED_WORDS
+        self._known_words, self._known_ids = distinct.dictionary[:room], ids[:room]
         return ids.take(distinct.indices[known:])
 
     def _encode_words(self, codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
@@ -155,16 +181,24 @@ def _codec(content: bytes) -> tuple[_Encoder, _Decoder]:
     spec = model.trainer_spec
     if spec.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE) or spec.treat_whitespace_as_suffix:
         raise ValueError("only unigram and BPE models whose blanks lead their words are supported")
-    if any(piece.type in (Piece.USER_DEFINED, Piece.UNUSED) for piece in model.pieces):
-        raise ValueError("models with user-defined or unused pieces are not supported")
-    pieces = {piece.piece: number for number, piece in enumerate(model.pieces) if piece.type == Piece.NORMAL}
-    scores = np.array([piece.score for piece in model.pieces])
-    segmenter = Segmenter(pieces, scores, spec.unk_id, by_merges=spec.model_type == TrainerSpec.BPE)
+    pieces, user_defined, unused = (
+        {piece.piece: number for number, piece in enumerate(model.pieces) if piece.type == kind}
+        for kind in (Piece.NORMAL, Piece.USER_DEFINED, Piece.UNUSED)
+    )
+    scores, by_merges = np.array([piece.score for piece in model.pieces]), spec.model_type == TrainerSpec.BPE
+    if by_merges and unused:
+        raise ValueError("BPE models with unused pieces are not supported")
+    # BPE sets user-defined pieces aside before it merges. In a unigram model they compete with all others.
+    if not by_merges:
+        pieces |= user_defined
+        scores[list(user_defined.values())] = [USER_PIECE_BONUS * (len(piece.encode()) - 1) for piece in user_defined]
+    segmenter = Segmenter(pieces, scores, spec.unk_id, by_merges)
     normalizer = SentencePieceProcessor(model_proto=content)
     byte_ids = [normalizer.piece_to_id(f"<0x{byte:02X}>") for byte in range(256 * spec.byte_fallback)]
     surfaces = pa.array([_surface(piece, spec.unk_surface) for piece in model.pieces])
     decoder = _Decoder(surfaces, spec.unk_id, b" " * model.normalizer_spec.add_dummy_prefix)
-    return _Encoder(segmenter, normalizer, bare_processor(content), byte_ids), decoder
+    frozen = user_defined if by_merges else {}
+    return _Encoder(segmenter, normalizer, bare_processor(content), byte_ids, frozen), decoder
 
 
 def _as_text(codes: np.ndarray) -> str:
