@@ -36,8 +36,9 @@ def drop_repeated_lines(
 
     Earlier means in a document with a smaller key, or further up in the same one, so the first occurrence of
     every line stays. Lines are compared by 64-bit hashes, without the white space around them. Blank lines
-    neither count nor interrupt a run, and go if they lie within one. The new column `removed` lists the
-    `first` and `last` line, from 0, of each deleted run.
+    neither count nor interrupt a run, and go if they lie within one. Only whole lines go, so a passage that
+    repeats inside lines which otherwise differ stays. The new column `removed` lists the `first` and `last`
+    line, from 0, of each deleted run.
 
     Every row is kept: a null text stays null, and a text that loses all lines is empty. Texts of any length
     are read whole. Null keys come last, and different texts under one key are ordered by their hash. Rows
