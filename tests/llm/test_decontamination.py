@@ -16,6 +16,7 @@ from tillwise.llm.decontamination import benchmark_matches, drop_contaminated, f
 from tillwise.llm.documents import SCHEMAS
 from tillwise.llm.queries import benchmark_leaks
 from tillwise.llm.tiling import greedy_tiles
+from tillwise.llm.words import RollingHash
 
 TOKENS = st.lists(st.integers(0, 2), max_size=30)
 ITEM = prose(1, 30, "bb").split()
@@ -28,6 +29,13 @@ def test_tiles_are_those_of_the_plain_greedy_search(item, document, min_length):
     assert tiles == brute_force.greedy_tiles(item, document, min_length)
 
 
+def test_windows_whose_hashes_collide_make_no_tile():
+    # The Thue-Morse sequence and its complement differ everywhere, yet share any polynomial hash modulo 2 ** 64.
+    item = np.array([place.bit_count() % 2 for place in range(1024)], np.uint64)
+    assert RollingHash(item).windows(1024) == RollingHash(1 - item).windows(1024)
+    assert greedy_tiles(item, 1 - item, 5) == [(0, 512, 512), (512, 0, 512)]
+
+
 def test_a_reordered_and_restyled_passage_is_caught_with_its_spans(spark, table):
     parts = [" ".join(ITEM[20:]), "!! ".join(ITEM[:10]).upper(), "\n".join(ITEM[10:20])]
     text = f"😀 {parts[0]} {prose(2, 50)} {parts[1]}, filler: {parts[2]}."

@@ -21,7 +21,7 @@ class _Side:
     """A sequence of tokens, some of which tiles have marked."""
 
     def __init__(self, tokens: np.ndarray):
-        self.hashes = RollingHash(tokens)
+        self.tokens, self.hashes = tokens, RollingHash(tokens)
         self.marked = np.zeros(len(tokens), bool)
 
     def free_windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -34,12 +34,20 @@ class _Side:
         """Earlier tiles are at least as long, so none fits between the two ends of the window."""
         return not (self.marked[start] or self.marked[start + length - 1])
 
+    def first_match(self, starts: deque[int], run: np.ndarray) -> int | None:
+        """The first of `starts` at which `run` stands unmarked. Those in front that are used up are forgotten."""
+        while starts and not self.is_free(starts[0], len(run)):
+            starts.popleft()
+        free = (start for start in starts if self.is_free(start, len(run)))
+        return next((start for start in free if np.array_equal(self.tokens[start : start + len(run)], run)), None)
+
 
 def greedy_tiles(item: np.ndarray, document: np.ndarray, min_length: int) -> list[Tile]:
     """Mark the longest run of unmarked tokens that both have, again and again, down to `min_length`.
 
     No token is in two tiles, and the order of the tiles is free, so a passage still counts after its parts
-    were moved. Of equally long runs, the first in the item and then in the document is taken.
+    were moved. Of equally long runs, the first in the item and then in the document is taken. Hashes only
+    propose a tile; its tokens are compared before it is marked.
     """
     sides, tiles = (_Side(item), _Side(document)), []
     ceiling = min(len(item), len(document))
@@ -66,9 +74,9 @@ def _mark_all(item: _Side, document: _Side, length: int) -> list[Tile]:
     for there, window in zip(*(values.tolist() for values in document.free_windows(length))):
         offered[window].append(there)
     for here, window in zip(*(values.tolist() for values in item.free_windows(length))):
-        places = offered[window]
-        while places and item.is_free(here, length):
-            if document.is_free(there := places.popleft(), length):
+        if window in offered and item.is_free(here, length):
+            there = document.first_match(offered[window], item.tokens[here : here + length])
+            if there is not None:
                 item.marked[here : here + length] = document.marked[there : there + length] = True
                 tiles.append(Tile(here, there, length))
     return tiles
