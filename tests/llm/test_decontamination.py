@@ -33,6 +33,7 @@ def test_windows_whose_hashes_collide_make_no_tile():
     # The Thue-Morse sequence and its complement differ everywhere, yet share any polynomial hash modulo 2 ** 64.
     item = np.array([place.bit_count() % 2 for place in range(1024)], np.uint64)
     assert RollingHash(item).windows(1024) == RollingHash(1 - item).windows(1024)
+    assert greedy_tiles(item, 1 - item, 1024) == []
     assert greedy_tiles(item, 1 - item, 5) == [(0, 512, 512), (512, 0, 512)]
 
 
