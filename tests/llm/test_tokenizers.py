@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import WORKING_NAMES, assert_extras_kept, documents, odd_rows
 from tests.support import ask, assert_rows
-from tillwise.llm import pieces
+from tillwise.llm import pieces, viterbi
 from tillwise.llm.documents import tokenizer_file
 from tillwise.llm.pieces import decode_pieces, encode_pieces
 from tillwise.llm.pre_tokens import read_pre_tokenizer
@@ -92,6 +92,17 @@ def test_user_defined_pieces_get_the_librarys_ids(spark, tmp_path, kind):
     assert {number for row in encoded for number in row.ids} >= set(map(marked.piece_to_id, markers))
 
 
+@pytest.mark.parametrize("block_characters", [5, 100, 1 << 16])
+def test_long_runs_get_the_librarys_ids_wherever_their_blocks_end(spark, library, monkeypatch, block_characters):
+    monkeypatch.setattr(viterbi, "BLOCK_CHARACTERS", block_characters)
+    draw = random.Random(3)
+    runs = [unit * 1_003 for unit in ("a", " ", "-", "abc", "the", "█")]
+    runs += ["".join(draw.choices(letters, k=2_000)) for letters in ("ACGT", "aeinorst", "---=")]
+    docs = documents(spark, list(enumerate(f"so {run}𝔘" for run in runs)))
+    encoded = encode_pieces(docs, tokenizer_file(PIECE_MODEL), verify=True).collect()
+    assert [(row.ids, row.round_trip) for row in encoded] == [(library.encode(row.text), True) for row in encoded]
+
+
 def test_decoding_odd_ids(table, library):
     lists = [None, [], [1, *library.encode("a ▁b"), 2], [0, None, -1, 32_000], [library.piece_to_id("<0xE2>")]]
     decoded = decode_pieces(table("ids array<int>", *zip(lists)), tokenizer_file(PIECE_MODEL))

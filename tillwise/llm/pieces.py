@@ -17,18 +17,16 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 from tillwise.functions.columns import named
 from tillwise.llm.batches import bounded_slices, list_array, map_texts, offsets_of, ranges, struct_array
 from tillwise.llm.documents import text_of, with_fields
-from tillwise.llm.pre_tokens import bare_processor
-from tillwise.llm.viterbi import NO_PIECE, Segmenter
+from tillwise.llm.viterbi import BLOCK_CHARACTERS, NO_PIECE, Segmenter
 from tillwise.llm.words import code_points
 
 BLANK = "▁"
 # A task remembers the first so many words that it meets. New ones are searched in blocks of bounded size.
 REMEMBERED_WORDS = 1 << 17
 SLICE_BYTES = 1 << 21
-BLOCK_CHARACTERS = 1 << 16
 DECODED_IDS = 1 << 19
 # A search step costs the same for one word as for thousands. A longer run that cannot be cut, such as one
-# letter repeated, has no company, and gets the same ids from SentencePiece's own encoder.
+# letter repeated, has no company and is searched alone, with the same result.
 LONGEST_WORD = 512
 # What a user-defined piece of a unigram model scores for each byte after its first, as in SentencePiece itself.
 USER_PIECE_BONUS = 0.1
@@ -101,14 +99,9 @@ class _Encoder:
     """
 
     def __init__(
-        self,
-        segmenter: Segmenter,
-        normalizer: SentencePieceProcessor,
-        bare: SentencePieceProcessor,
-        byte_ids: list[int],
-        frozen: dict[str, int],
+        self, segmenter: Segmenter, normalizer: SentencePieceProcessor, byte_ids: list[int], frozen: dict[str, int]
     ):
-        self._segmenter, self._normalizer, self._bare = segmenter, normalizer, bare
+        self._segmenter, self._normalizer = segmenter, normalizer
         self._byte_ids = np.array(byte_ids, np.int32)
         # In falling order, a piece is tried before those that it begins with.
         self._frozen = re.compile("|".join(map(re.escape, sorted(frozen, reverse=True)))) if frozen else None
@@ -151,7 +144,8 @@ class _Encoder:
         order = np.argsort(-lengths)
         overlong, usual = np.split(order, [np.count_nonzero(lengths > LONGEST_WORD)])
         runs = (codes[start : start + length] for start, length in zip(starts[overlong], lengths[overlong]))
-        parts = [pa.array([self._bare.encode(_as_text(run)) for run in runs], pa.list_(pa.int32()))]
+        parts = [pa.array([], pa.list_(pa.int32()))]
+        parts += [self._spell(run, np.array([len(run)]), self._segmenter.segment_alone(run)) for run in runs]
         for block in bounded_slices(lengths[usual], BLOCK_CHARACTERS):
             sizes = lengths[usual[block]]
             letters = codes[ranges(starts[usual[block]], sizes)]
@@ -198,7 +192,7 @@ def _codec(content: bytes) -> tuple[_Encoder, _Decoder]:
     surfaces = pa.array([_surface(piece, spec.unk_surface) for piece in model.pieces])
     decoder = _Decoder(surfaces, spec.unk_id, b" " * model.normalizer_spec.add_dummy_prefix)
     frozen = user_defined if by_merges else {}
-    return _Encoder(segmenter, normalizer, bare_processor(content), byte_ids, frozen), decoder
+    return _Encoder(segmenter, normalizer, byte_ids, frozen), decoder
 
 
 def _as_text(codes: np.ndarray) -> str:

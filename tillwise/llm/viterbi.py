@@ -5,7 +5,7 @@ order instead, but its result is the only path on which no two neighbouring piec
 boundary. With all other steps forbidden, the same search finds exactly that path.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 
@@ -17,6 +17,8 @@ NO_PIECE = -1
 UNKNOWN_PENALTY = 10.0
 DIRECTORY_BITS = 18
 PAIR_BITS = 20
+# The lattice is built for so many characters at a time.
+BLOCK_CHARACTERS = 1 << 16
 
 
 class Segmenter:
@@ -84,6 +86,41 @@ class Segmenter:
             slots = backpointers[slots]
         return np.delete(path, firsts)
 
+    def segment_alone(self, codes: np.ndarray) -> np.ndarray:
+        """`segment` for a single word of any length, which has no others to share the cost of a step with.
+
+        The lattice is the same, but is built block by block, and its edges are followed one at a time.
+        """
+        best = memoryview(np.append(0, np.full(len(codes), -np.inf)))
+        last_piece, backpointers, path = map(memoryview, np.full((3, len(best)), NO_PIECE, np.int32))
+        for start in range(0, len(codes), BLOCK_CHARACTERS):
+            # A block begins early enough to hold its first pieces and those before them.
+            first = max(0, start - 2 * self.longest)
+            block = np.insert(codes[first : start + BLOCK_CHARACTERS], 0, 0)
+            lattice, fused = self._lattice(block, np.arange(len(block))), {}
+            for origin, slot, piece, score in self._edges(lattice[start - first + 1 :], start + 1):
+                if best[origin] + score <= best[slot]:
+                    continue
+                if self._merges and 0 < origin < slot - 1:
+                    if (pair := (last_piece[origin], piece)) not in fused:
+                        [fused[pair]] = self._merges.would_fuse(*np.array([*pair, origin - first])[:, None], lattice)
+                    if fused[pair]:
+                        continue
+                best[slot], last_piece[slot], backpointers[slot] = best[origin] + score, piece, origin
+
+        slot = len(codes)
+        while slot:
+            path[slot] = last_piece[slot]
+            slot = backpointers[slot]
+        return np.asarray(path[1:])
+
+    def _edges(self, lattice: np.ndarray, first_slot: int) -> Iterator[tuple[int, int, int, float]]:
+        """The origin, slot, id and score of each piece in some rows of a lattice, by slot and longest first."""
+        rows, columns = np.nonzero(lattice[:, self.longest : 0 : -1] != NO_PIECE)
+        slots, sizes = first_slot + rows, self.longest - columns
+        pieces = lattice[rows, sizes]
+        return zip(*(values.tolist() for values in (slots - sizes, slots, pieces, self.scores[pieces])))
+
     def _lattice(self, codes: np.ndarray, depths: np.ndarray) -> np.ndarray:
         """The id of the piece that ends in each slot, by its length. The last column stands for any longer."""
         lattice = np.full((len(codes), self.longest + 2), NO_PIECE, np.int32)
