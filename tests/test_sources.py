@@ -5,6 +5,7 @@ import struct
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -106,6 +107,16 @@ def test_a_stored_table_survives_a_failed_write(spark, table, tmp_path):
     assert_rows(first, [(1,)])
 
 
+def test_local_rows_are_a_version_like_any_other_and_pass_over_a_half_written_one(spark, table, tmp_path):
+    stored = StoredTable(spark, str(tmp_path), keep=2)
+    stored.write(table("state binary", (b"old",)), epoch=1)
+    stored.folder.write_bytes("v00000002/part-00000.parquet", b"cut off")
+    for epoch in (2, 3):
+        stored.write_local(pa.table({"state": [bytes([epoch, 0, 255])]}), epoch=epoch)
+    assert [version.labels["epoch"] for version in stored.versions()] == [3, 2]
+    assert [row.state for row in read_stored(spark, str(tmp_path)).collect()] == [bytes([3, 0, 255])]
+
+
 def test_a_writer_keeps_a_few_of_its_own_versions_and_finds_the_newest_without_listing(spark, tmp_path, monkeypatch):
     publish(spark.range(1), str(tmp_path), number=0)
     stored = StoredTable(spark, str(tmp_path), keep=2)

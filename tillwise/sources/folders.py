@@ -46,22 +46,26 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        """`write_bytes` for a text."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Add a small file that readers see either whole or not at all."""
-        self._write(f"{name}.draft", text, replace=False)
+        self._write(f"{name}.draft", content, replace=False)
         if not self._system.rename(self._new_path(self.child(f"{name}.draft")), self._new_path(self.child(name))):
             raise OSError(f"could not add {self.child(name)}")
 
     def write_hint(self, name: str, text: str) -> None:
         """Set the content of a small file. Readers may catch it half written and must not rely on it."""
-        self._write(name, text, replace=True)
+        self._write(name, text.encode(), replace=True)
 
     def remove(self, name: str) -> None:
         """Remove an entry. Callers pass only names that they made themselves in this run."""
         self._system.delete(self._new_path(self.child(name)), True)
 
-    def _write(self, name: str, text: str, replace: bool) -> None:
+    def _write(self, name: str, content: bytes, replace: bool) -> None:
         stream = self._system.create(self._new_path(self.child(name)), replace)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()

@@ -12,9 +12,12 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillwise.sources.csv_files import CSV_OPTIONS
@@ -75,17 +78,30 @@ class StoredTable:
 
     def write(self, frame: DataFrame, file_format: str = "parquet", **labels) -> Version:
         """Make `frame` the table's content and return the new version."""
-        number = next(self._numbers(), 0) + 1
-        name = _version_name(number)
+        name = self._next_name()
         frame.write.save(self.folder.child(name), file_format, **FORMAT_OPTIONS[file_format])
-        notes = {"format": file_format, "schema": frame.schema.jsonValue(), "labels": labels}
+        return self._complete(name, file_format, frame.schema, labels)
+
+    def write_local(self, table: pa.Table, **labels) -> Version:
+        """`write` for a few rows that the session already holds, such as a model's weights. It runs no job."""
+        name, content = self._next_name(), pa.BufferOutputStream()
+        pq.write_table(table, content, compression="none", use_dictionary=False, write_statistics=False)
+        self.folder.write_bytes(f"{name}/part-00000.parquet", content.getvalue().to_pybytes())
+        return self._complete(name, "parquet", from_arrow_schema(table.schema), labels)
+
+    def _next_name(self) -> str:
+        return _version_name(next(self._numbers(), 0) + 1)
+
+    def _complete(self, name: str, file_format: str, schema: StructType, labels: dict) -> Version:
+        """Let a written version count, and remove this writer's oldest if it has too many."""
+        notes = {"format": file_format, "schema": schema.jsonValue(), "labels": labels}
         self.folder.write_text(f"{name}/{MARKER}", json.dumps(notes))
         self.folder.write_hint(POINTER, name)
         if self._keep:
             self._published.append(name)
             if len(self._published) > self._keep:
                 self.folder.remove(self._published.pop(0))
-        return Version(self.folder.child(name), file_format, frame.schema, labels)
+        return Version(self.folder.child(name), file_format, schema, labels)
 
     def _numbers(self) -> Iterator[int]:
         """The versions' numbers, newest first. The folder is listed only for those before the pointer's."""
