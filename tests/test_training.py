@@ -16,7 +16,8 @@ from tillwise.operators.networks.layers import Architecture, Network, fresh_netw
 from tillwise.operators.networks.optimizers import Adadelta, Adam
 from tillwise.operators.networks.scoring import load_network, scorer, weight_table
 from tillwise.operators.networks.sensitivity import feature_sensitivity
-from tillwise.operators.networks.training import Recipe, examples, train_network
+from tillwise.operators.networks.training import AtLeast, Recipe, examples, train_network
+from tillwise.plans.digits import reader
 from tillwise.sources.store import StoredTable
 
 DENSE = Architecture((3,), hidden=(16, 8), dropout=(0.0, 0.2, 0.1))
@@ -146,6 +147,20 @@ def test_the_weights_follow_the_workers_and_not_the_tasks(planted, tmp_path, set
     np.testing.assert_array_equal(weights("b", 7), in_many_tasks)
 
 
+def test_the_reader_takes_more_workers_for_more_images():
+    recipe = Recipe(reader.ARCHITECTURE, Adadelta(), reader.EPOCHS, reader.BATCH_SIZE, reader.WORKERS)
+    assert [recipe.sized_for(images).workers for images in (500, 5000, 50_000, 500_000)] == [2, 2, 6, 24]
+    assert replace(recipe, workers=2).sized_for(500_000).workers == 2
+
+
+def test_workers_that_grew_train_like_the_same_number_given(planted, tmp_path):
+    def weights(folder: str, workers: int) -> np.ndarray:
+        recipe = replace(RECIPE, epochs=1, batch_size=2, workers=workers)
+        return train_network(planted(500), recipe, f"{tmp_path}/{folder}").network.parameters
+
+    np.testing.assert_array_equal(weights("grown", AtLeast(2)), weights("given", 6))
+
+
 def test_other_rows_start_afresh_and_validation_rows_teach_nothing(planted, tmp_path):
     def weights(rows, validation):
         return train_network(rows, replace(RECIPE, epochs=1), str(tmp_path), validation).network.parameters
