@@ -161,6 +161,33 @@ def test_workers_that_grew_train_like_the_same_number_given(planted, tmp_path):
     np.testing.assert_array_equal(weights("grown", AtLeast(2)), weights("given", 6))
 
 
+def test_the_session_fetches_one_state_an_epoch_however_many_legs(planted, tmp_path, monkeypatch):
+    rows, fetched = planted(300), []
+    to_arrow = type(rows).toArrow
+
+    def counting(frame):
+        fetched.append(to_arrow(frame))
+        return fetched[-1]
+
+    monkeypatch.setattr(type(rows), "toArrow", counting)
+    monkeypatch.setattr(slices, "MAX_SLICE_BATCHES", 3)
+    wide = replace(DENSE, hidden=(512, 512))
+    trained = train_network(rows, replace(RECIPE, architecture=wide, epochs=2), str(tmp_path))
+    state_bytes = 3 * trained.network.parameters.nbytes
+    assert sum(table.nbytes for table in fetched) == pytest.approx(2 * state_bytes, rel=0.01)
+
+
+def test_each_leg_goes_on_from_the_last_one_that_had_rows(planted, tmp_path, monkeypatch):
+    monkeypatch.setattr(training, "gradient", lambda network, *_: np.ones_like(network.parameters))
+    monkeypatch.setattr(slices, "MAX_SLICE_BATCHES", 1)
+    recipe = replace(RECIPE, optimizer=Adadelta(), epochs=1, batch_size=1, workers=1)
+    state = np.zeros((3, DENSE.size), np.float32)
+    state[0] = fresh_network(DENSE, recipe.seed).parameters
+    for step in range(6):
+        Adadelta().update(state, np.ones(DENSE.size, np.float32), step)
+    np.testing.assert_allclose(train_network(planted(6), recipe, str(tmp_path)).network.parameters, state[0], atol=1e-6)
+
+
 def test_other_rows_start_afresh_and_validation_rows_teach_nothing(planted, tmp_path):
     def weights(rows, validation):
         return train_network(rows, replace(RECIPE, epochs=1), str(tmp_path), validation).network.parameters
