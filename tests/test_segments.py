@@ -12,7 +12,7 @@ from tillwise.operators.clustering import seeding
 from tillwise.operators.clustering.distances import distance_histogram, pairwise_distances
 from tillwise.operators.clustering.kmeans import assign_nearest, fit_kmeans
 from tillwise.operators.clustering.mds import fit_axes
-from tillwise.operators.clustering.points import Points
+from tillwise.operators.clustering.points import Points, member_sums, nearest_members
 from tillwise.plans.survey import queries, segments, sql
 from tillwise.plans.survey.questionnaire import merge_wave
 
@@ -57,6 +57,21 @@ def test_ties_go_to_the_lowest_cluster(points):
     assert_rows(nearest.select("cluster", "squared_distance"), [(2, 0.04)])
 
 
+@pytest.mark.parametrize(("scale", "offset"), [(1, 0), (1e-5, 0), (1, 1e4), (1e19, 0), (1e30, 0)])
+def test_single_precision_never_changes_a_membership(scale, offset):
+    random = np.random.default_rng(0)
+    nearly_tied = random.integers(0, 3, (600, 5)) + random.choice([0, 1e-8, 1e-6, 0.3], (600, 1)) * random.random(5)
+    block, centre_sets = (scale * values + offset for values in (nearly_tied, random.integers(0, 3, (3, 4, 5)) * 1.0))
+    np.testing.assert_array_equal(member_sums(block, np.eye(600), centre_sets), nearest_members(block, centre_sets))
+
+
+def test_the_points_fill_whole_waves_of_tasks(spark, points, settings):
+    slots = spark.sparkContext.defaultParallelism
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(slots + 1)})
+    distinct = Points.of(points(np.arange(200)[:, None]), "v", 1)
+    assert (distinct.count, distinct.rows.rdd.getNumPartitions()) == (200, 2 * slots)
+
+
 def test_many_distinct_points_converge_to_a_good_split_from_few_candidates(points):
     random = np.random.default_rng(0)
     values = 2 * np.eye(6)[random.integers(0, 6, 10_000)] + random.normal(size=(10_000, 6))
