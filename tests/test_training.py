@@ -17,6 +17,7 @@ from tillwise.operators.networks.optimizers import Adadelta, Adam
 from tillwise.operators.networks.scoring import load_network, scorer, weight_table
 from tillwise.operators.networks.sensitivity import feature_sensitivity
 from tillwise.operators.networks.training import AtLeast, Recipe, examples, train_network
+from tillwise.plans.credit import model
 from tillwise.plans.digits import reader
 from tillwise.sources.store import StoredTable
 
@@ -153,6 +154,11 @@ def test_the_reader_takes_more_workers_for_more_images():
     assert replace(recipe, workers=2).sized_for(500_000).workers == 2
 
 
+def test_the_default_network_takes_more_workers_for_more_applicants():
+    recipe = Recipe(DENSE, Adam(), model.EPOCHS, model.BATCH_SIZE, model.WORKERS)
+    assert [recipe.sized_for(rows).workers for rows in (9000, 90_000, 250_000, 1_500_000)] == [4, 6, 12, 24]
+
+
 def test_workers_that_grew_train_like_the_same_number_given(planted, tmp_path):
     def weights(folder: str, workers: int) -> np.ndarray:
         recipe = replace(RECIPE, epochs=1, batch_size=2, workers=workers)
