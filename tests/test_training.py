@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, rows_of, stopping_after
 from tillwise.functions.metrics import binary_loss, threshold_accuracy
-from tillwise.operators.networks import slices, training
+from tillwise.operators.networks import scoring, slices, training
 from tillwise.operators.networks.history import cross_entropy, is_right
 from tillwise.operators.networks.layers import Architecture, Network, fresh_network, gradient, predict
 from tillwise.operators.networks.optimizers import Adadelta, Adam
@@ -230,6 +230,19 @@ def test_a_saved_network_loads_only_into_its_own_architecture(spark):
             load_network(saved, name, shape)
 
 
+def test_a_large_batch_is_scored_a_few_blocks_at_a_time(table, spark, monkeypatch):
+    def bounded(network, inputs):
+        if len(inputs) > 256:
+            raise MemoryError(f"{len(inputs)} rows at once")
+        return predict(network, inputs)
+
+    monkeypatch.setattr(scoring, "predict", bounded)
+    network, inputs, _ = random_case(CONVOLUTIONAL, rows=1500)
+    rows = table("id int, x array<double>", *((key, x if key % 7 else None) for key, x in enumerate(inputs.tolist())))
+    expected = [(key, output if key % 7 else None) for key, output in enumerate(predict(network, inputs).tolist())]
+    assert_rows(rows.repartition(1).select("id", scorer(spark, network)("x")), expected)
+
+
 def test_sensitivity_by_hand(table):
     network = Network(Architecture((3,), hidden=(), dropout=(0.0,)), np.array([2.0, -1.0, 0.0, 0.0]))
     ranking = feature_sensitivity(table("feature string, slot int", ("c", 2), ("a", 0), ("b", 1)), network)

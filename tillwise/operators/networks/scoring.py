@@ -11,6 +11,9 @@ from tillwise.operators.blocks import from_matrix, to_matrix
 from tillwise.operators.networks.layers import Architecture, Network, predict
 from tillwise.sources.tables import SCHEMAS, local_table
 
+# Only so many of the network's blocks of rows are widened to double precision at a time.
+BLOCKS_AT_ONCE = 8
+
 
 def weight_table(spark: SparkSession, network: Network, name: str) -> DataFrame:
     """A network as rows, with layers counted from 1 and neurons from 0."""
@@ -54,7 +57,10 @@ def scorer(spark: SparkSession, network: Network) -> Callable[[Column], Column]:
     def probabilities(inputs: pa.Array) -> pa.Array:
         exact = Network(shape, shared.value.astype(np.float64))
         outputs = np.zeros((len(inputs), shape.outputs))
-        outputs[np.asarray(inputs.is_valid())] = predict(exact, to_matrix(inputs.drop_null(), shape.width))
+        step = BLOCKS_AT_ONCE * shape.block_rows
+        for start in range(0, len(inputs), step):
+            rows = inputs.slice(start, step)
+            outputs[start + np.flatnonzero(rows.is_valid())] = predict(exact, to_matrix(rows.drop_null(), shape.width))
         return from_matrix(outputs, inputs.is_null())
 
     return probabilities
