@@ -1,5 +1,6 @@
 """Properties of the plans that matter on a cluster: pushdown, skew and single passes."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import executed_plan, rows_of
 from tillwise.operators.joins import attach_by_key, never_broadcast
 from tillwise.operators.ordering import range_edges, with_range
+from tillwise.plans.customers import persons
 from tillwise.plans.digits import queries as digits
 from tillwise.plans.retention import queries as retention
 from tillwise.plans.retention.audits import cohort_sizes
@@ -84,6 +86,15 @@ def test_an_account_with_a_third_of_the_closures_is_written_out_by_many_tasks(sp
     assert max(per_task) < sum(per_task) / 8
 
 
+def test_more_accounts_and_loans_are_shared_among_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(persons, "ITEMS_PER_TASK", 100)
+    rows = spark.range(1000).selectExpr("id % 2 AS person_id", "id % 500 AS account_id", "id % 100 AS loan_id")
+    rows = rows.selectExpr("*", "'01' AS branch", "date(NULL) AS opened_on", "int(person_id) AS defaulted")
+    overview = persons.summarize_persons(rows, rows, rows)
+    assert re.search(r"hashpartitioning\(.*loan_id#\w+, 20\)", executed_plan(overview))
+    assert rows_of(overview) == [(0, 250, None, 500, 50, 0, True), (1, 250, None, 500, 50, 50, True)]
+
+
 def test_ranges_stay_even_when_scores_crowd_near_zero(spark):
     rows = spark.range(50_000).select(F.pow(F.rand(1), 30).alias("score"))
     sizes = with_range(rows, "score", range_edges(rows, "score"), "range").groupBy("range").count()

@@ -1,28 +1,38 @@
 """One row per person, from every table that knows them."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import all_of
 from tillwise.operators.joins import union_rows
+from tillwise.runtime import shuffle_partitions
+
+# A task that drops repeats holds about so many accounts and loans in memory, at most.
+ITEMS_PER_TASK = 250_000
 
 
 def summarize_persons(accounts: DataFrame, applications: DataFrame, loans: DataFrame) -> DataFrame:
     """Each person's distinct accounts, applications and distinct loans; null where a source lacks them.
 
     The sources are stacked instead of joined. The first aggregation drops repeats and is keyed by account
-    and loan, so a person with very many of them is spread over the cluster.
+    and loan, so a person with very many of them is spread over the cluster. It holds nearly every row that it
+    reads, so its number of tasks follows the number of rows. Applications only need counting and pass it by.
     """
     stacked = union_rows(
         accounts.select("person_id", F.lit("account").alias("kind"), "account_id", "branch", "opened_on"),
-        applications.select("person_id", F.lit("application").alias("kind")),
         loans.select("person_id", F.lit("loan").alias("kind"), "loan_id", "defaulted"),
     )
+    item = ["person_id", "kind", "account_id", "branch", "loan_id"]
+    tasks = max(shuffle_partitions(accounts.sparkSession), math.ceil(stacked.count() / ITEMS_PER_TASK))
+    is_known = F.col("person_id").isNotNull()
+    applied = applications.where(is_known).select("person_id", F.lit("application").alias("kind"))
     items = (
-        stacked.where(F.col("person_id").isNotNull())
-        .groupBy("person_id", "kind", "account_id", "branch", "loan_id")
+        stacked.where(is_known)
+        .repartition(tasks, *item)
+        .groupBy(*item)
         .agg(
-            F.count("*").alias("copies"),
             F.min("opened_on").alias("opened_on"),
             F.bool_or(F.col("defaulted").eqNullSafe(1)).cast("int").alias("bad"),
         )
@@ -31,10 +41,10 @@ def summarize_persons(accounts: DataFrame, applications: DataFrame, loans: DataF
     def total(kind: str, amount: Column | int) -> Column:
         return F.sum(F.when(F.col("kind") == kind, amount))
 
-    persons = items.groupBy("person_id").agg(
+    persons = union_rows(items, applied).groupBy("person_id").agg(
         total("account", 1).alias("accounts"),
         F.min("opened_on").alias("first_opened_on"),
-        total("application", F.col("copies")).alias("applications"),
+        total("application", 1).alias("applications"),
         total("loan", 1).alias("loans"),
         total("loan", F.col("bad")).alias("bad_loans"),
     )
