@@ -102,6 +102,24 @@ def test_cohort_status_ends_where_the_members_do(spark, deliver, awkward_dir, bu
     assert_rows(deliver("account_closures", start), status_of(cohort_members(spark, awkward_dir)))
 
 
+def test_a_backlog_needs_no_look_ups_and_small_batches_go_on_from_it(spark, deliver, awkward_dir, monkeypatch):
+    look_up, limits, looked_up = cohort_status._look_up, iter([0, 0, 1_000_000]), []
+
+    def noting(*arguments):
+        looked_up[-1] = True
+        return look_up(*arguments)
+
+    def start(closures: DataFrame, folder: str) -> LiveTable:
+        monkeypatch.setattr(cohort_status, "LOOK_UPS_PER_BUCKET", next(limits))
+        looked_up.append(False)
+        ledger = load_ledger(spark, awkward_dir)._replace(closures=closures)
+        return cohort_status.track_cohort_status(ledger, STUDY, folder)
+
+    monkeypatch.setattr(cohort_status, "_look_up", noting)
+    assert_rows(deliver("account_closures", start), status_of(cohort_members(spark, awkward_dir)))
+    assert looked_up == [False, False, True]
+
+
 def test_a_small_batch_reads_only_its_buckets_and_old_versions_go(spark, small_dir, tmp_path, monkeypatch):
     ledger, read, buckets_read = load_ledger(spark, small_dir), BucketedTable.read, []
     one_account = cohorts.candidates(ledger.accounts, STUDY).dropna().orderBy("account_id", "branch").limit(1)
