@@ -1,6 +1,8 @@
 """The mini-batch arithmetic, and training across workers, legs, stops and failures."""
 
 import math
+import tracemalloc
+from collections.abc import Callable
 from dataclasses import replace
 
 import numpy as np
@@ -38,6 +40,15 @@ def mean_loss(outputs: np.ndarray, labels: np.ndarray) -> float:
     return -np.log(classes[np.arange(len(labels)), labels]).mean()
 
 
+def peak_bytes(work: Callable[[], object]) -> int:
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.fixture
 def planted(table):
     """Rows, sorted by class, whose label says whether two inputs have the same sign."""
@@ -62,6 +73,27 @@ def test_gradients_match_finite_differences(shape):
     np.testing.assert_allclose(gradient(network, inputs, labels, None), (ahead - behind) / 2e-6, atol=1e-6)
 
 
+@pytest.mark.parametrize(("channels", "filters"), [(1, (3,)), (2, (3,)), (1, (3, 4)), (1, (1, 2, 3))])
+def test_convolutions_of_any_depth_match_finite_differences_where_blank_margins_tie(channels, filters):
+    shape = replace(CONVOLUTIONAL, input_shape=(12, 10, channels), filters=filters)
+    network, inputs, labels = random_case(shape, rows=3)
+    inputs[0, : 8 * 10 * channels] = 0
+    steps = 1e-6 * np.eye(shape.size)
+    ahead, behind = (
+        np.array([mean_loss(predict(Network(shape, moved), inputs), labels) for moved in network.parameters + step])
+        for step in (steps, -steps)
+    )
+    np.testing.assert_allclose(gradient(network, inputs, labels, None), (ahead - behind) / 2e-6, atol=1e-6)
+
+
+def test_a_block_of_images_is_pooled_without_holding_all_its_responses():
+    shape = Architecture((26, 26, 1), hidden=(), dropout=(0.0,), filters=(64,))
+    network, inputs, labels = random_case(shape, rows=shape.block_rows)
+    responses = shape.block_rows * 24 * 24 * 64 * inputs.itemsize
+    assert peak_bytes(lambda: predict(network, inputs)) < responses
+    assert peak_bytes(lambda: gradient(network, inputs, labels, None)) < responses
+
+
 def test_dropout_silences_its_share_of_units_and_boosts_the_rest():
     shape = Architecture((1,), hidden=(4000,), dropout=(0.0, 0.4))
     parameters = np.zeros(shape.size)

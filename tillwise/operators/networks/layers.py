@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-KERNEL = 3
+from tillwise.operators.networks.convolution import KERNEL, convolve, convolve_and_pool
 
 # A step turns values into new ones, and also returns the function that carries their error back through it.
 # The first layer passes nothing back, since the inputs have nothing to learn.
@@ -140,17 +140,16 @@ def _steps(network: Network, slopes: np.ndarray, random: np.random.Generator | N
     for depth, ((weights, biases), (weight_slopes, bias_slopes)) in enumerate(layers):
         if depth:
             yield _relu
-        if depth < convolutions:
-            yield partial(_convolve, weights, weight_slopes, depth > 0)
+        if depth < convolutions - 1:
+            yield partial(convolve, weights, weight_slopes, depth > 0)
+        elif depth < convolutions:
+            # Pooling commutes with the bias and the ReLU, and leaves them a quarter of the values.
+            yield partial(convolve_and_pool, weights, weight_slopes, depth > 0)
         else:
             yield _flatten
             if random and (rate := shape.dropout[depth - convolutions]):
                 yield partial(_drop_out, rate, random)
             yield partial(_weigh, weights, weight_slopes, depth > 0)
-        # Pooling commutes with the bias and the ReLU, and leaves them a quarter of the values.
-        if depth == convolutions - 1:
-            yield partial(_pool, 1)
-            yield partial(_pool, 2)
         yield partial(_shift, biases, bias_slopes)
 
 
@@ -193,41 +192,3 @@ def _flatten(values: np.ndarray) -> Stepped:
 def _drop_out(rate: float, random: np.random.Generator, values: np.ndarray) -> Stepped:
     factors = (random.random(values.shape, np.float32) >= rate) * values.dtype.type(1 / (1 - rate))
     return values * factors, lambda error: np.multiply(error, factors, out=error)
-
-
-def _convolve(weights: np.ndarray, slopes: np.ndarray, passes_back: bool, images: np.ndarray) -> Stepped:
-    """A matrix product over all 3 x 3 neighbourhoods, laid out one image at a time so that they fit the cache."""
-    windows = np.lib.stride_tricks.sliding_window_view(images, (KERNEL, KERNEL), axis=(1, 2))
-    windows = windows.transpose(0, 1, 2, 4, 5, 3)
-    count, height, width = windows.shape[:3]
-    outputs = np.empty((count, height * width, weights.shape[1]), weights.dtype)
-    for patches, output in zip(windows, outputs):
-        np.matmul(patches.reshape(-1, len(weights)), weights, out=output)
-
-    def back(errors: np.ndarray) -> np.ndarray | None:
-        errors = errors.reshape(outputs.shape)
-        for patches, error in zip(windows, errors):
-            slopes[:] += patches.reshape(-1, len(weights)).T @ error
-        if not passes_back:
-            return None
-        by_offset = weights.reshape(KERNEL**2, images.shape[-1], -1).transpose(0, 2, 1).copy()
-        totals = np.zeros_like(images)
-        for total, error in zip(totals, errors):
-            for offset, share in enumerate(error @ by_offset):
-                row, column = divmod(offset, KERNEL)
-                total[row : row + height, column : column + width] += share.reshape(height, width, -1)
-        return totals
-
-    return outputs.reshape(count, height, width, -1), back
-
-
-def _pool(axis: int, images: np.ndarray) -> Stepped:
-    """The greater of every two neighbours along an axis."""
-    pairs = images.reshape(*images.shape[:axis], -1, 2, *images.shape[axis + 1 :])
-    first, second = np.moveaxis(pairs, axis + 1, 0)
-
-    def back(error: np.ndarray) -> np.ndarray:
-        to_first = error * (first >= second)
-        return np.stack([to_first, error - to_first], axis + 1).reshape(images.shape)
-
-    return np.maximum(first, second), back
