@@ -106,6 +106,20 @@ def test_dropout_silences_its_share_of_units_and_boosts_the_rest():
     np.testing.assert_allclose(bias_slopes, 1e-12 * weight_slopes[:, 0])
 
 
+def test_dropout_keeps_negative_units_silent_and_makes_no_copy_of_a_layer():
+    shape = Architecture((3,), hidden=(2000,), dropout=(0.0, 0.4))
+    network, inputs, labels = random_case(shape, rows=100)
+    (first, first_biases), (last, last_biases) = shape.layers(network.parameters)
+    kept = np.random.default_rng(0).random((100, 2000), np.float32) >= 0.4
+    hidden = np.maximum(inputs @ first + first_biases, 0) * kept / 0.6
+    error = (1 / (1 + np.exp(-hidden @ last - last_biases)) - labels[:, None]) / 100
+
+    (first_slopes, _), (last_slopes, _) = shape.layers(gradient(network, inputs, labels, np.random.default_rng(0)))
+    np.testing.assert_allclose(last_slopes, hidden.T @ error, atol=1e-9)
+    np.testing.assert_allclose(first_slopes, inputs.T @ (error @ last.T * (hidden > 0) / 0.6), atol=1e-9)
+    assert peak_bytes(lambda: gradient(network, inputs, labels, np.random.default_rng(0))) < 3.5 * hidden.nbytes
+
+
 @pytest.mark.parametrize("shape", [replace(DENSE, hidden=(512, 64)), CONVOLUTIONAL])
 def test_equal_rows_get_equal_bits_wherever_they_fall(shape):
     network, inputs, _ = random_case(shape, rows=1)

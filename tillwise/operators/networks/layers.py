@@ -138,7 +138,9 @@ def _steps(network: Network, slopes: np.ndarray, random: np.random.Generator | N
     convolutions = len(shape.filters)
     layers = zip(shape.layers(network.parameters), shape.layers(slopes))
     for depth, ((weights, biases), (weight_slopes, bias_slopes)) in enumerate(layers):
-        if depth:
+        if random and depth >= convolutions and (rate := shape.dropout[depth - convolutions]):
+            yield partial(_drop_out, rate, random, depth > 0)
+        elif depth:
             yield _relu
         if depth < convolutions - 1:
             yield partial(convolve, weights, weight_slopes, depth > 0)
@@ -147,8 +149,6 @@ def _steps(network: Network, slopes: np.ndarray, random: np.random.Generator | N
             yield partial(convolve_and_pool, weights, weight_slopes, depth > 0)
         else:
             yield _flatten
-            if random and (rate := shape.dropout[depth - convolutions]):
-                yield partial(_drop_out, rate, random)
             yield partial(_weigh, weights, weight_slopes, depth > 0)
         yield partial(_shift, biases, bias_slopes)
 
@@ -175,20 +175,28 @@ def _weigh(weights: np.ndarray, slopes: np.ndarray, passes_back: bool, values: n
 
 def _shift(biases: np.ndarray, slopes: np.ndarray, values: np.ndarray) -> Stepped:
     def back(error: np.ndarray) -> np.ndarray:
-        slopes[:] += error.reshape(-1, len(biases)).sum(axis=0)
+        slopes[:] += np.einsum("ij->j", error.reshape(-1, len(biases))) if of_images else error.sum(axis=0)
         return error
 
-    return np.add(values, biases, out=values), back
+    # NumPy is slow on runs as short as one pixel's channels.
+    of_images = values.ndim > 2
+    return np.add(values, np.tile(biases, (*values.shape[1:-1], 1)) if of_images else biases, out=values), back
 
 
 def _relu(values: np.ndarray) -> Stepped:
-    return np.maximum(values, 0, out=values), lambda error: np.multiply(error, values > 0, out=error)
+    # A row of zeros is compared faster than a single one.
+    np.maximum(values, np.zeros(values.shape[1:], values.dtype), out=values)
+    return values, lambda error: np.multiply(error, values > 0, out=error)
 
 
 def _flatten(values: np.ndarray) -> Stepped:
     return values.reshape(len(values), -1), lambda error: error.reshape(values.shape)
 
 
-def _drop_out(rate: float, random: np.random.Generator, values: np.ndarray) -> Stepped:
-    factors = (random.random(values.shape, np.float32) >= rate) * values.dtype.type(1 / (1 - rate))
-    return values * factors, lambda error: np.multiply(error, factors, out=error)
+def _drop_out(rate: float, random: np.random.Generator, with_relu: bool, values: np.ndarray) -> Stepped:
+    """Dropout in place. A ReLU before it shares its mask, and so takes no pass of its own either way."""
+    kept = random.random(values.shape, np.float32) >= rate
+    if with_relu:
+        kept &= values > 0
+    factors = kept.view(np.uint8) * values.dtype.type(1 / (1 - rate))
+    return np.multiply(values, factors, out=values), lambda error: np.multiply(error, factors, out=error)
