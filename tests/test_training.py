@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, rows_of, stopping_after
 from tillwise.functions.metrics import binary_loss, threshold_accuracy
-from tillwise.operators.networks import scoring, slices, training
+from tillwise.operators.networks import layers, scoring, slices, training
 from tillwise.operators.networks.history import cross_entropy, is_right
 from tillwise.operators.networks.layers import Architecture, Network, fresh_network, gradient, predict
 from tillwise.operators.networks.optimizers import Adadelta, Adam
@@ -120,6 +120,18 @@ def test_dropout_keeps_negative_units_silent_and_makes_no_copy_of_a_layer():
     assert peak_bytes(lambda: gradient(network, inputs, labels, np.random.default_rng(0))) < 3.5 * hidden.nbytes
 
 
+@pytest.mark.parametrize("busy", [[], [0], [599], [3, 255, 256, 511, 512], list(range(0, 600, 2))])
+def test_idle_neurons_are_left_out_on_the_way_back(busy):
+    random = np.random.default_rng(0)
+    weights, values, error = random.normal(size=(20, 600)), random.normal(size=(256, 20)), np.zeros((256, 600))
+    error[-1, busy] = random.normal(size=len(busy))
+    slopes, expected = np.ones_like(weights), error @ weights.T
+    _, back = layers._weigh(weights, slopes, True, values)
+    weights[:, error[-1] == 0] = np.nan
+    np.testing.assert_allclose(back(error), expected, atol=1e-12)
+    np.testing.assert_allclose(slopes, 1 + values.T @ error, atol=1e-12)
+
+
 @pytest.mark.parametrize("shape", [replace(DENSE, hidden=(512, 64)), CONVOLUTIONAL])
 def test_equal_rows_get_equal_bits_wherever_they_fall(shape):
     network, inputs, _ = random_case(shape, rows=1)

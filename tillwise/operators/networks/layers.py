@@ -3,14 +3,21 @@
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
+from operator import iadd
 from typing import NamedTuple
 
 import numpy as np
 
 from tillwise.operators.networks.convolution import KERNEL, convolve, convolve_and_pool
 
+# Leaving out a layer's idle neurons pays from so many rows up, if at most this share of the neurons is busy.
+LEAST_THINNED_ROWS = 128
+MOST_BUSY_SHARE = 0.6
+# Errors are summed over so many neighbouring neurons at a time, so that idle ones do not change the rounding.
+SUMMED_AT_ONCE = 256
+
 # A step turns values into new ones, and also returns the function that carries their error back through it.
 # The first layer passes nothing back, since the inputs have nothing to learn.
 Back = Callable[[np.ndarray], np.ndarray | None]
@@ -167,12 +174,29 @@ def _forward(shape: Architecture, steps: list[Step], inputs: np.ndarray) -> tupl
 
 def _weigh(weights: np.ndarray, slopes: np.ndarray, passes_back: bool, values: np.ndarray) -> Stepped:
     def back(error: np.ndarray) -> np.ndarray | None:
+        if passes_back and len(error) >= LEAST_THINNED_ROWS:
+            busy = (error != 0).any(axis=0)
+            if busy.mean() <= MOST_BUSY_SHARE:
+                return _back_through_busy(weights, slopes, values, error, busy)
         slopes[:] += values.T @ error
         return error @ weights.T if passes_back else None
 
     return values @ weights, back
 
 
+def _back_through_busy(
+    weights: np.ndarray, slopes: np.ndarray, values: np.ndarray, error: np.ndarray, busy: np.ndarray
+) -> np.ndarray:
+    """The way back through a dense layer, without the neurons whose error is 0 in every row and so adds nothing."""
+    neurons = np.flatnonzero(busy)
+    # One idle neuron goes last and stands in for all of them.
+    thinned = error.take(np.append(neurons, busy.argmin()), axis=1, mode="clip")
+    slopes += (values.T @ thinned).take(np.where(busy, busy.cumsum() - 1, len(neurons)), axis=1, mode="clip")
+    chosen = weights.take(neurons, axis=1, mode="clip")
+    ends = neurons.searchsorted(range(0, len(busy) + SUMMED_AT_ONCE, SUMMED_AT_ONCE))
+    return reduce(iadd, (thinned[:, start:end] @ chosen[:, start:end].T for start, end in pairwise(ends)))
+
+
 def _shift(biases: np.ndarray, slopes: np.ndarray, values: np.ndarray) -> Stepped:
     def back(error: np.ndarray) -> np.ndarray:
         slopes[:] += np.einsum("ij->j", error.reshape(-1, len(biases))) if of_images else error.sum(axis=0)
